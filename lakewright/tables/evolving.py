@@ -1,0 +1,61 @@
+"""A table that starts without columns and widens to fit whatever is written to it."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
+
+from lakewright.operators.schema import conform_sql, type_sql, widen
+from lakewright.tables.batches import BATCH, BatchTable
+from lakewright.tables.lakehouse import Lakehouse
+from lakewright.tables.table import Table
+from lakewright.tables.views import publish_view
+
+
+class EvolvingTable:
+    """Numbered batches under one name, whose schema is the union of all that were written.
+
+    Stored rows are never rewritten. A new column is simply added to the table. Parquet cannot
+    change the type of a column, so when a number widens or a nested field appears, later batches
+    go to a further table, ``<name>__part_<n>``. The name is a view that joins the parts end to
+    end, with the older ones cast to the newest schema.
+    """
+
+    def __init__(self, lake: Lakehouse, name: str) -> None:
+        self.lake = lake
+        self.name = name
+
+    def schema(self) -> StructType:
+        """The columns so far; none before the first write."""
+        parts = self._parts()
+        return parts[-1].read().schema if parts else StructType()
+
+    def read(self, batches: Column | None = None) -> DataFrame:
+        """The rows of all batches, or of some. Before the first write: no rows and no columns."""
+        if not self.lake.exists(self.name):
+            return self.lake.spark.range(0).select()
+        rows = self.lake.read(self.name)
+        return (rows if batches is None else rows.where(batches)).drop(BATCH)
+
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Widen the table as far as ``rows`` need, and store them as batch ``number``."""
+        parts = self._parts()
+        old = parts[-1].read().schema if parts else StructType()
+        new = widen(old, rows.schema)
+        if not parts or type_sql(new[: len(old)]) != type_sql(old):
+            parts.append(BatchTable(self.lake, f"{self.name}__part_{len(parts) + 1:04d}"))
+            parts[-1].create(new)
+        elif len(new) > len(old):
+            Table(self.lake, parts[-1].name).add_columns(new[len(old) :])
+        parts[-1].write(number, rows)
+
+        selects = [
+            f"SELECT {', '.join(conform_sql(part.read().schema, new))}, {BATCH}"
+            f" FROM {part.identifier}"
+            for part in parts
+        ]
+        publish_view(self.lake, self.name, " UNION ALL ".join(selects))
+
+    def _parts(self) -> list[BatchTable]:
+        names = self.lake.names_starting_with(f"{self.name}__part_")
+        return [BatchTable(self.lake, name) for name in names]
