@@ -46,7 +46,7 @@ def value_clusters(sales: DataFrame, clusters: int = 4) -> DataFrame:
     customers = customer_values(sales)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = customers.agg(*[F.array(F.avg(x), F.stddev_pop(x)) for x in logs]).collect()[0]
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return customers.withColumn("cluster_no", F.lit(1))
     scaled = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from lakewright.sqltext import col, cols, expression
+from lakewright.sqltext import col, cols, expression, quote
 
 
 class Split(NamedTuple):
@@ -60,5 +60,5 @@ class Reshape:
         if self.select:
             rows = rows.select(*cols(self.select))
         if self.drop_incomplete:
-            rows = rows.dropna()
+            rows = rows.dropna(subset=[quote(name) for name in rows.columns])
         return rows.distinct() if self.distinct else rows

@@ -1,4 +1,7 @@
-"""Models trained on the earlier data and applied to the later."""
+"""Models trained on the earlier data and applied to the later.
+
+The SQL beside each query states its columns other than the prediction.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from lakewright import scratch
 from lakewright.models import demand, income, return_risk, segments
 from lakewright.operators.rows import split_rows
 from lakewright.queries.datasets import TRADING_PERIOD, dataset, datasets
-from lakewright.queries.flows import CENSUS_TYPES
+from lakewright.queries.flows import CENSUS_ROWS_SQL, CENSUS_TYPES
 from lakewright.session import run_concurrently
 from lakewright.sources.files import read_files
 from lakewright.sources.replay import Replay
@@ -38,6 +41,11 @@ def census_income_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.score(late, model_path)
 
 
+CENSUS_INCOME_MODEL_SQL = f"""
+    SELECT DISTINCT respondent_id FROM ({CENSUS_ROWS_SQL})
+    WHERE delivery > {LAST_TRAINING_DELIVERY} AND respondent_id IS NOT NULL"""
+
+
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which order lines come back, and give each recent line its chance of a return."""
     names = ("stage_sales", "stage_returns", "stage_products", "stage_stores")
@@ -48,6 +56,11 @@ def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_risk.score(recent, model_path)
 
 
+RETURN_RISK_MODEL_SQL = f"""
+    SELECT DISTINCT order_id, (order_id IN (SELECT order_id FROM stage_returns)) IS TRUE AS returned
+    FROM stage_sales WHERE order_id IS NOT NULL AND order_date >= '{FIRST_SCORED_ORDER_DAY}'"""
+
+
 def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each store's daily units for December 2025, beside what it actually sold."""
     sales, stores = datasets(spark, data_dir, "stage_sales", "stage_stores")
@@ -60,6 +73,23 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DAILY_DEMAND_FORECAST_SQL = f"""
+    SELECT store_key, sales_day, coalesce(sum(quantity), 0)::bigint AS actual_units
+    FROM (SELECT store_key, DATE '{LAST_TRAINING_SALES_DAY}' + 1 + range::int AS sales_day
+        FROM stage_stores, range({FORECAST_DAYS}))
+    LEFT JOIN (SELECT store_key, order_date AS sales_day, quantity FROM stage_sales)
+        USING (store_key, sales_day)
+    GROUP BY ALL"""
+
+
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customers into four segments by recency, frequency and revenue."""
     return segments.value_clusters(dataset(spark, data_dir, "stage_sales"))
+
+
+CUSTOMER_VALUE_CLUSTERS_SQL = """
+    SELECT customer_key, (max(max(order_date)) OVER () - max(order_date))::int AS recency_days,
+        count(*) AS line_count,
+        coalesce(sum(quantity * unit_price::decimal(20,2)), 0)::decimal(20,2) AS revenue
+    FROM stage_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
+    GROUP BY customer_key"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lakewright.sources.records import MALFORMED, SOURCE, source_of_scan
 
@@ -22,8 +23,7 @@ def scan_json(spark: SparkSession, paths: Sequence[str], options: Mapping[str, s
     afterwards, because Spark's JSON source ignores whatever follows the first value.
     """
     parsing = {**_STRICT, **options, "columnnameofcorruptrecord": MALFORMED}
-    inferred = spark.read.options(**parsing).json(list(paths)).schema
-    fields = [field for field in inferred if field.name != MALFORMED]
+    fields = _inferred_fields(spark, paths, parsing)
     schema = StructType(list(fields)).add(MALFORMED, StringType())
 
     whole_files = options.get("multiline", "false").lower() == "true"
@@ -48,3 +48,15 @@ def scan_json(spark: SparkSession, paths: Sequence[str], options: Mapping[str, s
         )
     values = [F.col("record")[field.name].alias(field.name) for field in fields]
     return parsed.select(*values, MALFORMED, SOURCE)
+
+
+def _inferred_fields(
+    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
+) -> list[StructField]:
+    try:
+        inferred = spark.read.options(**options).json(list(paths)).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return []
+        raise
+    return [field for field in inferred if field.name != MALFORMED]

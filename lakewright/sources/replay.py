@@ -17,6 +17,8 @@ from lakewright.sqltext import col
 # The columns in which an archived feed records the file of each row.
 FILE_COLUMNS = ("delivery", "file_name", "landed_at")
 FEED_FOLDER = "feed"
+# Values may hold line breaks, so a replayed CSV file is read by one task. Its size is bounded.
+WHOLE_FILE_CSV = {"multiLine": "true", "lineSep": "\n"}
 
 
 class _StagedFile(NamedTuple):
@@ -64,9 +66,7 @@ class Replay:
             .options(**EXACT_CSV)
             .csv(staging)
         )
-        texts = F.concat_ws("", *[col(name) for name in types if types[name] == "string"])
-        one_line_each = feed.where(texts.contains("\n") | texts.contains("\r")).count() == 0
-        return cls(spark, staging, {} if one_line_each else {"multiLine": "true", "lineSep": "\n"})
+        return cls(spark, staging, WHOLE_FILE_CSV)
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Replay:

@@ -25,6 +25,12 @@ def text_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def properties_sql(properties: Mapping[str, object]) -> str:
+    """The ``TBLPROPERTIES`` clause of a table or view."""
+    pairs = [f"{text_literal(key)} = {text_literal(str(properties[key]))}" for key in properties]
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
 def col(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quote(name))

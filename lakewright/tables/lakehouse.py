@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright import scratch
+from lakewright.sqltext import properties_sql
 
 # Catalogs and schemas are joined by a double underscore, so they must not hold one themselves.
 _NAMESPACE = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
@@ -90,9 +91,7 @@ class Lakehouse:
 
     def set_properties(self, name: str, properties: Mapping[str, object]) -> None:
         """Record properties with a table, all in one catalog change."""
-        pairs = ", ".join("? = ?" for _ in properties)
-        values = [str(part) for pair in properties.items() for part in pair]
-        self.spark.sql(f"ALTER TABLE {self.resolve(name)} SET TBLPROPERTIES ({pairs})", values)
+        self.spark.sql(f"ALTER TABLE {self.resolve(name)} SET {properties_sql(properties)}")
 
     def names_starting_with(self, prefix: str) -> list[str]:
         """The tables and views of one schema whose names extend ``prefix``, spelled like it."""

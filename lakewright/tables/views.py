@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.sqltext import cols
+from lakewright.sqltext import cols, properties_sql
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.table import CLUSTERING_PROPERTY, Table
 
@@ -21,8 +21,8 @@ def publish_view(lake: Lakehouse, name: str, query: str, **properties: str) -> N
     """
     identifier = lake.prepare(name)
     lake.spark.sql(f"{'ALTER' if lake.exists(name) else 'CREATE'} VIEW {identifier} AS {query}")
-    for pair in properties.items():
-        lake.spark.sql(f"ALTER VIEW {identifier} SET TBLPROPERTIES (? = ?)", list(pair))
+    if properties:
+        lake.spark.sql(f"ALTER VIEW {identifier} SET {properties_sql(properties)}")
 
 
 def publish_function(lake: Lakehouse, name: str, parameters: str, returns: str, body: str) -> str:
