@@ -4,12 +4,26 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from lakewright.session import parallelism, temporary_settings
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+
+@cache
+def _hadoop_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, f"org.apache.hadoop.{name}")
+
+
+def _path(spark: SparkSession, path: str) -> JavaObject:
+    return _hadoop_class(spark._jvm, "fs.Path")(path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,7 +47,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob pattern, in name order."""
     filesystem, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+    paths = _hadoop_class(spark._jvm, "fs.FileUtil").stat2Paths(filesystem.globStatus(location))
+    return [path.toString() for path in paths or []]
 
 
 def entry_names(spark: SparkSession, path: str) -> list[str]:
@@ -57,11 +72,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return qualified(spark, path)
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file into an existing folder on the same file system."""
-    filesystem, location = _locate(spark, source)
-    if not filesystem.rename(location, spark._jvm.org.apache.hadoop.fs.Path(destination)):
-        raise OSError(f"could not move {source} to {destination}")
+def move_files(spark: SparkSession, root: str, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename files to paths under ``root``, on the same file system. Folders are made as needed."""
+    filesystem, _ = _locate(spark, root)
+    made = set()
+    for source, destination in moves:
+        folder = f"{root}/{destination}".rpartition("/")[0]
+        if folder not in made:
+            filesystem.mkdirs(_path(spark, folder))
+            made.add(folder)
+        if not filesystem.rename(_path(spark, source), _path(spark, f"{root}/{destination}")):
+            raise OSError(f"could not move {source} to {root}/{destination}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -84,14 +105,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def list_files(spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
+def load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """``reader.load`` for any number of paths. Spark would start one task to list each of them."""
+    if len(paths) == 1:
+        return reader.load(paths[0])
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}
+    with temporary_settings(spark, listing, override=False):
+        return reader.load(list(paths))
+
+
+def list_files(spark: SparkSession, paths: Sequence[str], **options: object) -> DataFrame:
     """One row per data file: ``file_path``, ``file_name`` and ``size_bytes``.
 
     No content is read. Markers, checksums and other hidden files are left out.
     """
-    return (
-        spark.read.format("binaryFile")
-        .options(**options)
-        .load(paths)
-        .selectExpr("_metadata.file_path", "_metadata.file_name", "length AS size_bytes")
-    )
+    files = load(spark, spark.read.format("binaryFile").options(**options), paths)
+    return files.selectExpr("_metadata.file_path", "_metadata.file_name", "length AS size_bytes")

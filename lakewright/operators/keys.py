@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lakewright.operators.rows import stack
 from lakewright.sqltext import col, cols, literal_rows, quote
@@ -51,31 +52,29 @@ def orphan_counts(tables: Mapping[str, DataFrame], constraints: Sequence[Foreign
     Null values are not orphans. All constraints share one join, and both of its sides are reduced
     to one row per value first, so hot and repeated keys add no work to it.
     """
-
-    def values(table: str, column: str, key: ForeignKey) -> DataFrame:
-        return tables[table].select(
-            F.lit(key.name).alias("constraint_name"), col(column).cast("string").alias("value")
+    children = [tables[key.child].select(col(key.column)) for key in constraints]
+    parents = [tables[key.parent].select(col(key.parent_column)) for key in constraints]
+    all_whole = all(isinstance(end.schema[0].dataType, IntegralType) for end in children + parents)
+
+    def numbered(ends: Sequence[DataFrame]) -> DataFrame:
+        value = F.col("value").cast("bigint" if all_whole else "string")
+        return stack(
+            end.toDF("value").select(F.lit(number).alias("number"), value)
+            for number, end in enumerate(ends)
         )
 
     def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
-    join_keys = ["constraint_name", "value"]
-    used = stack(values(key.child, key.column, key) for key in constraints)
-    known = stack(values(key.parent, key.parent_column, key) for key in constraints)
-    matched = (
-        used.groupBy(*join_keys)
-        .count()
-        .join(known.distinct().withColumn("known", F.lit(True)), join_keys, "left")
-    )
+    used = numbered(children).groupBy("number", "value").count()
+    known = numbered(parents).distinct().withColumn("known", F.lit(True))
     # A constraint keeps its row even when its child table is empty.
-    declared = literal_rows(
-        used.sparkSession, [[key.name] for key in constraints], "constraint_name string"
-    )
+    declared = literal_rows(used.sparkSession, zip(range(len(constraints))), "number int")
+    name = F.get(F.lit([key.name for key in constraints]), "number")
     is_orphan = F.col("value").isNotNull() & F.col("known").isNull()
     return (
-        stack([matched, declared])
-        .groupBy("constraint_name")
+        stack([used.join(known, ["number", "value"], "left"), declared])
+        .groupBy(name.alias("constraint_name"))
         .agg(
             rows_where(F.col("value").isNotNull()).alias("checked_rows"),
             rows_where(F.col("value").isNull()).alias("null_rows"),

@@ -20,7 +20,6 @@ from lakewright.reports.sales import product_insights
 from lakewright.session import run_concurrently
 from lakewright.sources.files import stream_csv
 from lakewright.streaming.cdc import CurrentStateTable, HistoryTable
-from lakewright.streaming.distinct import first_seen
 from lakewright.streaming.expectations import CheckedTable
 from lakewright.streaming.runner import append_stream
 from lakewright.tables.lakehouse import Lakehouse
@@ -53,7 +52,7 @@ def land_bronze(lake: Lakehouse, feed: str, landing: Landing) -> DataFrame:
 def refine_sales(lake: Lakehouse) -> DataFrame:
     """Append unseen bronze sales to ``silver.sales``, dropping and counting those without an id."""
     silver = CheckedTable(lake, "silver.sales", retail.SALE_EXPECTATIONS)
-    silver.catch_up(first_seen(lake.read_stream("bronze.sales").select(*retail.SALE_COLUMNS)))
+    silver.catch_up(lake.read_stream("bronze.sales").select(*retail.SALE_COLUMNS), distinct=True)
     return silver.read()
 
 

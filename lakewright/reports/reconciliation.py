@@ -24,28 +24,36 @@ def file_audit(order_lines: DataFrame) -> DataFrame:
     A line is new in the first file that has it, and resent in later ones; further copies within a
     file are repeats. A row is late if its day lies before the month preceding the file's landing.
     """
-    landings = materialize(order_lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at")))
+    files = materialize(
+        order_lines.groupBy("file_name")
+        .agg(F.min("landed_at").alias("landed_at"))
+        .orderBy("landed_at", "file_name")
+        .withColumn("file_no", F.monotonically_increasing_id())
+    )
+    rows = order_lines.select(*SALE_COLUMNS, "file_name").join(files, "file_name")
+    lines = rows.select(*SALE_COLUMNS, "file_no").distinct()
+    new_lines = lines.groupBy(*SALE_COLUMNS).agg(F.min("file_no").alias("file_no"))
+
+    per_day = rows.groupBy("file_no", "landed_at", "order_date").agg(F.count("*").alias("rows"))
     due_from = F.add_months(month_start(F.col("landed_at").cast("date")), -1)
-    rows = order_lines.select(*SALE_COLUMNS, "file_name").join(landings, "file_name")
-    lines = rows.distinct()
-    first_files = lines.groupBy(*SALE_COLUMNS).agg(F.min(F.struct("landed_at", "file_name")).alias("file"))
-    is_late = parse_day(F.col("order_date")) < due_from
-    levels = [
-        rows.select("file_name", "landed_at", F.lit(1).alias("row"), is_late.alias("is_late")),
-        lines.select("file_name", "landed_at", F.lit(1).alias("line")),
-        first_files.select("file.*", F.lit(1).alias("new_line")),
+    late = F.when(parse_day(F.col("order_date")) < due_from, F.col("rows"))
+    counts = [
+        per_day.select("file_no", "rows", late.alias("late")),
+        lines.select("file_no", F.lit(1).alias("line")),
+        new_lines.select("file_no", F.lit(1).alias("new_line")),
     ]
-    return (
-        stack(levels)
-        .groupBy("file_name", "landed_at")
+    per_file = (
+        stack(counts)
+        .groupBy("file_no")
         .agg(
-            F.count("row").alias("row_count"),
+            F.sum("rows").alias("row_count"),
             F.count("new_line").alias("new_rows"),
             (F.count("line") - F.count("new_line")).alias("resent_rows"),
-            (F.count("row") - F.count("line")).alias("repeated_rows"),
-            F.count_if("is_late").alias("late_rows"),
+            (F.sum("rows") - F.count("line")).alias("repeated_rows"),
+            F.zeroifnull(F.sum("late")).alias("late_rows"),
         )
     )
+    return files.join(per_file, "file_no").drop("file_no")
 
 
 def layer_outcomes(order_lines: DataFrame, product_changes: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakewright.filesystem import escape_glob
+from lakewright import filesystem
 from lakewright.operators.rows import stack
 from lakewright.sources.records import MALFORMED, source_of_scan
 
@@ -42,7 +42,7 @@ def files_by_header(
     line = F.col("value")
     if "encoding" in options:
         line = F.decode(line.cast("binary"), options["encoding"])
-    lines = spark.read.options(**options).text(list(paths))
+    lines = filesystem.load(spark, spark.read.format("text").options(**options), paths)
     lines = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
     if "comment" in options:
         lines = lines.where(~line.startswith(options["comment"]))
@@ -54,7 +54,7 @@ def files_by_header(
     )
     groups = defaultdict(list)
     for path, first_line in sorted(first_lines.collect()):
-        groups[_column_names(first_line, options)].append(escape_glob(unquote(path)))
+        groups[_column_names(first_line, options)].append(filesystem.escape_glob(unquote(path)))
     return dict(groups)
 
 
@@ -74,11 +74,10 @@ def scan_csv(
     spark: SparkSession, groups: Mapping[Header, Sequence[str]], options: Mapping[str, str]
 ) -> DataFrame:
     """Every field of the grouped files as text, under its own file's name for it."""
-    reader = {**CSV_DIALECT, **options, "columnNameOfCorruptRecord": MALFORMED}
-    return stack(
-        spark.read.options(**reader)
-        .schema(text_schema([*header, MALFORMED]))
-        .csv(list(files))
-        .select("*", source_of_scan())
-        for header, files in (groups or {(): []}).items()
-    )
+    dialect = {**CSV_DIALECT, **options, "columnnameofcorruptrecord": MALFORMED}
+    scans = []
+    for header, files in (groups or {(): []}).items():
+        reader = spark.read.format("csv").options(**dialect)
+        scan = filesystem.load(spark, reader.schema(text_schema([*header, MALFORMED])), files)
+        scans.append(scan.select("*", source_of_scan()))
+    return stack(scans)

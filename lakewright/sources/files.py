@@ -12,7 +12,7 @@ from lakewright import filesystem
 from lakewright.operators.schema import rescue
 from lakewright.sources.csv_files import CSV_DIALECT, files_by_header, scan_csv, text_schema
 from lakewright.sources.inference import infer_schema, profile_columns
-from lakewright.sources.json_files import scan_json
+from lakewright.sources.json_files import JsonFiles
 from lakewright.sources.records import MALFORMED, SOURCE, Records, source_of_scan
 from lakewright.sqltext import as_schema, literal_rows
 
@@ -68,10 +68,13 @@ def read_files(
     landed = reader_options(options)
     files = filesystem.list_files(spark, paths, **landed)
     file_format = file_format or _format_of(files)
+    untyped: Sequence[str] = ()
     if file_format == "csv":
-        scanned = scan_csv(spark, files_by_header(spark, paths, landed), landed)
+        groups = files_by_header(spark, paths, landed)
+        scanned = scan_csv(spark, groups if len(groups) > 1 else dict.fromkeys(groups, paths), landed)
     elif file_format == "json":
-        scanned = scan_json(spark, paths, landed)
+        found = JsonFiles(spark, paths, landed)
+        scanned, untyped = found.scan(), found.untyped
     elif file_format in FORMAT_OF_EXTENSION.values():
         reader = spark.read.format(file_format).options(**{"mergeSchema": True, **options})
         scanned = reader.load(paths).select("*", source_of_scan())
@@ -79,7 +82,7 @@ def read_files(
     else:
         raise ValueError(f"unsupported file format {file_format!r}")
 
-    records = Records(scanned, files, file_format)
+    records = Records(scanned, files, file_format, untyped)
     if file_format == "csv" and infer_types:
         return records.typed(infer_schema(records.rows(), hints), keep_rescued=bool(hints))
     if hints:

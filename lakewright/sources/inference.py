@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 from lakewright.functions.parsing import PLAIN_NUMBER, WHOLE_NUMBER, parse_day
 from lakewright.sqltext import as_schema, cols, ddl
 
-# Candidate types in order of preference, each with the kinds of value that it can hold.
+# The kinds of value, and the candidate types in order of preference with the kinds each can hold.
+_INT, _BIGINT, _DOUBLE, _DATE, _TEXT = range(5)
 _HOLDS = {
-    "int": ["int"],
-    "bigint": ["int", "bigint"],
-    "double": ["int", "bigint", "double"],
-    "date": ["date"],
+    "int": [_INT],
+    "bigint": [_INT, _BIGINT],
+    "double": [_INT, _BIGINT, _DOUBLE],
+    "date": [_DATE],
 }
 
 
@@ -25,30 +26,30 @@ def profile_columns(text: DataFrame, tolerance: float = 0.0) -> DataFrame:
     the share ``tolerance`` of them. One pass counts the kinds of value in every column.
     """
     value = F.col("value")
-    whole_kind = (
-        F.when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), "int")
-        .when(value.try_cast("bigint").isNotNull(), "bigint")
-        .otherwise("double")
+    number_kind = (
+        F.when(value.contains("."), _DOUBLE)
+        .when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), _INT)
+        .when(value.try_cast("bigint").isNotNull(), _BIGINT)
+        .otherwise(_DOUBLE)
     )
     kind = (
-        F.when(value.rlike(WHOLE_NUMBER), whole_kind)
-        .when(value.rlike(PLAIN_NUMBER), "double")
-        .when(parse_day(value).isNotNull(), "date")
-        .otherwise("string")
+        F.when(value.rlike(PLAIN_NUMBER), number_kind)
+        .when(parse_day(value).isNotNull(), _DATE)
+        .otherwise(_TEXT)
     )
     filled = F.sum("count")
 
-    def fits(kinds: list[str]) -> Column:
+    def fits(kinds: list[int]) -> Column:
         misfits = F.sum(F.when(F.col("kind").isin(kinds), 0).otherwise(F.col("count")))
         return misfits <= tolerance * filled
 
     inferred = F.coalesce(*[F.when(fits(_HOLDS[name]), name) for name in _HOLDS], F.lit("string"))
     return (
-        text.unpivot([], cols(text.columns), "column_name", "value")
+        text.select(F.posexplode(F.array(*cols(text.columns))).alias("position", "value"))
         .where(value.isNotNull())
-        .groupBy("column_name", kind.alias("kind"))
+        .groupBy("position", kind.alias("kind"))
         .count()
-        .groupBy("column_name")
+        .groupBy(F.get(F.lit(text.columns), "position").alias("column_name"))
         .agg(inferred.alias("inferred_type"), filled.alias("filled_values"))
     )
 

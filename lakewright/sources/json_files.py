@@ -1,62 +1,96 @@
-"""JSON files, as one object per line or as one document per file."""
+"""JSON files, as one object per line or as one document per file.
+
+The files are read as text and parsed afterwards. Spark's JSON source would ignore whatever follows
+the first value of a line or document, and infers the schema of many small documents in one task.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
+from lakewright import filesystem
 from lakewright.sources.records import MALFORMED, SOURCE, source_of_scan
 
 # Spark accepts single quotes and NaN by default, which JSON does not.
 _STRICT = {"allowsinglequotes": "false", "allownonnumericnumbers": "false"}
 
 
-def scan_json(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> DataFrame:
-    """One row per JSON object, with a nested schema inferred from all files.
+class JsonFiles:
+    """Some JSON files, with a nested schema inferred from all of them.
+
+    With the option ``multiline``, each file is one object or one array of objects; otherwise each
+    line is one object. Option names are in lower case.
 
-    With the option ``multiline``, each file is one object or one array of objects. A line or file
-    that is anything else gives a single row that holds its text. The text is read first and parsed
-    afterwards, because Spark's JSON source ignores whatever follows the first value.
+    Attributes:
+        schema: The fields. Those whose values have conflicting types, or are all null, are text.
+        untyped: The names of the fields that are null in every record.
     """
-    parsing = {**_STRICT, **options, "columnnameofcorruptrecord": MALFORMED}
-    fields = _inferred_fields(spark, paths, parsing)
-    schema = StructType(list(fields)).add(MALFORMED, StringType())
-
-    whole_files = options.get("multiline", "false").lower() == "true"
-    texts = spark.read.options(**options).text(list(paths), wholetext=whole_files)
-    text = F.col("value")
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    if whole_files:
-        objects = F.when(is_one_value, F.from_json(text, ArrayType(schema), parsing))
-        parsed = (
-            texts.select(objects.alias("objects"), text, source_of_scan())
-            .select("objects", F.when(F.isnull("objects"), text).alias(MALFORMED), SOURCE)
-            .select(F.explode_outer("objects").alias("record"), MALFORMED, SOURCE)
-            .where(F.isnotnull("record") | F.isnotnull(MALFORMED))
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> None:
+        self._whole_files = options.get("multiline", "false").lower() == "true"
+        self._parsing = {**_STRICT, **options, "columnnameofcorruptrecord": MALFORMED}
+        reader = spark.read.format("text").options(**options, wholetext=self._whole_files)
+        self._texts = filesystem.load(spark, reader, paths).select("value", source_of_scan())
+
+        is_object = F.ltrim("item", F.lit(" \t")).startswith("{")
+        shape = F.schema_of_variant_agg(F.when(is_object, F.try_parse_json("item")))
+        found = _parse_shape(self._items().agg(shape).collect()[0][0])
+        self.schema = T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in found])
+        self.untyped = [field.name for field in found if field.dataType == T.NullType()]
+
+    def scan(self) -> DataFrame:
+        """One row per object. Anything else gives a row that holds only its text."""
+        with_failures = T.StructType([*self.schema, T.StructField(MALFORMED, T.StringType())])
+        record = F.from_json("item", with_failures, self._parsing)
+        # A generator keeps filters from being pushed below the parse, where each would repeat it.
+        return (
+            self._items()
+            .withColumn("record", F.explode(F.array(record)))
+            .select(
+                *[F.col("record")[name].alias(name) for name in self.schema.names],
+                F.coalesce("invalid", F.col("record")[MALFORMED]).alias(MALFORMED),
+                SOURCE,
+            )
         )
-    else:
-        record = F.when(is_one_value, F.from_json(text, schema, parsing))
-        is_malformed = F.isnull("record") | F.col("record")[MALFORMED].isNotNull()
-        parsed = (
-            texts.where(text.rlike(r"\S"))
-            .select(record.alias("record"), text, source_of_scan())
-            .select("record", F.when(is_malformed, text).alias(MALFORMED), SOURCE)
+
+    def _items(self) -> DataFrame:
+        """The text of each value as ``item``, and of each invalid line or file as ``invalid``."""
+        text = F.col("value")
+        in_brackets = F.concat(F.lit("["), text, F.lit("]"))
+        is_valid = F.json_array_length(in_brackets).eqNullSafe(1)
+        if self._whole_files:
+            as_array = F.when(text.rlike(r"\A\s*\["), text).otherwise(in_brackets)
+            texts, items = self._texts, F.from_json(as_array, "array<string>", self._parsing)
+        else:
+            texts, items = self._texts.where(text.rlike(r"\S")), F.array(text)
+        return (
+            texts.withColumn("items", F.when(is_valid, items))
+            .select("items", F.when(F.isnull("items"), text).alias("invalid"), SOURCE)
+            .select(F.explode_outer("items").alias("item"), "invalid", SOURCE)
+            .where(F.isnotnull("item") | F.isnotnull("invalid"))
         )
-    values = [F.col("record")[field.name].alias(field.name) for field in fields]
-    return parsed.select(*values, MALFORMED, SOURCE)
-
-
-def _inferred_fields(
-    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
-) -> list[StructField]:
-    try:
-        inferred = spark.read.options(**options).json(list(paths)).schema
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return []
-        raise
-    return [field for field in inferred if field.name != MALFORMED]
+
+
+def _parse_shape(shape: str) -> T.StructType:
+    """The schema that ``schema_of_variant_agg`` describes. It says OBJECT where SQL says STRUCT."""
+    as_sql = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", shape)
+    parsed = T.DataType.fromDDL(as_sql)
+    return parsed if isinstance(parsed, T.StructType) else T.StructType()
+
+
+def _storable(data_type: T.DataType) -> T.DataType:
+    """An inferred type as a table would declare it. Nested fields without any value are left out."""
+    if isinstance(data_type, T.StructType):
+        typed = [field for field in data_type if field.dataType != T.NullType()]
+        fields = [T.StructField(field.name, _storable(field.dataType)) for field in typed]
+        return T.StructType(fields) if fields else T.StringType()
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_storable(data_type.elementType))
+    if isinstance(data_type, T.DecimalType) and (data_type.scale or data_type.precision < 19):
+        return T.DoubleType()
+    return T.StringType() if isinstance(data_type, (T.NullType, T.VariantType)) else data_type

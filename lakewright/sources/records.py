@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -21,8 +22,8 @@ AUDIT_COLUMNS = ("ingestion_date", "file_name", "last_modified_ts", "file_path")
 
 def source_of_scan() -> Column:
     """A file scan's hidden metadata as an ordinary column, which survives unions."""
-    fields = ("file_path", "file_name", "file_modification_time")
-    return F.struct(*[F.col(f"_metadata.{name}").alias(name) for name in fields]).alias(SOURCE)
+    fields = "_metadata.file_path, _metadata.file_name, _metadata.file_modification_time"
+    return F.expr(f"struct({fields}) AS {SOURCE}")
 
 
 def source_file(field: str) -> Column:
@@ -48,11 +49,13 @@ class Records:
         scanned: The data columns, each record's source file, and the text of malformed records.
         files: The files, also those without records.
         file_format: The format they were read in.
+        untyped: Columns that are text only for want of any value to take a type from.
     """
 
     scanned: DataFrame
     files: DataFrame
     file_format: str
+    untyped: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:

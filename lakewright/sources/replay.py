@@ -17,8 +17,8 @@ from lakewright.sqltext import col
 # The columns in which an archived feed records the file of each row.
 FILE_COLUMNS = ("delivery", "file_name", "landed_at")
 FEED_FOLDER = "feed"
-# Values may hold line breaks, so a replayed CSV file is read by one task. Its size is bounded.
-WHOLE_FILE_CSV = {"multiLine": "true", "lineSep": "\n"}
+# Needed only if a value holds a line break. A file can then not be split between tasks.
+MULTILINE_CSV = {"multiLine": "true", "lineSep": "\n"}
 
 
 class _StagedFile(NamedTuple):
@@ -66,7 +66,9 @@ class Replay:
             .options(**EXACT_CSV)
             .csv(staging)
         )
-        return cls(spark, staging, WHOLE_FILE_CSV)
+        texts = F.concat_ws("", *[col(name) for name in types if types[name] == "string"])
+        multiline_rows = feed.where(texts.contains("\n") | texts.contains("\r")).count()
+        return cls(spark, staging, MULTILINE_CSV if multiline_rows else {})
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Replay:
@@ -91,14 +93,17 @@ class Replay:
     def deliver(self, up_to: int | None = None) -> Replay:
         """Land the files of the deliveries up to a number, or of all, that have not landed yet."""
         due = {file for file in self._waiting if up_to is None or file.delivery <= up_to}
-        for file in sorted(due):
-            piece = self._pieces[file.folder, file.file_name]
-            self._pieces[file.folder, file.file_name] += 1
-            folder = self.folder(f"{file.folder}/piece_{piece}" if piece else file.folder)
-            filesystem.move(self._spark, file.path, f"{folder}/{file.file_name}")
+        moves = [(file.path, self._destination(file)) for file in sorted(due)]
+        filesystem.move_files(self._spark, self._root, moves)
         self._waiting -= due
         return self
 
+    def _destination(self, file: _StagedFile) -> str:
+        piece = self._pieces[file.folder, file.file_name]
+        self._pieces[file.folder, file.file_name] += 1
+        folder = f"{file.folder}/piece_{piece}" if piece else file.folder
+        return f"{folder}/{file.file_name}"
+
 
 def _staged(path: str) -> _StagedFile:
     delivery, *names = (unquote(part.partition("=")[2]) for part in path.split("/")[-4:-1])

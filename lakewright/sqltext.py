@@ -36,9 +36,9 @@ def col(name: str) -> Column:
     return F.col(quote(name))
 
 
-def cols(names: Iterable[str]) -> list[Column]:
-    """The top-level columns with exactly these names."""
-    return [col(name) for name in names]
+def cols(names: Iterable[str]) -> list[str]:
+    """The top-level columns with exactly these names, for ``select``, ``groupBy`` and the like."""
+    return [quote(name) for name in names]
 
 
 def expression(value: str | Column) -> Column:

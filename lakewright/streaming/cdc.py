@@ -71,7 +71,10 @@ class CurrentStateTable(_Dimension):
 
     def _changed_rows(self, changes: DataFrame) -> DataFrame:
         keys, precedence = self.feed.keys, self.feed.precedence
-        newest = materialize(winners(changes, keys, precedence), self.lake.spark)
+        newest = winners(changes, keys, precedence)
+        if self._table.is_new():
+            return newest
+        newest = materialize(newest, self.lake.spark)
         return winners(stack([self._table.stored_rows_for(newest, keys), newest]), keys, precedence)
 
 
@@ -85,6 +88,8 @@ class HistoryTable(_Dimension):
     _validity = ("valid_from", "valid_to")
 
     def _changed_rows(self, changes: DataFrame) -> DataFrame:
+        if self._table.is_new():
+            return with_validity(changes, self.feed)
         touched = materialize(changes.select(*cols(self.feed.keys)).distinct(), self.lake.spark)
         stored = self._table.stored_rows_for(touched, self.feed.keys)
         known = [

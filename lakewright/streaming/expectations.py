@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.quality import Expectations
 from lakewright.sqltext import cols
-from lakewright.streaming.runner import computed_once, process_stream
+from lakewright.streaming.distinct import first_seen
+from lakewright.streaming.runner import process_stream
 from lakewright.tables.batches import BatchTable
 from lakewright.tables.lakehouse import Lakehouse
 
@@ -33,17 +34,28 @@ class CheckedTable:
         self._rows = BatchTable(lake, name)
         self._counts = BatchTable(lake, f"{name}_expectations")
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Check and append all that is new in ``stream``."""
+    def catch_up(self, stream: DataFrame, distinct: bool = False) -> None:
+        """Check and append all that is new in ``stream``.
+
+        With ``distinct``, repeats of any earlier row are dropped first and are not counted.
+        """
         self._rows.create(stream.schema)
         self._counts.create(self.expectations.tally(stream, self.count_per).schema)
-        process_stream(self.lake, self.name, stream, self.apply_batch)
+        if distinct:
+            process_stream(self.lake, self.name, first_seen(stream), self._apply_cached)
+        else:
+            process_stream(self.lake, self.name, stream, self._apply)
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        self._rows.write(number, self.expectations.split(batch).kept)
+        self._counts.write(number, self.expectations.tally(batch, self.count_per))
 
-    def apply_batch(self, batch: DataFrame, number: int) -> None:
-        """Store one batch's good rows and its counts, in place of any earlier attempt."""
-        with computed_once(batch) as rows:
-            self._rows.write(number, self.expectations.split(rows).kept)
-            self._counts.write(number, self.expectations.tally(rows, self.count_per))
+    def _apply_cached(self, batch: DataFrame, number: int) -> None:
+        """Go through the state store once for both writes. Lost blocks are simply recomputed."""
+        try:
+            self._apply(batch.persist(), number)
+        finally:
+            batch.unpersist()
 
     def read(self) -> DataFrame:
         """The rows that passed."""

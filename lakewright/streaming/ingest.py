@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from lakewright.filesystem import escape_glob
 from lakewright.operators.rows import stack
 from lakewright.sources.files import read_files, stream_options
 from lakewright.sources.inference import infer_schema
 from lakewright.sources.records import Records, source_file
-from lakewright.sqltext import as_schema, col
+from lakewright.sqltext import as_schema
 from lakewright.streaming.runner import process_stream
 from lakewright.tables.batches import BATCH, BatchTable, batch_number
 from lakewright.tables.evolving import EvolvingTable
@@ -92,7 +89,9 @@ class FileLoader:
 
     def _load(self, files: DataFrame, number: int) -> None:
         records = self._read([escape_glob(file.path) for file in files.select("path").collect()])
-        self._table.write(number, records.rows(source_file("file_name"), source_file("file_path")))
+        rows = records.rows(source_file("file_name"), source_file("file_path"))
+        # A field that has only been null joins the table when a value shows its type.
+        self._table.write(number, rows.drop(*records.untyped) if records.untyped else rows)
         if records.file_format == "json":
             self._quarantine.write(number, records.unreadable())
         loaded = [
@@ -107,23 +106,9 @@ class FileLoader:
         self._ledger.write(number, ledger.withColumn("loaded_at", F.current_timestamp()))
 
     def _read(self, paths: list[str]) -> Records:
-        spark, settled = self.lake.spark, self._table.schema()
+        spark = self.lake.spark
         records = read_files(spark, paths, self.file_format, infer_types=False, **self.options)
-        if records.file_format == "json":
-            return _without_untyped_fields(records, settled)
-        if records.file_format == "csv" and records.columns and self.infer_types:
-            types = infer_schema(records.rows(), settled, INFERENCE_TOLERANCE, "bigint")
-            return records.typed(types)
-        return records
-
-
-def _without_untyped_fields(records: Records, settled: StructType) -> Records:
-    """Leave out JSON fields that hold only nulls. Spark calls them text, which would then stick."""
-    rows = records.rows()
-    known_text = {field.name for field in settled if field.dataType == StringType()}
-    doubtful = [name for name, kind in rows.dtypes if kind == "string" and name not in known_text]
-    if not doubtful:
-        return records
-    counts = rows.agg(*[F.count(col(name)) for name in doubtful]).collect()[0]
-    empty = [name for name, count in zip(doubtful, counts) if not count]
-    return replace(records, scanned=records.scanned.drop(*empty)) if empty else records
+        if not (self.infer_types and records.file_format == "csv" and records.columns):
+            return records
+        settled = self._table.schema()
+        return records.typed(infer_schema(records.rows(), settled, INFERENCE_TOLERANCE, "bigint"))

@@ -14,6 +14,8 @@ from lakewright.streaming.runner import process_stream
 from lakewright.tables.batches import BatchTable, batch_number
 from lakewright.tables.lakehouse import Lakehouse
 
+_IS_LEFT = "is_left_side"
+
 
 class StreamJoin:
     """An append-only table of the matches between the distinct rows of two streams.
@@ -25,9 +27,10 @@ class StreamJoin:
     splits hot keys when it is not. A pair is appended once, by the batch of its later half.
 
     Args:
-        key: The column to match on. It should be unique among one side's distinct rows.
-        condition: What else a pair must meet, over the columns ``left.*`` and ``right.*``.
-        output: The columns to store, from ``left.*`` and ``right.*``.
+        key: The column to match on, and the only name that the streams share. It should be unique
+            among one side's distinct rows.
+        condition: What else a pair must meet.
+        output: The columns to store.
     """
 
     def __init__(
@@ -43,27 +46,30 @@ class StreamJoin:
 
     def catch_up(self, left: DataFrame, right: DataFrame) -> None:
         """Match all that is new in either stream, creating the table if absent."""
-        arrivals = stack([self._as_side(left, "left"), self._as_side(right, "right")])
+        if set(left.columns) & set(right.columns) != {self.key}:
+            raise ValueError(f"the streams must share the column {self.key} and no other")
+
+        def matches(left_batches: Column, right_batches: Column) -> DataFrame:
+            lefts = self._seen.read(left_batches).where(_IS_LEFT)
+            rights = self._seen.read(right_batches).where(f"NOT {_IS_LEFT}")
+            return (
+                lefts.select(*cols(left.columns))
+                .join(rights.select(*cols(right.columns)), self.key)
+                .where(self.condition)
+                .select(*cols(self.output))
+            )
+
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            self._seen.write(number, rows)
+            new, old = batch_number() == number, batch_number() < number
+            self._matches.write(number, stack([matches(new, new | old), matches(old, new)]))
+
+        sides = [left.withColumn(_IS_LEFT, F.lit(True)), right.withColumn(_IS_LEFT, F.lit(False))]
+        arrivals = stack(sides).where(col(self.key).isNotNull())
         self._seen.create(arrivals.schema)
-        self._matches.create(self._match(F.lit(False), F.lit(False)).schema)
-        process_stream(self.lake, self.name, first_seen(arrivals), self._apply_batch)
+        self._matches.create(matches(F.lit(False), F.lit(False)).schema)
+        process_stream(self.lake, self.name, first_seen(arrivals), apply_batch)
 
     def read(self) -> DataFrame:
         """The matches so far."""
         return self._matches.read()
-
-    def _as_side(self, stream: DataFrame, side: str) -> DataFrame:
-        matchable = stream.where(col(self.key).isNotNull())
-        return matchable.select(F.struct(*cols(stream.columns)).alias(side))
-
-    def _apply_batch(self, arrivals: DataFrame, number: int) -> None:
-        self._seen.write(number, arrivals)
-        new, old = batch_number() == number, batch_number() < number
-        self._matches.write(number, stack([self._match(new, new | old), self._match(old, new)]))
-
-    def _match(self, left_batches: Column, right_batches: Column) -> DataFrame:
-        left, right = self._side("left", left_batches), self._side("right", right_batches)
-        return left.join(right, self.key).where(self.condition).select(*self.output)
-
-    def _side(self, side: str, batches: Column) -> DataFrame:
-        return self._seen.read(batches).select(f"{side}.*").alias(side)

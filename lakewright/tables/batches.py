@@ -58,7 +58,7 @@ class BatchTable:
         """The data files, with their sizes, of some batches or of all."""
         location = filesystem.escape_glob(self._location())
         if numbers is None:
-            return filesystem.list_files(self.spark, location, recursiveFileLookup=True)
+            return filesystem.list_files(self.spark, [location], recursiveFileLookup=True)
         return filesystem.list_files(self.spark, [f"{location}/{BATCH}={n}" for n in numbers])
 
     def write(self, number: int, rows: DataFrame) -> None:

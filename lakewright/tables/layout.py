@@ -98,7 +98,7 @@ def zorder(
         for position, ranges in enumerate(ValueRanges.of(rows, columns, 1 << bits))
     }
     on_curve = rows.withColumns(ranks).withColumn("_curve", _interleave(cols(ranks), bits))
-    ordered = _in_ranges(on_curve.drop(*ranks), [F.col("_curve")], files)
+    ordered = _in_ranges(on_curve.drop(*ranks), ["_curve"], files)
     table.replace_rows(ordered.drop("_curve"), "zorder")
 
 
@@ -112,7 +112,7 @@ def _file_count(table: Table | VersionedTable, min_files: int, target_bytes: int
     return max(min_files, math.ceil(total_bytes / target_bytes), 1)
 
 
-def _interleave(numbers: Sequence[Column], bits: int) -> Column:
+def _interleave(numbers: Sequence[str], bits: int) -> Column:
     placed = [
         F.shiftleft(F.bit_get(number, F.lit(bit)).cast("bigint"), bit * len(numbers) + offset)
         for offset, number in enumerate(numbers)
@@ -121,7 +121,7 @@ def _interleave(numbers: Sequence[Column], bits: int) -> Column:
     return reduce(lambda low, high: low.bitwiseOR(high), placed)
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[Column], files: int) -> DataFrame:
+def _in_ranges(rows: DataFrame, order: Sequence[str], files: int) -> DataFrame:
     """Range-partition scanned rows into ``files`` equal parts.
 
     Each row's place in its old file breaks ties. That spreads a hot value, and even copies of one

@@ -69,7 +69,7 @@ class Table:
 
     def data_files(self) -> DataFrame:
         """The current data files with their sizes."""
-        return filesystem.list_files(self.spark, filesystem.escape_glob(self.location()))
+        return filesystem.list_files(self.spark, [filesystem.escape_glob(self.location())])
 
     def location(self) -> str:
         """The folder that holds the current rows."""

@@ -57,6 +57,11 @@ class UpsertTable:
         """The rows and columns that readers see."""
         return self.lake.read(self.name)
 
+    def is_new(self) -> bool:
+        """Whether no batch has been applied yet."""
+        first, last = self._span()
+        return last < first
+
     def stored_rows_for(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """All stored rows, hidden ones included, that share their ``keys`` with ``wanted``.
 

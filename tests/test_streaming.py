@@ -103,7 +103,7 @@ def test_distinct_rows_and_counts_survive_a_stop_between_writes(lake, frame, sou
     checked = CheckedTable(lake, "clean", Expectations({"has_id": "id IS NOT NULL"}))
 
     def run():
-        checked.catch_up(first_seen(lake.read_stream("source")))
+        checked.catch_up(lake.read_stream("source"), distinct=True)
 
     source.append(frame([(1, None), (1, None), (None, "x")], "id int, value string"))
     run()
