@@ -21,10 +21,9 @@ from lakewright.streaming.ingest import FileLoader
 from lakewright.tables import layout
 from lakewright.tables.detail import describe_table
 from lakewright.tables.lakehouse import Lakehouse
-from lakewright.tables.table import Table
 from lakewright.tables.usage import auto_cluster
 from lakewright.tables.version_log import DEFAULT_RETENTION
-from lakewright.tables.versioned import VersionedTable
+from lakewright.tables.versioned import VersionedTable, open_table
 
 Arguments = argparse.Namespace
 Job = Callable[[Lakehouse, Arguments], DataFrame]
@@ -49,15 +48,17 @@ def _stream(lake: Lakehouse, args: Arguments) -> DataFrame:
 
 def _load(lake: Lakehouse, args: Arguments) -> DataFrame:
     """Load a folder's new files into a table that follows their columns."""
-    loader = FileLoader(lake, args.table, args.folder, args.format, args.infer_types, **args.options)
+    loader = FileLoader(
+        lake, args.table, args.folder, args.format, args.infer_types, **args.options
+    )
     loader.catch_up()
     return loader.loaded_files()
 
 
 def _flow(lake: Lakehouse, args: Arguments) -> DataFrame:
     """Run the source, filter and output flow that a JSON file describes."""
-    config = json.loads(filesystem.read_text(lake.spark, args.config))
-    return Flow.from_config(config).run(lake).kept
+    flow = Flow.from_config(json.loads(filesystem.read_text(lake.spark, args.config)))
+    return (flow.preview(lake, args.show) if args.preview else flow.run(lake)).kept
 
 
 def _star(lake: Lakehouse, args: Arguments) -> DataFrame:
@@ -69,7 +70,7 @@ def _star(lake: Lakehouse, args: Arguments) -> DataFrame:
 
 def _layout(lake: Lakehouse, args: Arguments) -> DataFrame:
     """Rewrite a table's files. Without a flag, small files are compacted."""
-    table = Table(lake, args.table)
+    table = open_table(lake, args.table)
     if args.auto:
         auto_cluster(table)
     elif args.zorder:
@@ -89,12 +90,13 @@ def _maintain(lake: Lakehouse, args: Arguments) -> DataFrame:
 
 def _erase(lake: Lakehouse, args: Arguments) -> DataFrame:
     """Erase the customers that a change feed table has deleted, from it and from other tables."""
-    return erase_customers(Table(lake, args.feed), [Table(lake, name) for name in args.tables])
+    others = [open_table(lake, name) for name in args.tables]
+    return erase_customers(open_table(lake, args.feed), others)
 
 
 def _describe(lake: Lakehouse, args: Arguments) -> DataFrame:
     """Show a table's columns, nulls, rows, files and bytes."""
-    return describe_table(Table(lake, args.table))
+    return describe_table(open_table(lake, args.table))
 
 
 def _query(lake: Lakehouse, args: Arguments) -> DataFrame:
@@ -114,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--root", required=True, help="folder for tables and checkpoints")
             sub.add_argument("--catalog", default="dev", help="such as dev or prod")
         if reads_files:
-            sub.add_argument("--option", action="append", metavar="NAME=VALUE", help="for the reader")
+            sub.add_argument("--option", action="append", help="a reader option, as NAME=VALUE")
         for name in positional:
             sub.add_argument(name)
         return sub
@@ -122,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_bronze, "table", "source", reads_files=True)
     command(_batch, "source", reads_files=True)
     command(_stream, "sales", "products", "customers", reads_files=True)
-    command(_flow, "config")
+    command(_flow, "config").add_argument("--preview", action="store_true", help="write nothing")
     command(_describe, "table")
     command(_erase, "feed").add_argument("tables", nargs="*")
 
@@ -142,7 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     upkeep = command(_maintain, "table")
     upkeep.add_argument("--order-by", nargs="+", required=True, metavar="COLUMN")
     upkeep.add_argument("--control-total", required=True, metavar="COLUMN")
-    upkeep.add_argument("--retain-hours", type=float, default=DEFAULT_RETENTION / timedelta(hours=1))
+    default_hours = DEFAULT_RETENTION / timedelta(hours=1)
+    upkeep.add_argument("--retain-hours", type=float, default=default_hours)
 
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")

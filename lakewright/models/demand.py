@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +28,9 @@ def forecast_units(
     """``forecast_units`` for every store and each of the days after ``last``.
 
     Only sales from ``first`` through ``last`` are used. A single store's days are too noisy to
-    show a season, so a Poisson regression fits trend, month and weekday to the chain's daily
-    total, and each store gets its recent share of that.
+    show a season, so trend, month and weekday are fitted to the chain's daily total, and each store
+    gets its recent share of that. The fit is on square roots, which makes busy and quiet days
+    equally noisy.
     """
     spark = sales.sparkSession
     history = materialize(
@@ -45,17 +46,21 @@ def forecast_units(
         return stores.select("store_key", ahead, F.lit(0.0).alias("forecast_units"))
 
     chain_totals = history.groupBy("sales_day").agg(F.sum("units").alias("units"))
-    chain = spark.range(0, 1, 1, 1).select(_days(first, last)).join(chain_totals, "sales_day", "left")
-    regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="units", regParam=REGULARIZATION
+    chain = (
+        spark.range(0, 1, 1, 1)
+        .select(_days(first, last))
+        .join(chain_totals, "sales_day", "left")
+        .select("sales_day", F.sqrt(F.zeroifnull("units")).alias("label"))
     )
-    model = regression.fit(materialize(chain.fillna(0)).withColumn("features", _features(last)))
+    regression = LinearRegression(solver="normal", regParam=REGULARIZATION)
+    model = regression.fit(materialize(chain).withColumn("features", _features(last)))
+    # The mean of a square is the square of the mean plus the variance.
+    chain_units = F.greatest("prediction", F.lit(0.0)) ** 2 + model.summary.meanSquaredError
 
     shares = history.groupBy("store_key").agg((weight / total_weight).alias("share"))
     future = stores.join(shares, "store_key", "left").select("store_key", "share", ahead)
-    forecast = F.zeroifnull("share") * F.col("prediction")
     return model.transform(future.withColumn("features", _features(last))).select(
-        "store_key", "sales_day", forecast.alias("forecast_units")
+        "store_key", "sales_day", (F.zeroifnull("share") * chain_units).alias("forecast_units")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from operator import itemgetter
+from operator import attrgetter
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -48,7 +48,7 @@ def value_clusters(sales: DataFrame, clusters: int = 4) -> DataFrame:
     moments = customers.agg(*[F.array(F.avg(x), F.stddev_pop(x)) for x in logs]).collect()[0]
     if not any(spread for _, spread in moments):
         return customers.withColumn("cluster_no", F.lit(1))
-    scaled = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
+    scaled = [(x - mean) / spread for x, (mean, spread) in zip(logs, moments) if spread]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
@@ -56,6 +56,7 @@ def value_clusters(sales: DataFrame, clusters: int = 4) -> DataFrame:
 
     models = run_concurrently(sales.sparkSession, fit, SEEDS)
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    by_revenue = sorted(assigned.groupBy("prediction").agg(F.avg("revenue")).collect(), key=itemgetter(1, 0))
+    mean_revenues = assigned.groupBy("prediction").agg(F.avg("revenue").alias("mean")).collect()
+    by_revenue = sorted(mean_revenues, key=attrgetter("mean", "prediction"))
     number = F.array_position(F.lit([row.prediction for row in by_revenue]), F.col("prediction"))
     return assigned.select("customer_key", *MEASURES, number.cast("int").alias("cluster_no"))

@@ -12,16 +12,16 @@ from lakewright.operators.rows import stack
 from lakewright.retail import CUSTOMER_CHANGES
 from lakewright.scratch import materialize
 from lakewright.session import run_concurrently
-from lakewright.tables.table import Table
+from lakewright.tables.versioned import StoredTable
 
 KEY = "customer_id"
 
 
-def erase_customers(change_feed: Table, other_tables: Sequence[Table]) -> DataFrame:
+def erase_customers(change_feed: StoredTable, other_tables: Sequence[StoredTable]) -> DataFrame:
     """Delete the customers whose last change is a delete, and report the counts per table.
 
-    The files that held their rows are dropped at once. The change feed is what says who is to be
-    erased, so it is cleaned last; a rerun after a stop therefore finishes the work.
+    Earlier versions, and the files that held their rows, are dropped at once. The change feed is
+    what says who is to be erased, so it is cleaned last, and a rerun after a stop completes.
     """
     last = last_changes(change_feed.read(), CUSTOMER_CHANGES)
     erased = materialize(last.where(IS_DELETE).select(KEY))
@@ -29,15 +29,18 @@ def erase_customers(change_feed: Table, other_tables: Sequence[Table]) -> DataFr
     return stack([*reports, _erase(change_feed, erased)])
 
 
-def _erase(table: Table, erased: DataFrame) -> DataFrame:
+def _erase(table: StoredTable, erased: DataFrame) -> DataFrame:
     rows = table.read()
     rows_before = rows.count()
     doomed = rows.join(erased, KEY, "left_semi")
     rows_deleted, customers = doomed.agg(F.count("*"), F.count_distinct(KEY)).collect()[0]
     if rows_deleted:
-        table.replace_rows(rows.join(erased, KEY, "left_anti"), "erase")
-    else:
-        table.purge()
+        table.rewrite(
+            affected=lambda stored: stored.join(erased, KEY, "left_semi"),
+            change=lambda stored: stored.join(erased, KEY, "left_anti"),
+            operation="erase",
+        )
+    table.purge()
     return table.read().agg(
         F.lit(table.name).alias("table_name"),
         F.lit(rows_before).cast("bigint").alias("rows_before"),

@@ -52,7 +52,8 @@ def hourly_takings(lake: Lakehouse, payments_table: str) -> DataFrame:
 
     messages = lake.read_stream(payments_table)
     takings = RunningTotals(lake, "gold.hourly_takings", ["store_key", "hour_start"], per_hour)
-    takings.catch_up(first_seen(messages.select("transaction_id", "store_key", "paid_at", "amount")))
+    payments = first_seen(messages.select("transaction_id", "store_key", "paid_at", "amount"))
+    takings.catch_up(payments)
     return takings.read()
 
 

@@ -29,7 +29,8 @@ def maintain(
     exact sum of the money column ``control_total`` show that no stage changed a row.
     """
     stages = [_measure(table, "loaded", control_total)]
-    layout.compact(table, always=True)
+    if not layout.compact(table):
+        table.note("compact")
     stages.append(_measure(table, "compacted", control_total))
     layout.cluster(table, order_by, min_files)
     stages.append(_measure(table, "ordered", control_total))

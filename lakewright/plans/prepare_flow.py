@@ -215,14 +215,21 @@ class Flow:
             steps["excluded_output"] = _step(config["excluded_output"], OUTPUTS, "excluded_output")
         return _build(cls, {**config, **steps})
 
+    def preview(self, lake: Lakehouse, rows: int) -> Split:
+        """At most ``rows`` kept and excluded rows, with nothing written. 0 gives the columns."""
+        return Split(*(side.limit(rows) for side in self._split(lake)))
+
     def run(self, lake: Lakehouse) -> Split:
         """Run the flow. Returns the output's content, and the rows that the filter excluded."""
-        kept, excluded = split_rows(self.reshape.apply(self.source.read(lake)), self.filter)
+        kept, excluded = self._split(lake)
         # Excluded rows go first, since the main output may replace the table that is the source.
         if self.excluded_output:
             excluded = self.excluded_output.write(lake, excluded)
         return Split(self.output.write(lake, kept), excluded)
 
+    def _split(self, lake: Lakehouse) -> Split:
+        return split_rows(self.reshape.apply(self.source.read(lake)), self.filter)
+
 
 def _step(config: Mapping[str, Any] | None, kinds: Mapping[str, type], role: str) -> Any:
     _require(config, f"the flow needs a {role}")

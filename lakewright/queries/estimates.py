@@ -19,11 +19,12 @@ HOT_SHARE = 0.01
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each store's customers by month, year and overall from stored monthly summaries."""
     sales = dataset(spark, data_dir, "stage_sales")
-    visits = sales.select("store_key", month_start(F.col("order_date")).alias("month"), "customer_key")
+    month = month_start(F.col("order_date")).alias("month")
+    visits = sales.select("store_key", month, "customer_key").dropna()
     stored = Table(Lakehouse.sandbox(spark), "gold.monthly_customer_summaries")
-    stored.replace(sketches.distinct_summaries(visits.dropna(), ["store_key", "month"], "customer_key"))
+    stored.replace(sketches.distinct_summaries(visits, ["store_key", "month"], "customer_key"))
 
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.expr("array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')")
     summaries = stored.read().withColumn("period", F.explode(periods))
     return sketches.distinct_estimates(summaries, ["store_key", "period"], "customer_estimate")
 

@@ -31,8 +31,10 @@ CENSUS_TYPES = {
     "hours.per.week": "int",
     "income": "string",
 }
-# One stray value would make inference read a whole numeric column as text.
-CENSUS_HINTS = ddl({name: kind for name, kind in CENSUS_TYPES.items() if kind != "string"})
+# The numbers, which one stray value would have inferred as text, and the column filtered on.
+CENSUS_HINTS = ddl(
+    {name: kind for name, kind in CENSUS_TYPES.items() if kind != "string" or name == "workclass"}
+)
 
 _CENSUS_FIELDS = ", ".join(
     f"{strictly(name, kind)} AS {name.replace('.', '_')}" for name, kind in CENSUS_TYPES.items()
@@ -43,10 +45,11 @@ CENSUS_ROWS_SQL = f"SELECT {_CENSUS_FIELDS}, delivery FROM ({csv_text('census',
 def census_prepare_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a configured flow that stores usable census rows and keeps the others apart."""
     folder = raw_files(spark, data_dir, "census").deliver().folder("census")
+    source = {"type": "files", "path": folder, "file_format": "csv", "hints": CENSUS_HINTS}
     output = {"type": "table", "catalog": "dev", "schema": "silver", "write_mode": "overwrite"}
     flow = Flow.from_config(
         {
-            "source": {"type": "files", "path": folder, "hints": CENSUS_HINTS},
+            "source": source,
             "filter": "age >= 0 AND workclass IS NOT NULL",
             "output": {**output, "name": "census"},
             "excluded_output": {**output, "name": "census_excluded"},
@@ -66,7 +69,7 @@ def census_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table(Lakehouse.sandbox(spark), "bronze.census")
     load_files(
         table,
-        read_files(spark, folder, hints=CENSUS_HINTS),
+        read_files(spark, folder, "csv", hints=CENSUS_HINTS),
         F.current_timestamp().alias("ingestion_ts"),
         source_file("file_path"),
     )
@@ -78,7 +81,8 @@ def census_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
             *("ingestion_ts", "env", "file_path"),
         ],
     )
-    return shape.apply(table.read().where("workclass = 'Private' AND sex = 'Male'"))
+    stored = conform(table.read(), f"{ddl(CENSUS_TYPES)}, ingestion_ts timestamp, file_path string")
+    return shape.apply(stored.where("workclass = 'Private' AND sex = 'Male'"))
 
 
 CENSUS_TABLE_LOAD_SQL = f"""

@@ -69,7 +69,8 @@ def mask_payment_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 MASK_PAYMENT_CARDS_SQL = """
     SELECT transaction_id, left(card, 2) || repeat('*', length(card) - 2) AS card_first_two,
         repeat('*', length(card) - 2) || right(card, 2) AS card_last_two,
-        if(p = 0, repeat('*', length(email)), repeat('*', p - 1) || substr(email, p)) AS hidden_email
+        if(p = 0, repeat('*', length(email)), repeat('*', p - 1) || substr(email, p))
+            AS hidden_email
     FROM (SELECT DISTINCT transaction_id, customer_id, card_number::varchar AS card FROM payments)
     LEFT JOIN (SELECT customer_id, email_address AS email, instr(email, '@') AS p FROM contacts)
         USING (customer_id)"""
@@ -130,10 +131,11 @@ def governed_customer_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GOVERNED_CUSTOMER_VIEWS_SQL = " UNION ALL ".join(
-    f"""SELECT '{view}' AS view_name, reader, count(*) FILTER ({visible}) AS visible_rows,
+    f"""SELECT '{view}' AS view_name, reader, count(customer_id) FILTER ({visible}) AS visible_rows,
         count(*) FILTER ({email} IS DISTINCT FROM email_address) AS altered_emails,
         count(*) FILTER ({address} IS DISTINCT FROM address) AS altered_addresses
-    FROM ({CONTACTS_PER_READER_SQL}) GROUP BY reader"""
+    FROM (SELECT unnest({list(READERS)}) AS reader)
+    LEFT JOIN ({CONTACTS_PER_READER_SQL}) USING (reader) GROUP BY reader"""
     for view, visible, email, address in (
         ("customers", "true", "redacted_email", "shown_address"),
         ("customers_m", "true", "masked_email", "shown_address"),
@@ -151,7 +153,8 @@ def governed_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GOVERNED_SALES_REPORT_SQL = f"""
     SELECT reader,
-        row_number() OVER (PARTITION BY reader ORDER BY total_sales DESC, customer_id)::int AS place,
+        row_number() OVER (
+            PARTITION BY reader ORDER BY total_sales DESC, customer_id)::int AS place,
         customer_id, masked_email AS email_address, total_sales
     FROM ({CONTACTS_PER_READER_SQL})
     JOIN (SELECT customer_id, {exact_sum("total_amount")} AS total_sales

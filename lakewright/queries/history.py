@@ -1,4 +1,4 @@
-"""Reading, comparing, restoring and expiring table versions. Each delivery makes one version."""
+"""Reading, comparing, restoring and expiring table versions."""
 
 from __future__ import annotations
 
@@ -8,13 +8,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.money import money_sum
 from lakewright.operators.cdc import ChangeFeed
 from lakewright.operators.rows import stack
-from lakewright.queries.datasets import dataset
-from lakewright.queries.shared_sql import DETAIL_LIST
-from lakewright.retail import CUSTOMER_CHANGES, CUSTOMER_DETAILS, PRODUCT_CHANGES
+from lakewright.queries.datasets import FIRST_RUN_ENDS, dataset, two_runs
+from lakewright.queries.shared_sql import DETAIL_LIST, exact_sum
+from lakewright.retail import CUSTOMER_CHANGES, CUSTOMER_DETAILS, PRODUCT_CHANGES, SALE_COLUMNS
+from lakewright.tables.changes import delete_where
 from lakewright.tables.history import KeyedHistory
 from lakewright.tables.lakehouse import Lakehouse
+from lakewright.tables.versioned import VersionedTable
 
 EARLIER_VERSION = 3
 READ_TIMES = (datetime(2024, 3, 1), datetime(2025, 1, 1), datetime(2026, 1, 3))
@@ -167,9 +170,42 @@ EXPIRE_HISTORY_SQL = f"""
     runs AS (
         SELECT customer_id, {DETAIL_LIST}, run_no, min(version_no) AS from_version,
             last(next_no ORDER BY version_no) AS to_version
-        FROM (SELECT *, sum(starts_run) OVER (PARTITION BY customer_id ORDER BY version_no) AS run_no
+        FROM (
+            SELECT *, sum(starts_run) OVER (PARTITION BY customer_id ORDER BY version_no) AS run_no
             FROM marked)
         GROUP BY ALL)
     SELECT runs.* EXCLUDE (run_no) FROM runs LEFT JOIN versions ON version_no = to_version
     WHERE to_version IS NULL
         OR committed_at > (SELECT max(committed_at) FROM versions) - INTERVAL 168 HOURS"""
+
+
+def sales_version_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the sales in two loads, delete the refunds, undo that, and total every version."""
+    table = VersionedTable(Lakehouse.sandbox(spark), "silver.sales")
+    for rows in two_runs(dataset(spark, data_dir, "order_feed")):
+        table.append(rows.select(*SALE_COLUMNS))
+    before_delete = table.log.latest().version_no
+    if not delete_where(table, "quantity < 0"):
+        table.note("delete")
+    table.restore(before_delete)
+    return stack(
+        table.as_of_version(version.version_no).agg(
+            F.lit(version.version_no).alias("version_no"),
+            F.lit(version.operation).alias("operation"),
+            F.count("*").alias("row_count"),
+            money_sum("total_amount").alias("amount_total"),
+        )
+        for version in table.log.entries()
+    )
+
+
+SALES_VERSION_TOTALS_SQL = " UNION ALL ".join(
+    f"""SELECT {version_no} AS version_no, '{operation}' AS operation, count(*) AS row_count,
+        {exact_sum("total_amount")} AS amount_total FROM order_feed WHERE {held}"""
+    for version_no, operation, held in (
+        (1, "append", f"delivery <= {FIRST_RUN_ENDS}"),
+        (2, "append", "true"),
+        (3, "delete", "(quantity < 0) IS NOT TRUE"),
+        (4, "restore 2", "true"),
+    )
+)

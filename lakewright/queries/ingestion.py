@@ -23,7 +23,7 @@ from lakewright.sources.drift import header_drift
 from lakewright.sources.files import describe_csv_columns, read_files
 from lakewright.sources.records import source_file
 from lakewright.sources.replay import Replay
-from lakewright.sqltext import ddl
+from lakewright.sqltext import ddl, literal_rows
 from lakewright.streaming.ingest import FileLoader
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.loads import ColumnSpec, TableSpec, load_files, load_typed
@@ -69,6 +69,11 @@ def _load_in_runs(
     return loader.read()
 
 
+def _stacked(spark: SparkSession, reports: Iterable[DataFrame], schema: str) -> DataFrame:
+    """The folders' reports as one, which is empty if there are no folders."""
+    return conform(stack([literal_rows(spark, [], schema), *reports]), schema)
+
+
 def _typed_sql(types: Mapping[str, str]) -> str:
     return ", ".join(f"{strictly(name, kind)} AS {name}" for name, kind in types.items())
 
@@ -146,7 +151,7 @@ def customer_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table(lake, "dev.bronze.customers")
     load_files(
         table,
-        read_files(spark, files.folder("customers"), "json"),
+        read_files(spark, files.folder("customers"), "json", hints="customer_state string"),
         F.current_timestamp().alias("ingestion_ts"),
         source_file("file_path"),
         source_file("file_name"),
@@ -156,7 +161,7 @@ def customer_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
         {"customers": table.name},
         state="Kelmora",
     )
-    details = "customer_id bigint, customer_name string, customer_city string, customer_state string"
+    details = "customer_id long, customer_name string, customer_city string, customer_state string"
     loaded = "ingestion_ts timestamp, file_path string, file_name string"
     nested = "loyalty struct<tier: string, points: bigint>, tags array<string>"
     return conform(in_state, f"{details}, {nested}, {loaded}").selectExpr(
@@ -203,7 +208,8 @@ def typed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _DECLARED = {column.name: column.data_type for column in TYPED_SALES.columns}
 _ALL_CONVERT = " AND ".join(
-    f"(raw.{name} IS NULL OR {strictly(name, kind)} IS NOT NULL)" for name, kind in _DECLARED.items()
+    f"(raw.{name} IS NULL OR {strictly(name, kind)} IS NOT NULL)"
+    for name, kind in _DECLARED.items()
 )
 TYPED_TABLE_LOAD_SQL = f"""
     SELECT {_typed_sql(_DECLARED)} FROM ({csv_text("months", SALE_COLUMNS)}) raw
@@ -216,10 +222,14 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Replay.of_lines(lines.where(F.col("file_name").endswith(".csv"))).deliver()
 
     def describe(folder: str) -> DataFrame:
-        columns = describe_csv_columns(spark, files.folder(folder))
-        return columns.select(F.lit(folder).alias("folder"), "*")
+        return describe_csv_columns(spark, files.folder(folder)).withColumn("folder", F.lit(folder))
 
-    return stack(run_concurrently(spark, describe, files.folders))
+    return _stacked(
+        spark,
+        run_concurrently(spark, describe, files.folders),
+        "folder string, column_name string, inferred_type string, file_count long,"
+        " filled_values long",
+    )
 
 
 CSV_SCHEMA_INFERENCE_SQL = f"""
@@ -250,8 +260,11 @@ def read_files_any_format(spark: SparkSession, data_dir: str) -> DataFrame:
         records = read_files(spark, files.folder(folder), infer_types=False, **options)
         return records.per_file().withColumn("folder", F.lit(folder))
 
-    counts = stack(run_concurrently(spark, count_records, files.folders))
-    return counts.select("file_name", "folder", "file_format", "good_records", "bad_records")
+    return _stacked(
+        spark,
+        run_concurrently(spark, count_records, files.folders),
+        "file_name string, folder string, file_format string, good_records long, bad_records long",
+    )
 
 
 READ_FILES_ANY_FORMAT_SQL = f"""

@@ -26,6 +26,13 @@ FEEDS = {
     "products": ("product_feed", "product_id"),
     "customers": ("customer_feed", "customer_id"),
 }
+REFRESHED_COLUMNS = (
+    "product_category",
+    "product_name",
+    "total_orders",
+    "total_revenue",
+    "net_revenue",
+)
 
 
 def product_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +152,7 @@ def product_insights_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "gold.product_insights",
         lambda: sales_reports.product_insights(
             clean_sales(sales.read()), current_state(changes.read(), PRODUCT_CHANGES)
-        ).select("product_category", "product_name", "total_orders", "total_revenue", "net_revenue"),
+        ).select(*REFRESHED_COLUMNS),
         comment="Orders and revenue for each current product category and name",
     )
     loads = zip(
@@ -161,7 +168,7 @@ def product_insights_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_INSIGHTS_REFRESH_SQL = f"""
-    SELECT refresh_no, product_category, product_name, total_orders, total_revenue, net_revenue
+    SELECT refresh_no, {", ".join(REFRESHED_COLUMNS)}
     FROM (
         (WITH early_orders AS (SELECT * FROM order_feed WHERE delivery <= {FIRST_RUN_ENDS}),
             early_products AS (SELECT * FROM product_feed WHERE delivery <= {FIRST_RUN_ENDS})

@@ -210,7 +210,9 @@ def metric_view_selections(spark: SparkSession, data_dir: str) -> DataFrame:
         "totals": view.select([], measures),
         "dimension_values": view.select(["region", "channel"], []),
     }
-    return stack(rows.select(F.lit(name).alias("selection"), "*") for name, rows in selections.items())
+    return stack(
+        rows.select(F.lit(name).alias("selection"), "*") for name, rows in selections.items()
+    )
 
 
 METRIC_VIEW_SELECTIONS_SQL = f"""

@@ -32,10 +32,13 @@ def people(contacts: DataFrame) -> DataFrame:
     Each account is linked only to the lowest account with the same detail, so a number that
     millions share makes millions of links, not trillions of pairs.
     """
-    details = F.array(comparable_email(F.col("email_address")), comparable_phone(F.col("phone_number")))
+    details = F.array(
+        comparable_email(F.col("email_address")), comparable_phone(F.col("phone_number"))
+    )
     holders = contacts.select("customer_id", F.explode(details).alias("detail"))
     links = with_group_min(holders, "detail", "customer_id", "first_holder")
-    linked = connected_components(links, "customer_id", "first_holder").toDF("customer_id", "lowest")
+    components = connected_components(links, "customer_id", "first_holder")
+    linked = components.toDF("customer_id", "lowest")
     accounts = contacts.join(linked, "customer_id", "left").select(
         "customer_id", F.coalesce("lowest", "customer_id").alias("person_id")
     )

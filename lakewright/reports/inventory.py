@@ -51,7 +51,8 @@ def roll_forward(counts: DataFrame, sales: DataFrame) -> DataFrame:
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_first = F.isnull("sold_before")
     sold_units = F.zeroifnull(F.col("sold_so_far") - F.col("sold_before"))
-    movement = F.when(is_first, F.col("stock_on_hand")).otherwise(F.col("stock_received") - sold_units)
+    net_receipts = F.col("stock_received") - sold_units
+    movement = F.when(is_first, F.col("stock_on_hand")).otherwise(net_receipts)
     deficit = F.least(F.min(F.when(~is_first, F.col("balance"))).over(so_far), F.lit(0))
     return (
         stack([stock_positions(counts), daily_sales])

@@ -137,7 +137,8 @@ def returns_against_sales(returns: DataFrame, sales: DataFrame) -> DataFrame:
             .toDF("order_id", day, *names)
         )
 
-    came_back = per_order(returns, "return_date", F.col("return_amount"), "returned_units", "refunded")
+    refund = F.col("return_amount")
+    came_back = per_order(returns, "return_date", refund, "returned_units", "refunded")
     sold = per_order(sales, "order_date", revenue(), "sold_units", "revenue")
     status = (
         F.when(F.isnull("is_sold"), "no_sale")

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.dates import month_start
-from lakewright.functions.money import MONEY, cents, from_cents, money_or_zero, money_sum, whole_units
+from lakewright.functions.money import (
+    MONEY,
+    cents,
+    from_cents,
+    money_or_zero,
+    money_sum,
+    whole_units,
+)
 from lakewright.functions.parsing import parse_day
 from lakewright.operators.cdc import IS_DELETE, winners
 from lakewright.operators.policies import Memberships, Policy

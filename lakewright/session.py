@@ -22,6 +22,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Noting the Python line of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let every run of a stream reuse the code that was generated for the runs before.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 MAX_CONCURRENT_JOBS = 8
 

@@ -15,6 +15,7 @@ from lakewright.sources.inference import infer_schema, profile_columns
 from lakewright.sources.json_files import JsonFiles
 from lakewright.sources.records import MALFORMED, SOURCE, Records, source_of_scan
 from lakewright.sqltext import as_schema, literal_rows
+from lakewright.streaming.intake import intake_options
 
 FORMAT_OF_EXTENSION = {
     "csv": "csv",
@@ -36,15 +37,6 @@ def reader_options(options: Mapping[str, object]) -> dict[str, str]:
     return {"recursivefilelookup": "true", **spelled}
 
 
-def stream_options(options: Mapping[str, object]) -> dict[str, str]:
-    """Like :func:`reader_options`, for streams. No file is skipped for an old modification time.
-
-    By default Spark ignores a new file that is dated a week before the newest one it has seen,
-    which is just what a straggler copied from elsewhere looks like.
-    """
-    return {"maxfileage": "36500d", **reader_options(options)}
-
-
 def read_files(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -59,7 +51,8 @@ def read_files(
         file_format: csv, json, orc or parquet. By default the files' extension decides.
         infer_types: Whether CSV columns get inferred types or all stay text. CSV fields go to
             columns by the header of their own file.
-        hints: Types for some columns. Values that do not fit them go to ``rescued_data``.
+        hints: Types for the columns that the caller relies on. They are there even if no file has
+            them, and values that do not fit them go to ``rescued_data``.
         options: Passed on to Spark's reader, such as ``multiLine`` or ``sep``.
     """
     paths = [path] if isinstance(path, str) else list(path)
@@ -71,10 +64,12 @@ def read_files(
     untyped: Sequence[str] = ()
     if file_format == "csv":
         groups = files_by_header(spark, paths, landed)
-        scanned = scan_csv(spark, groups if len(groups) > 1 else dict.fromkeys(groups, paths), landed)
+        if len(groups) == 1:
+            groups = dict.fromkeys(groups, paths)
+        scanned = scan_csv(spark, groups, landed)
     elif file_format == "json":
-        found = JsonFiles(spark, paths, landed)
-        scanned, untyped = found.scan(), found.untyped
+        documents = JsonFiles(spark, paths, landed)
+        scanned, untyped = documents.scan(), documents.untyped
     elif file_format in FORMAT_OF_EXTENSION.values():
         reader = spark.read.format(file_format).options(**{"mergeSchema": True, **options})
         scanned = reader.load(paths).select("*", source_of_scan())
@@ -83,12 +78,12 @@ def read_files(
         raise ValueError(f"unsupported file format {file_format!r}")
 
     records = Records(scanned, files, file_format, untyped)
-    if file_format == "csv" and infer_types:
-        return records.typed(infer_schema(records.rows(), hints), keep_rescued=bool(hints))
-    if hints:
-        hinted = {field.name: field for field in as_schema(hints)}
-        return records.typed(StructType([hinted.get(f.name, f) for f in records.rows().schema]))
-    return records
+    infers = file_format == "csv" and infer_types
+    if not infers and not hints:
+        return records
+    found = infer_schema(records.rows(), hints) if infers else records.rows().schema
+    fields = {field.name.lower(): field for field in [*found, *as_schema(hints or StructType())]}
+    return records.typed(StructType(list(fields.values())), keep_rescued=bool(hints))
 
 
 def _format_of(files: DataFrame) -> str:
@@ -125,8 +120,7 @@ def stream_csv(
     position. For folders whose headers drift, use :class:`lakewright.streaming.ingest.FileLoader`.
     """
     schema = as_schema(schema)
-    reader = spark.readStream.options(
-        **{**CSV_DIALECT, "enforceschema": "false", **stream_options(options)}
-    )
+    dialect = {**CSV_DIALECT, "enforceschema": "false", **reader_options(options)}
+    reader = spark.readStream.options(**intake_options(spark, dialect))
     text = reader.schema(text_schema(schema.names)).csv(folder).select("*", "_metadata.file_name")
     return rescue(text, schema, carry=["file_name"])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.functions.parsing import PLAIN_NUMBER, WHOLE_NUMBER, parse_day
+from lakewright.functions.parsing import PLAIN_NUMBER, parse_day
 from lakewright.sqltext import as_schema, cols, ddl
 
 # The kinds of value, and the candidate types in order of preference with the kinds each can hold.
@@ -44,8 +44,9 @@ def profile_columns(text: DataFrame, tolerance: float = 0.0) -> DataFrame:
         return misfits <= tolerance * filled
 
     inferred = F.coalesce(*[F.when(fits(_HOLDS[name]), name) for name in _HOLDS], F.lit("string"))
+    values = F.array(*cols(text.columns)).cast("array<string>")
     return (
-        text.select(F.posexplode(F.array(*cols(text.columns))).alias("position", "value"))
+        text.select(F.posexplode(values).alias("position", "value"))
         .where(value.isNotNull())
         .groupBy("position", kind.alias("kind"))
         .count()

@@ -31,7 +31,9 @@ class JsonFiles:
         untyped: The names of the fields that are null in every record.
     """
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> None:
+    def __init__(
+        self, spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
+    ) -> None:
         self._whole_files = options.get("multiline", "false").lower() == "true"
         self._parsing = {**_STRICT, **options, "columnnameofcorruptrecord": MALFORMED}
         reader = spark.read.format("text").options(**options, wholetext=self._whole_files)
@@ -84,7 +86,7 @@ def _parse_shape(shape: str) -> T.StructType:
 
 
 def _storable(data_type: T.DataType) -> T.DataType:
-    """An inferred type as a table would declare it. Nested fields without any value are left out."""
+    """An inferred type as a table would declare it. Nested fields with no value are left out."""
     if isinstance(data_type, T.StructType):
         typed = [field for field in data_type if field.dataType != T.NullType()]
         fields = [T.StructField(field.name, _storable(field.dataType)) for field in typed]

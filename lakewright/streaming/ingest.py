@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from lakewright.filesystem import escape_glob
 from lakewright.operators.rows import stack
-from lakewright.sources.files import read_files, stream_options
+from lakewright.sources.files import read_files, reader_options
 from lakewright.sources.inference import infer_schema
 from lakewright.sources.records import Records, source_file
 from lakewright.sqltext import as_schema
+from lakewright.streaming.intake import intake_options
 from lakewright.streaming.runner import process_stream
 from lakewright.tables.batches import BATCH, BatchTable, batch_number
 from lakewright.tables.evolving import EvolvingTable
 from lakewright.tables.lakehouse import Lakehouse
 
-# A larger backlog is worked off in several batches of the same run.
-MAX_FILES_PER_BATCH = 20_000
 # A few stray values must not settle a column as text for good; they are rescued instead.
 INFERENCE_TOLERANCE = 0.1
 
@@ -69,7 +68,7 @@ class FileLoader:
         listing = (
             self.lake.spark.readStream.format("binaryFile")
             .schema(_LISTING_SCHEMA)
-            .options(**stream_options({"maxFilesPerTrigger": MAX_FILES_PER_BATCH, **self.options}))
+            .options(**intake_options(self.lake.spark, reader_options(self.options)))
             .load(self.folder)
             .selectExpr("path", "_metadata.file_path", "length AS size_bytes")
         )

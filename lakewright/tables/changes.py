@@ -12,20 +12,23 @@ from lakewright.operators.rows import split_rows
 from lakewright.scratch import materialize
 from lakewright.sqltext import col, cols
 from lakewright.tables.table import Table, fit_by_name
-from lakewright.tables.versioned import VersionedTable
+from lakewright.tables.versioned import StoredTable
 
 MERGE_ACTION = "merge_action"
 
 
-def delete_where(table: Table | VersionedTable, condition: str | Column | None = None) -> int:
+def delete_where(table: StoredTable, condition: str | Column | None = None) -> int:
     """Delete the rows where ``condition`` is true, or all without one, and return how many.
 
     Rows where the condition is unknown stay. If no row matches, nothing is rewritten.
     """
-    doomed, remaining = split_rows(table.read(), condition)
-    deleted = doomed.count()
+    deleted = split_rows(table.read(), condition).kept.count()
     if deleted:
-        table.replace_rows(remaining, "delete")
+        table.rewrite(
+            affected=lambda rows: split_rows(rows, condition).kept,
+            change=lambda rows: split_rows(rows, condition).excluded,
+            operation="delete",
+        )
     return deleted
 
 
@@ -45,9 +48,9 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Mer
 
     The source is reduced to one row per matched key before it meets the target's rows, so repeated
     keys never multiply. When that is small, Spark broadcasts it and the target is not shuffled.
+    ``source`` is read several times, so pass a stored DataFrame.
     """
     keys = list(keys)
-    source = materialize(source.select(*cols(target.columns)))
     offered = source.groupBy(*cols(keys)).agg(F.count("*").alias("_offers"))
     present = target.select(*cols(keys)).distinct().join(offered, keys, "left_semi")
     matched = materialize(offered.join(present, keys, "left_semi"))
@@ -68,7 +71,7 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Mer
 
 
 def merge_into(
-    table: Table, source: DataFrame, keys: Sequence[str], record_action: bool = False
+    table: StoredTable, source: DataFrame, keys: Sequence[str], record_action: bool = False
 ) -> None:
     """Upsert ``source`` into a stored table, which is created if absent. See :func:`merge_rows`.
 
@@ -81,8 +84,19 @@ def merge_into(
     target = table.read().drop(MERGE_ACTION)
     if len(source.columns) < len(target.columns):
         raise ValueError(f"the source must supply every column of {table.name}")
-    merged = merge_rows(target, fit_by_name(source, target.schema, table.name), keys)
-    table.sibling("quarantine").append(merged.ambiguous)
+    source = materialize(fit_by_name(source, target.schema, table.name))
     if record_action and MERGE_ACTION not in table.read().columns:
         table.add_columns(f"{MERGE_ACTION} string")
-    table.replace_rows(merged.rows.select(*cols(table.read().columns)), "merge")
+
+    def affected(rows: DataFrame) -> DataFrame:
+        if MERGE_ACTION in rows.columns:
+            return rows
+        offered_keys = materialize(source.select(*cols(keys)).distinct())
+        return rows.join(offered_keys, list(keys), "left_semi")
+
+    def change(rows: DataFrame) -> DataFrame:
+        merged = merge_rows(rows.drop(MERGE_ACTION), source, keys)
+        Table(table.lake, f"{table.name}_quarantine").append(merged.ambiguous)
+        return merged.rows.select(*cols(rows.columns))
+
+    table.rewrite(affected, change, "merge")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.quality import null_counts
-from lakewright.tables.table import Table
-from lakewright.tables.versioned import VersionedTable
+from lakewright.tables.versioned import StoredTable
 
 
-def describe_table(table: Table | VersionedTable) -> DataFrame:
+def describe_table(table: StoredTable) -> DataFrame:
     """One row per column, with its place, type and nulls, and the table's rows, files and bytes."""
     rows = table.read()
     file_count, size_bytes = (

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from lakewright.operators.cdc import IS_DELETE, ChangeFeed, states_after_loads, winners
 from lakewright.operators.rows import split_rows, stack
 from lakewright.operators.skew import join_on_equal
+from lakewright.scratch import materialize
 from lakewright.sqltext import col, cols
 from lakewright.tables.batches import BatchTable, batch_number
 from lakewright.tables.lakehouse import Lakehouse
-from lakewright.tables.version_log import DEFAULT_RETENTION, Version, VersionLog, in_utc
+from lakewright.tables.version_log import DEFAULT_RETENTION, Version, VersionLog
 
 FROM_VERSION = "from_version"
 TO_VERSION = "to_version"
@@ -90,7 +91,7 @@ class KeyedHistory:
             .join(counts, "version_no", "left")
             .fillna(0)
             .withColumn("row_count", F.sum(F.expr("inserted_rows - deleted_rows")).over(since_base))
-            .drop("base_version")
+            .drop("base_version", "skipped")
         )
 
     def diff(self, old_version: int, new_version: int | None = None) -> DataFrame:
@@ -107,7 +108,9 @@ class KeyedHistory:
             return F.max_by(_state(self.values), in_force)
 
         change_type = (
-            F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+            F.when(F.isnull("old"), "inserted")
+            .when(F.isnull("new"), "deleted")
+            .otherwise("updated")
         )
         return (
             self._changes_up_to(max(old, new))
@@ -121,7 +124,7 @@ class KeyedHistory:
         """Commit one version per load of a change feed, numbered like the load.
 
         ``changes`` is the whole feed so far, since old changes decide whether a new one is late.
-        Loads up to the current version are not committed again; all others are written by one job.
+        Only the keys of loads beyond the current version are looked at; one job writes them all.
         A version's time is the latest ``landed_at`` up to its load.
         """
         latest = self.log.latest()
@@ -129,6 +132,9 @@ class KeyedHistory:
         landings = changes.where(is_new).groupBy(col(load)).agg(F.max(col(landed_at)))
         loads = sorted(landings.collect())
         times = accumulate((max(time, latest.committed_at) for _, time in loads), max)
+        if latest.version_no:
+            touched = materialize(changes.where(is_new).select(*cols(self.keys)).distinct())
+            changes = join_on_equal(changes, touched, self.keys, "left_semi")
         states = states_after_loads(changes, feed, load).where(is_new)
         self._commit(
             states.withColumn(load, col(load).cast("int")).withColumnRenamed(load, FROM_VERSION),
@@ -170,8 +176,7 @@ class KeyedHistory:
         self._batches.drop_batches(n for n in self._batches.numbers() if n <= base and n != -base)
 
     def _commit_next(self, states: DataFrame, operation: str) -> None:
-        latest = self.log.latest()
-        version = Version(latest.version_no + 1, max(in_utc(), latest.committed_at), operation)
+        version = self.log.next_version(operation)
         self._commit(states.withColumn(FROM_VERSION, F.lit(version.version_no)), [version])
 
     def _commit(self, states: DataFrame, versions: Sequence[Version]) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewright import scratch
 from lakewright.sqltext import properties_sql
+from lakewright.streaming.intake import intake_options
 
 # Catalogs and schemas are joined by a double underscore, so they must not hold one themselves.
 _NAMESPACE = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
@@ -70,7 +71,8 @@ class Lakehouse:
 
     def read_stream(self, name: str, **options: object) -> DataFrame:
         """An append-only table as a stream of its new rows."""
-        return self.spark.readStream.options(**options).table(self.resolve(name))
+        reader = self.spark.readStream.options(**intake_options(self.spark, options))
+        return reader.table(self.resolve(name))
 
     def query(self, sql: str, tables: Mapping[str, str], **values: object) -> DataFrame:
         """Run SQL with run-time names, as ``IDENTIFIER(:name)``, and values, as ``:name``.

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lakewright.operators.ranges import MAX_RANGES, ValueRanges
 from lakewright.session import temporary_settings
 from lakewright.sqltext import col, cols
-from lakewright.tables.table import CLUSTERING_PROPERTY, Table
-from lakewright.tables.versioned import VersionedTable
+from lakewright.tables.table import CLUSTERING_PROPERTY
+from lakewright.tables.versioned import StoredTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Curve cells per file. More cells let a file's boundary follow the curve more closely.
@@ -22,24 +22,19 @@ CELLS_PER_FILE = 256
 MAX_ZORDER_COLUMNS = 5
 
 
-def compact(
-    table: Table | VersionedTable, target_bytes: int = TARGET_FILE_BYTES, always: bool = False
-) -> bool:
-    """Rewrite small files as files of up to about ``target_bytes``; tell whether it was done.
+def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+    """Rewrite small files as files of up to about ``target_bytes``; tell whether it was needed.
 
     There is no shuffle: Spark's scan packs the old files into tasks of the target size, and each
-    task writes one file. Unless ``always`` is set, a table with at most one small file and no
-    oversized one is left alone.
+    task writes one file. A table with at most one small file and no oversized one is left alone.
     """
     if target_bytes <= 0:
         raise ValueError("the target file size must be positive")
+    least, most = target_bytes // 2 + 1, 2 * target_bytes
     size = F.col("size_bytes")
-    small, oversized, total_bytes = (
-        table.data_files()
-        .agg(F.count_if(size <= target_bytes / 2), F.count_if(size > 2 * target_bytes), F.sum(size))
-        .collect()[0]
-    )
-    if small < 2 and not oversized and not always:
+    counts = [F.count_if(size < least), F.count_if(size > most), F.sum(size)]
+    small, oversized, total_bytes = table.data_files().agg(*counts).collect()[0]
+    if small < 2 and not oversized:
         return False
     packing = {
         "spark.sql.files.maxPartitionBytes": target_bytes,
@@ -51,12 +46,16 @@ def compact(
         rows_per_file = math.ceil(table.read().count() * target_bytes / total_bytes)
         packing["spark.sql.files.maxRecordsPerFile"] = rows_per_file
     with temporary_settings(table.spark, packing):
-        table.replace_rows(table.read(), "compact")
+        table.rewrite(
+            affected=lambda rows: rows.where(~F.col("_metadata.file_size").between(least, most)),
+            change=lambda rows: rows,
+            operation="compact",
+        )
     return True
 
 
 def cluster(
-    table: Table | VersionedTable,
+    table: StoredTable,
     columns: Sequence[str] | None = None,
     min_files: int = 1,
     target_bytes: int = TARGET_FILE_BYTES,
@@ -75,7 +74,7 @@ def cluster(
 
 
 def zorder(
-    table: Table | VersionedTable,
+    table: StoredTable,
     columns: Sequence[str],
     min_files: int = 1,
     target_bytes: int = TARGET_FILE_BYTES,
@@ -102,12 +101,12 @@ def zorder(
     table.replace_rows(ordered.drop("_curve"), "zorder")
 
 
-def rows_with_file(table: Table | VersionedTable) -> DataFrame:
+def rows_with_file(table: StoredTable) -> DataFrame:
     """The table's rows, each with the name of the ``data_file`` that holds it."""
     return table.read().withColumn("data_file", F.col("_metadata.file_name"))
 
 
-def _file_count(table: Table | VersionedTable, min_files: int, target_bytes: int) -> int:
+def _file_count(table: StoredTable, min_files: int, target_bytes: int) -> int:
     total_bytes = table.data_files().agg(F.sum("size_bytes")).collect()[0][0] or 0
     return max(min_files, math.ceil(total_bytes / target_bytes), 1)
 

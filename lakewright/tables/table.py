@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from lakewright.tables.lakehouse import Lakehouse
 WRITE_MODES = ("error", "ignore", "append", "overwrite", "replace")
 CLUSTERING_PROPERTY = "clustering_columns"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class TableExistsError(ValueError):
     """A write that must create its table found one already there."""
@@ -140,6 +142,14 @@ class Table:
         self._drop_companions(keep=companion.name)
         self.set_properties({"last_rewrite": operation})
 
+    def rewrite(self, affected: Transform, change: Transform, operation: str) -> None:
+        """Apply ``change``, which alters only the ``affected`` rows.
+
+        This table is one folder, so all of it is rewritten. To rewrite less, use
+        :class:`lakewright.tables.versioned.VersionedTable`.
+        """
+        self.replace_rows(change(self.read()), operation)
+
     def replace(self, rows: DataFrame, comment: str | None = None) -> None:
         """Create the table from ``rows``, or replace its columns and rows by theirs.
 

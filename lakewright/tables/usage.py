@@ -13,6 +13,7 @@ from lakewright.operators.rows import stack
 from lakewright.sqltext import col, literal_rows
 from lakewright.tables import layout
 from lakewright.tables.table import CLUSTERING_PROPERTY, Table
+from lakewright.tables.versioned import StoredTable
 
 FILTER_SCHEMA = "column_name string, low string, high string"
 # A filter's share of the table is measured to one part in this many.
@@ -24,9 +25,9 @@ MIN_RELATIVE_BENEFIT = 0.25
 class UsageLog:
     """The table ``<name>_usage``, with one row for each range filter that was run on a table."""
 
-    def __init__(self, table: Table) -> None:
+    def __init__(self, table: StoredTable) -> None:
         self.table = table
-        self._filters = table.sibling("usage")
+        self._filters = Table(table.lake, f"{table.name}_usage")
         self._filters.create(FILTER_SCHEMA, f"Filters that were run on {table.name}")
 
     def scan(self, ranges: Mapping[str, tuple[object, object]]) -> DataFrame:
@@ -57,7 +58,8 @@ class UsageLog:
         savings = []
         for name, ranges in zip(names, ValueRanges.of(rows, names, SELECTIVITY_RANGES)):
             low, high = (F.col(end).try_cast(rows.schema[name].dataType) for end in ("low", "high"))
-            touched = F.greatest(ranges.last_holding(high) - ranges.first_holding(low) + 1, F.lit(1))
+            spanned = ranges.last_holding(high) - ranges.first_holding(low) + 1
+            touched = F.greatest(spanned, F.lit(1))
             saving = F.when(low.isNotNull() & high.isNotNull(), 1 - touched / ranges.count)
             own = filters.where(F.col("column_name") == name)
             savings.append(own.select("column_name", saving.alias("saving")))
@@ -65,7 +67,7 @@ class UsageLog:
         return dict(totals.collect())
 
 
-def auto_cluster(table: Table, max_columns: int = 2, min_files: int = 1) -> list[str]:
+def auto_cluster(table: StoredTable, max_columns: int = 2, min_files: int = 1) -> list[str]:
     """Recluster ``table`` on the columns that its usage log favours, and return them, best first.
 
     A table whose log shows no selective filter is left alone.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
@@ -14,7 +14,10 @@ from lakewright.tables.table import Table
 
 DEFAULT_RETENTION = timedelta(hours=168)
 
-_SCHEMA = "version_no int, committed_at timestamp_ntz, operation string, base_version int"
+_SCHEMA = (
+    "version_no int, committed_at timestamp_ntz, operation string, base_version int,"
+    " skipped array<int>"
+)
 
 
 class VersionError(LookupError):
@@ -22,12 +25,28 @@ class VersionError(LookupError):
 
 
 class Version(NamedTuple):
-    """One committed version. Reading it needs nothing older than ``base_version``."""
+    """One committed version.
+
+    It consists of what the versions from ``base_version`` up to itself wrote, except the
+    ``skipped`` ones.
+    """
 
     version_no: int
     committed_at: datetime
     operation: str
     base_version: int = 0
+    skipped: Sequence[int] = ()
+
+    @property
+    def batches(self) -> set[int]:
+        """The versions whose writes make up this one."""
+        return set(range(max(self.base_version, 1), self.version_no + 1)) - set(self.skipped)
+
+    def made_of(self, batches: Collection[int]) -> Version:
+        """This version, consisting of exactly these versions' writes."""
+        base = min(batches, default=self.version_no)
+        skipped = [number for number in range(base, self.version_no + 1) if number not in batches]
+        return self._replace(base_version=base, skipped=skipped)
 
 
 EMPTY = Version(0, datetime.min, "create")
@@ -39,6 +58,11 @@ def in_utc(moment: datetime | None = None) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def log_name(table: str) -> str:
+    """The name of the table that lists another's versions."""
+    return f"{table}_versions"
+
+
 class VersionLog:
     """The table ``<name>_versions``, with one row per readable version.
 
@@ -47,7 +71,7 @@ class VersionLog:
     """
 
     def __init__(self, lake: Lakehouse, name: str) -> None:
-        self._table = Table(lake, f"{name}_versions")
+        self._table = Table(lake, log_name(name))
         self._table.create(_SCHEMA, f"Readable versions of {name}")
         self._files: list[str] = []
         self._entries: list[Version] = []
@@ -66,6 +90,11 @@ class VersionLog:
         """The current version."""
         return max(self.entries(), default=EMPTY)
 
+    def next_version(self, operation: str) -> Version:
+        """An entry for the coming version. Times never fall, even if a clock is set back."""
+        latest = self.latest()
+        return Version(latest.version_no + 1, max(in_utc(), latest.committed_at), operation)
+
     def numbered(self, version_no: int) -> Version:
         """The version in force at a number. A number that was skipped reads as the one before."""
         if not 0 <= version_no <= self.latest().version_no:

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.tables.batches import BATCH, BatchTable, batch_number
+from lakewright.tables.batches import BATCH, BatchTable
 from lakewright.tables.lakehouse import Lakehouse
-from lakewright.tables.version_log import DEFAULT_RETENTION, Version, VersionLog, in_utc
+from lakewright.tables.table import Table, Transform
+from lakewright.tables.version_log import DEFAULT_RETENTION, VersionLog, log_name
 from lakewright.tables.views import publish_view
 
 
 class VersionedTable:
-    """Appends and rewrites, each stored as one batch and logged as one version.
+    """A table of numbered batches, in which each version is a selection of them.
 
-    A version consists of the last full rewrite and the appends since, so reading any version is a
-    partition-pruned scan. This suits fact tables. For dimensions, where loads change single rows,
-    see :class:`lakewright.tables.history.KeyedHistory`.
+    Reading any version is a partition-pruned scan. A delete, merge or compaction rewrites only the
+    batches that it affects, and a restore copies nothing, so this suits large fact tables. For
+    dimensions, where loads change single rows, see :class:`lakewright.tables.history.KeyedHistory`.
+
+    The view ``<name>`` shows the current rows to SQL. One writer at a time is assumed.
     """
 
     def __init__(self, lake: Lakehouse, name: str) -> None:
@@ -35,28 +39,39 @@ class VersionedTable:
         self._publish()
 
     def read(self) -> DataFrame:
-        """The current rows. The view ``<name>`` shows them to SQL."""
-        return self._rows(self.log.latest())
+        """The current rows."""
+        return self._rows(self.log.latest().batches)
 
     def as_of_version(self, version_no: int) -> DataFrame:
         """The rows as they stood at a version."""
-        return self._rows(self.log.numbered(version_no))
+        return self._rows(self.log.numbered(version_no).batches)
 
     def as_of_time(self, moment: datetime) -> DataFrame:
         """The rows as they stood at a time."""
-        return self._rows(self.log.at_time(moment))
+        return self._rows(self.log.at_time(moment).batches)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as a new version, creating the table from them if absent."""
-        self._commit(rows, "append", keeps_earlier_rows=True)
+        self._commit("append", self.log.latest().batches, rows)
 
     def replace_rows(self, rows: DataFrame, operation: str = "overwrite") -> None:
         """Replace all rows as a new version. ``rows`` may read the table."""
-        self._commit(rows, operation, keeps_earlier_rows=False)
+        self._commit(operation, (), rows)
+
+    def rewrite(self, affected: Transform, change: Transform, operation: str) -> None:
+        """Apply ``change`` to the batches in which ``affected`` finds a row, as a new version."""
+        current = self.log.latest().batches
+        stored = self.lake.read(self._batches.name).where(_batch_condition(current))
+        touched = {row[0] for row in affected(stored).select(BATCH).distinct().collect()}
+        self._commit(operation, current - touched, change(self._rows(touched)))
 
     def restore(self, version_no: int) -> None:
         """Make an earlier state current again, as a new version."""
-        self.replace_rows(self.as_of_version(version_no), f"restore {version_no}")
+        self._commit(f"restore {version_no}", self.log.numbered(version_no).batches)
+
+    def note(self, operation: str) -> None:
+        """Log an operation that found nothing to change, as a new version."""
+        self._commit(operation, self.log.latest().batches)
 
     def expire(self, retention: timedelta = DEFAULT_RETENTION, now: datetime | None = None) -> None:
         """Forget the versions superseded longer ago than ``retention`` and free their storage."""
@@ -64,14 +79,21 @@ class VersionedTable:
         if oldest:
             self.log.keep_only([entry for entry in self.log.entries() if entry >= oldest])
             self._publish()
-            stored = self._batches.numbers()
-            self._batches.drop_batches(n for n in stored if n < oldest.base_version)
+            needed = set().union(*(entry.batches for entry in self.log.entries()))
+            self._batches.drop_batches(set(self._batches.numbers()) - needed)
+
+    def purge(self) -> None:
+        """Keep the current version only, so that no file holds a row that was deleted."""
+        self.expire(timedelta(0), now=self.log.latest().committed_at)
+
+    def add_columns(self, schema: str | StructType) -> None:
+        """Widen the table. Existing rows, in all versions, read null in the new columns."""
+        Table(self.lake, self._batches.name).add_columns(schema)
+        self._publish()
 
     def data_files(self) -> DataFrame:
         """The current version's data files with their sizes."""
-        current = self.log.latest()
-        needed = range(current.base_version, current.version_no + 1)
-        return self._batches.data_files(n for n in self._batches.numbers() if n in needed)
+        return self._batches.data_files(self.log.latest().batches)
 
     def stored_files(self) -> DataFrame:
         """The data files of all kept versions with their sizes."""
@@ -85,22 +107,31 @@ class VersionedTable:
         """Record properties with the table."""
         self.lake.set_properties(self._batches.name, properties)
 
-    def _commit(self, rows: DataFrame, operation: str, keeps_earlier_rows: bool) -> None:
-        previous = self.log.latest()
-        number = previous.version_no + 1
-        self._batches.write(number, rows)
-        base = previous.base_version if keeps_earlier_rows else number
-        self.log.add([Version(number, max(in_utc(), previous.committed_at), operation, base)])
+    def _commit(self, operation: str, kept: Collection[int], rows: DataFrame | None = None) -> None:
+        """Log a version made of the ``kept`` batches and, if given, a new batch of ``rows``."""
+        version = self.log.next_version(operation)
+        if rows is not None:
+            self._batches.write(version.version_no, rows)
+            kept = {*kept, version.version_no}
+        self.log.add([version.made_of(kept)])
         self._publish()
 
-    def _rows(self, version: Version) -> DataFrame:
-        return self._batches.read(batch_number().between(version.base_version, version.version_no))
+    def _rows(self, batches: Collection[int]) -> DataFrame:
+        return self._batches.read(F.expr(_batch_condition(batches)))
 
     def _publish(self) -> None:
-        current = self.log.latest()
-        publish_view(
-            self.lake,
-            self.name,
-            f"SELECT * EXCEPT ({BATCH}) FROM {self._batches.identifier}"
-            f" WHERE {BATCH} BETWEEN {current.base_version} AND {current.version_no}",
-        )
+        current = _batch_condition(self.log.latest().batches)
+        query = f"SELECT * EXCEPT ({BATCH}) FROM {self._batches.identifier} WHERE {current}"
+        publish_view(self.lake, self.name, query)
+
+
+StoredTable = Table | VersionedTable
+
+
+def open_table(lake: Lakehouse, name: str) -> StoredTable:
+    """The table with this name, of whichever kind it is."""
+    return VersionedTable(lake, name) if lake.exists(log_name(name)) else Table(lake, name)
+
+
+def _batch_condition(batches: Collection[int]) -> str:
+    return f"{BATCH} IN ({', '.join(map(str, sorted(batches)))})" if batches else "false"

@@ -64,5 +64,6 @@ def test_hot_keys(spark, data):
 
 def test_a_barely_frequent_value_is_found_among_far_more_values_than_counters(spark):
     value = "CASE WHEN pmod(id, 100) = 0 THEN -1 WHEN pmod(id, 250) = 1 THEN -2 ELSE id END AS key"
-    (found,) = sketches.frequent_values(spark.range(10**6).selectExpr(value), ["key"], 0.01).collect()
+    rows = spark.range(10**6).selectExpr(value)
+    (found,) = sketches.frequent_values(rows, ["key"], 0.01).collect()
     assert found.key_value == -1 and found.row_estimate == pytest.approx(10_000, abs=5_000)

@@ -3,8 +3,9 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from lakewright.operators.cdc import ChangeFeed
+from lakewright.tables import layout
 from lakewright.tables.batches import BatchTable
-from lakewright.tables.changes import delete_where
+from lakewright.tables.changes import delete_where, merge_into
 from lakewright.tables.history import KeyedHistory
 from lakewright.tables.version_log import VersionError, VersionLog
 from lakewright.tables.versioned import VersionedTable
@@ -132,3 +133,34 @@ def test_versions_of_a_table_without_a_key(lake, frame):
         table.as_of_version(4)
     assert_rows(table.stored_files(), table.data_files())
     assert_rows(table.read(), [(1,), (1,), (3,)])
+
+
+def test_changes_rewrite_only_the_batches_they_affect(lake, frame):
+    def files():
+        return {file.file_name for file in table.data_files().collect()}
+
+    table, schema = VersionedTable(lake, "facts"), "id int, value string"
+    table.append(frame([(1, "a")], schema))
+    untouched = files()
+    table.append(frame([(2, "b"), (3, "c")], schema))
+    before = files()
+
+    merge_into(table, frame([(2, "new"), (4, "d")], schema), ["id"])
+    delete_where(table, "id = 3")
+    assert_rows(table.read(), [(1, "a"), (2, "new"), (4, "d")])
+    assert files() & before == untouched
+
+    table.restore(2)
+    table.purge()
+    assert files() == before
+    assert_rows(lake.read("facts"), [(1, "a"), (2, "b"), (3, "c")])
+
+
+def test_compaction_leaves_batches_of_well_sized_files_alone(spark, lake):
+    table = VersionedTable(lake, "facts")
+    table.append(spark.range(0, 10_000, 1, 1))
+    (well_sized,) = table.data_files().collect()
+    table.append(spark.range(0, 50, 1, 5))
+    assert layout.compact(table, well_sized.size_bytes)
+    files = table.data_files().collect()
+    assert len(files) == 2 and well_sized in files and table.read().count() == 10_050

@@ -86,7 +86,7 @@ def test_the_streaming_job_keeps_all_its_tables(lake, land, sales_folder):
         ({"output": {**OUTPUT, "catalog": "dev"}}, "needs a schema"),
         ({"output": {**OUTPUT, "write_mode": "upsert"}}, "unknown write mode"),
         ({"output": {**OUTPUT, "write_mode": "merge"}}, "needs merge_keys"),
-        ({"output": {"type": "file", "directory": "d", "name": "n", "file_type": "x"}}, "file type"),
+        ({"output": {"type": "file", "directory": "d", "name": "n", "file_type": "x"}}, "type 'x'"),
         ({"fliter": "age > 0"}, "unknown settings"),
     ],
 )
@@ -100,6 +100,8 @@ def test_bad_flow_configurations_are_refused(change, complaint):
 def test_flow_write_modes(lake, write_mode, copies):
     output = {**OUTPUT, "write_mode": write_mode, "merge_keys": ["id"]}
     flow = Flow.from_config({"source": SOURCE, "filter": "age >= 18", "output": output})
+    assert [side.count() for side in flow.preview(lake, 1)] == [1, 1]
+    assert flow.preview(lake, 0).kept.columns == ["id", "age"] and not lake.exists("adults")
     flow.run(lake)
     kept, excluded = flow.run(lake)
     assert_rows(kept, [(1, 30)] * copies)
@@ -119,7 +121,12 @@ def test_a_flow_from_a_metric_view_to_a_stored_view_and_a_file(lake, tmp_path):
         },
         "reshape": {"derive": {"heads": "heads * 10"}},
         "filter": "is_adult",
-        "output": {"type": "stored_view", "name": "v", "comment": "Adults", "cluster_by": ["heads"]},
+        "output": {
+            "type": "stored_view",
+            "name": "v",
+            "comment": "Adults",
+            "cluster_by": ["heads"],
+        },
         "excluded_output": {"type": "file", "directory": str(tmp_path), "name": "rest"},
     }
     kept, excluded = Flow.from_config(config).run(lake)

@@ -54,7 +54,8 @@ def test_the_classifier_scores_nulls_and_unseen_categories(frame, tmp_path):
     schema, path = "size int, kind string", str(tmp_path / "model")
     training = frame([(n, "a") for n in range(-20, 21)], schema)
     classifier.Classifier(["size"], ["kind"]).train(training, F.col("size") > 0, path)
-    scored = classifier.score(frame([(15, "new"), (None, None), (-15, "a")], schema), path, "chance")
+    rows = frame([(15, "new"), (None, None), (-15, "a")], schema)
+    scored = classifier.score(rows, path, "chance")
     large, unknown, small = (row.chance for row in scored.collect())
     assert 1 >= large > 0.9 > unknown > 0.1 > small >= 0
 

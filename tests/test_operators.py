@@ -52,7 +52,8 @@ def test_reshape_takes_dotted_names_literally(frame):
 def test_value_ranges_are_even_on_sparse_values(spark):
     rows = spark.range(4000).selectExpr("id * id * id AS n", "concat('k', id * 7919 % 4000) AS s")
     for name, ranges in zip(rows.columns, ValueRanges.of(rows, rows.columns, 10)):
-        numbers = [n for _, n in sorted(rows.select(name, ranges.last_holding(F.col(name))).collect())]
+        numbered = rows.select(name, ranges.last_holding(F.col(name)))
+        numbers = [number for _, number in sorted(numbered.collect())]
         assert numbers == sorted(numbers)
         assert len(set(numbers)) == 10 and max(Counter(numbers).values()) < 600
 

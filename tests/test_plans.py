@@ -54,7 +54,7 @@ def plan_of(capsys):
         "top_products_per_category",
     ],
 )
-def test_no_python_no_cross_join_no_single_task_no_forced_broadcast(spark, tiny_data, plan_of, name):
+def test_no_python_cross_join_single_task_or_forced_broadcast(spark, tiny_data, plan_of, name):
     with temporary_settings(spark, LARGE_JOINS):
         plan = plan_of(all_queries()[name](spark, tiny_data))
     assert not re.search("EvalPython|InPandas|Cartesian|SinglePartition|Broadcast", plan)

@@ -168,6 +168,7 @@ def test_a_huge_file_is_replayed_in_pieces_of_the_same_name(spark):
     feed = spark.range(0, 40_000, 1, 8).selectExpr("id", "1 AS delivery", "'big.csv' AS file_name")
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         files = Replay.of_feed(feed).deliver()
-    rows = read_files(spark, files.folder()).rows(source_file("file_name"), source_file("file_path"))
+    records = read_files(spark, files.folder())
+    rows = records.rows(source_file("file_name"), source_file("file_path"))
     ids, names, paths = rows.agg(*map(F.count_distinct, rows.columns)).collect()[0]
     assert (rows.count(), ids, names) == (40_000, 40_000, 1) and paths > 1

@@ -17,7 +17,7 @@ from lakewright.star.model import TABLES
 from tests.expected import assert_rows
 
 COUNT_SCHEMA = (
-    "snapshot_date date, product_key bigint, store_key bigint, stock_on_hand int, stock_received int"
+    "snapshot_date date, product_key long, store_key long, stock_on_hand int, stock_received int"
 )
 
 
@@ -27,7 +27,9 @@ def metrics(frame):
         frame([(1, 7), (2, 7), (9, 8), (None, None)], "shop_key int, buyer int"),
         dimensions={"town": "shop.town"},
         measures={"buyers": "count(DISTINCT buyer)", "lines": "count(*)"},
-        lookups={"shop": Lookup(frame([(1, "A"), (2, "B")], "shop_key int, town string"), "shop_key")},
+        lookups={
+            "shop": Lookup(frame([(1, "A"), (2, "B")], "shop_key int, town string"), "shop_key")
+        },
     )
 
 
@@ -35,7 +37,8 @@ def assert_likely(values, chances):
     counts, total = Counter(values), len(values)
     assert set(counts) <= set(chances)
     for value, chance in chances.items():
-        assert abs(counts[value] - total * chance) <= 5 * math.sqrt(total * chance * (1 - chance)) + 1
+        deviation = math.sqrt(total * chance * (1 - chance))
+        assert abs(counts[value] - total * chance) <= 5 * deviation + 1
 
 
 def test_metric_selections(metrics):
@@ -76,7 +79,8 @@ def test_long_keys_are_not_cut(frame):
 
 def test_the_grid_is_complete_with_several_blocks_of_stores(spark, frame, monkeypatch):
     monkeypatch.setattr(facts, "STORES_PER_BLOCK", 2)
-    counts = frame([(date(2024, 1, 1), 0, 0, -2, None), (date(2024, 1, 2), 0, 1, 5, 5)], COUNT_SCHEMA)
+    counted = [(date(2024, 1, 1), 0, 0, -2, None), (date(2024, 1, 2), 0, 1, 5, 5)]
+    counts = frame(counted, COUNT_SCHEMA)
     products, stores = spark.range(30).toDF("product_key"), spark.range(7).toDF("store_key")
     assert_rows(
         facts.inventory_grid(products, stores, counts, date(2024, 1, 31), months=2),
@@ -95,7 +99,8 @@ def test_book_stock_carries_on_from_zero(frame):
         [(1, 1, *sale) for sale in sold],
         "product_key bigint, store_key bigint, order_date date, quantity int",
     )
-    rolled = roll_forward(counts, sales).select(F.month("snapshot_date"), "sold_units", "book_stock")
+    month = F.month("snapshot_date")
+    rolled = roll_forward(counts, sales).select(month, "sold_units", "book_stock")
     assert_rows(rolled, [(1, 0, -2), (2, 1, 2), (4, 7, 0), (5, 0, 6)])
 
 

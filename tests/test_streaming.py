@@ -54,7 +54,8 @@ def test_dimensions_match_brute_force_after_every_batch(lake, frame, source):
     keys, sequences = [None, *[1] * 8, *range(2, 16)], [None, *range(1, 20)]
     operations = ["UPDATE", "UPDATE", "DELETE", "delete", None]
     changes = [
-        (n, *map(chance.choice, (keys, sequences, ["a", "b", None], operations))) for n in range(120)
+        (n, *map(chance.choice, (keys, sequences, ["a", "b", None], operations)))
+        for n in range(120)
     ]
     shuffled = chance.sample(changes, len(changes))
     for end in (40, 80, 120):
@@ -145,7 +146,8 @@ def test_a_very_late_payment_corrects_its_hour_in_any_time_zone(spark, lake, fra
         for payments in loads:
             source.append(frame(payments, PAYMENT_SCHEMA))
             takings = live_sales.hourly_takings(lake, "source")
-    assert_rows(takings, [(7, datetime(2024, 3, 10, 2), 2, 4), (None, datetime(2025, 6, 1, 9), 1, 0)])
+    hours = [(7, datetime(2024, 3, 10, 2), 2, 4), (None, datetime(2025, 6, 1, 9), 1, 0)]
+    assert_rows(takings, hours)
 
 
 def test_sales_and_payments_match_whichever_comes_first(lake, frame):
@@ -163,7 +165,8 @@ def test_sales_and_payments_match_whichever_comes_first(lake, frame):
     for (sales, payments), expected in zip(loads, [[1], [1, 2, 3]]):
         Table(lake, "sales").append(frame(sales, SALE_SCHEMA))
         Table(lake, "payments").append(frame(payments, PAYMENT_SCHEMA))
-        assert_rows(live_sales.paid_sales(lake, "sales", "payments").select("order_id"), zip(expected))
+        paid = live_sales.paid_sales(lake, "sales", "payments")
+        assert_rows(paid.select("order_id"), zip(expected))
 
 
 def test_a_csv_stream_takes_old_stragglers_and_stops_at_a_changed_header(spark, lake, land):

@@ -142,7 +142,10 @@ def test_merge_needs_keys_and_whole_rows(table, frame):
 def test_typed_load_keeps_the_definition_and_quarantines_rejects(lake, frame):
     spec = TableSpec(
         "The shop's prices",
-        [ColumnSpec("id", "int", "Key", required=True), ColumnSpec("price", "decimal(4,2)", "Gross")],
+        [
+            ColumnSpec("id", "int", "Key", required=True),
+            ColumnSpec("price", "decimal(4,2)", "Gross"),
+        ],
         ["id"],
     )
     text = frame(
@@ -152,7 +155,8 @@ def test_typed_load_keeps_the_definition_and_quarantines_rejects(lake, frame):
     table = Table(lake, "prices")
     assert load_typed(table, spec, text) == load_typed(table, spec, text) == (2, 2)
     assert_rows(table.read(), [(1, Decimal("10.00")), (2, None)])
-    assert_rows(lake.read("prices_quarantine"), [(None, "1", "x", "id"), ("a", "100", "x", "id,price")])
+    rejects = [(None, "1", "x", "id"), ("a", "100", "x", "id,price")]
+    assert_rows(lake.read("prices_quarantine"), rejects)
     entry = lake.describe("prices")
     assert entry["comment"] == "The shop's prices"
     assert [column["comment"] for column in entry["columns"]] == ["Key", "Gross"]
@@ -184,5 +188,6 @@ def test_a_view_follows_its_table_and_a_stored_view_waits_for_a_refresh(lake, ta
 def test_detail_counts_data_files_only(table):
     table.insert_values([(3, "")])
     detail = describe_table(table)
-    assert_rows(detail.drop("size_bytes"), [("id", 1, "int", 0, 3, 2), ("name", 2, "string", 1, 3, 2)])
+    columns = [("id", 1, "int", 0, 3, 2), ("name", 2, "string", 1, 3, 2)]
+    assert_rows(detail.drop("size_bytes"), columns)
     assert all(row.size_bytes > 0 for row in detail.collect())
