@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.models import classifier
+from lakewright.operators.lookups import look_up
 from lakewright.scratch import materialize
 
 # Numbers are centred on a typical value, which is what a missing one then counts as.
@@ -18,15 +19,21 @@ RETURN_MODEL = classifier.Classifier(
 def labelled_lines(
     sales: DataFrame, returns: DataFrame, products: DataFrame, stores: DataFrame
 ) -> DataFrame:
-    """Dated order lines with their product's and store's attributes, and whether ``returned``."""
-    came_back = materialize(returns.select("order_id", F.lit(True).alias("returned")).distinct())
-    return (
-        sales.dropna(subset=["order_id", "order_date"])
-        .join(products.select("product_key", "category"), "product_key", "left")
-        .join(stores.select("store_key", "channel"), "store_key", "left")
-        .join(came_back, "order_id", "left")
-        .fillna({"returned": False})
-    )
+    """Dated order lines with their product's and store's attributes, and whether ``returned``.
+
+    The result is stored, since training and scoring each go over it.
+    """
+    came_back = returns.select("order_id", F.lit(True).alias("returned")).distinct()
+    attributes = {
+        "product_key": products.select("product_key", "category"),
+        "store_key": stores.select("store_key", "channel"),
+        "order_id": materialize(came_back),
+    }
+    lines = sales.dropna(subset=["order_id", "order_date"])
+    for key, dimension in attributes.items():
+        lines = look_up(lines, dimension, [key], keyed_like=sales)
+    needed = ["order_id", "order_date", "quantity", "unit_price", "category", "channel", "returned"]
+    return materialize(lines.select(*needed).fillna({"returned": False}))
 
 
 def train(lines: DataFrame, model_path: str) -> None:

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.operators.lookups import look_up
 from lakewright.sqltext import quote
 
 
@@ -60,7 +61,7 @@ class MetricView:
         rows = self.facts
         for alias, lookup in self.lookups.items():
             if re.search(rf"\b{re.escape(alias)}`?\.", text, re.IGNORECASE):
-                rows = rows.join(lookup.rows.alias(alias), lookup.key, "left")
+                rows = look_up(rows, lookup.rows.alias(alias), [lookup.key], keyed_like=self.facts)
         return rows
 
 

@@ -23,6 +23,11 @@ PIECES_PER_TASK = 4
 _PIECE = "_piece"
 
 
+def piece_count(rows: DataFrame) -> int:
+    """How many pieces to cut the rows' hottest possible key into."""
+    return PIECES_PER_TASK * parallelism(rows.sparkSession)
+
+
 def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null keys equal each other. The keys come from ``left``."""
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
@@ -64,7 +69,7 @@ def _over_preceding_rows(
         window = Window.partitionBy(*cols(partition)).orderBy(direction(col(by)))
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    (ranges,) = ValueRanges.of(rows, [order], _piece_count(rows))
+    (ranges,) = ValueRanges.of(rows, [order], piece_count(rows))
     pieces = rows.withColumn(_PIECE, ranges.last_holding(col(order)))
     piece_keys = [*keys, _PIECE]
     carried = (
@@ -99,7 +104,7 @@ def _with_group_summary(
     combine: Callable[[Column], Column],
     output: str,
 ) -> DataFrame:
-    salt = F.pmod(F.xxhash64(col(spread_by)), F.lit(_piece_count(rows)))
+    salt = F.pmod(F.xxhash64(col(spread_by)), F.lit(piece_count(rows)))
     pieces = rows.withColumn(_PIECE, salt)
     summaries = (
         pieces.groupBy(col(key), _PIECE)
@@ -107,7 +112,3 @@ def _with_group_summary(
         .withColumn(output, combine(col(output)).over(Window.partitionBy(col(key))))
     )
     return pieces.join(summaries, [key, _PIECE]).drop(_PIECE)
-
-
-def _piece_count(rows: DataFrame) -> int:
-    return PIECES_PER_TASK * parallelism(rows.sparkSession)

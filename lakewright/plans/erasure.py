@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.cdc import IS_DELETE, last_changes
+from lakewright.operators.lookups import look_up
 from lakewright.operators.rows import stack
 from lakewright.retail import CUSTOMER_CHANGES
 from lakewright.scratch import materialize
@@ -30,21 +31,25 @@ def erase_customers(change_feed: StoredTable, other_tables: Sequence[StoredTable
 
 
 def _erase(table: StoredTable, erased: DataFrame) -> DataFrame:
-    rows = table.read()
-    rows_before = rows.count()
-    doomed = rows.join(erased, KEY, "left_semi")
-    rows_deleted, customers = doomed.agg(F.count("*"), F.count_distinct(KEY)).collect()[0]
+    rows_before, rows_deleted, customers = (
+        table.read()
+        .groupBy(KEY)
+        .count()
+        .join(erased.withColumn("is_erased", F.lit(True)), KEY, "left")
+        .selectExpr("sum(count)", "sum(count) FILTER (WHERE is_erased)", "count(is_erased)")
+        .collect()[0]
+    )
     if rows_deleted:
         table.rewrite(
-            affected=lambda stored: stored.join(erased, KEY, "left_semi"),
-            change=lambda stored: stored.join(erased, KEY, "left_anti"),
+            affected=lambda stored: look_up(stored, erased, [KEY], "left_semi"),
+            change=lambda stored: look_up(stored, erased, [KEY], "left_anti"),
             operation="erase",
         )
     table.purge()
     return table.read().agg(
         F.lit(table.name).alias("table_name"),
-        F.lit(rows_before).cast("bigint").alias("rows_before"),
-        F.lit(rows_deleted).cast("bigint").alias("rows_deleted"),
+        F.lit(rows_before or 0).cast("bigint").alias("rows_before"),
+        F.lit(rows_deleted or 0).cast("bigint").alias("rows_deleted"),
         F.count("*").alias("rows_after"),
         F.lit(customers).cast("bigint").alias("customers_erased"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.dates import date_key
 from lakewright.functions.money import MONEY
+from lakewright.operators.lookups import look_up
 from lakewright.operators.rows import stack
 from lakewright.scratch import materialize
 from lakewright.session import run_concurrently
@@ -126,6 +127,6 @@ def _figures(
         figures[0] = figures[0].withColumn("linked", F.col("loaded"))
         for key in links:
             parent_keys = known[key.parent, key.parent_column].toDF(key.column)
-            rows = rows.join(parent_keys, key.column, "left_semi")
+            rows = look_up(rows, parent_keys, [key.column], "left_semi", lake.read(name))
         figures.append(rows.select(F.lit(1).alias("with_parents")))
     return figures

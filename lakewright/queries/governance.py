@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.functions import masking
+from lakewright.operators.lookups import look_up
 from lakewright.operators.policies import Policy, hide_from, show_only_to
 from lakewright.plans import governance
 from lakewright.plans.erasure import erase_customers
 from lakewright.plans.governance import ADDRESS_RULE, ANALYSTS, COUNTRY_RULES, ENGINEERS, STAFF
-from lakewright.queries.datasets import dataset
+from lakewright.queries.datasets import dataset, datasets
 from lakewright.queries.shared_sql import CLEAN_SALES, exact_sum
 from lakewright.reports.sales import top_customers_per_reader
 from lakewright.retail import clean_sales, unique_payments
@@ -56,9 +57,11 @@ MASK_EMAIL_ADDRESSES_SQL = """
 
 def mask_payment_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a shareable extract of the payments, with cards and e-mail addresses partly hidden."""
-    payments = unique_payments(dataset(spark, data_dir, "payments"), "customer_id", "card_number")
+    messages, contacts = datasets(spark, data_dir, "payments", "contacts")
+    payments = unique_payments(messages, "customer_id", "card_number")
+    addresses = contacts.select("customer_id", "email_address")
     card = "CAST(card_number AS string)"
-    return payments.join(dataset(spark, data_dir, "contacts"), "customer_id", "left").selectExpr(
+    return look_up(payments, addresses, ["customer_id"], keyed_like=messages).selectExpr(
         "transaction_id",
         f"{masking.keep_first(card)} AS card_first_two",
         f"{masking.keep_last(card)} AS card_last_two",

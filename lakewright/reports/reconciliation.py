@@ -9,6 +9,7 @@ from lakewright.functions.dates import month_start
 from lakewright.functions.money import MONEY, cents, from_cents, money_or_zero
 from lakewright.functions.parsing import parse_day
 from lakewright.operators.cdc import IS_DELETE, last_changes
+from lakewright.operators.lookups import look_up
 from lakewright.operators.rows import stack
 from lakewright.retail import PRODUCT_CHANGES, SALE_COLUMNS
 from lakewright.scratch import materialize
@@ -30,7 +31,7 @@ def file_audit(order_lines: DataFrame) -> DataFrame:
         .orderBy("landed_at", "file_name")
         .withColumn("file_no", F.monotonically_increasing_id())
     )
-    rows = order_lines.select(*SALE_COLUMNS, "file_name").join(files, "file_name")
+    rows = look_up(order_lines.select(*SALE_COLUMNS, "file_name"), files, ["file_name"])
     lines = rows.select(*SALE_COLUMNS, "file_no").distinct()
     new_lines = lines.groupBy(*SALE_COLUMNS).agg(F.min("file_no").alias("file_no"))
 

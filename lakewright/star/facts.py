@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.dates import date_key, month_start
 from lakewright.functions.money import MONEY
+from lakewright.operators.lookups import look_up
 from lakewright.session import parallelism
 
 # A price is in band from 1.3 to 2.0 times the unit cost.
@@ -36,17 +37,18 @@ def enriched_sales(
 ) -> DataFrame:
     """Sales facts with category, unit cost, segment, channel and a check of the price.
 
-    A line with a null or unknown key stays. Spark broadcasts each dimension that is small enough,
-    and otherwise splits the hot keys of the join.
+    A line with a null or unknown key stays.
     """
+    attributes = {
+        "product_key": products.select("product_key", "category", "unit_cost"),
+        "customer_key": customers.select("customer_key", "segment"),
+        "store_key": stores.select("store_key", "channel"),
+    }
+    facts = sales_facts(lines)
+    for key, dimension in attributes.items():
+        facts = look_up(facts, dimension, [key], keyed_like=lines)
     lowest, highest = (F.bround(F.col("unit_cost") * markup, 2) for markup in MARKUP_BAND)
-    return (
-        sales_facts(lines)
-        .join(products.select("product_key", "category", "unit_cost"), "product_key", "left")
-        .join(customers.select("customer_key", "segment"), "customer_key", "left")
-        .join(stores.select("store_key", "channel"), "store_key", "left")
-        .withColumn("price_in_band", F.col("unit_price").between(lowest, highest))
-    )
+    return facts.withColumn("price_in_band", F.col("unit_price").between(lowest, highest))
 
 
 def stock_positions(counts: DataFrame) -> DataFrame:

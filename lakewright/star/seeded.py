@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.dates import date_key
 from lakewright.functions.draws import Draws
+from lakewright.operators.lookups import look_up
 from lakewright.operators.sampling import exact_sample
 from lakewright.star.facts import MARKUP_BAND, revenue, sales_facts
 
@@ -83,7 +84,7 @@ def seeded_sales(lines: DataFrame, products: DataFrame, seed: int = DEFAULT_SEED
     identity = ["order_id", "order_date", "product_key", "customer_key", "store_key"]
     draws = Draws(seed, identity)
     markup = draws.uniform("markup", *map(float, MARKUP_BAND)).cast("decimal(7,6)")
-    priced = lines.join(products.select("product_key", "unit_cost"), "product_key", "left").select(
+    priced = look_up(lines, products.select("product_key", "unit_cost"), ["product_key"]).select(
         *identity,
         draws.integer("quantity", *UNITS_SOLD).alias("quantity"),
         F.bround(F.col("unit_cost") * markup, 2).cast("decimal(11,2)").alias("unit_price"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.operators.lookups import look_up
 from lakewright.operators.rows import stack
 from lakewright.sqltext import col, cols
 from lakewright.streaming.distinct import first_seen
@@ -23,12 +24,12 @@ class StreamJoin:
     Spark's built-in stream join pins each key to one state partition, so a hot key is matched by a
     single task, and it cannot follow an aggregation. Here the rows seen so far are kept in the
     table ``<name>__seen``, and each batch runs two ordinary joins: new left rows with all right
-    rows, and old left rows with new right rows. Spark broadcasts the batch when it is small and
-    splits hot keys when it is not. A pair is appended once, by the batch of its later half.
+    rows, and old left rows with new right rows. A small batch is broadcast, and in a large one
+    hot keys are salted. A pair is appended once, by the batch of its later half.
 
     Args:
         key: The column to match on, and the only name that the streams share. It should be unique
-            among one side's distinct rows.
+            among the right side's distinct rows.
         condition: What else a pair must meet.
         output: The columns to store.
     """
@@ -48,16 +49,13 @@ class StreamJoin:
         """Match all that is new in either stream, creating the table if absent."""
         if set(left.columns) & set(right.columns) != {self.key}:
             raise ValueError(f"the streams must share the column {self.key} and no other")
+        is_left = F.col(_IS_LEFT)
 
         def matches(left_batches: Column, right_batches: Column) -> DataFrame:
-            lefts = self._seen.read(left_batches).where(_IS_LEFT)
-            rights = self._seen.read(right_batches).where(f"NOT {_IS_LEFT}")
-            return (
-                lefts.select(*cols(left.columns))
-                .join(rights.select(*cols(right.columns)), self.key)
-                .where(self.condition)
-                .select(*cols(self.output))
-            )
+            lefts = self._seen.read(left_batches).where(is_left).select(*cols(left.columns))
+            rights = self._seen.read(right_batches).where(~is_left).select(*cols(right.columns))
+            pairs = look_up(lefts, rights, [self.key], "inner")
+            return pairs.where(self.condition).select(*cols(self.output))
 
         def apply_batch(rows: DataFrame, number: int) -> None:
             self._seen.write(number, rows)

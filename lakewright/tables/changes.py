@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.operators.lookups import look_up
 from lakewright.operators.rows import split_rows
 from lakewright.scratch import materialize
 from lakewright.sqltext import col, cols
@@ -47,7 +48,7 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Mer
     ambiguous and change nothing. All other target rows are ``kept``.
 
     The source is reduced to one row per matched key before it meets the target's rows, so repeated
-    keys never multiply. When that is small, Spark broadcasts it and the target is not shuffled.
+    keys never multiply. When that is small, it is broadcast and the target is not shuffled.
     ``source`` is read several times, so pass a stored DataFrame.
     """
     keys = list(keys)
@@ -55,18 +56,19 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Mer
     present = target.select(*cols(keys)).distinct().join(offered, keys, "left_semi")
     matched = materialize(offered.join(present, keys, "left_semi"))
 
-    updates = source.join(matched.where("_offers = 1"), keys, "left_semi")
+    updates = look_up(source, matched.where("_offers = 1"), keys, "left_semi")
     updates = materialize(updates.select(*cols(keys), F.struct("*").alias("_new")))
     is_updated = F.col("_new").isNotNull()
-    existing = target.join(updates, keys, "left").select(
+    existing = look_up(target, updates, keys).select(
         *[
             F.when(is_updated, F.col("_new")[name]).otherwise(col(name)).alias(name)
             for name in target.columns
         ],
         F.when(is_updated, "updated").otherwise("kept").alias(MERGE_ACTION),
     )
-    inserted = source.join(matched, keys, "left_anti").withColumn(MERGE_ACTION, F.lit("inserted"))
-    ambiguous = source.join(matched.where("_offers > 1"), keys, "left_semi")
+    unmatched = look_up(source, matched, keys, "left_anti")
+    inserted = unmatched.withColumn(MERGE_ACTION, F.lit("inserted"))
+    ambiguous = look_up(source, matched.where("_offers > 1"), keys, "left_semi")
     return Merge(existing.unionByName(inserted), ambiguous.select(*cols(target.columns)))
 
 
@@ -92,7 +94,7 @@ def merge_into(
         if MERGE_ACTION in rows.columns:
             return rows
         offered_keys = materialize(source.select(*cols(keys)).distinct())
-        return rows.join(offered_keys, list(keys), "left_semi")
+        return look_up(rows, offered_keys, keys, "left_semi")
 
     def change(rows: DataFrame) -> DataFrame:
         merged = merge_rows(rows.drop(MERGE_ACTION), source, keys)

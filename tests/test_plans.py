@@ -4,8 +4,10 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewright import scratch
+from lakewright.operators.lookups import look_up
 from lakewright.operators.policies import Policy
 from lakewright.operators.rows import split_rows
 from lakewright.plans import governance
@@ -15,16 +17,21 @@ from lakewright.session import temporary_settings
 from lakewright.star.model import SALES_METRICS
 from lakewright.tables.changes import merge_rows
 from lakewright.tables.governed import read_as
+from tests.expected import assert_rows
 
-# Scaled down so that a few thousand rows on one key count as a hot key of an unbroadcastable join.
+# Makes a few thousand rows behave like tables that are too large to broadcast or coalesce.
 LARGE_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 32,
 }
 
 
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explained(rows):
@@ -83,16 +90,26 @@ def test_a_metric_selection_joins_and_reads_only_what_it_needs(spark, tiny_data,
     assert "ReadSchema: struct<store_key:bigint,quantity:int>" in plan
 
 
-def test_a_merge_broadcasts_a_small_source_and_otherwise_splits_hot_keys(spark, plan_of):
-    target = spark.range(0, 60_000, 1, 8).selectExpr("if(pmod(id, 3) = 0, 0, id) AS key", "id")
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_large_lookup_spreads_hot_and_null_keys_and_loses_nothing(spark, how):
+    key = "CASE pmod(id, 3) WHEN 0 THEN 8 WHEN 1 THEN int(id) END AS key"
+    facts = spark.range(0, 30_000, 1, 32).selectExpr(key)
+    dimension = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    with temporary_settings(spark, LARGE_JOINS):
+        salted, plain = look_up(facts, dimension, ["key"], how), facts.join(dimension, "key", how)
+        assert_rows(salted, plain)
+        assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
+
+
+def test_a_merge_broadcasts_a_small_source_and_otherwise_spreads_hot_keys(spark, plan_of):
+    target = spark.range(0, 30_000, 1, 32).selectExpr("if(pmod(id, 3) = 0, 0, id) AS key", "id")
     source = spark.range(100).selectExpr("id AS key", "id")
-    assert "Exchange" not in plan_of(merge_rows(target, source, ["key"]).rows).replace(
-        "BroadcastExchange", ""
-    )
+    broadcast = merge_rows(target, source, ["key"]).rows
+    assert not re.search(r"\bExchange", plan_of(broadcast))
     with temporary_settings(spark, LARGE_JOINS):
-        merged = merge_rows(target, source, ["key"]).rows
-        merged.collect()
-        assert "skew=true" in plan_of(merged)
+        salted = merge_rows(target, source, ["key"]).rows
+        assert largest_task_share(salted) < 0.2
+        assert_rows(salted, broadcast)
 
 
 def test_a_cluster_must_name_a_shared_scratch_folder():
