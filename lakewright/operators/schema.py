@@ -20,15 +20,18 @@ _NESTED = (T.StructType, T.ArrayType, T.MapType)
 def widen(old: T.DataType, new: T.DataType) -> T.DataType:
     """The narrowest type that holds the values of both. Text holds anything.
 
-    Structs keep their fields in order and gain the new ones at the end, at every depth.
+    Structs keep their fields in order and gain the new ones at the end, at every depth. As
+    everywhere in Spark, names that differ only in case are the same field.
     """
     if old == new:
         return old
     if isinstance(old, T.StructType) and isinstance(new, T.StructType):
-        types = {field.name: field.dataType for field in old}
-        for field in new:
-            types[field.name] = widen(types.get(field.name, field.dataType), field.dataType)
-        return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+        fields: dict[str, T.StructField] = {}
+        for field in [*old, *new]:
+            first = fields.get(field.name.lower(), field)
+            data_type = widen(first.dataType, field.dataType)
+            fields[field.name.lower()] = T.StructField(first.name, data_type)
+        return T.StructType(list(fields.values()))
     if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
         return T.ArrayType(widen(old.elementType, new.elementType))
     if old in _WHOLE_NUMBERS and new in _WHOLE_NUMBERS:

@@ -17,6 +17,8 @@ from lakewright.tables.table import Table
 
 # Incremental queries stop once after this delivery and then resume, as a scheduled job would.
 FIRST_RUN_ENDS = 3
+# The folders of ``landing_lines`` in which a file is one JSON document.
+DOCUMENT_FOLDERS = ("bookings",)
 TRADING_PERIOD = (date(2024, 1, 1), date(2025, 12, 31))
 
 
@@ -56,4 +58,4 @@ def feed_files(spark: SparkSession, data_dir: str, name: str) -> Replay:
 def raw_files(spark: SparkSession, data_dir: str, folder: str) -> Replay:
     """The files of one folder of ``landing_lines``, not yet delivered."""
     lines = dataset(spark, data_dir, "landing_lines")
-    return Replay.of_lines(lines.where(F.col("folder") == folder))
+    return Replay.of_lines(lines.where(F.col("folder") == folder), DOCUMENT_FOLDERS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.rows import stack
 from lakewright.operators.schema import conform
-from lakewright.queries.datasets import FIRST_RUN_ENDS, dataset, raw_files
+from lakewright.queries.datasets import DOCUMENT_FOLDERS, FIRST_RUN_ENDS, dataset, raw_files
 from lakewright.queries.shared_sql import (
     CSV_DATA_LINES,
     CSV_HEADERS,
@@ -53,8 +53,6 @@ TYPED_SALES = TableSpec(
         ColumnSpec("order_date", "date", "Day of the order"),
     ],
 )
-# Folders whose files need reader options.
-FOLDER_OPTIONS = {"bookings": {"multiLine": True}}
 
 
 def _load_in_runs(
@@ -126,7 +124,7 @@ def booking_json_incremental_load(spark: SparkSession, data_dir: str) -> DataFra
     files = raw_files(spark, data_dir, "bookings")
     runs = [1, 4, None, None]
     bookings = conform(
-        _load_in_runs(spark, files, "bookings", runs, **FOLDER_OPTIONS["bookings"]),
+        _load_in_runs(spark, files, "bookings", runs, multiLine=True),
         "booking_id bigint, customer_id bigint, status string, total_amount double, guests bigint,"
         " stay struct<check_in: string, nights: bigint>",
     )
@@ -253,12 +251,14 @@ CSV_SCHEMA_INFERENCE_SQL = f"""
 
 def read_files_any_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every landed folder without naming a format, and count each file's records."""
-    files = Replay.of_lines(dataset(spark, data_dir, "landing_lines")).deliver()
+    files = Replay.of_lines(dataset(spark, data_dir, "landing_lines"), DOCUMENT_FOLDERS).deliver()
 
     def count_records(folder: str) -> DataFrame:
-        options = FOLDER_OPTIONS.get(folder, {})
-        records = read_files(spark, files.folder(folder), infer_types=False, **options)
-        return records.per_file().withColumn("folder", F.lit(folder))
+        whole_files = folder in DOCUMENT_FOLDERS
+        records = read_files(spark, files.folder(folder), infer_types=False, multiLine=whole_files)
+        per_name = records.per_file().groupBy("file_name", "file_format")
+        totals = [F.sum(name).alias(name) for name in ("good_records", "bad_records")]
+        return per_name.agg(*totals, F.lit(folder).alias("folder"))
 
     return _stacked(
         spark,

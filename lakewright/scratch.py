@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewright import filesystem
+from lakewright.session import is_single_machine
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -18,7 +18,7 @@ def new_folder(spark: SparkSession) -> str:
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
     return filesystem.make_temporary_folder(spark, shared)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -17,6 +17,7 @@ from lakewright.sqltext import col
 # The columns in which an archived feed records the file of each row.
 FILE_COLUMNS = ("delivery", "file_name", "landed_at")
 FEED_FOLDER = "feed"
+LINES_PER_PIECE = 2_000_000
 # Needed only if a value holds a line break. A file can then not be split between tasks.
 MULTILINE_CSV = {"multiLine": "true", "lineSep": "\n"}
 
@@ -32,7 +33,8 @@ class Replay:
     """Landing folders that receive archived files one delivery after another.
 
     One Spark job writes all files to a staging area. Delivering them is a rename, so a reader of
-    a landing folder never sees half a file.
+    a landing folder never sees half a file. A file too large for one task to write lands in pieces,
+    each with the file's name and header, in numbered subfolders.
 
     Attributes:
         options: The reader options that the files need.
@@ -40,10 +42,10 @@ class Replay:
         folders: The names of the folders that files land in.
     """
 
-    def __init__(self, spark: SparkSession, staging: str, options: Mapping[str, str]) -> None:
+    def __init__(self, spark: SparkSession, staged: str, options: Mapping[str, str]) -> None:
         self._spark = spark
         self._root = scratch.new_folder(spark)
-        self._waiting = set(map(_staged, filesystem.glob(spark, f"{staging}/*/*/*/part-*")))
+        self._waiting = set(map(_staged, filesystem.glob(spark, staged)))
         self._pieces: Counter[tuple[str, str]] = Counter()
         self.options = dict(options)
         self.deliveries = sorted({file.delivery for file in self._waiting})
@@ -51,11 +53,7 @@ class Replay:
 
     @classmethod
     def of_feed(cls, feed: DataFrame) -> Replay:
-        """CSV files with headers, from rows that carry their ``delivery`` and ``file_name``.
-
-        A file too large for one task lands in pieces, each with the file's name and header, in
-        numbered subfolders.
-        """
+        """CSV files with headers, from rows that carry their ``delivery`` and ``file_name``."""
         spark, staging = feed.sparkSession, f"{scratch.new_folder(feed.sparkSession)}/staged"
         types = {name: kind for name, kind in feed.dtypes if name not in FILE_COLUMNS}
         fields = [_plain_number(name) if types[name] == "double" else col(name) for name in types]
@@ -68,21 +66,33 @@ class Replay:
         )
         texts = F.concat_ws("", *[col(name) for name in types if types[name] == "string"])
         multiline_rows = feed.where(texts.contains("\n") | texts.contains("\r")).count()
-        return cls(spark, staging, MULTILINE_CSV if multiline_rows else {})
+        return cls(spark, f"{staging}/*/*/*/part-*", MULTILINE_CSV if multiline_rows else {})
 
     @classmethod
-    def of_lines(cls, lines: DataFrame) -> Replay:
-        """Text files, from each ``line_text`` with its ``line_no``, file, folder and delivery."""
+    def of_lines(cls, lines: DataFrame, document_folders: Sequence[str] = ()) -> Replay:
+        """Text files, from each ``line_text`` with its ``line_no``, file, folder and delivery.
+
+        Files in ``document_folders`` are one document each, and so are never cut into pieces.
+        """
         spark, staging = lines.sparkSession, f"{scratch.new_folder(lines.sparkSession)}/staged"
-        file_columns = ["delivery", "folder", "file_name"]
+        is_document = F.col("folder").isin(list(document_folders))
+        piece = F.when(is_document, 0).otherwise(F.expr(f"(line_no - 1) DIV {LINES_PER_PIECE}"))
+        pieces = lines.withColumn("piece", piece)
+        headers = lines.where((F.col("line_no") == 1) & F.col("file_name").endswith(".csv"))
+        further = pieces.where(F.col("line_no") > LINES_PER_PIECE).where(~is_document)
+        further_headers = further.select("file_name", "piece").distinct().join(headers, "file_name")
+
+        file_columns = ["delivery", "folder", "file_name", "piece"]
         (
-            lines.repartition("file_name")
+            pieces.unionByName(further_headers)
+            .repartition("file_name", "piece")
             .sortWithinPartitions(*file_columns, "line_no")
             .select(*file_columns, "line_text")
             .write.partitionBy(*file_columns)
+            .option("maxRecordsPerFile", 0)
             .text(staging)
         )
-        return cls(spark, staging, {})
+        return cls(spark, f"{staging}/*/*/*/*/part-*", {})
 
     def folder(self, name: str = FEED_FOLDER) -> str:
         """The path of a landing folder. It exists even before anything has landed."""
@@ -106,11 +116,12 @@ class Replay:
 
 
 def _staged(path: str) -> _StagedFile:
-    delivery, *names = (unquote(part.partition("=")[2]) for part in path.split("/")[-4:-1])
+    partition = dict(part.partition("=")[::2] for part in path.split("/"))
+    names = [unquote(partition[column]) for column in ("folder", "file_name")]
     for name in names:
         if "/" in name or name.startswith(("_", ".")):
             raise ValueError(f"{name!r} is not a name under which Spark would read a landed file")
-    return _StagedFile(int(delivery), *names, path)
+    return _StagedFile(int(partition["delivery"]), *names, path)
 
 
 def _plain_number(name: str) -> Column:

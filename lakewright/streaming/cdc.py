@@ -48,9 +48,9 @@ class _Dimension(ABC):
         process_stream(self.lake, self.name, changes, self.apply_batch)
 
     def apply_batch(self, changes: DataFrame, number: int) -> None:
-        """Apply one batch. A batch that was applied before changes nothing."""
+        """Apply one batch. Applying it again changes nothing."""
         usable, unusable = self.feed.split(changes)
-        self._quarantine.write(number, unusable)
+        self._quarantine.write_next(number, unusable)
         self._table.upsert(number, lambda: self._changed_rows(usable))
 
     def read(self) -> DataFrame:

@@ -47,7 +47,7 @@ class CheckedTable:
             process_stream(self.lake, self.name, stream, self._apply)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._rows.write(number, self.expectations.split(batch).kept)
+        self._rows.write_next(number, self.expectations.split(batch).kept)
         self._counts.write(number, self.expectations.tally(batch, self.count_per))
 
     def _apply_cached(self, batch: DataFrame, number: int) -> None:

@@ -58,7 +58,7 @@ class StreamJoin:
             return pairs.where(self.condition).select(*cols(self.output))
 
         def apply_batch(rows: DataFrame, number: int) -> None:
-            self._seen.write(number, rows)
+            self._seen.write_next(number, rows)
             new, old = batch_number() == number, batch_number() < number
             self._matches.write(number, stack([matches(new, new | old), matches(old, new)]))
 

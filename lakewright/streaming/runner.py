@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.session import temporary_settings
+from lakewright.session import is_single_machine, temporary_settings
 from lakewright.tables.lakehouse import Lakehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -25,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def append_stream(lake: Lakehouse, name: str, stream: DataFrame) -> DataFrame:
     """Append all that is new in ``stream`` to a table, exactly once, and return the table.
@@ -55,6 +57,16 @@ def process_stream(lake: Lakehouse, name: str, stream: DataFrame, handle: BatchH
         .option("checkpointLocation", lake.checkpoint(name))
         .trigger(availableNow=True)
     )
-    with temporary_settings(lake.spark, STATE_SETTINGS, override=False):
-        query = writer.start()
+    spark = lake.spark
+    with temporary_settings(spark, STATE_SETTINGS, override=False):
+        with temporary_settings(spark, {_PARTITIONS: _state_partitions(spark)}):
+            query = writer.start()
     query.awaitTermination()
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """Each is a store that commits every batch, so one machine gets no more than it has cores."""
+    configured = int(spark.conf.get(_PARTITIONS))
+    if is_single_machine(spark):
+        return min(configured, spark.sparkContext.defaultParallelism)
+    return configured

@@ -42,7 +42,7 @@ class RunningTotals:
         process_stream(self.lake, self.name, stream, self.apply_batch)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        """Update or insert the keys of one batch. A batch that was added before changes nothing."""
+        """Update or insert the keys of one batch. Applying it again changes nothing."""
         # The batch is consumed even on a replay, or the stream could not commit its state.
         increments = materialize(self.summarize(batch), self.lake.spark)
         self._table.upsert(number, lambda: self._added_to_stored(increments))

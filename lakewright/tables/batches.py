@@ -15,6 +15,13 @@ from lakewright.tables.table import columns_sql, fit_by_name
 BATCH = "load_batch"
 
 
+class OutOfOrderBatchError(RuntimeError):
+    """A stream went back to an earlier batch, as it does when its checkpoint has been lost."""
+
+    def __init__(self, table: str, number: int, last: int) -> None:
+        super().__init__(f"batch {number} for {table} comes after {last}; is the checkpoint lost?")
+
+
 def batch_number() -> Column:
     """The partition column that numbers the batches, for use in :meth:`BatchTable.read`."""
     return F.col(BATCH)
@@ -68,6 +75,13 @@ class BatchTable:
         fitted.write.mode("overwrite").parquet(f"{self._location()}/{BATCH}={number}")
         self._register([number])
 
+    def write_next(self, number: int, rows: DataFrame) -> None:
+        """Like :meth:`write`, for a stream: only its last batch may be written again."""
+        last = max(self.numbers(), default=number)
+        if number < last:
+            raise OutOfOrderBatchError(self.name, number, last)
+        self.write(number, rows)
+
     def write_many(self, numbers: Sequence[int], rows: DataFrame, number: Column) -> None:
         """Store several batches in one job. ``number`` gives each row's batch among ``numbers``."""
         self.create(rows.schema)

@@ -47,7 +47,7 @@ class EvolvingTable:
             parts[-1].create(new)
         elif len(new) > len(old):
             Table(self.lake, parts[-1].name).add_columns(new[len(old) :])
-        parts[-1].write(number, rows)
+        parts[-1].write_next(number, rows)
 
         selects = [
             f"SELECT {', '.join(conform_sql(part.read().schema, new))}, {BATCH}"

@@ -13,10 +13,11 @@ from lakewright.operators.cdc import IS_DELETE, ChangeFeed, states_after_loads,
 from lakewright.operators.rows import split_rows, stack
 from lakewright.operators.skew import join_on_equal
 from lakewright.scratch import materialize
-from lakewright.sqltext import col, cols
-from lakewright.tables.batches import BatchTable, batch_number
+from lakewright.sqltext import col, cols, quote_all
+from lakewright.tables.batches import BATCH, BatchTable
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.version_log import DEFAULT_RETENTION, Version, VersionLog
+from lakewright.tables.views import publish_view
 
 FROM_VERSION = "from_version"
 TO_VERSION = "to_version"
@@ -28,6 +29,8 @@ class KeyedHistory:
     A version costs storage only for its inserts, updates and delete markers. Reading one takes each
     key's last stored row up to it. A key has at most one stored row per version, so the per-key
     windows here are bounded by the number of versions, however busy the key is at the source.
+
+    The view ``<name>`` shows the current rows to SQL. One writer at a time is assumed.
     """
 
     def __init__(self, lake: Lakehouse, name: str, keys: Sequence[str]) -> None:
@@ -173,6 +176,7 @@ class KeyedHistory:
             self._batches.write(-base, self._last_changes(oldest).where(~F.col(IS_DELETE)))
             kept = [entry for entry in self.log.entries() if entry >= oldest]
             self.log.keep_only([entry._replace(base_version=base) for entry in kept])
+        self._publish()
         self._batches.drop_batches(n for n in self._batches.numbers() if n <= base and n != -base)
 
     def _commit_next(self, states: DataFrame, operation: str) -> None:
@@ -180,10 +184,13 @@ class KeyedHistory:
         self._commit(states.withColumn(FROM_VERSION, F.lit(version.version_no)), [version])
 
     def _commit(self, states: DataFrame, versions: Sequence[Version]) -> None:
-        """Store those of ``states`` that differ from their key's state just before."""
         self._batches.create(states.schema)
-        if not versions:
-            return
+        if versions:
+            self._store(states, versions)
+        self._publish()
+
+    def _store(self, states: DataFrame, versions: Sequence[Version]) -> None:
+        """Store those of ``states`` that differ from their key's state just before."""
         latest, values = self.log.latest(), self.values
         known = states
         if latest.version_no:
@@ -202,10 +209,18 @@ class KeyedHistory:
         self._batches.write_many(numbers, changes, F.col(FROM_VERSION))
         self.log.add([version._replace(base_version=latest.base_version) for version in versions])
 
+    def _publish(self) -> None:
+        row = f"struct({quote_all([*self.keys, *self.values])})"
+        query = f"""
+            SELECT newest.* FROM (
+                SELECT max_by(if({IS_DELETE}, NULL, {row}), {FROM_VERSION}) AS newest
+                FROM {self._batches.identifier} WHERE {_batches_of(self.log.latest())}
+                GROUP BY {quote_all(self.keys)})
+            WHERE newest IS NOT NULL"""
+        publish_view(self._batches.lake, self.name, query)
+
     def _changes_up_to(self, version: Version) -> DataFrame:
-        base = version.base_version
-        after_base = batch_number().between(base + 1, version.version_no)
-        return self._batches.read((batch_number() == -base) | after_base)
+        return self._batches.read(F.expr(_batches_of(version)))
 
     def _last_changes(self, version: Version) -> DataFrame:
         return winners(self._changes_up_to(version), self.keys, F.col(FROM_VERSION))
@@ -218,6 +233,11 @@ class KeyedHistory:
         return Window.partitionBy(*cols(self.keys)).orderBy(FROM_VERSION)
 
 
+def _batches_of(version: Version) -> str:
+    base = version.base_version
+    return f"{BATCH} = {-base} OR {BATCH} BETWEEN {base + 1} AND {version.version_no}"
+
+
 def _state(values: Sequence[str]) -> Column:
     """A stored row's values as one struct; null for a delete marker."""
     return F.when(~F.col(IS_DELETE), F.struct(*cols(values)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -70,8 +71,10 @@ class Table:
         return self.lake.read(self.name)
 
     def data_files(self) -> DataFrame:
-        """The current data files with their sizes."""
-        return filesystem.list_files(self.spark, [filesystem.escape_glob(self.location())])
+        """The current data files with their sizes. For a view, the files that it reads."""
+        location = self.lake.describe(self.name).get("location")
+        paths = [location] if location else map(unquote, self.read().inputFiles())
+        return filesystem.list_files(self.spark, [filesystem.escape_glob(path) for path in paths])
 
     def location(self) -> str:
         """The folder that holds the current rows."""

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from lakewright.operators.skew import join_on_equal
 from lakewright.scratch import materialize
 from lakewright.sqltext import cols, quote, quote_all
-from lakewright.tables.batches import BATCH, BatchTable
+from lakewright.tables.batches import BATCH, BatchTable, OutOfOrderBatchError
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.views import publish_view
 
@@ -72,12 +72,14 @@ class UpsertTable:
         return join_on_equal(stored, wanted.select(*cols(keys)), keys, "left_semi")
 
     def upsert(self, number: int, changed_rows: Callable[[], DataFrame]) -> None:
-        """Apply batch ``number``, unless it was applied before. Numbers must rise.
+        """Apply batch ``number``, unless it is the one applied last. Numbers must not fall.
 
         ``changed_rows`` gives the new row for each affected key. It is not called on a replay, so
         it may build on the stored rows.
         """
         first, last = self._span()
+        if number < last:
+            raise OutOfOrderBatchError(self.name, number, last)
         if number > last:
             rows = changed_rows()
             pending = [n for n in self._batches.numbers() if first < n <= last]

@@ -112,6 +112,7 @@ def test_expiry_survives_a_stop_and_frees_old_rows(lake, load, stop):
     history.expire(timedelta(0))
     assert_rows(history.row_versions(), [(1, "a", 4, None), (2, "d", 4, None), (3, None, 1, None)])
     assert lake.read("things__changes").count() == 3
+    assert_rows(lake.read("things"), STATES[5])
 
 
 def test_versions_of_a_table_without_a_key(lake, frame):

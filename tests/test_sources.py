@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakewright.session import temporary_settings
+from lakewright.sources import replay
 from lakewright.sources.drift import header_drift
 from lakewright.sources.files import describe_csv_columns, read_files
 from lakewright.sources.records import AUDIT_COLUMNS, audit_columns, source_file
@@ -172,3 +173,17 @@ def test_a_huge_file_is_replayed_in_pieces_of_the_same_name(spark):
     rows = records.rows(source_file("file_name"), source_file("file_path"))
     ids, names, paths = rows.agg(*map(F.count_distinct, rows.columns)).collect()[0]
     assert (rows.count(), ids, names) == (40_000, 40_000, 1) and paths > 1
+
+
+def test_long_line_files_are_replayed_in_pieces_but_documents_stay_whole(spark, frame, monkeypatch):
+    monkeypatch.setattr(replay, "LINES_PER_PIECE", 2)
+    contents = {"a.csv": ["n", "1", "2", "3", "4"], "b.json": ["[", '{"n":', "5}", "]"]}
+    lines = frame(
+        [(name, name[0], 1, *line) for name in contents for line in enumerate(contents[name], 1)],
+        "file_name string, folder string, delivery int, line_no bigint, line_text string",
+    )
+    files = Replay.of_lines(lines, document_folders=["b"]).deliver()
+    table = read_files(spark, files.folder("a"))
+    assert table.files.count() == 3
+    assert_rows(table.rows(), [(1,), (2,), (3,), (4,)])
+    assert_rows(read_files(spark, files.folder("b"), multiLine=True).rows(), [(5,)])

@@ -20,7 +20,7 @@ from lakewright.streaming.expectations import CheckedTable
 from lakewright.streaming.ingest import FileLoader
 from lakewright.streaming.runner import append_stream
 from lakewright.streaming.totals import RunningTotals
-from lakewright.tables.batches import BatchTable
+from lakewright.tables.batches import BatchTable, OutOfOrderBatchError
 from lakewright.tables.upserts import UpsertTable
 from tests.expected import assert_rows
 from tests.failures import stopped_at
@@ -98,6 +98,9 @@ def test_pending_batches_are_folded_into_the_table(lake, frame):
         expected.update(rows)
         assert_rows(table.read(), expected.items())
     assert BatchTable(lake, "keyed__rows").numbers() == [3, 4]
+    assert Table(lake, "keyed").data_files().count() >= 2
+    with pytest.raises(OutOfOrderBatchError):
+        table.upsert(0, table.read)
 
 
 def test_distinct_rows_and_counts_survive_a_stop_between_writes(lake, frame, source):
@@ -189,7 +192,7 @@ def test_each_file_is_loaded_once_despite_a_stop(lake, land):
     loader = FileLoader(lake, "loaded", land("a.csv", "id,name", "1,a", "1,a"))
     assert loader.read().columns == []
     loader.catch_up()
-    land("b.csv", "id,size,name", "2,9,b")
+    land("b.csv", "id,size,Name", "2,9,b")
     land("header_only.csv", "id")
     with stopped_at(BatchTable, "write", after_calls=1):
         loader.catch_up()
