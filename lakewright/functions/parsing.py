@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType
 
+from lakewright.sqltext import quote, text_literal
+
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -17,20 +19,21 @@ ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SPELLINGS = ((IntegralType, WHOLE_NUMBER), (FractionalType, PLAIN_NUMBER), (DateType, ISO_DAY))
 
 
-def parse(text: Column, data_type: DataType) -> Column:
-    """``text`` as ``data_type``, or null if it is spelled otherwise or is out of range.
+def parse_sql(text: str, data_type: DataType) -> str:
+    """SQL for the named text column as ``data_type``; null if misspelled or out of range.
 
     Decimals round to their scale with halves away from zero. Whole numbers are never rounded.
     """
+    value = quote(text)
     if isinstance(data_type, StringType):
-        return text
-    converted = text.try_cast(data_type)
+        return value
+    converted = f"try_cast({value} AS {data_type.simpleString()})"
     for family, spelling in _SPELLINGS:
         if isinstance(data_type, family):
-            return F.when(text.rlike(spelling), converted)
+            return f"CASE WHEN {value} RLIKE {text_literal(spelling)} THEN {converted} END"
     return converted
 
 
-def parse_day(text: Column) -> Column:
-    """The real calendar day written exactly as yyyy-MM-dd, else null."""
-    return parse(text, DateType())
+def parse_day(text: str) -> Column:
+    """The named text column as a date, if it is a real day written exactly as yyyy-MM-dd."""
+    return F.expr(parse_sql(text, DateType()))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from lakewright.functions.parsing import parse
-from lakewright.sqltext import as_schema, col, cols, quote, text_literal
+from lakewright.functions.parsing import parse_sql
+from lakewright.sqltext import as_schema, cols, quote, text_literal
 
 RESCUED = "rescued_data"
 
@@ -100,17 +99,16 @@ def _convert(value: str, have: T.DataType | None, want: T.DataType) -> str:
     return f"CAST({value} AS {type_sql(want)})"
 
 
-def convert_or_null(rows: DataFrame, field: T.StructField) -> Column:
-    """The column of ``rows`` named like ``field``, in its type; null if absent or unfit.
+def convert_or_null_sql(have: T.StructType, field: T.StructField) -> str:
+    """SQL for the column of ``have`` named like ``field``, in its type; null if absent or unfit.
 
     Text must be spelled plainly (see :mod:`lakewright.functions.parsing`).
     """
-    have = _field_type(rows.schema, field.name)
-    if have is None:
-        return F.lit(None).cast(field.dataType)
-    if isinstance(have, T.StringType):
-        return parse(col(field.name), field.dataType)
-    return col(field.name).try_cast(field.dataType)
+    current = _field_type(have, field.name)
+    if isinstance(current, T.StringType):
+        return parse_sql(field.name, field.dataType)
+    value = "NULL" if current is None else quote(field.name)
+    return f"try_cast({value} AS {type_sql(field.dataType)})"
 
 
 def rescue(text: DataFrame, schema: str | T.StructType, carry: Sequence[str] = ()) -> DataFrame:
@@ -120,16 +118,20 @@ def rescue(text: DataFrame, schema: str | T.StructType, carry: Sequence[str] = (
     a JSON object in column-name order, along with every value of an undeclared column. Clean rows
     have a null there. The ``carry`` columns pass through untouched. Works on streams too.
     """
-    schema = as_schema(schema)
-    typed = {field.name.lower(): f"_typed_{position}" for position, field in enumerate(schema)}
-    converted = text.withColumns({typed[f.name.lower()]: convert_or_null(text, f) for f in schema})
-    misfits = []
-    for name in sorted(set(text.columns) - set(carry)):
-        lost = F.col(typed[name.lower()]).isNull() if name.lower() in typed else F.lit(True)
-        misfits.append(F.when(lost, col(name).cast("string")).alias(name))
-    as_json = F.to_json(F.struct(*misfits), {"ignoreNullFields": "true"})
-    return converted.select(
-        *[F.col(typed[field.name.lower()]).alias(field.name) for field in schema],
-        F.when(F.coalesce(*misfits, F.lit(None)).isNotNull(), as_json).alias(RESCUED),
+    declared = {f"_typed_{position}": field for position, field in enumerate(as_schema(schema))}
+    typed_as = {field.name.lower(): alias for alias, field in declared.items()}
+    conversions = [
+        f"{convert_or_null_sql(text.schema, field)} AS {alias}" for alias, field in declared.items()
+    ]
+    misfits = {
+        name: f"if({typed_as.get(name.lower(), 'NULL')} IS NULL, string({quote(name)}), NULL)"
+        for name in sorted(set(text.columns) - set(carry))
+    }
+    members = ", ".join(f"{text_literal(name)}, {misfit}" for name, misfit in misfits.items())
+    any_misfit = f"coalesce({', '.join([*misfits.values(), 'NULL'])}) IS NOT NULL"
+    as_json = f"to_json(named_struct({members}), map('ignoreNullFields', 'true'))"
+    return text.selectExpr("*", *conversions).selectExpr(
+        *[f"{alias} AS {quote(field.name)}" for alias, field in declared.items()],
+        f"if({any_misfit}, {as_json}, NULL) AS {RESCUED}",
         *cols(carry),
     )

@@ -59,7 +59,7 @@ def hourly_takings(lake: Lakehouse, payments_table: str) -> DataFrame:
 
 def paid_sales(lake: Lakehouse, sales_table: str, payments_table: str) -> DataFrame:
     """Keep ``gold.paid_sales``: each distinct sale whose payment came within a week of its day."""
-    days_to_pay = F.datediff(F.col("paid_at").cast("date"), parse_day(F.col("order_date")))
+    days_to_pay = F.datediff(F.col("paid_at").cast("date"), parse_day("order_date"))
     matches = StreamJoin(
         lake,
         "gold.paid_sales",

@@ -224,7 +224,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return _stacked(
         spark,
-        run_concurrently(spark, describe, files.folders),
+        run_concurrently(spark, describe, [folder for folder, _ in files.contents]),
         "folder string, column_name string, inferred_type string, file_count long,"
         " filled_values long",
     )
@@ -253,16 +253,17 @@ def read_files_any_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every landed folder without naming a format, and count each file's records."""
     files = Replay.of_lines(dataset(spark, data_dir, "landing_lines"), DOCUMENT_FOLDERS).deliver()
 
-    def count_records(folder: str) -> DataFrame:
-        whole_files = folder in DOCUMENT_FOLDERS
-        records = read_files(spark, files.folder(folder), infer_types=False, multiLine=whole_files)
+    def count_records(content: tuple[str, str]) -> DataFrame:
+        folder, extension = content
+        options = {"pathGlobFilter": f"*.{extension}", "multiLine": folder in DOCUMENT_FOLDERS}
+        records = read_files(spark, files.folder(folder), infer_types=False, **options)
         per_name = records.per_file().groupBy("file_name", "file_format")
         totals = [F.sum(name).alias(name) for name in ("good_records", "bad_records")]
         return per_name.agg(*totals, F.lit(folder).alias("folder"))
 
     return _stacked(
         spark,
-        run_concurrently(spark, count_records, files.folders),
+        run_concurrently(spark, count_records, files.contents),
         "file_name string, folder string, file_format string, good_records long, bad_records long",
     )
 

@@ -37,7 +37,7 @@ def file_audit(order_lines: DataFrame) -> DataFrame:
 
     per_day = rows.groupBy("file_no", "landed_at", "order_date").agg(F.count("*").alias("rows"))
     due_from = F.add_months(month_start(F.col("landed_at").cast("date")), -1)
-    late = F.when(parse_day(F.col("order_date")) < due_from, F.col("rows"))
+    late = F.when(parse_day("order_date") < due_from, F.col("rows"))
     counts = [
         per_day.select("file_no", "rows", late.alias("late")),
         lines.select("file_no", F.lit(1).alias("line")),

@@ -104,7 +104,7 @@ def sales_by_state_at_order(sales: DataFrame, customer_changes: DataFrame) -> Da
         .agg(F.max(F.struct(feed.sequence, IS_DELETE, "customer_state")).alias("change"))
     )
     daily_sales = (
-        sales.withColumn("day", parse_day(F.col("order_date")))
+        sales.withColumn("day", parse_day("order_date"))
         .groupBy("customer_id", "day")
         .agg(F.count("day").alias("lines"), F.sum(cents("total_amount")).alias("cents"))
     )

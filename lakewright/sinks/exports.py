@@ -13,7 +13,8 @@ from lakewright.functions.cells import defuse_formula
 from lakewright.operators.schema import conform
 from lakewright.sqltext import col
 
-# Standard CSV that keeps every character. By default Spark trims values and escapes by backslash.
+# Standard CSV that loses nothing. By default Spark trims text, escapes quotes by backslash and cuts
+# times to milliseconds.
 EXACT_CSV = {
     "header": "true",
     "escape": '"',
@@ -21,6 +22,8 @@ EXACT_CSV = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 FILE_TYPES = {
     # Quoting everything protects carriage returns, and rows whose only cell is empty.
@@ -60,7 +63,8 @@ class Export:
 
     def write(self, rows: DataFrame, max_rows: int | None = None) -> None:
         """Export ``rows`` in place of an earlier export. Any other folder is left untouched."""
-        self._earlier_export()
+        if self._earlier_export() and set(rows.inputFiles()) & set(self._stored_files()):
+            raise ExportError(f"{self.path} cannot be replaced by rows that are read from it")
         self._check_room(rows, 0, max_rows)
         cells = self._as_cells(rows)
         manifest = {"file_type": self.file_type, "schema": cells.schema.jsonValue()}
@@ -101,6 +105,9 @@ class Export:
             raise ExportError(f"{self.path} exists and is not an earlier export")
         return True
 
+    def _stored_files(self) -> list[str]:
+        return filesystem.list_files(self.spark, [filesystem.escape_glob(self.path)]).inputFiles()
+
     def _check_room(self, rows: DataFrame, present: int, max_rows: int | None) -> None:
         if max_rows is not None and present + rows.count() > max_rows:
             raise ExportError(f"{self.path} would pass its cap of {max_rows:,} rows")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakewright import filesystem
-from lakewright.operators.rows import stack
 from lakewright.sources.records import MALFORMED, source_of_scan
 
 Header = tuple[str, ...]
@@ -72,12 +71,12 @@ def _column_names(line: str, options: Mapping[str, str]) -> Header:
 
 def scan_csv(
     spark: SparkSession, groups: Mapping[Header, Sequence[str]], options: Mapping[str, str]
-) -> DataFrame:
-    """Every field of the grouped files as text, under its own file's name for it."""
+) -> list[DataFrame]:
+    """Each group's fields as text, under the names in its header. No group gives one empty scan."""
     dialect = {**CSV_DIALECT, **options, "columnnameofcorruptrecord": MALFORMED}
     scans = []
     for header, files in (groups or {(): []}).items():
         reader = spark.read.format("csv").options(**dialect)
         scan = filesystem.load(spark, reader.schema(text_schema([*header, MALFORMED])), files)
         scans.append(scan.select("*", source_of_scan()))
-    return stack(scans)
+    return scans

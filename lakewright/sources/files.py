@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakewright import filesystem
+from lakewright.operators.rows import stack
 from lakewright.operators.schema import rescue
 from lakewright.sources.csv_files import CSV_DIALECT, files_by_header, scan_csv, text_schema
-from lakewright.sources.inference import infer_schema, profile_columns
+from lakewright.sources.inference import choose_types, count_kinds, infer_schema
 from lakewright.sources.json_files import JsonFiles
 from lakewright.sources.records import MALFORMED, SOURCE, Records, source_of_scan
 from lakewright.sqltext import as_schema, literal_rows
@@ -66,7 +67,7 @@ def read_files(
         groups = files_by_header(spark, paths, landed)
         if len(groups) == 1:
             groups = dict.fromkeys(groups, paths)
-        scanned = scan_csv(spark, groups, landed)
+        scanned = stack(scan_csv(spark, groups, landed))
     elif file_format == "json":
         documents = JsonFiles(spark, paths, landed)
         scanned, untyped = documents.scan(), documents.untyped
@@ -103,9 +104,10 @@ def describe_csv_columns(spark: SparkSession, path: str, **options: object) -> D
     groups = files_by_header(spark, [path], landed)
     counts = Counter(name for header, files in groups.items() for name in header for _ in files)
     names = literal_rows(spark, counts.items(), "column_name string, file_count bigint")
-    text = scan_csv(spark, groups, landed).drop(SOURCE, MALFORMED)
+    scans = scan_csv(spark, groups, landed)
+    kinds = stack(count_kinds(scan.drop(SOURCE, MALFORMED)) for scan in scans)
     return (
-        names.join(profile_columns(text), "column_name", "left")
+        names.join(choose_types(kinds), "column_name", "left")
         .fillna({"inferred_type": "string", "filled_values": 0})
         .select("column_name", "inferred_type", "file_count", "filled_values")
     )

@@ -2,73 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from lakewright.functions.parsing import PLAIN_NUMBER, parse_day
-from lakewright.sqltext import as_schema, cols, ddl
+from lakewright.functions.parsing import PLAIN_NUMBER, parse_sql
+from lakewright.sqltext import as_schema, cols, ddl, text_literal
+
+STRAY_SHARE = 0.1
 
-# The kinds of value, and the candidate types in order of preference with the kinds each can hold.
 _INT, _BIGINT, _DOUBLE, _DATE, _TEXT = range(5)
-_HOLDS = {
-    "int": [_INT],
-    "bigint": [_INT, _BIGINT],
-    "double": [_INT, _BIGINT, _DOUBLE],
-    "date": [_DATE],
+_KIND_OF_VALUE = f"""
+    CASE
+        WHEN value RLIKE {text_literal(PLAIN_NUMBER)} THEN CASE
+            WHEN contains(value, '.') THEN {_DOUBLE}
+            WHEN try_cast(value AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_INT}
+            WHEN try_cast(value AS bigint) IS NOT NULL THEN {_BIGINT}
+            ELSE {_DOUBLE} END
+        WHEN {parse_sql("value", DateType())} IS NOT NULL THEN {_DATE}
+        ELSE {_TEXT} END"""
+# The candidate types in order of preference, each with the kinds of value that it cannot hold.
+_MISFITS = {
+    "int": f"kind > {_INT}",
+    "bigint": f"kind > {_BIGINT}",
+    "double": f"kind > {_DOUBLE}",
+    "date": f"kind != {_DATE}",
 }
 
 
-def profile_columns(text: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """``inferred_type`` and ``filled_values`` for each ``column_name`` that has a value.
-
-    The type is the first of int, bigint, double, date and string that fits all values, or all but
-    the share ``tolerance`` of them. One pass counts the kinds of value in every column.
-    """
-    value = F.col("value")
-    number_kind = (
-        F.when(value.contains("."), _DOUBLE)
-        .when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), _INT)
-        .when(value.try_cast("bigint").isNotNull(), _BIGINT)
-        .otherwise(_DOUBLE)
-    )
-    kind = (
-        F.when(value.rlike(PLAIN_NUMBER), number_kind)
-        .when(parse_day(value).isNotNull(), _DATE)
-        .otherwise(_TEXT)
-    )
-    filled = F.sum("count")
-
-    def fits(kinds: list[int]) -> Column:
-        misfits = F.sum(F.when(F.col("kind").isin(kinds), 0).otherwise(F.col("count")))
-        return misfits <= tolerance * filled
-
-    inferred = F.coalesce(*[F.when(fits(_HOLDS[name]), name) for name in _HOLDS], F.lit("string"))
+def count_kinds(text: DataFrame) -> DataFrame:
+    """The ``count`` of each ``kind`` of non-null value in each ``column_name``, from one pass."""
     values = F.array(*cols(text.columns)).cast("array<string>")
+    names = F.lit(text.columns).cast("array<string>")
     return (
         text.select(F.posexplode(values).alias("position", "value"))
-        .where(value.isNotNull())
-        .groupBy("position", kind.alias("kind"))
+        .where("value IS NOT NULL")
+        .groupBy("position", F.expr(_KIND_OF_VALUE).alias("kind"))
         .count()
-        .groupBy(F.get(F.lit(text.columns), "position").alias("column_name"))
-        .agg(inferred.alias("inferred_type"), filled.alias("filled_values"))
+        .select(F.get(names, "position").alias("column_name"), "kind", "count")
+    )
+
+
+def choose_types(kinds: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """``inferred_type`` and ``filled_values`` for each column that :func:`count_kinds` counted.
+
+    The type is the first of int, bigint, double, date and string that fits all values, or all but
+    the share ``tolerance`` of them.
+    """
+    candidates = " ".join(
+        f"WHEN sum(if({misfit}, count, 0)) <= {tolerance} * sum(count) THEN '{name}'"
+        for name, misfit in _MISFITS.items()
+    )
+    return kinds.groupBy("column_name").agg(
+        F.expr(f"CASE {candidates} ELSE 'string' END AS inferred_type"),
+        F.sum("count").alias("filled_values"),
     )
 
 
 def infer_schema(
-    text: DataFrame,
-    known: str | StructType | None = None,
-    tolerance: float = 0.0,
-    smallest_whole_type: str = "int",
+    text: DataFrame, known: str | StructType | None = None, lasting: bool = False
 ) -> StructType:
-    """A type for every column of ``text``. ``known`` types are taken as they are.
+    """Types for the columns of ``text``. ``known`` ones are taken as they are, and are not read.
 
-    A column without values is text. If all types are known, nothing is read.
+    A column without values is text. A ``lasting`` schema must also serve files yet to come, so it
+    is chosen more cautiously: whole numbers are bigint, a few stray values do not make a column
+    text, and a column without values is left out until it has some.
     """
     types = {f.name.lower(): f.dataType.simpleString() for f in as_schema(known or StructType())}
     unknown = [name for name in text.columns if name.lower() not in types]
     if unknown:
-        for name, inferred, _ in profile_columns(text.select(*cols(unknown)), tolerance).collect():
-            types[name.lower()] = smallest_whole_type if inferred == "int" else inferred
-    columns = ddl({name: types.get(name.lower(), "string") for name in text.columns})
+        kinds = count_kinds(text.select(*cols(unknown)))
+        for name, inferred, _ in choose_types(kinds, STRAY_SHARE if lasting else 0).collect():
+            types[name.lower()] = "bigint" if lasting and inferred == "int" else inferred
+    kept = [name for name in text.columns if name.lower() in types or not lasting]
+    columns = ddl({name: types.get(name.lower(), "string") for name in kept})
     return as_schema(columns or StructType())

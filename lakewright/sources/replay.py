@@ -28,6 +28,10 @@ class _StagedFile(NamedTuple):
     file_name: str
     path: str
 
+    @property
+    def extension(self) -> str:
+        return self.file_name.rpartition(".")[2]
+
 
 class Replay:
     """Landing folders that receive archived files one delivery after another.
@@ -39,7 +43,7 @@ class Replay:
     Attributes:
         options: The reader options that the files need.
         deliveries: The delivery numbers in the archive, ascending.
-        folders: The names of the folders that files land in.
+        contents: The folders that files land in, each paired with every extension found in it.
     """
 
     def __init__(self, spark: SparkSession, staged: str, options: Mapping[str, str]) -> None:
@@ -49,7 +53,7 @@ class Replay:
         self._pieces: Counter[tuple[str, str]] = Counter()
         self.options = dict(options)
         self.deliveries = sorted({file.delivery for file in self._waiting})
-        self.folders = sorted({file.folder for file in self._waiting})
+        self.contents = sorted({(file.folder, file.extension) for file in self._waiting})
 
     @classmethod
     def of_feed(cls, feed: DataFrame) -> Replay:

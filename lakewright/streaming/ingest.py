@@ -17,9 +17,6 @@ from lakewright.tables.batches import BATCH, BatchTable, batch_number
 from lakewright.tables.evolving import EvolvingTable
 from lakewright.tables.lakehouse import Lakehouse
 
-# A few stray values must not settle a column as text for good; they are rescued instead.
-INFERENCE_TOLERANCE = 0.1
-
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LEDGER_SCHEMA = "file_path string, size_bytes bigint, row_count bigint, loaded_at timestamp"
 _QUARANTINE_SCHEMA = "file_path string, content string"
@@ -36,7 +33,7 @@ class FileLoader:
 
     Args:
         file_format: By default the files' extension decides.
-        infer_types: For CSV. If false, all columns are text. If true, the first files to have a
+        infer_types: For CSV. If false, all columns are text. If true, the first files to fill a
             column settle its type, which is stored with the table and then stays. Later values
             that do not fit go to ``rescued_data``.
         options: Passed on to Spark's reader.
@@ -107,7 +104,6 @@ class FileLoader:
     def _read(self, paths: list[str]) -> Records:
         spark = self.lake.spark
         records = read_files(spark, paths, self.file_format, infer_types=False, **self.options)
-        if not (self.infer_types and records.file_format == "csv" and records.columns):
-            return records
-        settled = self._table.schema()
-        return records.typed(infer_schema(records.rows(), settled, INFERENCE_TOLERANCE, "bigint"))
+        if self.infer_types and records.file_format == "csv":
+            return records.typed(infer_schema(records.rows(), self._table.schema(), lasting=True))
+        return records

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright.operators.quality import null_counts
-from lakewright.operators.schema import convert_or_null
+from lakewright.operators.rows import split_rows
+from lakewright.operators.schema import convert_or_null_sql
 from lakewright.scratch import materialize
 from lakewright.sources.records import Records
-from lakewright.sqltext import as_schema, col, quote, text_literal
+from lakewright.sqltext import as_schema, quote, text_literal
 from lakewright.tables.table import Table
 
 
@@ -84,18 +83,18 @@ def load_typed(table: Table, spec: TableSpec, rows: DataFrame) -> LoadCounts:
     supplied = {name.lower() for name in rows.columns}
     typed, faults = [], {}
     for column, field in zip(spec.columns, spec.schema):
-        value = convert_or_null(rows, field)
-        typed.append(value.alias(column.name))
+        value = convert_or_null_sql(rows.schema, field)
+        typed.append(f"{value} AS {quote(column.name)}")
         if column.required:
-            faults[column.name] = value.isNull()
+            faults[column.name] = f"{value} IS NULL"
         elif column.name.lower() in supplied:
-            faults[column.name] = value.isNull() & col(column.name).isNotNull()
+            faults[column.name] = f"{value} IS NULL AND {quote(column.name)} IS NOT NULL"
 
-    is_faulty = reduce(or_, faults.values(), F.lit(False))
-    faulty_columns = F.concat_ws(",", *[F.when(fault, name) for name, fault in faults.items()])
+    rejected, accepted = split_rows(rows, " OR ".join(faults.values()) or "false")
+    blamed = F.concat_ws(",", *[F.when(F.expr(fault), name) for name, fault in faults.items()])
     quarantine = table.sibling("quarantine")
-    quarantine.replace(rows.where(is_faulty).withColumn("faulty_columns", faulty_columns))
-    table.replace_rows(rows.where(~is_faulty).select(*typed), "load")
+    quarantine.replace(rejected.withColumn("faulty_columns", blamed))
+    table.replace_rows(accepted.selectExpr(*typed), "load")
     return LoadCounts(table.read().count(), quarantine.read().count())
 
 

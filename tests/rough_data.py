@@ -1,7 +1,7 @@
 """A deliberately corrupted copy of the datasets, made up for the tests.
 
 It has a null in a tenth of all cells that may hold one, a third of the rows on a single key, and
-many copies of some rows.
+many copies of some rows. Some landed lines are cut short, overlong or given awkward values.
 """
 
 from __future__ import annotations
@@ -31,6 +31,18 @@ NEVER_NULL = {
 }
 HOT_COLUMNS = {"product_id", "customer_id", "product_key", "order_id", "phone_number"}
 MAY_REPEAT = {"order_feed", "payments", "stage_sales", "stage_returns", "stage_inventory"}
+AWKWARD_FIELDS = ("", '""', " 1", "+1", "-0", "1e3", "0.5", '"a,""b"""', "\\", "𠮷", "9" * 20)
+
+
+def _damaged(line: dict, chance: random.Random) -> str:
+    text = line["line_text"]
+    if line["folder"] == "customers":
+        return chance.choice([text[:-1], f"[{text}]", f"{text} x", f" {text} "])
+    if line["folder"] not in ("months", "census") or line["line_no"] == 1 or '"' in text:
+        return text
+    fields = text.split(",")
+    fields[chance.randrange(len(fields))] = chance.choice(AWKWARD_FIELDS)
+    return ",".join(chance.choice([fields, fields[:3], [*fields, "surplus"]]))
 
 
 def write_rough_copy(source: str, target: Path) -> str:
@@ -45,6 +57,9 @@ def write_rough_copy(source: str, target: Path) -> str:
                     row[column] = None
                 elif column in HOT_COLUMNS and chance.random() < 1 / 3:
                     row[column] = hot_value
+        if name == "landing_lines":
+            for row in chance.sample(rows, len(rows) // 10):
+                row["line_text"] = _damaged(row, chance)
         if name in MAY_REPEAT:
             rows += chance.choices(rows[::50], k=len(rows) // 4)
         chance.shuffle(rows)

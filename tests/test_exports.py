@@ -1,6 +1,6 @@
 import csv
 import json
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -38,6 +38,13 @@ def test_a_lone_empty_cell_is_still_a_row(export, frame):
     assert_rows(export.read(), [(None,), ("a",)])
 
 
+def test_csv_keeps_microseconds(export, frame):
+    moment = datetime(2024, 2, 29, 1, 2, 3, 456789)
+    rows = frame([(moment, moment)], "local timestamp_ntz, instant timestamp")
+    export.write(rows)
+    assert_rows(export.read(), rows)
+
+
 def test_json_spells_out_nulls_dates_and_decimals(spark, frame, tmp_path):
     export = Export(spark, str(tmp_path), "out", "json")
     row = (2**63 - 1, date(2024, 2, 9), Decimal("12.5"), "=x", None)
@@ -50,6 +57,8 @@ def test_json_spells_out_nulls_dates_and_decimals(spark, frame, tmp_path):
 def test_a_second_export_replaces_the_first(export, frame):
     export.write(frame([(1,)], "a int"))
     export.write(frame([("x",)], "b string"))
+    with pytest.raises(ExportError, match="read from it"):
+        export.write(export.read())
     assert csv_files(export) == [[["b"], ["x"]]]
 
 

@@ -9,7 +9,7 @@ from lakewright.functions import masking
 from lakewright.functions.cells import safe_cell
 from lakewright.functions.draws import Draws
 from lakewright.functions.money import money_sum, whole_units
-from lakewright.functions.parsing import parse
+from lakewright.functions.parsing import parse_sql
 from lakewright.sqltext import text_literal
 from tests.expected import assert_rows
 
@@ -74,7 +74,7 @@ def test_controls_are_stripped_before_formulas_are_defused(check):
     ],
 )
 def test_only_plain_spellings_parse(check, data_type, fitting, unfit):
-    check(parse(F.col("text"), data_type), {**fitting, **dict.fromkeys(unfit)})
+    check(F.expr(parse_sql("text", data_type)), {**fitting, **dict.fromkeys(unfit)})
 
 
 def test_money_sums_are_exact_and_round_away_from_zero(frame):

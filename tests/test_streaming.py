@@ -208,18 +208,18 @@ def test_each_file_is_loaded_once_despite_a_stop(lake, land):
 
 
 def test_inferred_types_stay_and_tolerate_a_stray_value(lake, land):
-    folder = land("a.csv", "hr", *["70"] * 19, "?")
+    folder = land("a.csv", "hr,weight", *["70,"] * 19, "?,")
     FileLoader(lake, "visits", folder, infer_types=True).catch_up()
-    land("b.csv", "bp,hr", "120/80,72.5", ",9000000000")
+    land("b.csv", "bp,hr,weight", "120/80,72.5,61.5", ",9000000000,")
     restarted = FileLoader(lake, "visits", folder, infer_types=True)
     restarted.catch_up()
     assert_rows(
-        restarted.read().select("hr", "bp", "rescued_data").distinct(),
+        restarted.read().select("hr", "bp", "weight", "rescued_data").distinct(),
         [
-            (70, None, None),
-            (None, None, '{"hr":"?"}'),
-            (None, "120/80", '{"hr":"72.5"}'),
-            (9000000000, None, None),
+            (70, None, None, None),
+            (None, None, None, '{"hr":"?"}'),
+            (None, "120/80", 61.5, '{"hr":"72.5"}'),
+            (9000000000, None, None, None),
         ],
     )
 
