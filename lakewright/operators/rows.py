@@ -26,7 +26,7 @@ def split_rows(rows: DataFrame, condition: str | Column | None) -> Split:
     reaches the file scan.
     """
     if condition is None or (isinstance(condition, str) and not condition.strip()):
-        return Split(rows, rows.limit(0))
+        return Split(rows, rows.where("false"))
     holds = expression(condition)
     return Split(rows.where(holds), rows.where(~holds.eqNullSafe(True)))
 

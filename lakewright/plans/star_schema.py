@@ -15,7 +15,7 @@ from lakewright.operators.rows import stack
 from lakewright.scratch import materialize
 from lakewright.session import run_concurrently
 from lakewright.star import dimensions, seeded
-from lakewright.star.facts import inventory_grid, sales_facts
+from lakewright.star.facts import sales_facts, snapshot_positions
 from lakewright.star.model import FOREIGN_KEYS, TABLES
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.loads import load_typed
@@ -47,7 +47,7 @@ def from_seed(
     customers = seeded.seeded_customers(staged["stage_customers"], first, last, seed)
     stores = seeded.seeded_stores(staged["stage_stores"], seed)
     sales = seeded.seeded_sales(staged["stage_sales"], products, seed)
-    positions = inventory_grid(products, stores, staged["stage_inventory"].limit(0), last)
+    positions = snapshot_positions(products, stores, last)
     return {
         "dim_date": dimensions.calendar(sales.sparkSession, first, last),
         "dim_product": dimensions.label_products(products),

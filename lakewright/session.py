@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
+# For each setting in temporary use: the session's own value, then that of every open block.
+_layers: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _settings_lock = threading.RLock()
 
 
@@ -61,21 +63,35 @@ def temporary_settings(
 ) -> Iterator[None]:
     """Apply session settings that Spark offers no per-query option for, then put the old back.
 
-    Without ``override``, a setting that the session already has is left as it is.
+    Without ``override``, a setting that the session already has is left as it is. Blocks in
+    different threads may overlap: the session's own value returns when the last of them ends.
     """
+    block = object()
     with _settings_lock:
-        previous = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                if override or previous[key] is None:
-                    spark.conf.set(key, str(value))
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+        for key, value in settings.items():
+            layers = _layers.setdefault((spark, key), {None: spark.conf.get(key, None)})
+            in_force = [*layers.values()][-1]
+            layers[block] = str(value) if override or in_force is None else in_force
+    try:
+        _apply_top_layers(spark, settings)
+        yield
+    finally:
+        with _settings_lock:
+            for key in settings:
+                del _layers[spark, key][block]
+            _apply_top_layers(spark, settings)
+
+
+def _apply_top_layers(spark: SparkSession, keys: Iterable[str]) -> None:
+    with _settings_lock:
+        for key in keys:
+            *covered, value = _layers[spark, key].values()
+            if not covered:
+                del _layers[spark, key]
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_concurrently(

@@ -63,6 +63,17 @@ def stock_positions(counts: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_positions(
+    products: DataFrame, stores: DataFrame, end: date, months: int = SNAPSHOT_MONTHS
+) -> DataFrame:
+    """Every product in every store at each of the last month starts up to ``end``."""
+    return (
+        _assortment(products, stores)
+        .withColumn("snapshot_date", F.explode(_month_starts(end, months)))
+        .withColumn("snapshot_date_key", date_key(F.col("snapshot_date")))
+    )
+
+
 def inventory_grid(
     products: DataFrame,
     stores: DataFrame,
@@ -70,19 +81,13 @@ def inventory_grid(
     end: date,
     months: int = SNAPSHOT_MONTHS,
 ) -> DataFrame:
-    """Every product in every store at each of the last month starts up to ``end``.
-
-    Positions that were not ``counted`` hold 0.
-    """
-    last = month_start(F.lit(end))
-    month_starts = F.array(*[F.add_months(last, -back) for back in range(months)])
-    counted = stock_positions(counts.where(F.array_contains(month_starts, F.col("snapshot_date"))))
+    """The stock at all :func:`snapshot_positions`. Those that were not ``counted`` hold 0."""
+    in_period = F.array_contains(_month_starts(end, months), F.col("snapshot_date"))
     return (
-        _assortment(products, stores)
-        .withColumn("snapshot_date", F.explode(month_starts))
-        .join(counted, STOCK_KEY, "left")
+        snapshot_positions(products, stores, end, months)
+        .join(stock_positions(counts.where(in_period)), STOCK_KEY, "left")
         .select(
-            date_key(F.col("snapshot_date")).alias("snapshot_date_key"),
+            "snapshot_date_key",
             "product_key",
             "store_key",
             F.zeroifnull("stock_on_hand").alias("stock_on_hand"),
@@ -92,6 +97,10 @@ def inventory_grid(
     )
 
 
+def _month_starts(end: date, months: int) -> Column:
+    return F.array(*[F.add_months(month_start(F.lit(end)), -back) for back in range(months)])
+
+
 def _assortment(products: DataFrame, stores: DataFrame) -> DataFrame:
     """Each product with each store.
 

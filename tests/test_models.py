@@ -110,3 +110,5 @@ def test_value_clusters_of_identical_customers_or_none(frame):
     lines = frame([(key, date(2024, 1, 1), None, None) for key in (1, 2, None)], LINE_SCHEMA)
     assert_rows(segments.value_clusters(lines), [(1, 0, 1, 0, 1), (2, 0, 1, 0, 1)])
     assert segments.value_clusters(lines.limit(0)).isEmpty()
+    with_a_buyer = lines.union(frame([(3, date(2024, 1, 1), 2, 5)], LINE_SCHEMA))
+    assert_rows(segments.value_clusters(with_a_buyer).select("cluster_no"), [(1,), (1,), (2,)])

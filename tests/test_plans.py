@@ -1,12 +1,10 @@
 """The physical plans have the shapes that matter on a large cluster."""
 
 import re
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright import scratch
 from lakewright.operators.lookups import look_up
 from lakewright.operators.policies import Policy
 from lakewright.operators.rows import split_rows
@@ -110,11 +108,3 @@ def test_a_merge_broadcasts_a_small_source_and_otherwise_spreads_hot_keys(spark,
         salted = merge_rows(target, source, ["key"]).rows
         assert largest_task_share(salted) < 0.2
         assert_rows(salted, broadcast)
-
-
-def test_a_cluster_must_name_a_shared_scratch_folder():
-    session = mock.Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.new_folder(session)

@@ -29,7 +29,7 @@ def comparisons(request, spark, tiny_data, rough_data):
         assert_matches_sql(QUERIES[name](spark, folders[data]), EXPECTED_SQL[name], folders[data])
 
     selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (item.callspec.params["name"], item.callspec.params["data"]): pool.submit(
             compare, **item.callspec.params
