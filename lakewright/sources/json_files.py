@@ -34,14 +34,18 @@ class JsonFiles:
     def __init__(
         self, spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
     ) -> None:
-        self._whole_files = options.get("multiline", "false").lower() == "true"
+        whole_files = options.get("multiline", "false").lower() == "true"
         self._parsing = {**_STRICT, **options, "columnnameofcorruptrecord": MALFORMED}
-        reader = spark.read.format("text").options(**options, wholetext=self._whole_files)
-        self._texts = filesystem.load(spark, reader, paths).select("value", source_of_scan())
+        reader = spark.read.format("text").options(**options, wholetext=whole_files)
+        texts = filesystem.load(spark, reader, paths).select("value", source_of_scan())
+        self._items = self._split(texts, whole_files)
+        if whole_files:
+            # Only cutting a document into objects is left to one task, and it is done only once.
+            self._items = materialize(self._items.hint("rebalance"))
 
         is_object = F.ltrim("item", F.lit(" \t")).startswith("{")
         shape = F.schema_of_variant_agg(F.when(is_object, F.try_parse_json("item")))
-        found = _parse_shape(self._items().agg(shape).collect()[0][0])
+        found = _parse_shape(self._items.agg(shape).collect()[0][0])
         self.schema = T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in found])
         self.untyped = [field.name for field in found if field.dataType == T.NullType()]
 
@@ -50,26 +54,22 @@ class JsonFiles:
         with_failures = T.StructType([*self.schema, T.StructField(MALFORMED, T.StringType())])
         record = F.from_json("item", with_failures, self._parsing)
         # A generator keeps filters from being pushed below the parse, where each would repeat it.
-        return (
-            self._items()
-            .withColumn("record", F.explode(F.array(record)))
-            .select(
-                *[F.col("record")[name].alias(name) for name in self.schema.names],
-                F.coalesce("invalid", F.col("record")[MALFORMED]).alias(MALFORMED),
-                SOURCE,
-            )
+        return self._items.withColumn("record", F.explode(F.array(record))).select(
+            *[F.col("record")[name].alias(name) for name in self.schema.names],
+            F.coalesce("invalid", F.col("record")[MALFORMED]).alias(MALFORMED),
+            SOURCE,
         )
 
-    def _items(self) -> DataFrame:
+    def _split(self, texts: DataFrame, whole_files: bool) -> DataFrame:
         """The text of each value as ``item``, and of each invalid line or file as ``invalid``."""
         text = F.col("value")
         in_brackets = F.concat(F.lit("["), text, F.lit("]"))
         is_valid = F.json_array_length(in_brackets).eqNullSafe(1)
-        if self._whole_files:
+        if whole_files:
             as_array = F.when(text.rlike(r"\A\s*\["), text).otherwise(in_brackets)
-            texts, items = self._texts, F.from_json(as_array, "array<string>", self._parsing)
+            items = F.from_json(as_array, "array<string>", self._parsing)
         else:
-            texts, items = self._texts.where(text.rlike(r"\S")), F.array(text)
+            texts, items = texts.where(text.rlike(r"\S")), F.array(text)
         return (
             texts.withColumn("items", F.when(is_valid, items))
             .select("items", F.when(F.isnull("items"), text).alias("invalid"), SOURCE)

@@ -129,7 +129,9 @@ def _staged(path: str) -> _StagedFile:
 
 
 def _plain_number(name: str) -> Column:
-    """A double as text without an exponent, which Java would use from ten million upwards."""
+    """A double as text without an exponent, which Java uses for large and tiny values."""
     text = col(name).cast("string")
     expanded = F.coalesce(col(name).try_cast("decimal(38,18)").cast("string"), text)
-    return F.when(text.contains("E"), expanded).otherwise(text).alias(name)
+    size = F.abs(col(name))
+    is_plain = (size == 0) | ((size >= 1e-3) & (size < 1e7))
+    return F.when(is_plain, text).otherwise(expanded).alias(name)
