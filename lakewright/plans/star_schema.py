@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.dates import date_key
@@ -85,48 +85,49 @@ def load(lake: Lakehouse, catalog: str, schema: str, rows: Mapping[str, DataFram
 
 def report(lake: Lakehouse) -> DataFrame:
     """For each stored table: loaded and rejected rows, repeated keys, orphans and total amount."""
-    parents = sorted({(key.parent, key.parent_column) for key in FOREIGN_KEYS})
-    stored_keys = run_concurrently(
-        lake.spark, lambda key: materialize(lake.read(key[0]).select(key[1]).distinct()), parents
-    )
-    known = dict(zip(parents, stored_keys))
-    figures = [
-        stack(_figures(lake, name, known)).withColumn("table_name", F.lit(name)) for name in TABLES
-    ]
+    parents = {key.parent: key.parent_column for key in FOREIGN_KEYS}
 
-    def total(name: str) -> Column:
-        return F.zeroifnull(F.sum(name))
+    def distinct_keys(parent: str) -> DataFrame:
+        return materialize(lake.read(parent).select(parents[parent]).distinct())
 
+    known = dict(zip(parents, run_concurrently(lake.spark, distinct_keys, parents)))
+    figures = [
+        figure.withColumn("table_name", F.lit(name))
+        for name in TABLES
+        for figure in _figures(lake, name, known)
+    ]
     return (
         stack(figures)
         .groupBy("table_name")
         .agg(
-            total("loaded").alias("rows_loaded"),
-            total("rejected").alias("rows_rejected"),
-            F.count_if(F.col("loaded") > 1).alias("repeated_keys"),
-            (total("linked") - total("with_parents")).alias("orphan_rows"),
+            F.sum("loaded").alias("rows_loaded"),
+            F.sum("rejected").alias("rows_rejected"),
+            F.sum("repeated").alias("repeated_keys"),
+            F.zeroifnull(F.sum("loaded") - F.sum("with_all_parents")).alias("orphan_rows"),
             F.sum("amount").cast(MONEY).alias("amount_total"),
         )
     )
 
 
-def _figures(
-    lake: Lakehouse, name: str, known: Mapping[tuple[str, str], DataFrame]
-) -> list[DataFrame]:
-    """Partial counts for one table. Orphans are the rows that do not find all their parents."""
+def _figures(lake: Lakehouse, name: str, known: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    """One-row summaries of a table, given the distinct keys of every parent table."""
     rows = lake.read(name)
+    amount = F.expr(AMOUNT_COLUMNS.get(name, "NULL")).cast(MONEY)
+    yield (
+        rows.groupBy(*TABLES[name].primary_key)
+        .agg(F.count("*").alias("rows"), F.sum(amount).alias("amount"))
+        .agg(
+            F.zeroifnull(F.sum("rows")).alias("loaded"),
+            F.count_if(F.col("rows") > 1).alias("repeated"),
+            F.sum("amount").alias("amount"),
+        )
+    )
+    yield lake.read(f"{name}_quarantine").agg(F.count("*").alias("rejected"))
+
     links = [key for key in FOREIGN_KEYS if key.child == name]
-    per_key = [F.count("*").alias("loaded")]
-    if name in AMOUNT_COLUMNS:
-        per_key.append(F.sum(AMOUNT_COLUMNS[name]).alias("amount"))
-    figures = [
-        rows.groupBy(*TABLES[name].primary_key).agg(*per_key),
-        lake.read(f"{name}_quarantine").agg(F.count("*").alias("rejected")),
-    ]
+    linked = rows
+    for key in links:
+        parent_keys = known[key.parent].toDF(key.column)
+        linked = look_up(linked, parent_keys, [key.column], "left_semi", keyed_like=rows)
     if links:
-        figures[0] = figures[0].withColumn("linked", F.col("loaded"))
-        for key in links:
-            parent_keys = known[key.parent, key.parent_column].toDF(key.column)
-            rows = look_up(rows, parent_keys, [key.column], "left_semi", lake.read(name))
-        figures.append(rows.select(F.lit(1).alias("with_parents")))
-    return figures
+        yield linked.agg(F.count("*").alias("with_all_parents"))
