@@ -27,7 +27,7 @@ from lakewright.sources.files import read_files
 from lakewright.tables.changes import merge_into
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.metric_views import open_metric_view
-from lakewright.tables.table import Table
+from lakewright.tables.versioned import VersionedTable, open_table
 from lakewright.tables.views import StoredView
 
 
@@ -133,7 +133,10 @@ class _NamedOutput:
 
 @dataclass(frozen=True)
 class TableOutput(_NamedOutput):
-    """A table to ``overwrite`` (columns included), ``append`` to, or ``merge`` into."""
+    """A table to ``overwrite``, ``append`` to, or ``merge`` into.
+
+    Overwriting also replaces the columns, unless the table is versioned.
+    """
 
     write_mode: str = "overwrite"
     merge_keys: Sequence[str] = ()
@@ -145,11 +148,13 @@ class TableOutput(_NamedOutput):
         _require(self.merge_keys or self.write_mode != "merge", "a merge needs merge_keys")
 
     def write(self, lake: Lakehouse, rows: DataFrame) -> DataFrame:
-        table = Table(lake, self.full_name)
+        table = open_table(lake, self.full_name)
         if self.write_mode == "merge":
             merge_into(table, rows, self.merge_keys)
         elif self.write_mode == "append":
             table.append(rows)
+        elif isinstance(table, VersionedTable):
+            table.replace_rows(rows)
         else:
             table.replace(rows)
         return table.read()

@@ -42,8 +42,7 @@ def from_seed(
     staged: Mapping[str, DataFrame], first: date, last: date, seed: int = seeded.DEFAULT_SEED
 ) -> dict[str, DataFrame]:
     """Like :func:`from_extracts`, but only keys and order days are real; all else is drawn."""
-    categories, brands = ([f"{kind} {n}" for n in range(1, 6)] for kind in ("Category", "Brand"))
-    products = seeded.seeded_products(staged["stage_products"], categories, brands, seed)
+    products = seeded.seeded_products(staged["stage_products"], seed)
     customers = seeded.seeded_customers(staged["stage_customers"], first, last, seed)
     stores = seeded.seeded_stores(staged["stage_stores"], seed)
     sales = seeded.seeded_sales(staged["stage_sales"], products, seed)

@@ -84,7 +84,11 @@ class FileLoader:
         return self._quarantine.read()
 
     def _load(self, files: DataFrame, number: int) -> None:
-        records = self._read([escape_glob(file.path) for file in files.select("path").collect()])
+        paths = [escape_glob(file.path) for file in files.select("path").collect()]
+        if not paths:
+            # Files of zero bytes start a batch, but Spark does not list them in it.
+            return
+        records = self._read(paths)
         rows = records.rows(source_file("file_name"), source_file("file_path"))
         # A field that has only been null joins the table when a value shows its type.
         self._table.write(number, rows.drop(*records.untyped) if records.untyped else rows)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakewright.operators.cdc import IS_DELETE, ChangeFeed, states_after_loads, winners
+from lakewright.operators.lookups import look_up
 from lakewright.operators.rows import split_rows, stack
 from lakewright.operators.skew import join_on_equal
 from lakewright.scratch import materialize
@@ -94,7 +95,7 @@ class KeyedHistory:
             .join(counts, "version_no", "left")
             .fillna(0)
             .withColumn("row_count", F.sum(F.expr("inserted_rows - deleted_rows")).over(since_base))
-            .drop("base_version", "skipped")
+            .drop("base_version", "skipped", "last_load")
         )
 
     def diff(self, old_version: int, new_version: int | None = None) -> DataFrame:
@@ -124,25 +125,29 @@ class KeyedHistory:
         )
 
     def load_changes(self, changes: DataFrame, feed: ChangeFeed, load: str, landed_at: str) -> None:
-        """Commit one version per load of a change feed, numbered like the load.
+        """Commit one version for each load of a change feed that was not taken in before.
 
         ``changes`` is the whole feed so far, since old changes decide whether a new one is late.
-        Only the keys of loads beyond the current version are looked at; one job writes them all.
-        A version's time is the latest ``landed_at`` up to its load.
+        Only the keys in the new loads are looked at, and one job writes all their versions. A
+        version's time is the latest ``landed_at`` up to its load. Its number is that of its load,
+        moved up by the versions that other operations have made.
         """
         latest = self.log.latest()
-        is_new = col(load) > latest.version_no
+        is_new = col(load) > latest.last_load
         landings = changes.where(is_new).groupBy(col(load)).agg(F.max(col(landed_at)))
         loads = sorted(landings.collect())
         times = accumulate((max(time, latest.committed_at) for _, time in loads), max)
-        if latest.version_no:
+        shift = latest.version_no - latest.last_load
+        versions = [
+            Version(number + shift, time, "load", last_load=number)
+            for (number, _), time in zip(loads, times)
+        ]
+        if latest.last_load:
             touched = materialize(changes.where(is_new).select(*cols(self.keys)).distinct())
-            changes = join_on_equal(changes, touched, self.keys, "left_semi")
+            changes = look_up(changes, touched, self.keys, "left_semi")
         states = states_after_loads(changes, feed, load).where(is_new)
-        self._commit(
-            states.withColumn(load, col(load).cast("int")).withColumnRenamed(load, FROM_VERSION),
-            [Version(number, time, "load") for (number, _), time in zip(loads, times)],
-        )
+        numbered = states.withColumn(FROM_VERSION, (col(load) + shift).cast("int")).drop(load)
+        self._commit(numbered, versions)
 
     def upsert(self, rows: DataFrame) -> None:
         """Update or insert ``rows``, whose keys must be unique, as a new version."""

@@ -16,7 +16,7 @@ DEFAULT_RETENTION = timedelta(hours=168)
 
 _SCHEMA = (
     "version_no int, committed_at timestamp_ntz, operation string, base_version int,"
-    " skipped array<int>"
+    " skipped array<int>, last_load int"
 )
 
 
@@ -28,7 +28,7 @@ class Version(NamedTuple):
     """One committed version.
 
     It consists of what the versions from ``base_version`` up to itself wrote, except the
-    ``skipped`` ones.
+    ``skipped`` ones. ``last_load`` is the last load of a change feed that was taken in by then.
     """
 
     version_no: int
@@ -36,6 +36,7 @@ class Version(NamedTuple):
     operation: str
     base_version: int = 0
     skipped: Sequence[int] = ()
+    last_load: int = 0
 
     @property
     def batches(self) -> set[int]:
@@ -93,7 +94,8 @@ class VersionLog:
     def next_version(self, operation: str) -> Version:
         """An entry for the coming version. Times never fall, even if a clock is set back."""
         latest = self.latest()
-        return Version(latest.version_no + 1, max(in_utc(), latest.committed_at), operation)
+        now = max(in_utc(), latest.committed_at)
+        return Version(latest.version_no + 1, now, operation, last_load=latest.last_load)
 
     def numbered(self, version_no: int) -> Version:
         """The version in force at a number. A number that was skipped reads as the one before."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakewright.sqltext import as_schema, literal_rows
 from lakewright.tables.batches import BATCH, BatchTable
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.table import Table, Transform
@@ -33,9 +34,9 @@ class VersionedTable:
         self.log = VersionLog(lake, name)
         self._batches = BatchTable(lake, f"{name}__rows")
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: str | StructType) -> None:
         """Declare the table at version 0, unless it exists."""
-        self._batches.create(schema)
+        self._batches.create(as_schema(schema))
         self._publish()
 
     def read(self) -> DataFrame:
@@ -54,6 +55,10 @@ class VersionedTable:
         """Add rows as a new version, creating the table from them if absent."""
         self._commit("append", self.log.latest().batches, rows)
 
+    def insert_values(self, values: Iterable[Sequence[object]]) -> None:
+        """Add a few literal rows, given by position, as a new version."""
+        self.append(literal_rows(self.spark, values, self.read().schema))
+
     def replace_rows(self, rows: DataFrame, operation: str = "overwrite") -> None:
         """Replace all rows as a new version. ``rows`` may read the table."""
         self._commit(operation, (), rows)
@@ -130,7 +135,8 @@ StoredTable = Table | VersionedTable
 
 def open_table(lake: Lakehouse, name: str) -> StoredTable:
     """The table with this name, of whichever kind it is."""
-    return VersionedTable(lake, name) if lake.exists(log_name(name)) else Table(lake, name)
+    is_versioned = lake.exists(log_name(name)) and lake.exists(f"{name}__rows")
+    return VersionedTable(lake, name) if is_versioned else Table(lake, name)
 
 
 def _batch_condition(batches: Collection[int]) -> str:

@@ -11,6 +11,7 @@ from lakewright.plans import governance
 from lakewright.plans.erasure import erase_customers
 from lakewright.retail import CUSTOMER_CHANGE_SCHEMA
 from lakewright.tables import governed
+from lakewright.tables.versioned import VersionedTable
 from tests.expected import assert_rows
 from tests.failures import stopped_at
 
@@ -79,19 +80,22 @@ def test_published_views_follow_the_current_users_groups(spark, lake, contacts):
     )
 
 
+@pytest.mark.parametrize("kind", [Table, VersionedTable])
 @pytest.mark.parametrize("tables_done", [0, 1])
-def test_a_rerun_finishes_an_interrupted_erasure(lake, frame, tables_done):
+def test_a_rerun_finishes_an_interrupted_erasure(lake, frame, kind, tables_done):
     events = [(1, "DELETE", 2), (1, "UPDATE", 1), (2, "DELETE", 1), (2, "INSERT", 2)]
     changes = [(n, key, *[None] * 5, op, seq) for n, (key, op, seq) in enumerate(events)]
-    feed, orders = Table(lake, "feed"), Table(lake, "orders")
+    feed, orders = kind(lake, "feed"), kind(lake, "orders")
     feed.append(frame(changes, CUSTOMER_CHANGE_SCHEMA))
     orders.append(frame([(7, 1), (8, 2), (9, None)], "order_id int, customer_id bigint"))
 
-    with stopped_at(Table, "_drop_companions", after_calls=tables_done):
+    # A plain table's old files are looked for twice: after the rewrite and by the purge.
+    step, calls = ((Table, "_drop_companions"), 2) if kind is Table else ((kind, "purge"), 1)
+    with stopped_at(*step, after_calls=calls * tables_done):
         erase_customers(feed, [orders])
     report = erase_customers(feed, [orders])
 
     assert_rows(report.select("table_name", "rows_after"), [("feed", 2), ("orders", 2)])
     assert_rows(orders.read(), [(8, 2), (9, None)])
     for path in Path(urlparse(lake.root).path).rglob("*.parquet"):
-        assert 1 not in pq.read_table(path)["customer_id"].to_pylist()
+        assert 1 not in pq.read_table(path).to_pydict().get("customer_id", [])

@@ -79,6 +79,15 @@ def test_restore_after_a_full_delete_keeps_every_version(load):
     assert operations == ["load", "load", "load", "delete", "restore 2"]
 
 
+def test_loads_go_on_after_other_operations_used_their_numbers(load):
+    load(1).delete_where("id = 3")
+    history = load(4)
+    assert [entry.version_no for entry in history.log.entries()] == [1, 2, 3, 5]
+    assert_rows(history.as_of_version(2), STATES[1][:2])
+    assert_rows(history.as_of_version(3), STATES[2])
+    assert_rows(history.read(), STATES[4])
+
+
 def test_upsert_needs_unique_keys(lake, frame):
     history = KeyedHistory(lake, "things", ["id"])
     history.upsert(frame([(1, "a"), (2, "b")], "id int, value string"))
@@ -117,7 +126,9 @@ def test_expiry_survives_a_stop_and_frees_old_rows(lake, load, stop):
 
 def test_versions_of_a_table_without_a_key(lake, frame):
     table = VersionedTable(lake, "facts")
-    table.append(frame([(1,), (1,)], "n int"))
+    table.create("n int")
+    assert lake.read("facts").isEmpty()
+    table.insert_values([(1,), (1,)])
     table.append(frame([(2,)], "n int"))
     delete_where(table)
     assert lake.read("facts").isEmpty()

@@ -10,6 +10,7 @@ from lakewright.plans.prepare_flow import ConfigError, Flow
 from lakewright.retail import CUSTOMER_CHANGE_SCHEMA, PRODUCT_CHANGE_SCHEMA, SALE_COLUMNS
 from lakewright.sqltext import as_schema
 from lakewright.tables.metric_views import MetricDefinition, publish_metric_view
+from lakewright.tables.versioned import VersionedTable
 from tests.expected import assert_rows
 from tests.failures import stopped_at
 
@@ -150,5 +151,12 @@ def test_command_line(spark, sales_folder, tiny_data, tmp_path, capsys):
     assert "order_date" in run("describe", "adults")
     assert Lakehouse(spark, str(tmp_path / "lake"), "cli").read("adults").count() == 3
 
+    facts = VersionedTable(Lakehouse(spark, str(tmp_path / "lake"), "cli"), "facts")
+    facts.append(spark.range(9).selectExpr("id", "id / 4 AS amount"))
+    assert "expired" in run("maintain", "facts", "--order-by", "id", "--control-total", "amount")
+    assert ".parquet" in run("layout", "facts", "--zorder", "id", "amount")
+    operations = [entry.operation for entry in facts.log.entries()]
+    assert operations == ["append", "compact", "cluster", "zorder"]
+
     cli.main(["query", "date_dimension", tiny_data, "--show", "1"])
     assert "calendar_date" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 import os
 import random
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lakewright import Table
+from lakewright import Lakehouse, Table
 from lakewright.operators.cdc import ChangeFeed, current_state, full_history
 from lakewright.operators.quality import Expectations
 from lakewright.plans import live_sales
@@ -71,6 +72,22 @@ def test_dimensions_match_brute_force_after_every_batch(lake, frame, source):
     assert_rows(full_history(source.read(), FEED), history.read())
 
 
+def test_a_backlog_in_many_batches_gives_the_same_tables(spark, frame, tmp_path):
+    lake = replace(Lakehouse.sandbox(spark), root=str(tmp_path / "a lake"))
+    changes = [(1, 1, 5, "e", None), *[(2, 1, 1, "a", None)] * 2, (3, 1, 3, "c", None)]
+    for change in changes:
+        Table(lake, "source").append(frame([change], CHANGE_SCHEMA))
+    file_by_file = lake.read_stream("source", maxFilesPerTrigger=1)
+
+    history = HistoryTable(lake, "ever", FEED)
+    history.catch_up(file_by_file)
+    assert_rows(history.read(), brute_force_history(changes))
+    distinct = CheckedTable(lake, "once", Expectations({"any": "true"}))
+    distinct.catch_up(file_by_file, distinct=True)
+    assert_rows(distinct.read(), set(changes))
+    assert BatchTable(lake, "once").numbers() == [0, 1, 2, 3]
+
+
 def test_a_late_change_does_not_revive_a_deleted_key(lake, frame, source):
     current = CurrentStateTable(lake, "now", FEED)
     steps = [((1, 1, 3, None, "DELETE"), []), ((2, 1, 2, "late", "UPDATE"), [])]
@@ -192,6 +209,8 @@ def test_each_file_is_loaded_once_despite_a_stop(lake, land):
     loader = FileLoader(lake, "loaded", land("a.csv", "id,name", "1,a", "1,a"))
     assert loader.read().columns == []
     loader.catch_up()
+    land("zero_bytes.csv")
+    loader.catch_up()
     land("b.csv", "id,size,Name", "2,9,b")
     land("header_only.csv", "id")
     with stopped_at(BatchTable, "write", after_calls=1):
@@ -203,7 +222,7 @@ def test_each_file_is_loaded_once_despite_a_stop(lake, land):
     name = F.substring_index("file_path", "/", -1)
     assert_rows(
         loader.loaded_files().select("load_no", name, "row_count"),
-        [(0, "a.csv", 2), (1, "b.csv", 1), (1, "header_only.csv", 0)],
+        [(0, "a.csv", 2), (2, "b.csv", 1), (2, "header_only.csv", 0)],
     )
 
 
