@@ -146,7 +146,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAYER_RECONCILIATION_SQL = f"""
-    WITH judged AS (
+    WITH classified AS (
         SELECT total_amount, 1 AS one, CASE
             WHEN order_id IS NULL THEN 'no_order_id'
             WHEN copy_no > 1 THEN 'duplicate'
@@ -158,7 +158,7 @@ LAYER_RECONCILIATION_SQL = f"""
     SELECT outcome, count(one) AS row_count,
         coalesce({exact_sum("total_amount")}, 0) AS amount_total
     FROM (SELECT unnest({list(reconciliation.OUTCOMES)}) AS outcome)
-    LEFT JOIN judged USING (outcome) GROUP BY outcome"""
+    LEFT JOIN classified USING (outcome) GROUP BY outcome"""
 
 
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:

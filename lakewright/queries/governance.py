@@ -17,7 +17,7 @@ from lakewright.retail import clean_sales, unique_payments
 from lakewright.session import run_concurrently
 from lakewright.tables.governed import publish_mask
 from lakewright.tables.lakehouse import Lakehouse
-from lakewright.tables.table import Table
+from lakewright.tables.versioned import VersionedTable
 
 # One reader for each combination of groups that the policies tell apart.
 READERS = {
@@ -169,8 +169,8 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store four tables of customer data, then erase the deleted customers from all of them."""
     lake = Lakehouse.sandbox(spark)
 
-    def store(name: str) -> Table:
-        table = Table(lake, name)
+    def store(name: str) -> VersionedTable:
+        table = VersionedTable(lake, name)
         table.append(dataset(spark, data_dir, name))
         return table
 

@@ -15,7 +15,7 @@ from lakewright.queries.shared_sql import ALL_SALES, SALE_LIST
 from lakewright.retail import SALE_COLUMNS, SALE_SCHEMA
 from lakewright.sinks.exports import Export, ExportError
 from lakewright.sources.files import read_files
-from lakewright.tables.changes import delete_where, merge_into
+from lakewright.tables.changes import MERGE_ACTION, delete_where, merge_into
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.table import Table
 from lakewright.tables.versioned import VersionedTable
@@ -62,11 +62,11 @@ SALES_APPEND_DISTINCT_SQL = f"""
 def sales_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later deliveries' order lines into the earlier ones, by order and product."""
     early, late = two_runs(dataset(spark, data_dir, "order_feed"))
-    table = Table(Lakehouse.sandbox(spark), "silver.sales")
+    table = VersionedTable(Lakehouse.sandbox(spark), "silver.sales")
     table.append(early.select(*SALE_COLUMNS))
     source = late.select(*SALE_COLUMNS).distinct()
     merge_into(table, source, ["order_id", "product_id"], record_action=True)
-    return table.read()
+    return table.read().fillna({MERGE_ACTION: "kept"})
 
 
 SALES_MERGE_UPSERT_SQL = f"""
@@ -82,7 +82,7 @@ SALES_MERGE_UPSERT_SQL = f"""
 
 def delete_rows_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the stored sales that have no units or a discount above their total."""
-    table = Table(Lakehouse.sandbox(spark), "silver.sales")
+    table = VersionedTable(Lakehouse.sandbox(spark), "silver.sales")
     table.append(dataset(spark, data_dir, "order_feed").select(*SALE_COLUMNS))
     delete_where(table, "quantity <= 0 OR discount_amount > total_amount")
     return table.read()

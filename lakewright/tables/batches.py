@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakewright import filesystem
+from lakewright.session import temporary_settings
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.table import columns_sql, fit_by_name
 
@@ -82,13 +83,26 @@ class BatchTable:
             raise OutOfOrderBatchError(self.name, number, last)
         self.write(number, rows)
 
-    def write_many(self, numbers: Sequence[int], rows: DataFrame, number: Column) -> None:
-        """Store several batches in one job. ``number`` gives each row's batch among ``numbers``."""
+    def write_from(self, first: int, rows: DataFrame, number: Column) -> set[int]:
+        """Store several batches in one job, in place of all from ``first`` on, and name them.
+
+        ``number`` gives each row's batch. The order of the rows within each task is kept.
+        """
         self.create(rows.schema)
-        self.drop_batches(numbers)
-        self._register(numbers)
-        fitted = fit_by_name(rows, self.read().schema, self.name)
-        fitted.withColumn(BATCH, number.cast("bigint")).write.insertInto(self.identifier)
+        location = self._location()
+
+        def register_folders() -> set[int]:
+            folders = filesystem.glob(self.spark, f"{filesystem.escape_glob(location)}/{BATCH}=*")
+            numbers = {n for folder in folders if (n := int(folder.rpartition("=")[2])) >= first}
+            self._register(numbers)
+            return numbers
+
+        self.drop_batches(register_folders())
+        numbered = fit_by_name(rows, self.read().schema, self.name).withColumn(BATCH, number)
+        # With room for several open files, Spark does not sort the rows by batch before writing.
+        with temporary_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
+            numbered.write.mode("append").partitionBy(BATCH).parquet(location)
+        return register_folders()
 
     def drop_batches(self, numbers: Iterable[int]) -> None:
         """Drop batches and free their storage."""
@@ -98,7 +112,8 @@ class BatchTable:
 
     def _register(self, numbers: Iterable[int]) -> None:
         partitions = " ".join(f"PARTITION ({BATCH} = {n})" for n in numbers)
-        self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {partitions}")
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {partitions}")
 
     def _location(self) -> str:
         return self.lake.describe(self.name)["location"]

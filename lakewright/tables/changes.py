@@ -45,7 +45,8 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Mer
 
     A target row matched by one source row takes all its values, nulls too (``updated``). Source
     rows that match nothing are ``inserted``. Several source rows for one existing key are
-    ambiguous and change nothing. All other target rows are ``kept``.
+    ambiguous and change nothing. All other target rows are kept as they are, with the
+    ``merge_action`` that they already had, if any.
 
     The source is reduced to one row per matched key before it meets the target's rows, so repeated
     keys never multiply. When that is small, it is broadcast and the target is not shuffled.
@@ -59,17 +60,18 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Mer
     updates = look_up(source, matched.where("_offers = 1"), keys, "left_semi")
     updates = materialize(updates.select(*cols(keys), F.struct("*").alias("_new")))
     is_updated = F.col("_new").isNotNull()
+    earlier_action = F.col(MERGE_ACTION) if MERGE_ACTION in target.columns else F.lit(None)
     existing = look_up(target, updates, keys).select(
         *[
             F.when(is_updated, F.col("_new")[name]).otherwise(col(name)).alias(name)
-            for name in target.columns
+            for name in source.columns
         ],
-        F.when(is_updated, "updated").otherwise("kept").alias(MERGE_ACTION),
+        F.when(is_updated, "updated").otherwise(earlier_action).alias(MERGE_ACTION),
     )
     unmatched = look_up(source, matched, keys, "left_anti")
     inserted = unmatched.withColumn(MERGE_ACTION, F.lit("inserted"))
     ambiguous = look_up(source, matched.where("_offers > 1"), keys, "left_semi")
-    return Merge(existing.unionByName(inserted), ambiguous.select(*cols(target.columns)))
+    return Merge(existing.unionByName(inserted), ambiguous.select(*cols(source.columns)))
 
 
 def merge_into(
@@ -78,7 +80,7 @@ def merge_into(
     """Upsert ``source`` into a stored table, which is created if absent. See :func:`merge_rows`.
 
     Ambiguous source rows are appended to ``<table>_quarantine``. With ``record_action`` the table
-    gains a ``merge_action`` column that says what its latest merge did to each row.
+    gains a ``merge_action`` column, which stays null in rows that no merge has touched.
     """
     if not keys:
         raise ValueError("a merge needs at least one key column")
@@ -91,13 +93,11 @@ def merge_into(
         table.add_columns(f"{MERGE_ACTION} string")
 
     def affected(rows: DataFrame) -> DataFrame:
-        if MERGE_ACTION in rows.columns:
-            return rows
         offered_keys = materialize(source.select(*cols(keys)).distinct())
         return look_up(rows, offered_keys, keys, "left_semi")
 
     def change(rows: DataFrame) -> DataFrame:
-        merged = merge_rows(rows.drop(MERGE_ACTION), source, keys)
+        merged = merge_rows(rows, source, keys)
         Table(table.lake, f"{table.name}_quarantine").append(merged.ambiguous)
         return merged.rows.select(*cols(rows.columns))
 

@@ -95,7 +95,7 @@ class KeyedHistory:
             .join(counts, "version_no", "left")
             .fillna(0)
             .withColumn("row_count", F.sum(F.expr("inserted_rows - deleted_rows")).over(since_base))
-            .drop("base_version", "skipped", "last_load")
+            .drop("batch_runs", "base_version", "last_load")
         )
 
     def diff(self, old_version: int, new_version: int | None = None) -> DataFrame:
@@ -209,9 +209,7 @@ class KeyedHistory:
             .drop("_is_change")
             .withColumns({name: F.when(~F.col(IS_DELETE), col(name)) for name in values})
         )
-        numbers = [version.version_no for version in versions]
-        self._batches.drop_batches(n for n in self._batches.numbers() if n > latest.version_no)
-        self._batches.write_many(numbers, changes, F.col(FROM_VERSION))
+        self._batches.write_from(latest.version_no + 1, changes, F.col(FROM_VERSION))
         self.log.add([version._replace(base_version=latest.base_version) for version in versions])
 
     def _publish(self) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence, Set
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
@@ -15,8 +15,8 @@ from lakewright.tables.table import Table
 DEFAULT_RETENTION = timedelta(hours=168)
 
 _SCHEMA = (
-    "version_no int, committed_at timestamp_ntz, operation string, base_version int,"
-    " skipped array<int>, last_load int"
+    "version_no int, committed_at timestamp_ntz, operation string,"
+    " batch_runs array<array<bigint>>, base_version int, last_load int"
 )
 
 
@@ -27,27 +27,29 @@ class VersionError(LookupError):
 class Version(NamedTuple):
     """One committed version.
 
-    It consists of what the versions from ``base_version`` up to itself wrote, except the
-    ``skipped`` ones. ``last_load`` is the last load of a change feed that was taken in by then.
+    Attributes:
+        batch_runs: For a versioned table, the first and last number of each run of its batches.
+        base_version: For a keyed history, the version that all older ones were folded into.
+        last_load: For a keyed history, the last load of its change feed that was taken in.
     """
 
     version_no: int
     committed_at: datetime
     operation: str
+    batch_runs: Sequence[Sequence[int]] = ()
     base_version: int = 0
-    skipped: Sequence[int] = ()
     last_load: int = 0
 
     @property
     def batches(self) -> set[int]:
-        """The versions whose writes make up this one."""
-        return set(range(max(self.base_version, 1), self.version_no + 1)) - set(self.skipped)
-
-    def made_of(self, batches: Collection[int]) -> Version:
-        """This version, consisting of exactly these versions' writes."""
-        base = min(batches, default=self.version_no)
-        skipped = [number for number in range(base, self.version_no + 1) if number not in batches]
-        return self._replace(base_version=base, skipped=skipped)
+        """The batches that make up this version."""
+        return {number for first, last in self.batch_runs for number in range(first, last + 1)}
+
+    def made_of(self, batches: Set[int]) -> Version:
+        """This version, consisting of exactly these batches."""
+        firsts = sorted(number for number in batches if number - 1 not in batches)
+        lasts = sorted(number for number in batches if number + 1 not in batches)
+        return self._replace(batch_runs=list(zip(firsts, lasts)))
 
 
 EMPTY = Version(0, datetime.min, "create")

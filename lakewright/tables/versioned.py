@@ -16,23 +16,28 @@ from lakewright.tables.table import Table, Transform
 from lakewright.tables.version_log import DEFAULT_RETENTION, VersionLog, log_name
 from lakewright.tables.views import publish_view
 
+# About 4 GB with files of the usual size: the least that a change to one row rewrites.
+FILES_PER_BATCH = 32
+
 
 class VersionedTable:
     """A table of numbered batches, in which each version is a selection of them.
 
-    Reading any version is a partition-pruned scan. A delete, merge or compaction rewrites only the
-    batches that it affects, and a restore copies nothing, so this suits large fact tables. For
-    dimensions, where loads change single rows, see :class:`lakewright.tables.history.KeyedHistory`.
+    Every write is divided into batches of a few dozen files. Reading any version is a
+    partition-pruned scan. A delete, merge or compaction rewrites only the batches that it affects,
+    and a restore copies nothing, so this suits large fact tables. For dimensions, where loads
+    change single rows, see :class:`lakewright.tables.history.KeyedHistory`.
 
     The view ``<name>`` shows the current rows to SQL. One writer at a time is assumed.
     """
 
-    def __init__(self, lake: Lakehouse, name: str) -> None:
+    def __init__(self, lake: Lakehouse, name: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         self.lake = lake
         self.name = name
         self.spark = lake.spark
         self.log = VersionLog(lake, name)
         self._batches = BatchTable(lake, f"{name}__rows")
+        self._files_per_batch = files_per_batch
 
     def create(self, schema: str | StructType) -> None:
         """Declare the table at version 0, unless it exists."""
@@ -61,7 +66,7 @@ class VersionedTable:
 
     def replace_rows(self, rows: DataFrame, operation: str = "overwrite") -> None:
         """Replace all rows as a new version. ``rows`` may read the table."""
-        self._commit(operation, (), rows)
+        self._commit(operation, set(), rows)
 
     def rewrite(self, affected: Transform, change: Transform, operation: str) -> None:
         """Apply ``change`` to the batches in which ``affected`` finds a row, as a new version."""
@@ -112,13 +117,14 @@ class VersionedTable:
         """Record properties with the table."""
         self.lake.set_properties(self._batches.name, properties)
 
-    def _commit(self, operation: str, kept: Collection[int], rows: DataFrame | None = None) -> None:
-        """Log a version made of the ``kept`` batches and, if given, a new batch of ``rows``."""
-        version = self.log.next_version(operation)
+    def _commit(self, operation: str, kept: set[int], rows: DataFrame | None = None) -> None:
+        """Log a version made of the ``kept`` batches and, if given, new batches of ``rows``."""
         if rows is not None:
-            self._batches.write(version.version_no, rows)
-            kept = {*kept, version.version_no}
-        self.log.add([version.made_of(kept)])
+            used = (last for entry in self.log.entries() for _, last in entry.batch_runs)
+            first = max(used, default=0) + 1
+            number = F.expr(f"{first} + spark_partition_id() DIV {self._files_per_batch}")
+            kept = kept | self._batches.write_from(first, rows, number)
+        self.log.add([self.log.next_version(operation).made_of(kept)])
         self._publish()
 
     def _rows(self, batches: Collection[int]) -> DataFrame:

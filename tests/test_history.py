@@ -176,3 +176,28 @@ def test_compaction_leaves_batches_of_well_sized_files_alone(spark, lake):
     assert layout.compact(table, well_sized.size_bytes)
     files = table.data_files().collect()
     assert len(files) == 2 and well_sized in files and table.read().count() == 10_050
+
+
+def test_a_change_to_a_clustered_table_rewrites_one_sorted_batch(spark, lake):
+    table = VersionedTable(lake, "facts", files_per_batch=2)
+    table.append(spark.range(800).selectExpr("pmod(id * 37, 800) AS id"))
+    layout.cluster(table, ["id"], min_files=8)
+    before = set(table.data_files().collect())
+    for file in before:
+        ids = [row.id for row in spark.read.parquet(file.file_path).collect()]
+        assert ids == sorted(ids)
+
+    delete_where(table, "id = 5")
+    assert len(before) == 8 and len(before & set(table.data_files().collect())) == 6
+    assert table.read().count() == 799
+
+
+def test_batches_of_an_uncommitted_write_are_invisible_and_then_replaced(spark, lake):
+    table = VersionedTable(lake, "facts", files_per_batch=1)
+    table.append(spark.range(2))
+    with stopped_at(VersionLog, "add"):
+        table.replace_rows(spark.range(10, 20, 1, 4))
+    assert_rows(lake.read("facts"), [(0,), (1,)])
+    table.append(spark.range(2, 3, 1, 1))
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+    assert_rows(table.stored_files(), table.data_files())

@@ -1,4 +1,4 @@
-"""Models are judged on data that they were not trained on."""
+"""Models are measured on data that they were not trained on."""
 
 from datetime import date
 

@@ -7,6 +7,7 @@ from lakewright.tables.changes import delete_where, merge_into
 from lakewright.tables.detail import describe_table
 from lakewright.tables.loads import ColumnSpec, TableSpec, load_if_complete, load_typed
 from lakewright.tables.table import TableExistsError
+from lakewright.tables.versioned import VersionedTable
 from lakewright.tables.views import StoredView, publish_view
 from tests.expected import assert_rows
 from tests.failures import STOP, failing, stopped_at
@@ -109,15 +110,16 @@ def test_delete_keeps_rows_where_the_condition_is_unknown(table):
     assert table.read().isEmpty() and table.read().columns == ["id", "name"]
 
 
-def test_merge(lake, frame):
-    table = Table(lake, "merged")
+@pytest.mark.parametrize("kind", [Table, VersionedTable])
+def test_merge(lake, frame, kind):
+    table = kind(lake, "merged")
     merge_into(table, frame([(1, "a"), (2, "b"), (2, "b"), (4, "d"), (None, "x")], PAIRS), ["id"])
     source = [(2, None), (3, "c"), (3, "cc"), (4, "p"), (4, "q"), (None, "y")]
     merge_into(table, frame(source, PAIRS), ["id"], record_action=True)
     assert_rows(
         table.read(),
         [
-            *[(*row, "kept") for row in [(1, "a"), (4, "d"), (None, "x")]],
+            *[(*row, None) for row in [(1, "a"), (4, "d"), (None, "x")]],
             *[(2, None, "updated")] * 2,
             *[(*row, "inserted") for row in [(3, "c"), (3, "cc"), (None, "y")]],
         ],
