@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from lakewright.tables.versioned import StoredTable
 
 MERGE_ACTION = "merge_action"
 
+_NEW = "_new"
+
 
 def delete_where(table: StoredTable, condition: str | Column | None = None) -> int:
     """Delete the rows where ``condition`` is true, or all without one, and return how many.
@@ -33,51 +34,59 @@ def delete_where(table: StoredTable, condition: str | Column | None = None) -> i
     return deleted
 
 
-class Merge(NamedTuple):
-    """The merged rows, each with its ``merge_action``, and the source rows that were set aside."""
-
-    rows: DataFrame
-    ambiguous: DataFrame
-
-
-def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Merge:
-    """Upsert ``source`` into ``target``. Null keys never match.
+class Merge:
+    """An upsert of ``source`` into ``target``. Null keys never match.
 
     A target row matched by one source row takes all its values, nulls too (``updated``). Source
     rows that match nothing are ``inserted``. Several source rows for one existing key are
-    ambiguous and change nothing. All other target rows are kept as they are, with the
-    ``merge_action`` that they already had, if any.
+    ambiguous and change nothing.
 
     The source is reduced to one row per matched key before it meets the target's rows, so repeated
     keys never multiply. When that is small, it is broadcast and the target is not shuffled.
-    ``source`` is read several times, so pass a stored DataFrame.
     """
-    keys = list(keys)
-    offered = source.groupBy(*cols(keys)).agg(F.count("*").alias("_offers"))
-    present = target.select(*cols(keys)).distinct().join(offered, keys, "left_semi")
-    matched = materialize(offered.join(present, keys, "left_semi"))
-
-    updates = look_up(source, matched.where("_offers = 1"), keys, "left_semi")
-    updates = materialize(updates.select(*cols(keys), F.struct("*").alias("_new")))
-    is_updated = F.col("_new").isNotNull()
-    earlier_action = F.col(MERGE_ACTION) if MERGE_ACTION in target.columns else F.lit(None)
-    existing = look_up(target, updates, keys).select(
-        *[
-            F.when(is_updated, F.col("_new")[name]).otherwise(col(name)).alias(name)
-            for name in source.columns
-        ],
-        F.when(is_updated, "updated").otherwise(earlier_action).alias(MERGE_ACTION),
-    )
-    unmatched = look_up(source, matched, keys, "left_anti")
-    inserted = unmatched.withColumn(MERGE_ACTION, F.lit("inserted"))
-    ambiguous = look_up(source, matched.where("_offers > 1"), keys, "left_semi")
-    return Merge(existing.unionByName(inserted), ambiguous.select(*cols(source.columns)))
+
+    def __init__(self, target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self._source = materialize(source)
+        offered = self._source.groupBy(*cols(keys)).agg(
+            F.when(F.count("*") == 1, F.any_value(F.struct(*cols(source.columns)))).alias(_NEW)
+        )
+        present = target.select(*cols(keys)).distinct().join(offered, self._keys, "left_semi")
+        self._matched = materialize(offered.join(present, self._keys, "left_semi"))
+        self._updates = self._matched.where(F.isnotnull(_NEW))
+
+    def ambiguous(self) -> DataFrame:
+        """The source rows that are set aside."""
+        disputed = self._matched.where(F.isnull(_NEW)).drop(_NEW)
+        rows = look_up(self._source, disputed, self._keys, "left_semi")
+        return rows.select(*cols(self._source.columns))
+
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """Those of the target's ``rows`` that are to be updated."""
+        return look_up(rows, self._updates.drop(_NEW), self._keys, "left_semi")
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The target's ``rows`` with their updates, and the inserted rows.
+
+        If ``rows`` has a ``merge_action`` column, it is set in the updated and inserted ones.
+        """
+        is_updated = F.isnotnull(_NEW)
+        new_values = {name: F.col(_NEW)[name] for name in self._source.columns}
+        new_values[MERGE_ACTION] = F.lit("updated")
+        values = [
+            F.when(is_updated, new_values[name]).otherwise(col(name)).alias(name)
+            for name in rows.columns
+        ]
+        existing = look_up(rows, self._updates, self._keys).select(*values)
+        unmatched = look_up(self._source, self._matched.drop(_NEW), self._keys, "left_anti")
+        inserted = unmatched.withColumn(MERGE_ACTION, F.lit("inserted"))
+        return existing.union(inserted.select(*cols(rows.columns)))
 
 
 def merge_into(
     table: StoredTable, source: DataFrame, keys: Sequence[str], record_action: bool = False
 ) -> None:
-    """Upsert ``source`` into a stored table, which is created if absent. See :func:`merge_rows`.
+    """Upsert ``source`` into a stored table, which is created if absent. See :class:`Merge`.
 
     Ambiguous source rows are appended to ``<table>_quarantine``. With ``record_action`` the table
     gains a ``merge_action`` column, which stays null in rows that no merge has touched.
@@ -85,20 +94,11 @@ def merge_into(
     if not keys:
         raise ValueError("a merge needs at least one key column")
     table.create(source.schema)
-    target = table.read().drop(MERGE_ACTION)
-    if len(source.columns) < len(target.columns):
+    columns = table.read().drop(MERGE_ACTION).schema
+    if len(source.columns) < len(columns):
         raise ValueError(f"the source must supply every column of {table.name}")
-    source = materialize(fit_by_name(source, target.schema, table.name))
+    merge = Merge(table.read(), fit_by_name(source, columns, table.name), keys)
     if record_action and MERGE_ACTION not in table.read().columns:
         table.add_columns(f"{MERGE_ACTION} string")
-
-    def affected(rows: DataFrame) -> DataFrame:
-        offered_keys = materialize(source.select(*cols(keys)).distinct())
-        return look_up(rows, offered_keys, keys, "left_semi")
-
-    def change(rows: DataFrame) -> DataFrame:
-        merged = merge_rows(rows, source, keys)
-        Table(table.lake, f"{table.name}_quarantine").append(merged.ambiguous)
-        return merged.rows.select(*cols(rows.columns))
-
-    table.rewrite(affected, change, "merge")
+    Table(table.lake, f"{table.name}_quarantine").append(merge.ambiguous())
+    table.rewrite(merge.affected, merge.apply, "merge")

@@ -13,7 +13,7 @@ from lakewright.queries.datasets import dataset
 from lakewright.queries.index import all_queries
 from lakewright.session import temporary_settings
 from lakewright.star.model import SALES_METRICS
-from lakewright.tables.changes import merge_rows
+from lakewright.tables.changes import Merge
 from lakewright.tables.governed import read_as
 from tests.expected import assert_rows
 
@@ -102,9 +102,9 @@ def test_a_large_lookup_spreads_hot_and_null_keys_and_loses_nothing(spark, how):
 def test_a_merge_broadcasts_a_small_source_and_otherwise_spreads_hot_keys(spark, plan_of):
     target = spark.range(0, 30_000, 1, 32).selectExpr("if(pmod(id, 3) = 0, 0, id) AS key", "id")
     source = spark.range(100).selectExpr("id AS key", "id")
-    broadcast = merge_rows(target, source, ["key"]).rows
+    broadcast = Merge(target, source, ["key"]).apply(target)
     assert not re.search(r"\bExchange", plan_of(broadcast))
     with temporary_settings(spark, LARGE_JOINS):
-        salted = merge_rows(target, source, ["key"]).rows
+        salted = Merge(target, source, ["key"]).apply(target)
         assert largest_task_share(salted) < 0.2
         assert_rows(salted, broadcast)
