@@ -157,8 +157,10 @@ def payment_method_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("gold.payment_methods")
 
 
+# In Unicode the upper case of ß is SS. DuckDB maps only one character to one.
 PAYMENT_METHOD_REPORT_SQL = """
-    SELECT payment_method, upper(payment_method) AS payment_method_upper, count(*) AS payment_count
+    SELECT payment_method, upper(replace(payment_method, 'ß', 'SS')) AS payment_method_upper,
+        count(*) AS payment_count
     FROM payments GROUP BY payment_method"""
 
 
