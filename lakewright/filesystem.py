@@ -63,13 +63,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new, uniquely named folder in ``parent`` that goes when the application ends."""
-    path = f"{parent.rstrip('/')}/lakewright-{uuid.uuid4().hex}"
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return qualified(spark, path)
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It goes when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        path = f"{parent.rstrip('/')}/lakewright-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+        self.path: str = self._filesystem.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
 
 
 def move_files(spark: SparkSession, root: str, moves: Iterable[tuple[str, str]]) -> None:
@@ -97,10 +104,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 control file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 

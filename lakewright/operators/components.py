@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.skew import with_group_min
-from lakewright.scratch import materialize
+from lakewright.scratch import materialize, step
 from lakewright.sqltext import col
 
 
@@ -20,16 +20,16 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     A component's lowest node has no row, and neither has a node without links. Every pass is
     stored, which keeps plans short and lets a lost executor cost at most one pass.
     """
-    edges = materialize(
-        links.select(
-            F.greatest(col(one_end), col(other_end)).alias("high"),
-            F.least(col(one_end), col(other_end)).alias("low"),
-        )
-        .where("high != low")
-        .distinct()
+    ordered = links.select(
+        F.greatest(col(one_end), col(other_end)).alias("high"),
+        F.least(col(one_end), col(other_end)).alias("low"),
     )
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    with step() as passes:
+        edges = materialize(ordered.where("high != low").distinct())
+        while not _only_stars(edges):
+            earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+            passes.free(earlier)
+        passes.keep(edges)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -109,6 +109,8 @@ def _with_group_summary(
     summaries = (
         pieces.groupBy(col(key), _PIECE)
         .agg(summary.alias(output))
-        .withColumn(output, combine(col(output)).over(Window.partitionBy(col(key))))
+        .groupBy(col(key))
+        .agg(combine(col(output)).alias(output), F.collect_list(_PIECE).alias(_PIECE))
+        .withColumn(_PIECE, F.explode(_PIECE))
     )
     return pieces.join(summaries, [key, _PIECE]).drop(_PIECE)

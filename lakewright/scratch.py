@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright import filesystem
+from lakewright.filesystem import TemporaryFolder
 from lakewright.session import is_single_machine
 
 
@@ -16,12 +19,59 @@ def new_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then works in the system's
     temporary folder.
     """
+    return _temporary_folder(spark).path
+
+
+def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
-    return filesystem.make_temporary_folder(spark, shared)
+    return TemporaryFolder(spark, shared)
+
+
+class Step:
+    """Owns the copies that ``materialize`` makes during one step of a job."""
+
+    def __init__(self, outer: Step | None) -> None:
+        self._outer = outer
+        self._copies: dict[DataFrame, TemporaryFolder] = {}
+
+    def own(self, copy: DataFrame, folder: TemporaryFolder) -> None:
+        """Free ``folder``, which holds ``copy``, when the step ends."""
+        self._copies[copy] = folder
+
+    def keep(self, copy: DataFrame) -> DataFrame:
+        """Let a copy outlive the step. It passes to the enclosing step, if there is one."""
+        folder = self._copies.pop(copy)
+        if self._outer:
+            self._outer.own(copy, folder)
+        return copy
+
+    def free(self, copy: DataFrame) -> None:
+        """Remove a copy that the step needs no longer."""
+        self._copies.pop(copy).remove()
+
+    def end(self) -> None:
+        """Remove every copy that was not kept."""
+        for copy in list(self._copies):
+            self.free(copy)
+
+
+_current_step: ContextVar[Step | None] = ContextVar("current_step", default=None)
+
+
+@contextmanager
+def step() -> Iterator[Step]:
+    """Free the copies made inside the block when it ends. Also serves as a function decorator."""
+    current = Step(_current_step.get())
+    token = _current_step.set(current)
+    try:
+        yield current
+    finally:
+        _current_step.reset(token)
+        current.end()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -29,12 +79,20 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     Unlike a cache, the copy survives the loss of executors and later changes to its inputs. It
     also has an exact size, so Spark broadcasts it in a join only when it really is small, and
-    otherwise can split the other side's hot keys.
+    otherwise can split the other side's hot keys. It lasts until the enclosing ``step`` ends, or
+    else the application.
 
     A streaming batch belongs to a session without adaptive execution. Pass the main session as
     ``spark`` to go on working there.
     """
     spark = spark or rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _temporary_folder(spark)
+    try:
+        rows.write.parquet(f"{folder.path}/rows")
+    except BaseException:
+        folder.remove()
+        raise
+    copy = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    if owner := _current_step.get():
+        owner.own(copy, folder)
+    return copy
