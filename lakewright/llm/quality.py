@@ -212,7 +212,7 @@ def apply_quality_rules(
             .withField("base_failed", failed)
             .withField("n_removed_lines", F.size(removed).cast("long"))
             .withField("n_removed_words", lost.cast("long"))
-            .withField("clean_text", F.array_join(remaining, "\n"))
+            .withField("clean_text", F.when(col(text).isNotNull(), F.array_join(remaining, "\n")))
             .withField("depleted", depleted)
             .withField("kept", ~failed & ~depleted)
         )
