@@ -1,9 +1,10 @@
 """A small convolutional text classifier in NumPy (after Kim 2014).
 
-A word's vector is the sum of three rows of one hashed table: two for the whole word, so that a
-single collision changes little, and one for its first bytes, which carries over to inflected forms.
-Filters of several widths slide over a text's vectors, each keeps its largest response, and a
-logistic layer weighs those.
+A word's vector is the sum of four rows of one hashed table: two for the whole word, so that a
+single collision changes little, and two for its first bytes, which carry over to inflected forms.
+Filters of several widths slide over a text's vectors, and max pooling keeps the few largest responses
+of each (Kalchbrenner et al. 2014), which tells one stray word from several. A logistic layer weighs
+those.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 
 from lakewright.llm import arrays
 
-STEM_BYTES = 4
+STEM_BYTES = (4, 6)
 WORDS_AT_ONCE = 1 << 12
 # Row 0 of the table stays zero and stands for the padding between texts.
 PADDING = 0
@@ -31,6 +32,7 @@ class Architecture:
     dimensions: int = 8
     filter_widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    pooled_maxima: int = 3
     epochs: int = 3
     min_steps: int = 300
     batch_texts: int = 32
@@ -40,7 +42,7 @@ class Architecture:
 
 
 class Words(NamedTuple):
-    """The table rows (3 × positions) of texts that each begin with padding, and their offsets."""
+    """The table rows (4 × positions) of texts that each begin with padding, and their offsets."""
 
     rows: np.ndarray
     offsets: np.ndarray
@@ -61,13 +63,14 @@ def hash_words(texts: pa.Array | pa.ChunkedArray, shape: Architecture) -> Words:
         np.put(in_word, np.flatnonzero(content == lead)[:, None] + np.arange(size), False, "clip")
     starts, lengths, text_offsets = arrays.word_spans(in_word, offsets)
     whole = arrays.mix(arrays.hash_spans(content, starts, lengths))
-    stem = arrays.hash_spans(content, starts, np.minimum(lengths, STEM_BYTES))
+    stems = [arrays.hash_spans(content, starts, np.minimum(lengths, size)) for size in STEM_BYTES]
+    features = [whole, whole << np.uint64(32), stems[0], stems[1] * arrays.GOLDEN]
 
-    counts, padding = np.diff(text_offsets), max(shape.filter_widths)
+    counts, padding = np.diff(text_offsets), max(shape.filter_widths) + shape.pooled_maxima
     padded = arrays.offsets_of(counts + padding)
     places = arrays.ranges(padded[:-1] + padding, counts)
-    rows = np.full((3, padded[-1]), PADDING, np.int32)
-    for row, hashes in zip(rows, (whole, whole << np.uint64(32), stem)):
+    rows = np.full((len(features), padded[-1]), PADDING, np.int32)
+    for row, hashes in zip(rows, features):
         row[places] = np.maximum(hashes >> np.uint64(64 - shape.table_bits), 1)
     return Words(rows, padded)
 
@@ -88,22 +91,24 @@ class TextCnn:
         self.table = np.zeros((1 << shape.table_bits, shape.dimensions), np.float32)
         self.filters = self.taps * random.normal(0, 0.2, (self.span, len(widths), shape.dimensions))
         self.filters = self.filters.astype(np.float32)
-        self.filter_bias = np.zeros(len(widths))
-        self.weights = np.full(len(widths), 1 / len(widths))
+        self.filter_bias = np.zeros((len(widths), 1))
+        self.weights = np.full((len(widths), shape.pooled_maxima), 1 / len(widths))
         self.bias = np.zeros(1)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class for each whole text. Null is empty."""
         rows, offsets = hash_words(texts, self.shape)
-        pooled = np.full((len(self.weights), len(texts)), -np.inf)
+        pooled, count = np.full((len(texts), *self.weights.shape), -np.inf), self.shape.pooled_maxima
         for start in range(0, offsets[-1], WORDS_AT_ONCE):
             end = min(start + WORDS_AT_ONCE, offsets[-1])
             responses = self._convolve(self._embed(rows[:, start : end + self.span]), end - start)
             local = np.clip(offsets, start, end) - start
-            present = np.flatnonzero(np.diff(local))
-            largest = np.maximum.reduceat(responses, local[present], axis=1)
-            pooled[:, present] = np.maximum(pooled[:, present], largest)
-        return self._output(pooled.T)[1]
+            for text in np.flatnonzero(np.diff(local)):
+                own = responses[:, local[text] : local[text + 1]]
+                candidates = np.hstack([pooled[text], own], dtype=own.dtype)
+                candidates.partition(-count)
+                pooled[text] = candidates[:, -count:]
+        return self._output(np.sort(pooled))[1]
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
         vectors = np.zeros((rows.shape[1] + self.span, self.shape.dimensions), self.table.dtype)
@@ -119,7 +124,7 @@ class TextCnn:
 
     def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.filter_bias, 0)
-        return hidden, _sigmoid(hidden @ self.weights + self.bias)
+        return hidden, _sigmoid(np.tensordot(hidden, self.weights) + self.bias)
 
     @property
     def dense(self) -> tuple[np.ndarray, ...]:
@@ -131,22 +136,29 @@ class TextCnn:
     ) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
         """The gradient of the mean log loss: for ``dense``, and as table rows with their changes.
 
-        Only the window in which a filter responded most has any part in it.
+        Only the windows in which a filter responded most have any part in it.
         """
         rows, offsets = words
         vectors = self._embed(rows)
         responses = self._convolve(vectors, rows.shape[1])
-        peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in zip(offsets, offsets[1:])])
-        hidden, predicted = self._output(responses[np.arange(len(responses)), peaks])
+        count, filters = self.shape.pooled_maxima, np.arange(len(responses))[:, None]
+        spans = zip(offsets, offsets[1:])
+        peaks = np.array([a + responses[:, a:b].argpartition(-count)[:, -count:] for a, b in spans])
+        peaks = np.take_along_axis(peaks, responses[filters, peaks].argsort(), axis=2)
+        hidden, predicted = self._output(responses[filters, peaks])
 
         error = (predicted - labels) / len(labels)
-        to_pooled = error[:, None] * self.weights * (hidden > 0)
-        windows = peaks + np.arange(self.span)[:, None, None]
-        to_filters = np.einsum("bf,tbfd->tfd", to_pooled, vectors[windows]) * self.taps
-        to_vectors = np.einsum("bf,tfd->tbfd", to_pooled, self.filters)
+        to_pooled = error[:, None, None] * self.weights * (hidden > 0)
+        windows = np.add.outer(np.arange(self.span), peaks)
+        to_vectors = np.einsum("bfk,tfd->tbfkd", to_pooled, self.filters)
         touched = np.pad(rows, ((0, 0), (0, self.span)))[:, windows]
         is_word = touched[0] != PADDING
-        dense = to_filters, to_pooled.sum(axis=0), error @ hidden, error.sum(keepdims=True)
+        dense = (
+            np.einsum("bfk,tbfkd->tfd", to_pooled, vectors[windows]) * self.taps,
+            to_pooled.sum(axis=(0, 2))[:, None],
+            np.tensordot(error, hidden, 1),
+            error.sum(keepdims=True),
+        )
         return dense, touched[:, is_word], to_vectors[is_word]
 
 
@@ -170,16 +182,17 @@ def _first_of_each_family(words: Words, labels: np.ndarray) -> np.ndarray:
 def _marker_evidence(words: Words, labels: np.ndarray, table_rows: int) -> np.ndarray:
     """For each table row, the probability that it marks the positive class.
 
-    A marker is taken to be fifty times as frequent in positive texts as in others, and one row in a
-    thousand to be one.
+    Each distinct word of a text counts once. A marker is taken to be fifty times as frequent in positive
+    texts as in others, and one row in ten thousand to be one.
     """
     counts = np.zeros((2, table_rows), np.float32)
     for label, start, end in zip(labels, words.offsets, words.offsets[1:]):
-        counts[label, words.rows[:, start:end].ravel()] += 1
+        distinct = start + np.unique(words.rows[0, start:end], return_index=True)[1]
+        np.add.at(counts[label], words.rows[:, distinct].ravel(), np.float32(1))
     by_chance = counts.sum(axis=1) + 1
     as_marker = by_chance * (1, 50)
     log_ratio = np.log(as_marker / as_marker.sum() * by_chance.sum() / by_chance)
-    evidence = _sigmoid(log_ratio @ counts - np.log(1000))
+    evidence = _sigmoid(log_ratio @ counts - np.log(10_000))
     evidence[PADDING] = 0
     return np.where(evidence > 0.01, evidence, 0)
 
@@ -214,6 +227,8 @@ def train_cnn(texts: pa.ChunkedArray, labels: np.ndarray, shape: Architecture) -
             square += 0.001 * (gradient**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
             weights -= remaining * shape.learning_rate * direction
+        changes = (remaining * shape.table_learning_rate * changes).astype(np.float32).ravel()
         for rows in touched:
-            np.subtract.at(network.table, rows, remaining * shape.table_learning_rate * changes)
+            cells = np.add.outer(rows * shape.dimensions, np.arange(shape.dimensions)).ravel()
+            np.subtract.at(network.table.reshape(-1), cells, changes)
     return network
