@@ -20,10 +20,12 @@ from lakewright.session import build_session
 from lakewright.streaming.ingest import FileLoader
 from lakewright.tables import layout
 from lakewright.tables.detail import describe_table
+from lakewright.tables.kinds import open_table
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.usage import auto_cluster
 from lakewright.tables.version_log import DEFAULT_RETENTION
-from lakewright.tables.versioned import VersionedTable, open_table
+from lakewright.tables.versioned import VersionedTable
+from lakewright.tables.views import StoredView
 
 Arguments = argparse.Namespace
 Job = Callable[[Lakehouse, Arguments], DataFrame]
@@ -94,6 +96,11 @@ def _erase(lake: Lakehouse, args: Arguments) -> DataFrame:
     return erase_customers(open_table(lake, args.feed), others)
 
 
+def _refresh(lake: Lakehouse, args: Arguments) -> DataFrame:
+    """Recompute a stored view from the definition that is kept with it."""
+    return StoredView.open(lake, args.view).refresh()
+
+
 def _describe(lake: Lakehouse, args: Arguments) -> DataFrame:
     """Show a table's columns, nulls, rows, files and bytes."""
     return describe_table(open_table(lake, args.table))
@@ -126,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_stream, "sales", "products", "customers", reads_files=True)
     command(_flow, "config").add_argument("--preview", action="store_true", help="write nothing")
     command(_describe, "table")
+    command(_refresh, "view")
     command(_erase, "feed").add_argument("tables", nargs="*")
 
     load = command(_load, "table", "folder", reads_files=True)

@@ -24,6 +24,11 @@ def cents(amount: str) -> Column:
     return F.expr(cents_sql(amount))
 
 
+def from_cents_sql(whole_cents: str) -> str:
+    """SQL for an expression in whole cents as an exact amount."""
+    return f"CAST(CAST({whole_cents} AS decimal(20,0)) / 100 AS {MONEY})"
+
+
 def from_cents(whole_cents: Column) -> Column:
     """Whole cents as an exact amount."""
     return (whole_cents.cast("decimal(20,0)") / 100).cast(MONEY)

@@ -14,15 +14,18 @@ from lakewright.sqltext import quote, text_literal
 
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+ANY_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,3})?\z"
+ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}"
 ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _SPELLINGS = ((IntegralType, WHOLE_NUMBER), (FractionalType, PLAIN_NUMBER), (DateType, ISO_DAY))
 
 
-def parse_sql(text: str, data_type: DataType) -> str:
+def parse_sql(text: str, data_type: DataType, exponents: bool = False) -> str:
     """SQL for the named text column as ``data_type``; null if misspelled or out of range.
 
     Decimals round to their scale with halves away from zero. Whole numbers are never rounded.
+    With ``exponents``, a fraction may be written like ``1.0E7``.
     """
     value = quote(text)
     if isinstance(data_type, StringType):
@@ -30,6 +33,7 @@ def parse_sql(text: str, data_type: DataType) -> str:
     converted = f"try_cast({value} AS {data_type.simpleString()})"
     for family, spelling in _SPELLINGS:
         if isinstance(data_type, family):
+            spelling = ANY_NUMBER if exponents and family is FractionalType else spelling
             return f"CASE WHEN {value} RLIKE {text_literal(spelling)} THEN {converted} END"
     return converted
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,15 +53,24 @@ class ValueRanges:
         """The highest range that can hold ``value``."""
         return self._cuts_that_are(operator.le, value)
 
+    def with_last_holding(self, rows: DataFrame, value: Column, output: str) -> DataFrame:
+        """Add :meth:`last_holding` as a column, in steps that Spark compiles and does not interpret."""
+        found, rows = col(output), rows.withColumn(output, F.lit(0))
+        for stride in self._strides():
+            rows = rows.withColumn(output, self._advance(operator.le, value, found, F.lit(stride)))
+        return rows
+
     def _cuts_that_are(self, compare: Callable[[Column, Column], Column], value: Column) -> Column:
-        """Binary search over the sorted cut points."""
+        advance = partial(self._advance, compare, value)
+        return F.aggregate(F.lit(self._strides()), F.lit(0), advance)
 
-        def advance(found: Column, stride: Column) -> Column:
-            passed = compare(F.get(self.cuts, found + stride - 1), value)
-            return F.when(passed, found + stride).otherwise(found)
+    def _strides(self) -> list[int]:
+        return [1 << bit for bit in reversed(range(max(self.count - 1, 1).bit_length()))]
 
-        strides = [1 << bit for bit in reversed(range(max(self.count - 1, 1).bit_length()))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def _advance(self, compare: Callable, value: Column, found: Column, stride: Column) -> Column:
+        """One step of a binary search over the sorted cut points."""
+        passed = compare(F.get(self.cuts, found + stride - 1), value)
+        return F.when(passed, found + stride).otherwise(found)
 
 
 def _evenly_spaced(values: Column, count: int) -> Column:

@@ -58,27 +58,26 @@ def type_sql(data_type: T.DataType) -> str:
     return data_type.simpleString()
 
 
-def conform_sql(have: T.StructType, want: T.StructType) -> list[str]:
+def conform_sql(have: T.StructType, want: T.StructType, exact: bool = False) -> list[str]:
     """The SQL select list that turns rows of one schema into rows of another."""
-    return [
-        f"{_convert(quote(f.name), _field_type(have, f.name), f.dataType)} AS {quote(f.name)}"
-        for f in want
-    ]
+    values = [_convert(quote(f.name), _field_type(have, f.name), f.dataType, exact) for f in want]
+    return [f"{value} AS {quote(name)}" for value, name in zip(values, want.names)]
 
 
-def conform(rows: DataFrame, schema: str | T.StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: str | T.StructType, exact: bool = False) -> DataFrame:
     """Cast and order columns to ``schema``, matching them by name at every depth.
 
-    Fields that ``rows`` lacks are null, and those that ``schema`` lacks are dropped.
+    Fields that ``rows`` lacks are null, and those that ``schema`` lacks are dropped. With
+    ``exact``, a value that its cast would round, cut or lose fails the job.
     """
-    return rows.selectExpr(*conform_sql(rows.schema, as_schema(schema)))
+    return rows.selectExpr(*conform_sql(rows.schema, as_schema(schema), exact))
 
 
 def _field_type(struct: T.StructType, name: str) -> T.DataType | None:
     return next((f.dataType for f in struct if f.name.lower() == name.lower()), None)
 
 
-def _convert(value: str, have: T.DataType | None, want: T.DataType) -> str:
+def _convert(value: str, have: T.DataType | None, want: T.DataType, exact: bool) -> str:
     if have is None:
         return f"CAST(NULL AS {type_sql(want)})"
     if type_sql(have) == type_sql(want):
@@ -86,32 +85,49 @@ def _convert(value: str, have: T.DataType | None, want: T.DataType) -> str:
     if isinstance(have, T.StructType) and isinstance(want, T.StructType):
         fields = ", ".join(
             f"{text_literal(f.name)}, "
-            + _convert(f"{value}.{quote(f.name)}", _field_type(have, f.name), f.dataType)
+            + _convert(f"{value}.{quote(f.name)}", _field_type(have, f.name), f.dataType, exact)
             for f in want
         )
         return f"if({value} IS NULL, NULL, named_struct({fields}))"
     if isinstance(have, T.ArrayType) and isinstance(want, T.ArrayType):
-        return f"transform({value}, item -> {_convert('item', have.elementType, want.elementType)})"
+        item = _convert("item", have.elementType, want.elementType, exact)
+        return f"transform({value}, item -> {item})"
     if isinstance(have, _NESTED) and isinstance(want, T.StringType):
         return f"to_json({value})"
     if isinstance(have, T.StringType) and isinstance(want, _NESTED):
         return f"from_json({value}, {text_literal(type_sql(want))})"
+    if exact and not isinstance(have, (T.NullType, T.MapType)) and want != T.StringType():
+        return _exact_cast(value, have, want)
     return f"CAST({value} AS {type_sql(want)})"
 
 
-def convert_or_null_sql(have: T.StructType, field: T.StructField) -> str:
+def _exact_cast(value: str, have: T.DataType, want: T.DataType) -> str:
+    cast = f"try_cast({value} AS {type_sql(want)})"
+    if not isinstance(have, T.StringType):
+        unchanged = f"try_cast({cast} AS {type_sql(have)}) = {value}"
+    elif isinstance(want, T.DecimalType):
+        unchanged = f"double({cast}) = try_cast({value} AS double)"
+    else:
+        unchanged = f"{cast} IS NOT NULL"
+    complaint = text_literal(f" in {value} does not fit the stored type {type_sql(want)}")
+    return f"if({value} IS NULL OR {unchanged}, {cast}, raise_error(string({value}) || {complaint}))"
+
+
+def convert_or_null_sql(have: T.StructType, field: T.StructField, exponents: bool = False) -> str:
     """SQL for the column of ``have`` named like ``field``, in its type; null if absent or unfit.
 
     Text must be spelled plainly (see :mod:`lakewright.functions.parsing`).
     """
     current = _field_type(have, field.name)
     if isinstance(current, T.StringType):
-        return parse_sql(field.name, field.dataType)
+        return parse_sql(field.name, field.dataType, exponents)
     value = "NULL" if current is None else quote(field.name)
     return f"try_cast({value} AS {type_sql(field.dataType)})"
 
 
-def rescue(text: DataFrame, schema: str | T.StructType, carry: Sequence[str] = ()) -> DataFrame:
+def rescue(
+    text: DataFrame, schema: str | T.StructType, carry: Sequence[str] = (), exponents: bool = False
+) -> DataFrame:
     """Convert columns to ``schema`` without failing on, or losing, any value.
 
     A value that does not fit its column becomes null. Its original text goes to ``rescued_data``,
@@ -121,7 +137,8 @@ def rescue(text: DataFrame, schema: str | T.StructType, carry: Sequence[str] = (
     declared = {f"_typed_{position}": field for position, field in enumerate(as_schema(schema))}
     typed_as = {field.name.lower(): alias for alias, field in declared.items()}
     conversions = [
-        f"{convert_or_null_sql(text.schema, field)} AS {alias}" for alias, field in declared.items()
+        f"{convert_or_null_sql(text.schema, field, exponents)} AS {alias}"
+        for alias, field in declared.items()
     ]
     misfits = {
         name: f"if({typed_as.get(name.lower(), 'NULL')} IS NULL, string({quote(name)}), NULL)"

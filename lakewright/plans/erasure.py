@@ -11,18 +11,21 @@ from lakewright.operators.cdc import IS_DELETE, last_changes
 from lakewright.operators.lookups import look_up
 from lakewright.operators.rows import stack
 from lakewright.retail import CUSTOMER_CHANGES
-from lakewright.scratch import materialize
+from lakewright.scratch import materialize, step
 from lakewright.session import run_concurrently
-from lakewright.tables.versioned import StoredTable
+from lakewright.tables.kinds import StoredTable, open_table
+from lakewright.tables.upserts import UpsertTable
 
 KEY = "customer_id"
 
 
+@step()
 def erase_customers(change_feed: StoredTable, other_tables: Sequence[StoredTable]) -> DataFrame:
     """Delete the customers whose last change is a delete, and report the counts per table.
 
-    Earlier versions, and the files that held their rows, are dropped at once. The change feed is
-    what says who is to be erased, so it is cleaned last, and a rerun after a stop completes.
+    Each table's quarantine is cleaned with it. Earlier versions, and the files that held their rows,
+    are dropped at once. The change feed is what says who is to be erased, so it is cleaned last, and
+    a rerun after a stop completes.
     """
     last = last_changes(change_feed.read(), CUSTOMER_CHANGES)
     erased = materialize(last.where(IS_DELETE).select(KEY))
@@ -31,6 +34,11 @@ def erase_customers(change_feed: StoredTable, other_tables: Sequence[StoredTable
 
 
 def _erase(table: StoredTable, erased: DataFrame) -> DataFrame:
+    quarantine = f"{table.name}_quarantine"
+    if table.lake.exists(quarantine) and KEY in table.lake.read(quarantine).columns:
+        _erase(open_table(table.lake, quarantine), erased)
+    if dict(table.read().dtypes)[KEY] == "string":
+        erased = erased.select(F.col(KEY).cast("string"))
     rows_before, rows_deleted, customers = (
         table.read()
         .groupBy(KEY)
@@ -39,7 +47,8 @@ def _erase(table: StoredTable, erased: DataFrame) -> DataFrame:
         .selectExpr("sum(count)", "sum(count) FILTER (WHERE is_erased)", "count(is_erased)")
         .collect()[0]
     )
-    if rows_deleted:
+    # A keyed table also holds delete markers, which its readers do not see.
+    if rows_deleted or isinstance(table, UpsertTable):
         table.rewrite(
             affected=lambda stored: look_up(stored, erased, [KEY], "left_semi"),
             change=lambda stored: look_up(stored, erased, [KEY], "left_anti"),

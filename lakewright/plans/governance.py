@@ -51,26 +51,20 @@ def publish_customers(lake: Lakehouse, contacts: DataFrame, memberships: Members
 
 def exposure_report(lake: Lakehouse, readers: Iterable[str]) -> DataFrame:
     """For each view and reader, the rows shown and how many differ from what is stored."""
+    readers = list(readers)
     audiences = [(view, reader) for reader in readers for view in VIEWS]
-    shown = stack(
-        governed.read_as(lake, f"gold.{view}", reader).select(
-            F.lit(view).alias("view_name"),
-            F.lit(reader).alias("reader"),
-            "customer_id",
-            F.col("email_address").alias("shown_email"),
-            F.col("address").alias("shown_address"),
-        )
-        for view, reader in audiences
-    )
-    stored = lake.read(CUSTOMER_TABLE).select("customer_id", "email_address", "address")
+    shown = [
+        governed.read_as_each(lake, f"gold.{view}", readers).withColumn("view_name", F.lit(view))
+        for view in VIEWS
+    ]
     # A reader who is shown nothing still gets a row.
     everyone = literal_rows(lake.spark, audiences, "view_name string, reader string")
     return (
-        stack([shown.join(stored, "customer_id"), everyone])
+        stack([*shown, everyone])
         .groupBy("view_name", "reader")
         .agg(
             F.count("customer_id").alias("visible_rows"),
-            F.expr("count_if(NOT (shown_email <=> email_address)) AS altered_emails"),
-            F.expr("count_if(NOT (shown_address <=> address)) AS altered_addresses"),
+            F.expr("count_if(NOT (email_address <=> stored.email_address)) AS altered_emails"),
+            F.expr("count_if(NOT (address <=> stored.address)) AS altered_addresses"),
         )
     )

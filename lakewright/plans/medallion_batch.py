@@ -6,6 +6,7 @@ the job can be rerun from any task.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from lakewright.functions.money import MONEY, cents_sql
 from lakewright.operators.ranking import top_per_group
 from lakewright.operators.rows import stack
-from lakewright.operators.schema import conform
-from lakewright.retail import SALE_SCHEMA
+from lakewright.operators.schema import conform, type_sql
+from lakewright.retail import SALE_TYPES
 from lakewright.sources.files import read_files
-from lakewright.sources.records import audit_columns
+from lakewright.sources.records import AUDIT_COLUMNS, audit_columns
+from lakewright.sources.replay import FILE_COLUMNS
+from lakewright.sqltext import ddl
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.table import Table
 from lakewright.tables.views import publish_view
@@ -44,13 +47,20 @@ def load_bronze(
 def clean_silver(lake: Lakehouse, catalog: str) -> DataFrame:
     """Replace the silver sales table by the complete bronze rows, without repeats within a file.
 
-    A line that was sent in two files stays twice. The streaming job is stricter on repeats and
-    more lenient on nulls.
+    Silver has all of bronze's columns but the audit ones, and the sale columns among them get their
+    usual types. A line that was sent in two files stays twice. The streaming job is stricter on
+    repeats and more lenient on nulls. If no bronze row is complete, that raises a warning.
     """
     lake = lake.use(catalog)
-    lines = conform(lake.read(BRONZE_SALES), f"{SALE_SCHEMA}, file_name string")
-    silver = Table(lake, SILVER_SALES)
+    bronze, silver = lake.read(BRONZE_SALES), Table(lake, SILVER_SALES)
+    types = {
+        field.name: SALE_TYPES.get(field.name.lower(), type_sql(field.dataType))
+        for field in bronze.drop(*AUDIT_COLUMNS, *FILE_COLUMNS).schema
+    }
+    lines = conform(bronze, ddl({**(types or SALE_TYPES), "file_name": "string"}), exact=True)
     silver.replace(lines.dropna().distinct().drop("file_name"))
+    if silver.read().isEmpty() and not bronze.isEmpty():
+        warnings.warn(f"every row of {BRONZE_SALES} has a null, so {SILVER_SALES} is empty")
     return silver.read()
 
 

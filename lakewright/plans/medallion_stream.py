@@ -16,20 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright import retail
-from lakewright.reports.sales import product_insights
+from lakewright.reports.sales import product_insights_sql
 from lakewright.session import run_concurrently
-from lakewright.sources.files import stream_csv
+from lakewright.sqltext import as_schema
 from lakewright.streaming.cdc import CurrentStateTable, HistoryTable
 from lakewright.streaming.expectations import CheckedTable
-from lakewright.streaming.runner import append_stream
+from lakewright.streaming.ingest import FileLoader
 from lakewright.tables.lakehouse import Lakehouse
+from lakewright.tables.streamed import StreamedTable
 from lakewright.tables.views import StoredView
 
+# The columns that the silver tables rely on. The files may have them in any order, and others too.
 FEED_SCHEMAS = {
     "sales": retail.SALE_SCHEMA,
     "products": retail.PRODUCT_CHANGE_SCHEMA,
     "customers": retail.CUSTOMER_CHANGE_SCHEMA,
 }
+LOAD_COLUMNS = "rescued_data string, file_name string, file_path string, load_date date"
 
 
 @dataclass(frozen=True)
@@ -43,30 +46,39 @@ class Landing:
 def land_bronze(lake: Lakehouse, feed: str, landing: Landing) -> DataFrame:
     """Append a feed's new files to ``bronze.<feed>`` with their file name and load date.
 
-    Values that do not fit the feed's schema are kept in ``rescued_data``.
+    The table gains every further column that the files bring, with an inferred type. Values that do
+    not fit their column are kept in ``rescued_data``.
     """
-    stream = stream_csv(lake.spark, landing.folder, FEED_SCHEMAS[feed], **landing.options)
-    return append_stream(lake, f"bronze.{feed}", stream.withColumn("load_date", F.current_date()))
+    name, load_date = f"bronze.{feed}", F.current_date().alias("load_date")
+    StreamedTable(lake, name).create(as_schema(f"{FEED_SCHEMAS[feed]}, {LOAD_COLUMNS}"))
+    loader = FileLoader(
+        lake, name, landing.folder, "csv", infer_types=True, extra=[load_date], **landing.options
+    )
+    loader.catch_up()
+    return loader.read()
 
 
 def refine_sales(lake: Lakehouse) -> DataFrame:
     """Append unseen bronze sales to ``silver.sales``, dropping and counting those without an id."""
     silver = CheckedTable(lake, "silver.sales", retail.SALE_EXPECTATIONS)
-    silver.catch_up(lake.read_stream("bronze.sales").select(*retail.SALE_COLUMNS), distinct=True)
+    with StreamedTable(lake, "bronze.sales").new_rows(silver.name) as sales:
+        silver.catch_up(sales.select(*retail.SALE_COLUMNS), distinct=True)
     return silver.read()
 
 
 def refine_products(lake: Lakehouse) -> DataFrame:
     """Apply new bronze product changes to the current-state table ``silver.products``."""
     silver = CurrentStateTable(lake, "silver.products", retail.PRODUCT_CHANGES)
-    silver.catch_up(lake.read_stream("bronze.products"))
+    with StreamedTable(lake, "bronze.products").new_rows(silver.name) as changes:
+        silver.catch_up(changes)
     return silver.read()
 
 
 def refine_customers(lake: Lakehouse) -> DataFrame:
     """Apply new bronze customer changes to the history table ``silver.customers``."""
     silver = HistoryTable(lake, "silver.customers", retail.CUSTOMER_CHANGES)
-    silver.catch_up(lake.read_stream("bronze.customers"))
+    with StreamedTable(lake, "bronze.customers").new_rows(silver.name) as changes:
+        silver.catch_up(changes)
     return silver.read()
 
 
@@ -78,7 +90,7 @@ def insights_view(lake: Lakehouse) -> StoredView:
     return StoredView(
         lake,
         "gold.product_insights",
-        lambda: product_insights(lake.read("silver.sales"), lake.read("silver.products")),
+        product_insights_sql(lake.resolve("silver.sales"), lake.resolve("silver.products")),
         comment="Orders, units and revenue for each current product category and name",
     )
 

@@ -25,9 +25,10 @@ from lakewright.operators.rows import Reshape, Split, split_rows
 from lakewright.sinks.exports import FILE_TYPES, Export
 from lakewright.sources.files import read_files
 from lakewright.tables.changes import merge_into
+from lakewright.tables.kinds import WritableTable, open_table
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.metric_views import open_metric_view
-from lakewright.tables.versioned import VersionedTable, open_table
+from lakewright.tables.versioned import VersionedTable
 from lakewright.tables.views import StoredView
 
 
@@ -149,6 +150,7 @@ class TableOutput(_NamedOutput):
 
     def write(self, lake: Lakehouse, rows: DataFrame) -> DataFrame:
         table = open_table(lake, self.full_name)
+        _require(isinstance(table, WritableTable), f"only its stream may write to {table.name}")
         if self.write_mode == "merge":
             merge_into(table, rows, self.merge_keys)
         elif self.write_mode == "append":

@@ -108,10 +108,15 @@ VISIT_SCHEMA_EVOLUTION_SQL = f"SELECT * EXCLUDE (delivery) FROM ({csv_text('visi
 
 
 def stream_auto_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream visit files with inferred types that stay, rescuing values whose type changed."""
+    """Stream visit files into a table whose types stay, rescuing the values that do not fit them.
+
+    The columns come from the files. Hints keep a stray value in a first delivery from deciding the
+    type of a known column; any other column's type is inferred.
+    """
     files = raw_files(spark, data_dir, "visits")
-    loaded = _load_in_runs(spark, files, "visits", files.deliveries or [None], infer_types=True)
-    return conform(loaded, f"{ddl(VISIT_TYPES)}, rescued_data string")
+    runs, hints = files.deliveries or [None], ddl(VISIT_TYPES)
+    loaded = _load_in_runs(spark, files, "visits", runs, infer_types=True, hints=hints)
+    return conform(loaded, f"{hints}, rescued_data string", exact=True)
 
 
 STREAM_AUTO_SCHEMA_SQL = f"""

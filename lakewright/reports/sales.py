@@ -13,7 +13,9 @@ from lakewright.functions.dates import month_start
 from lakewright.functions.money import (
     MONEY,
     cents,
+    cents_sql,
     from_cents,
+    from_cents_sql,
     money_or_zero,
     money_sum,
     whole_units,
@@ -27,37 +29,34 @@ from lakewright.retail import CUSTOMER_CHANGES
 from lakewright.star.facts import revenue
 
 
-def product_insights(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, units, revenue and discounts per product category and name.
+def product_insights_sql(sales: str, products: str) -> str:
+    """SQL over two relations for orders, units, revenue and discounts per category and name.
 
     Sales without a product drop out, and products that share a category and name share a row.
     ``total_orders`` counts lines, and ``avg_order_value`` is per line. Order dates compare as text.
     """
-    per_product = sales.groupBy("product_id").agg(
-        F.count("order_id").alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.sum(cents("total_amount")).alias("revenue"),
-        F.count(cents("total_amount")).alias("priced_lines"),
-        F.sum(cents("discount_amount")).alias("discounts"),
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"),
-    )
-    total = from_cents(F.sum("revenue"))
-    average = F.round(F.try_divide(total, F.sum("priced_lines")), 2)
-    return (
-        per_product.join(products, "product_id")
-        .groupBy("product_category", "product_name")
-        .agg(
-            F.sum("lines").alias("total_orders"),
-            F.sum("units").alias("total_quantity_sold"),
-            total.alias("total_revenue"),
-            average.cast(MONEY).alias("avg_order_value"),
-            from_cents(F.sum("discounts")).alias("total_discounts"),
-            from_cents(F.sum("revenue") - F.sum("discounts")).alias("net_revenue"),
-            F.min("first_date").alias("first_order_date"),
-            F.max("last_date").alias("last_order_date"),
-        )
-    )
+    revenue_cents, total = cents_sql("total_amount"), from_cents_sql("sum(revenue)")
+    return f"""
+        WITH per_product AS (
+            SELECT product_id, count(order_id) AS lines, sum(quantity) AS units,
+                sum({revenue_cents}) AS revenue, count({revenue_cents}) AS priced_lines,
+                sum({cents_sql("discount_amount")}) AS discounts,
+                min(order_date) AS first_date, max(order_date) AS last_date
+            FROM {sales} GROUP BY product_id)
+        SELECT product_category, product_name, sum(lines) AS total_orders,
+            sum(units) AS total_quantity_sold, {total} AS total_revenue,
+            CAST(round(try_divide({total}, sum(priced_lines)), 2) AS {MONEY}) AS avg_order_value,
+            {from_cents_sql("sum(discounts)")} AS total_discounts,
+            {from_cents_sql("sum(revenue) - sum(discounts)")} AS net_revenue,
+            min(first_date) AS first_order_date, max(last_date) AS last_order_date
+        FROM per_product JOIN {products} USING (product_id)
+        GROUP BY product_category, product_name"""
+
+
+def product_insights(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The report of :func:`product_insights_sql` over two DataFrames."""
+    query = product_insights_sql("{sales}", "{products}")
+    return sales.sparkSession.sql(query, sales=sales, products=products)
 
 
 def total_sales_per(sales: DataFrame, key: str) -> DataFrame:

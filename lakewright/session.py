@@ -58,6 +58,17 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many state stores or key buckets a new stream gets.
+
+    Each costs files in every batch, so one machine gets no more than it has cores.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_single_machine(spark):
+        return min(configured, spark.sparkContext.defaultParallelism)
+    return configured
+
+
 @contextmanager
 def temporary_settings(
     spark: SparkSession, settings: Mapping[str, object], override: bool = True

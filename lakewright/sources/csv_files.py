@@ -12,17 +12,25 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakewright import filesystem
+from lakewright.session import temporary_settings
 from lakewright.sources.records import MALFORMED, source_of_scan
 
 Header = tuple[str, ...]
 
 # Standard CSV doubles a quote inside a quoted field, where Spark expects a backslash by default.
 CSV_DIALECT = {"header": "true", "escape": '"'}
+# Reading a file up to this size to its end costs less than a task that stops after the header.
+SMALL_FILE_BYTES = 4 << 20
+
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 1 << 40,
+    "spark.sql.files.openCostInBytes": 1 << 40,
+}
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -30,31 +38,76 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def paths_by_header(
+    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
+) -> dict[Header, Sequence[str]]:
+    """What to read for each header. If all files have the same, they are not listed one by one."""
+    small = _first_lines_of_small_files(spark, paths, options)
+    distinct = {row.line for row in small.select("line").distinct().take(3)}
+    if None in distinct:
+        large = _first_lines_of_large_files(spark, paths, options, "line")
+        distinct = distinct - {None} | {row.line for row in large}
+    if len(distinct) == 1:
+        return {_column_names(distinct.pop(), options): paths}
+    return files_by_header(spark, paths, options)
+
+
 def files_by_header(
     spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
-) -> dict[Header, list[str]]:
+) -> dict[Header, Sequence[str]]:
     """Group files by their header, in the order of each group's first file.
 
     The executors find the first lines. One row per file comes back, which is no more than Spark
     itself keeps to plan a scan of those files. Option names are in lower case.
     """
+    found = _first_lines_of_small_files(spark, paths, options).collect()
+    first_lines = [row for row in found if row.line is not None]
+    if len(first_lines) < len(found):
+        first_lines += _first_lines_of_large_files(spark, paths, options, "file_path", "line")
+    groups = defaultdict(list)
+    for path, first_line in sorted(first_lines):
+        groups[_column_names(first_line, options)].append(filesystem.escape_glob(unquote(path)))
+    return dict(groups)
+
+
+def _content_lines(
+    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str], of_files: str
+) -> DataFrame:
+    """``file_path`` and ``line`` for the lines in some files' first splits that could be a header."""
     line = F.col("value")
     if "encoding" in options:
         line = F.decode(line.cast("binary"), options["encoding"])
     lines = filesystem.load(spark, spark.read.format("text").options(**options), paths)
-    lines = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
+    lines = lines.where(of_files).where("_metadata.file_block_start = 0").where(F.trim(line) != "")
     if "comment" in options:
         lines = lines.where(~line.startswith(options["comment"]))
-    first_lines = (
-        lines.select("_metadata.file_path", line, F.monotonically_increasing_id())
-        .toDF("file_path", "line", "read_order")
+    return lines.select("_metadata.file_path", line.alias("line"))
+
+
+def _first_lines_of_small_files(
+    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
+) -> DataFrame:
+    """``file_path`` and ``line``. A large file is not opened, and has a null line."""
+    small = _content_lines(spark, paths, options, f"_metadata.file_size <= {SMALL_FILE_BYTES}")
+    large = filesystem.list_files(spark, paths, **options).where(f"size_bytes > {SMALL_FILE_BYTES}")
+    return (
+        small.withColumn("read_order", F.monotonically_increasing_id())
         .groupBy("file_path")
-        .agg(F.min_by("line", "read_order"))
+        .agg(F.min_by("line", "read_order").alias("line"))
+        .union(large.selectExpr("file_path", "NULL"))
     )
-    groups = defaultdict(list)
-    for path, first_line in sorted(first_lines.collect()):
-        groups[_column_names(first_line, options)].append(filesystem.escape_glob(unquote(path)))
-    return dict(groups)
+
+
+def _first_lines_of_large_files(
+    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str], *columns: str
+) -> list[Row]:
+    """The distinct ``columns`` of the first lines. A limit stops each file's task after that row."""
+    large = _content_lines(spark, paths, options, f"_metadata.file_size > {SMALL_FILE_BYTES}")
+    passed = Observation()
+    watched = large.observe(passed, F.collect_set(F.struct(*columns)).alias("rows"))
+    with temporary_settings(spark, _ONE_TASK_PER_FILE):
+        watched.limit(1).write.format("noop").mode("overwrite").save()
+    return passed.get["rows"]
 
 
 def _column_names(line: str, options: Mapping[str, str]) -> Header:

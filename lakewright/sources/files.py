@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
@@ -11,10 +12,16 @@ from pyspark.sql.types import StructType
 from lakewright import filesystem
 from lakewright.operators.rows import stack
 from lakewright.operators.schema import rescue
-from lakewright.sources.csv_files import CSV_DIALECT, files_by_header, scan_csv, text_schema
+from lakewright.sources.csv_files import (
+    CSV_DIALECT,
+    files_by_header,
+    paths_by_header,
+    scan_csv,
+    text_schema,
+)
 from lakewright.sources.inference import choose_types, count_kinds, infer_schema
 from lakewright.sources.json_files import JsonFiles
-from lakewright.sources.records import MALFORMED, SOURCE, Records, source_of_scan
+from lakewright.sources.records import MALFORMED, PIECE_OF_FILE, SOURCE, Records, source_of_scan
 from lakewright.sqltext import as_schema, literal_rows
 from lakewright.streaming.intake import intake_options
 
@@ -64,10 +71,7 @@ def read_files(
     file_format = file_format or _format_of(files)
     untyped: Sequence[str] = ()
     if file_format == "csv":
-        groups = files_by_header(spark, paths, landed)
-        if len(groups) == 1:
-            groups = dict.fromkeys(groups, paths)
-        scanned = stack(scan_csv(spark, groups, landed))
+        scanned = stack(scan_csv(spark, paths_by_header(spark, paths, landed), landed))
     elif file_format == "json":
         documents = JsonFiles(spark, paths, landed)
         scanned, untyped = documents.scan(), documents.untyped
@@ -84,7 +88,7 @@ def read_files(
         return records
     found = infer_schema(records.rows(), hints) if infers else records.rows().schema
     fields = {field.name.lower(): field for field in [*found, *as_schema(hints or StructType())]}
-    return records.typed(StructType(list(fields.values())), keep_rescued=bool(hints))
+    return records.typed(StructType(list(fields.values())), bool(hints), exponents=True)
 
 
 def _format_of(files: DataFrame) -> str:
@@ -99,15 +103,20 @@ def _format_of(files: DataFrame) -> str:
 
 
 def describe_csv_columns(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """Each column in any header, with its inferred type, its files and its non-null values."""
+    """Each column in any header, with its inferred type, its files and its non-null values.
+
+    The types are those that any consumer reads alike: int, bigint, double, date and string.
+    """
     landed = reader_options(options)
     groups = files_by_header(spark, [path], landed)
-    counts = Counter(name for header, files in groups.items() for name in header for _ in files)
+    counts: Counter[str] = Counter()
+    for header, files in groups.items():
+        counts.update(dict.fromkeys(header, len({re.sub(PIECE_OF_FILE, "", it) for it in files})))
     names = literal_rows(spark, counts.items(), "column_name string, file_count bigint")
     scans = scan_csv(spark, groups, landed)
     kinds = stack(count_kinds(scan.drop(SOURCE, MALFORMED)) for scan in scans)
     return (
-        names.join(choose_types(kinds), "column_name", "left")
+        names.join(choose_types(kinds, plain_only=True), "column_name", "left")
         .fillna({"inferred_type": "string", "filled_values": 0})
         .select("column_name", "inferred_type", "file_count", "filled_values")
     )

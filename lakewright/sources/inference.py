@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from lakewright.functions.parsing import PLAIN_NUMBER, parse_sql
+from lakewright.functions.parsing import ANY_NUMBER, ISO_TIME, PLAIN_NUMBER, parse_sql
 from lakewright.sqltext import as_schema, cols, ddl, text_literal
 
-STRAY_SHARE = 0.1
-
-_INT, _BIGINT, _DOUBLE, _DATE, _TEXT = range(5)
+_INT, _BIGINT, _DECIMAL, _EXPONENT, _DAY, _TIME, _TRUTH, _TEXT = range(8)
 _KIND_OF_VALUE = f"""
     CASE
         WHEN value RLIKE {text_literal(PLAIN_NUMBER)} THEN CASE
-            WHEN contains(value, '.') THEN {_DOUBLE}
+            WHEN contains(value, '.') THEN {_DECIMAL}
             WHEN try_cast(value AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_INT}
             WHEN try_cast(value AS bigint) IS NOT NULL THEN {_BIGINT}
-            ELSE {_DOUBLE} END
-        WHEN {parse_sql("value", DateType())} IS NOT NULL THEN {_DATE}
+            ELSE {_DECIMAL} END
+        WHEN {parse_sql("value", DateType())} IS NOT NULL THEN {_DAY}
+        WHEN value RLIKE {text_literal(ANY_NUMBER)} THEN {_EXPONENT}
+        WHEN value RLIKE {text_literal(ISO_TIME)} AND try_cast(value AS timestamp) IS NOT NULL
+            THEN {_TIME}
+        WHEN lower(value) IN ('true', 'false') THEN {_TRUTH}
         ELSE {_TEXT} END"""
-# The candidate types in order of preference, each with the kinds of value that it cannot hold.
-_MISFITS = {
-    "int": f"kind > {_INT}",
-    "bigint": f"kind > {_BIGINT}",
-    "double": f"kind > {_DOUBLE}",
-    "date": f"kind != {_DATE}",
+# The candidate types in order of preference, each with the kinds of value that it holds.
+_KINDS_OF_TYPE = {
+    "int": (_INT,),
+    "bigint": (_INT, _BIGINT),
+    "double": (_INT, _BIGINT, _DECIMAL, _EXPONENT),
+    "date": (_DAY,),
+    "timestamp": (_DAY, _TIME),
+    "boolean": (_TRUTH,),
 }
+_PLAIN_KINDS = (_INT, _BIGINT, _DECIMAL, _DAY)
 
 
 def count_kinds(text: DataFrame) -> DataFrame:
@@ -43,18 +50,20 @@ def count_kinds(text: DataFrame) -> DataFrame:
     )
 
 
-def choose_types(kinds: DataFrame, tolerance: float = 0.0) -> DataFrame:
+def choose_types(kinds: DataFrame, plain_only: bool = False) -> DataFrame:
     """``inferred_type`` and ``filled_values`` for each column that :func:`count_kinds` counted.
 
-    The type is the first of int, bigint, double, date and string that fits all values, or all but
-    the share ``tolerance`` of them.
+    The type is the first of int, bigint, double, date, timestamp, boolean and string that fits all
+    values. With ``plain_only``, exponents, times and truth values count as text.
     """
-    candidates = " ".join(
-        f"WHEN sum(if({misfit}, count, 0)) <= {tolerance} * sum(count) THEN '{name}'"
-        for name, misfit in _MISFITS.items()
-    )
+
+    def fits(held: Sequence[int]) -> str:
+        allowed = [kind for kind in held if kind in _PLAIN_KINDS or not plain_only]
+        return f"every(kind IN ({', '.join(map(str, allowed))}))" if allowed else "false"
+
+    cases = " ".join(f"WHEN {fits(held)} THEN '{name}'" for name, held in _KINDS_OF_TYPE.items())
     return kinds.groupBy("column_name").agg(
-        F.expr(f"CASE {candidates} ELSE 'string' END AS inferred_type"),
+        F.expr(f"CASE {cases} ELSE 'string' END AS inferred_type"),
         F.sum("count").alias("filled_values"),
     )
 
@@ -64,15 +73,13 @@ def infer_schema(
 ) -> StructType:
     """Types for the columns of ``text``. ``known`` ones are taken as they are, and are not read.
 
-    A column without values is text. A ``lasting`` schema must also serve files yet to come, so it
-    is chosen more cautiously: whole numbers are bigint, a few stray values do not make a column
-    text, and a column without values is left out until it has some.
+    A column without values is text. A ``lasting`` schema must also serve files yet to come, so
+    whole numbers are bigint, and a column without values is left out until it has some.
     """
     types = {f.name.lower(): f.dataType.simpleString() for f in as_schema(known or StructType())}
     unknown = [name for name in text.columns if name.lower() not in types]
     if unknown:
-        kinds = count_kinds(text.select(*cols(unknown)))
-        for name, inferred, _ in choose_types(kinds, STRAY_SHARE if lasting else 0).collect():
+        for name, inferred, _ in choose_types(count_kinds(text.select(*cols(unknown)))).collect():
             types[name.lower()] = "bigint" if lasting and inferred == "int" else inferred
     kept = [name for name in text.columns if name.lower() in types or not lasting]
     columns = ddl({name: types.get(name.lower(), "string") for name in kept})

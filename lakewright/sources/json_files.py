@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,8 @@ from lakewright.sources.records import MALFORMED, SOURCE, source_of_scan
 
 # Spark accepts single quotes and NaN by default, which JSON does not.
 _STRICT = {"allowsinglequotes": "false", "allownonnumericnumbers": "false"}
+# A faulty document is reported with its text up to about this many objects.
+QUOTED_OBJECTS = 1000
 
 
 class JsonFiles:
@@ -37,12 +39,13 @@ class JsonFiles:
     ) -> None:
         whole_files = options.get("multiline", "false").lower() == "true"
         self._parsing = {**_STRICT, **options, "columnnameofcorruptrecord": MALFORMED}
-        reader = spark.read.format("text").options(**options, wholetext=whole_files)
-        texts = filesystem.load(spark, reader, paths).select("value", source_of_scan())
-        self._items = self._split(texts, whole_files)
+        reading = {**options, "linesep": "{"} if whole_files else options
+        texts = filesystem.load(spark, spark.read.format("text").options(**reading), paths)
         if whole_files:
-            # Only cutting a document into objects is left to one task, and it is done only once.
-            self._items = materialize(self._items.hint("rebalance"))
+            # Only ordering a document's chunks is left to one task, and it is done only once.
+            self._items = materialize(self._items_of_documents(texts).hint("rebalance"))
+        else:
+            self._items = _items_of_lines(texts)
 
         is_object = F.ltrim("item", F.lit(" \t")).startswith("{")
         shape = F.schema_of_variant_agg(F.when(is_object, F.try_parse_json("item")))
@@ -61,24 +64,86 @@ class JsonFiles:
             SOURCE,
         )
 
-    def _split(self, texts: DataFrame, whole_files: bool) -> DataFrame:
-        """The text of each value as ``item``, and of each invalid line or file as ``invalid``."""
-        text = F.col("value")
-        in_brackets = F.concat(F.lit("["), text, F.lit("]"))
-        is_valid = F.json_array_length(in_brackets).eqNullSafe(1)
-        if whole_files:
-            as_array = F.when(text.rlike(r"\A\s*\["), text).otherwise(in_brackets)
-            items = F.from_json(as_array, "array<string>", self._parsing)
-        else:
-            texts, items = texts.where(text.rlike(r"\S")), F.array(text)
+    def _items_of_documents(self, chunks: DataFrame) -> DataFrame:
+        """The text of each value of a sound file as ``item``, and one ``invalid`` row per other.
+
+        Each segment is closed into an array of its own. The file is sound if all of those are.
+        """
+        file, text = Window.partitionBy(SOURCE), F.col("text")
+        is_first, is_last = F.col("segment") == 0, F.col("segment") == F.max("segment").over(file)
+        opening, closing = F.when(~is_first, "["), F.when(~is_last, "null]")
+        closed = F.col("closed")
+        as_array = F.when(closed.rlike(r"\A\s*\["), closed).otherwise(_in_brackets(closed))
+        items = F.when(_is_one_value(closed), F.from_json(as_array, "array<string>", self._parsing))
+        start = F.when(F.col("segment") < QUOTED_OBJECTS, F.struct("segment", text))
+        quoted = F.collect_list(F.when(~F.col("is_sound"), start)).over(file)
         return (
-            texts.withColumn("items", F.when(is_valid, items))
-            .select("items", F.when(F.isnull("items"), text).alias("invalid"), SOURCE)
-            .select(F.explode_outer("items").alias("item"), "invalid", SOURCE)
+            _segments(chunks)
+            .withColumn("closed", F.concat_ws("", opening, text, closing))
+            .withColumn("items", items)
+            .withColumn("is_sound", F.every(F.isnotnull("items")).over(file))
+            .withColumn("invalid", F.when(is_first, F.concat_ws("", F.sort_array(quoted)["text"])))
+            .select(
+                F.explode_outer(F.when(F.col("is_sound"), F.col("items"))).alias("item"),
+                F.when(~F.col("is_sound"), F.col("invalid")).alias("invalid"),
+                SOURCE,
+            )
             .where(F.isnotnull("item") | F.isnotnull("invalid"))
         )
 
 
+def _in_brackets(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def _is_one_value(text: Column) -> Column:
+    return F.json_array_length(_in_brackets(text)).eqNullSafe(1)
+
+
+def _items_of_lines(lines: DataFrame) -> DataFrame:
+    """Each line that is one JSON value as ``item``, and each other but blank ones as ``invalid``."""
+    text, is_valid = F.col("value"), F.col("is_valid")
+    return (
+        lines.where(text.rlike(r"\S"))
+        .select(text, _is_one_value(text).alias("is_valid"), source_of_scan())
+        .select(F.when(is_valid, text).alias("item"), F.when(~is_valid, text).alias("invalid"), SOURCE)
+    )
+
+
+def _segments(chunks: DataFrame) -> DataFrame:
+    """Cut documents before each object of their top-level array, so that no row holds them whole.
+
+    ``chunks`` are the texts between opening braces. Running counts of quotes and brackets tell
+    which braces lie outside all strings and directly in the array.
+    """
+
+    def count(text: Column, characters: str) -> Column:
+        return F.regexp_count(text, F.lit(characters))
+
+    in_order = Window.partitionBy(SOURCE).orderBy("split", "line")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    plain = F.regexp_replace("value", r"(?s)\\.", "")
+    outside = F.regexp_replace(F.concat_ws("", F.when(F.col("quoted"), '"'), plain), '"[^"]*"?', "")
+    is_array = F.first("value").over(so_far).rlike(r"\A\s*\[")
+    at_top = F.sum(count(outside, r"[\[{]") - count(outside, r"[\]}]")).over(before) == 1
+    place = "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line"
+    chunks_in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+    return (
+        chunks.select("value", source_of_scan(), *map(F.expr, place))
+        .withColumns(
+            {
+                "quoted": F.zeroifnull(F.sum(count(plain, '"')).over(before)) % 2 == 1,
+                "value": F.concat_ws("", F.when(F.row_number().over(in_order) > 1, "{"), "value"),
+            }
+        )
+        .withColumn("opens", is_array & at_top & ~F.col("quoted"))
+        .withColumn("segment", F.count_if("opens").over(so_far))
+        .groupBy(SOURCE, "segment")
+        .agg(F.concat_ws("", chunks_in_order["value"]).alias("text"))
+    )
+
+
 def _parse_shape(shape: str) -> T.StructType:
     """The schema that ``schema_of_variant_agg`` describes. It says OBJECT where SQL says STRUCT."""
     as_sql = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", shape)

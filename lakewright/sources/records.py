@@ -18,6 +18,9 @@ from lakewright.sqltext import col, cols
 SOURCE = "_source"
 MALFORMED = "_malformed"
 AUDIT_COLUMNS = ("ingestion_date", "file_name", "last_modified_ts", "file_path")
+# A file that is too large to be written by one task lands as <name>.pieces/<number>/<name>.
+PIECES_SUFFIX = ".pieces"
+PIECE_OF_FILE = r"\.pieces/[0-9]+/[^/]+$"
 
 
 def source_of_scan() -> Column:
@@ -26,9 +29,16 @@ def source_of_scan() -> Column:
     return F.expr(f"struct({fields}) AS {SOURCE}")
 
 
+def whole_file_path(path: Column) -> Column:
+    """``file_path``, which for a piece is the path of the file that it belongs to."""
+    whole = F.when(path.contains(PIECES_SUFFIX), F.regexp_replace(path, PIECE_OF_FILE, ""))
+    return whole.otherwise(path).alias("file_path")
+
+
 def source_file(field: str) -> Column:
     """A record's ``file_path``, ``file_name`` or ``file_modification_time``."""
-    return F.col(SOURCE)[field].alias(field)
+    value = F.col(SOURCE)[field]
+    return whole_file_path(value) if field == "file_path" else value.alias(field)
 
 
 def audit_columns(loaded_at: datetime | None = None) -> list[Column]:
@@ -66,9 +76,18 @@ class Records:
         """The readable records, with ``extra`` columns such as :func:`source_file`.
 
         A CSV line with too few or too many fields is still readable: missing fields are null and
-        surplus ones are ignored.
+        surplus ones are ignored. A data column named like an extra one gets the prefix ``source_``.
         """
-        return self.scanned.where(~self._is_unreadable()).select(*cols(self.columns), *extra)
+        readable = self.scanned.where(~self._is_unreadable())
+        added = {name.lower() for name in readable.select(*extra).columns} if extra else set()
+        taken, data = added | {name.lower() for name in self.columns}, cols(self.columns)
+        for position, name in enumerate(self.columns):
+            if name.lower() in added:
+                renamed = name
+                while renamed.lower() in taken:
+                    renamed = f"source_{renamed}"
+                data[position] = col(name).alias(renamed)
+        return readable.select(*data, *extra)
 
     def unreadable(self) -> DataFrame:
         """``file_path`` and ``content`` of each line or document that gave no record."""
@@ -76,9 +95,11 @@ class Records:
             source_file("file_path"), F.col(MALFORMED).alias("content")
         )
 
-    def typed(self, schema: str | StructType, keep_rescued: bool = True) -> Records:
+    def typed(
+        self, schema: str | StructType, keep_rescued: bool = True, exponents: bool = False
+    ) -> Records:
         """The records converted to ``schema``, with misfits kept in ``rescued_data``."""
-        converted = rescue(self.scanned, schema, carry=[SOURCE, MALFORMED])
+        converted = rescue(self.scanned, schema, [SOURCE, MALFORMED], exponents)
         return replace(self, scanned=converted if keep_rescued else converted.drop(RESCUED))
 
     def per_file(self) -> DataFrame:
@@ -95,7 +116,7 @@ class Records:
             filled.alias("filled"),
         )
         return materialize(
-            stack([records, self.files])
+            stack([records, self.files.select(whole_file_path(F.col("file_path")), "file_name")])
             .groupBy("file_path", "file_name", F.lit(self.file_format).alias("file_format"))
             .agg(
                 F.count_if("is_good").alias("good_records"),

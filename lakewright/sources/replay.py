@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakewright import filesystem, scratch
 from lakewright.sinks.exports import EXACT_CSV
+from lakewright.sources.records import PIECES_SUFFIX
 from lakewright.sqltext import col
 
 # The columns in which an archived feed records the file of each row.
@@ -38,7 +39,7 @@ class Replay:
 
     One Spark job writes all files to a staging area. Delivering them is a rename, so a reader of
     a landing folder never sees half a file. A file too large for one task to write lands in pieces,
-    each with the file's name and header, in numbered subfolders.
+    each with the file's name and header, which the readers count and report as one file.
 
     Attributes:
         options: The reader options that the files need.
@@ -115,8 +116,8 @@ class Replay:
     def _destination(self, file: _StagedFile) -> str:
         piece = self._pieces[file.folder, file.file_name]
         self._pieces[file.folder, file.file_name] += 1
-        folder = f"{file.folder}/piece_{piece}" if piece else file.folder
-        return f"{folder}/{file.file_name}"
+        path = f"{file.folder}/{file.file_name}"
+        return f"{path}{PIECES_SUFFIX}/{piece}/{file.file_name}" if piece else path
 
 
 def _staged(path: str) -> _StagedFile:

@@ -10,15 +10,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakewright.operators.cdc import IS_DELETE, ChangeFeed, winners, with_validity
-from lakewright.operators.rows import stack
-from lakewright.scratch import materialize
-from lakewright.sqltext import col, cols
+from lakewright.sqltext import col
 from lakewright.streaming.runner import process_stream
-from lakewright.tables.batches import BatchTable
 from lakewright.tables.lakehouse import Lakehouse
+from lakewright.tables.streamed import StreamedTable
 from lakewright.tables.upserts import UpsertTable
 
 
@@ -31,27 +28,26 @@ class _Dimension(ABC):
         self.lake = lake
         self.name = name
         self.feed = feed
-        self._quarantine = BatchTable(lake, f"{name}_quarantine")
-        self._table = UpsertTable(
-            lake,
-            name,
-            keys=[*feed.keys, *self._validity[:1]],
-            shown=[*feed.keys, *feed.values, *self._validity],
-            shown_when=f"NOT {IS_DELETE}",
-        )
+        self._quarantine = StreamedTable(lake, f"{name}_quarantine")
+        self._table = UpsertTable(lake, name)
 
     def catch_up(self, changes: DataFrame) -> None:
         """Apply all that is new in a stream of changes, creating the table if absent."""
         ranges = {name: col(self.feed.sequence) for name in self._validity}
-        self._table.create(self.feed.split(changes).kept.withColumns(ranges).schema)
+        self._table.create(
+            self.feed.split(changes).kept.withColumns(ranges).schema,
+            self.feed.keys,
+            shown=[*self.feed.keys, *self.feed.values, *self._validity],
+            shown_when=f"NOT {IS_DELETE}",
+        )
         self._quarantine.create(changes.schema)
         process_stream(self.lake, self.name, changes, self.apply_batch)
 
     def apply_batch(self, changes: DataFrame, number: int) -> None:
         """Apply one batch. Applying it again changes nothing."""
         usable, unusable = self.feed.split(changes)
-        self._quarantine.write_next(number, unusable)
-        self._table.upsert(number, lambda: self._changed_rows(usable))
+        self._quarantine.write(number, unusable)
+        self._table.update(number, usable, self._settled)
 
     def read(self) -> DataFrame:
         """The dimension as its readers see it."""
@@ -62,42 +58,25 @@ class _Dimension(ABC):
         return self._quarantine.read()
 
     @abstractmethod
-    def _changed_rows(self, changes: DataFrame) -> DataFrame:
-        """The stored rows that a batch of usable changes inserts or alters."""
+    def _settled(self, changes: DataFrame) -> DataFrame:
+        """The rows to store for some keys, given their stored rows and their new changes."""
 
 
 class CurrentStateTable(_Dimension):
     """Type 1: each key's latest values. A late change neither overwrites nor revives a key."""
 
-    def _changed_rows(self, changes: DataFrame) -> DataFrame:
-        keys, precedence = self.feed.keys, self.feed.precedence
-        newest = winners(changes, keys, precedence)
-        if self._table.is_new():
-            return newest
-        newest = materialize(newest, self.lake.spark)
-        return winners(stack([self._table.stored_rows_for(newest, keys), newest]), keys, precedence)
+    def _settled(self, changes: DataFrame) -> DataFrame:
+        return winners(changes, self.feed.keys, self.feed.precedence)
 
 
 class HistoryTable(_Dimension):
     """Type 2: every version with ``valid_from`` and ``valid_to``.
 
     A delete closes the open version, and a late change splits the range it falls in. Ranges are
-    recomputed for the keys in a batch; only rows that are new or now end elsewhere are written.
+    recomputed for the buckets that a batch touches, with a hot key's versions spread over tasks.
     """
 
     _validity = ("valid_from", "valid_to")
 
-    def _changed_rows(self, changes: DataFrame) -> DataFrame:
-        if self._table.is_new():
-            return with_validity(changes, self.feed)
-        touched = materialize(changes.select(*cols(self.feed.keys)).distinct(), self.lake.spark)
-        stored = self._table.stored_rows_for(touched, self.feed.keys)
-        known = [
-            stored.drop("valid_from").withColumnRenamed("valid_to", "_stored_end"),
-            changes.withColumn("_is_new", F.lit(True)),
-        ]
-        return (
-            with_validity(stack(known), self.feed)
-            .where("_is_new OR NOT (valid_to <=> _stored_end)")
-            .drop("_is_new", "_stored_end")
-        )
+    def _settled(self, changes: DataFrame) -> DataFrame:
+        return with_validity(changes.drop(*self._validity), self.feed)

@@ -13,6 +13,7 @@ from lakewright.streaming.distinct import first_seen
 from lakewright.streaming.runner import process_stream
 from lakewright.tables.batches import BatchTable
 from lakewright.tables.lakehouse import Lakehouse
+from lakewright.tables.streamed import StreamedTable
 
 _COUNTS = ("passed_rows", "failed_rows", "dropped_rows")
 
@@ -31,7 +32,7 @@ class CheckedTable:
         self.name = name
         self.expectations = expectations
         self.count_per = count_per
-        self._rows = BatchTable(lake, name)
+        self._rows = StreamedTable(lake, name)
         self._counts = BatchTable(lake, f"{name}_expectations")
 
     def catch_up(self, stream: DataFrame, distinct: bool = False) -> None:
@@ -47,7 +48,7 @@ class CheckedTable:
             process_stream(self.lake, self.name, stream, self._apply)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._rows.write_next(number, self.expectations.split(batch).kept)
+        self._rows.write(number, self.expectations.split(batch).kept)
         self._counts.write(number, self.expectations.tally(batch, self.count_per))
 
     def _apply_cached(self, batch: DataFrame, number: int) -> None:

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakewright.filesystem import escape_glob
+from lakewright.filesystem import escape_glob, list_files
 from lakewright.operators.rows import stack
 from lakewright.sources.files import read_files, reader_options
 from lakewright.sources.inference import infer_schema
-from lakewright.sources.records import Records, source_file
+from lakewright.sources.records import Records, source_file, whole_file_path
 from lakewright.sqltext import as_schema
 from lakewright.streaming.intake import intake_options
 from lakewright.streaming.runner import process_stream
 from lakewright.tables.batches import BATCH, BatchTable, batch_number
-from lakewright.tables.evolving import EvolvingTable
 from lakewright.tables.lakehouse import Lakehouse
+from lakewright.tables.streamed import StreamedTable
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LEDGER_SCHEMA = "file_path string, size_bytes bigint, row_count bigint, loaded_at timestamp"
+_HINTS_PROPERTY = "type_hints"
 _QUARANTINE_SCHEMA = "file_path string, content string"
 
 
@@ -33,9 +38,12 @@ class FileLoader:
 
     Args:
         file_format: By default the files' extension decides.
-        infer_types: For CSV. If false, all columns are text. If true, the first files to fill a
-            column settle its type, which is stored with the table and then stays. Later values
-            that do not fit go to ``rescued_data``.
+        infer_types: For CSV. If false, a new column is text. If true, it gets the narrowest type that
+            fits its values in all waiting files, however many batches they make. Either way the type
+            is stored with the table and stays. Later values that do not fit go to ``rescued_data``.
+        hints: For CSV, as DDL: the types that columns get when they appear, in place of the above.
+            They are stored with the table and hold for later runs too.
+        extra: Further columns for every row, such as the load date.
         options: Passed on to Spark's reader.
     """
 
@@ -46,6 +54,8 @@ class FileLoader:
         folder: str,
         file_format: str | None = None,
         infer_types: bool = False,
+        hints: str | None = None,
+        extra: Sequence[Column] = (),
         **options: object,
     ) -> None:
         self.lake = lake
@@ -53,8 +63,10 @@ class FileLoader:
         self.folder = folder
         self.file_format = file_format
         self.infer_types = infer_types
+        self.hints = hints
+        self.extra = extra
         self.options = options
-        self._table = EvolvingTable(lake, name)
+        self._table = StreamedTable(lake, name)
         self._ledger = BatchTable(lake, f"{name}_loads")
         self._quarantine = BatchTable(lake, f"{name}_quarantine")
 
@@ -62,6 +74,8 @@ class FileLoader:
         """Load all new files. With none, nothing changes."""
         self._ledger.create(as_schema(_LEDGER_SCHEMA))
         self._quarantine.create(as_schema(_QUARANTINE_SCHEMA))
+        if self.hints:
+            self.lake.set_properties(self._ledger.name, {_HINTS_PROPERTY: self.hints})
         listing = (
             self.lake.spark.readStream.format("binaryFile")
             .schema(_LISTING_SCHEMA)
@@ -89,25 +103,47 @@ class FileLoader:
             # Files of zero bytes start a batch, but Spark does not list them in it.
             return
         records = self._read(paths)
-        rows = records.rows(source_file("file_name"), source_file("file_path"))
+        rows = records.rows(source_file("file_name"), source_file("file_path"), *self.extra)
         # A field that has only been null joins the table when a value shows its type.
         self._table.write(number, rows.drop(*records.untyped) if records.untyped else rows)
         if records.file_format == "json":
             self._quarantine.write(number, records.unreadable())
         loaded = [
             self._table.read(batch_number() == number).selectExpr("file_path", "1 AS rows"),
-            files.selectExpr("file_path", "size_bytes", "0 AS rows"),
+            files.select(whole_file_path(F.col("file_path")), "size_bytes", F.lit(0).alias("rows")),
         ]
         ledger = (
             stack(loaded)
             .groupBy("file_path")
-            .agg(F.max("size_bytes").alias("size_bytes"), F.sum("rows").alias("row_count"))
+            .agg(F.sum("size_bytes").alias("size_bytes"), F.sum("rows").alias("row_count"))
         )
         self._ledger.write(number, ledger.withColumn("loaded_at", F.current_timestamp()))
 
     def _read(self, paths: list[str]) -> Records:
+        records = self._as_found(paths)
+        if records.file_format != "csv":
+            return records
+        hints = as_schema(self.lake.properties(self._ledger.name).get(_HINTS_PROPERTY, StructType()))
+        if not self.infer_types and not hints:
+            return records
+        types = {field.name.lower(): field for field in [*hints, *self._table.schema()]}
+        if not self.infer_types:
+            types = {field.name.lower(): field for field in records.rows().schema} | types
+        elif any(name.lower() not in types for name in records.columns):
+            waiting = self._waiting_files() | set(paths)
+            text = records if len(waiting) == len(paths) else self._as_found(sorted(waiting))
+            found = infer_schema(text.rows(), StructType(list(types.values())), lasting=True)
+            return records.typed(found, exponents=True)
+        columns = StructType([types[name.lower()] for name in records.columns])
+        return records.typed(columns, exponents=True)
+
+    def _as_found(self, paths: list[str]) -> Records:
         spark = self.lake.spark
-        records = read_files(spark, paths, self.file_format, infer_types=False, **self.options)
-        if self.infer_types and records.file_format == "csv":
-            return records.typed(infer_schema(records.rows(), self._table.schema(), lasting=True))
-        return records
+        return read_files(spark, paths, self.file_format, infer_types=False, **self.options)
+
+    def _waiting_files(self) -> set[str]:
+        """The files that are not loaded yet. They are needed only when a new column appears."""
+        landed = list_files(self.lake.spark, [self.folder], **reader_options(self.options))
+        landed = landed.select(F.col("file_path").alias("path"), whole_file_path(F.col("file_path")))
+        waiting = landed.join(self._ledger.read(), "file_path", "left_anti").select("path")
+        return {escape_glob(unquote(file.path)) for file in waiting.collect()}

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.lookups import look_up
 from lakewright.operators.rows import stack
+from lakewright.scratch import materialize
+from lakewright.session import lasting_partitions
 from lakewright.sqltext import col, cols
 from lakewright.streaming.distinct import first_seen
 from lakewright.streaming.runner import process_stream
-from lakewright.tables.batches import BatchTable, batch_number
+from lakewright.tables.batches import BatchTable, OutOfOrderBatchError, batch_number
 from lakewright.tables.lakehouse import Lakehouse
+from lakewright.tables.streamed import StreamedTable
 
 _IS_LEFT = "is_left_side"
+_BUCKETS = "buckets"
 
 
 class StreamJoin:
@@ -23,9 +27,10 @@ class StreamJoin:
 
     Spark's built-in stream join pins each key to one state partition, so a hot key is matched by a
     single task, and it cannot follow an aggregation. Here the rows seen so far are kept in the
-    table ``<name>__seen``, and each batch runs two ordinary joins: new left rows with all right
-    rows, and old left rows with new right rows. A small batch is broadcast, and in a large one
-    hot keys are salted. A pair is appended once, by the batch of its later half.
+    table ``<name>__seen``, partitioned by batch and key bucket. Each batch runs two ordinary joins
+    over the buckets that it touches: new left rows with all right rows, and old left rows with new
+    right rows. A small batch is broadcast, and in a large one hot keys are salted. A pair is
+    appended once, by the batch of its later half.
 
     Args:
         key: The column to match on, and the only name that the streams share. It should be unique
@@ -43,7 +48,7 @@ class StreamJoin:
         self.condition = condition
         self.output = output
         self._seen = BatchTable(lake, f"{name}__seen")
-        self._matches = BatchTable(lake, name)
+        self._matches = StreamedTable(lake, name)
 
     def catch_up(self, left: DataFrame, right: DataFrame) -> None:
         """Match all that is new in either stream, creating the table if absent."""
@@ -58,16 +63,29 @@ class StreamJoin:
             return pairs.where(self.condition).select(*cols(self.output))
 
         def apply_batch(rows: DataFrame, number: int) -> None:
-            self._seen.write_next(number, rows)
-            new, old = batch_number() == number, batch_number() < number
+            new, old = self._remember(number, rows)
             self._matches.write(number, stack([matches(new, new | old), matches(old, new)]))
 
         sides = [left.withColumn(_IS_LEFT, F.lit(True)), right.withColumn(_IS_LEFT, F.lit(False))]
         arrivals = stack(sides).where(col(self.key).isNotNull())
         self._seen.create(arrivals.schema)
+        if _BUCKETS not in self.lake.properties(self._seen.name):
+            self.lake.set_properties(self._seen.name, {_BUCKETS: lasting_partitions(self.lake.spark)})
         self._matches.create(matches(F.lit(False), F.lit(False)).schema)
         process_stream(self.lake, self.name, first_seen(arrivals), apply_batch)
 
     def read(self) -> DataFrame:
         """The matches so far."""
         return self._matches.read()
+
+    def _remember(self, number: int, rows: DataFrame) -> tuple[Column, Column]:
+        """Store a batch. Returns conditions for its rows and for the earlier ones of its buckets."""
+        count = int(self.lake.properties(self._seen.name)[_BUCKETS])
+        if number < (last := max(self._seen.numbers(), default=0) // count):
+            raise OutOfOrderBatchError(self.name, number, last)
+        first, bucket = number * count, F.pmod(F.xxhash64(col(self.key)), F.lit(count))
+        rows = materialize(rows, self.lake.spark).withColumn("_bucket", bucket)
+        gathered = rows.hint("rebalance", "_bucket").drop("_bucket")
+        touched = [n - first for n in self._seen.write_from(first, gathered, first + bucket)]
+        stored = batch_number()
+        return stored >= first, (stored < first) & (stored % count).isin(touched)

@@ -10,7 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewright.session import is_single_machine, temporary_settings
+from lakewright.scratch import step
+from lakewright.session import lasting_partitions, temporary_settings
 from lakewright.tables.lakehouse import Lakehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -49,24 +50,16 @@ def process_stream(lake: Lakehouse, name: str, stream: DataFrame, handle: BatchH
     """Give all that is new in ``stream`` to ``handle``, as numbered batches.
 
     After a failure the last batch comes again with the same number and rows, so handling it twice
-    must have the effect of handling it once.
+    must have the effect of handling it once. A batch's scratch copies are freed when it ends.
     """
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        .foreachBatch(step()(handle))
         .option("checkpointLocation", lake.checkpoint(name))
         .trigger(availableNow=True)
     )
     spark = lake.spark
     with temporary_settings(spark, STATE_SETTINGS, override=False):
-        with temporary_settings(spark, {_PARTITIONS: _state_partitions(spark)}):
+        with temporary_settings(spark, {_PARTITIONS: lasting_partitions(spark)}):
             query = writer.start()
     query.awaitTermination()
-
-
-def _state_partitions(spark: SparkSession) -> int:
-    """Each is a store that commits every batch, so one machine gets no more than it has cores."""
-    configured = int(spark.conf.get(_PARTITIONS))
-    if is_single_machine(spark):
-        return min(configured, spark.sparkContext.defaultParallelism)
-    return configured

@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.operators.rows import stack
 from lakewright.scratch import materialize
 from lakewright.sqltext import col, cols
 from lakewright.streaming.runner import process_stream
@@ -34,27 +33,23 @@ class RunningTotals:
         self.name = name
         self.keys = keys
         self.summarize = summarize
-        self._table = UpsertTable(lake, name, keys)
+        self._table = UpsertTable(lake, name)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Add all that is new in ``stream``, creating the table if absent."""
-        self._table.create(self.summarize(stream).schema)
+        self._table.create(self.summarize(stream).schema, self.keys)
         process_stream(self.lake, self.name, stream, self.apply_batch)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         """Update or insert the keys of one batch. Applying it again changes nothing."""
         # The batch is consumed even on a replay, or the stream could not commit its state.
         increments = materialize(self.summarize(batch), self.lake.spark)
-        self._table.upsert(number, lambda: self._added_to_stored(increments))
+        self._table.update(number, increments, self._added_up)
 
     def read(self) -> DataFrame:
         """The current totals."""
         return self._table.read()
 
-    def _added_to_stored(self, increments: DataFrame) -> DataFrame:
-        figures = [name for name in increments.columns if name not in self.keys]
-        return (
-            stack([self._table.stored_rows_for(increments, self.keys), increments])
-            .groupBy(*cols(self.keys))
-            .agg(*[F.sum(col(name)).alias(name) for name in figures])
-        )
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        figures = [F.sum(col(name)).alias(name) for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*cols(self.keys)).agg(*figures)

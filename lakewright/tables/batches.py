@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lakewright import filesystem
 from lakewright.session import temporary_settings
 from lakewright.tables.lakehouse import Lakehouse
-from lakewright.tables.table import columns_sql, fit_by_name
+from lakewright.tables.table import Transform, columns_sql, fit_by_name
 
 BATCH = "load_batch"
+# About 4 GB with files of the usual size: the least that a change to one row rewrites.
+FILES_PER_BATCH = 32
 
 
 class OutOfOrderBatchError(RuntimeError):
@@ -28,6 +30,17 @@ def batch_number() -> Column:
     return F.col(BATCH)
 
 
+def batch_condition(numbers: Collection[int]) -> str:
+    """SQL that selects these batches: as their range less its gaps, if that is shorter."""
+    if not numbers:
+        return "false"
+    first, last = min(numbers), max(numbers)
+    if last - first >= 2 * len(numbers):
+        return f"({BATCH} IN ({', '.join(map(str, sorted(numbers)))}))"
+    gaps = ", ".join(map(str, sorted(set(range(first, last)) - set(numbers))))
+    return f"({BATCH} BETWEEN {first} AND {last}{gaps and f' AND {BATCH} NOT IN ({gaps})'})"
+
+
 class BatchTable:
     """A managed Parquet table partitioned by ``load_batch``.
 
@@ -57,6 +70,17 @@ class BatchTable:
         rows = self.lake.read(self.name)
         return (rows if batches is None else rows.where(batches)).drop(BATCH)
 
+    def only(self, numbers: Collection[int]) -> DataFrame:
+        """The rows of these batches."""
+        return self.read(F.expr(batch_condition(numbers)))
+
+    def holding(self, wanted: Transform | None, among: Collection[int]) -> set[int]:
+        """Those of some batches in which ``wanted`` finds a row. Without it, all of them."""
+        if wanted is None:
+            return set(among)
+        found = wanted(self.lake.read(self.name).where(batch_condition(among)))
+        return {row[0] for row in found.select(BATCH).distinct().collect()}
+
     def numbers(self) -> list[int]:
         """The stored batches, ascending."""
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
@@ -83,26 +107,33 @@ class BatchTable:
             raise OutOfOrderBatchError(self.name, number, last)
         self.write(number, rows)
 
-    def write_from(self, first: int, rows: DataFrame, number: Column) -> set[int]:
-        """Store several batches in one job, in place of all from ``first`` on, and name them.
+    def write_from(
+        self, first: int, rows: DataFrame, number: Column, added: Sequence[StructField] = ()
+    ) -> set[int]:
+        """:meth:`write_many` in place of all batches from ``first`` on."""
+        return self.write_many(range(first, 2**63), rows, number, added)
+
+    def write_many(
+        self, span: range, rows: DataFrame, number: Column, added: Sequence[StructField] = ()
+    ) -> set[int]:
+        """Store several batches in one job, in place of all within ``span``, and name them.
 
-        ``number`` gives each row's batch. The order of the rows within each task is kept.
+        ``number`` gives each row's batch. The order of the rows within each task is kept. The files
+        also get the ``added`` columns, which the table does not have yet.
         """
         self.create(rows.schema)
-        location = self._location()
-
-        def register_folders() -> set[int]:
-            folders = filesystem.glob(self.spark, f"{filesystem.escape_glob(location)}/{BATCH}=*")
-            numbers = {n for folder in folders if (n := int(folder.rpartition("=")[2])) >= first}
-            self._register(numbers)
-            return numbers
-
-        self.drop_batches(register_folders())
-        numbered = fit_by_name(rows, self.read().schema, self.name).withColumn(BATCH, number)
+        self.clear(span)
+        entry, columns = self.lake.describe(self.name), StructType([*self.read().schema, *added])
+        fitted = fit_by_name(rows, columns, self.name, entry.get("table_properties"))
+        writer = fitted.withColumn(BATCH, number).write.mode("append").partitionBy(BATCH)
         # With room for several open files, Spark does not sort the rows by batch before writing.
         with temporary_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
-            numbered.write.mode("append").partitionBy(BATCH).parquet(location)
-        return register_folders()
+            writer.parquet(entry["location"])
+        return self._register_folders(span)
+
+    def clear(self, span: range) -> None:
+        """Drop the batches within ``span``, also those that a stopped job never registered."""
+        self.drop_batches(self._register_folders(span))
 
     def drop_batches(self, numbers: Iterable[int]) -> None:
         """Drop batches and free their storage."""
@@ -110,6 +141,13 @@ class BatchTable:
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partitions} PURGE")
 
+    def _register_folders(self, span: range) -> set[int]:
+        pattern = f"{filesystem.escape_glob(self._location())}/{BATCH}=*"
+        found = (int(folder.rpartition("=")[2]) for folder in filesystem.glob(self.spark, pattern))
+        numbers = {number for number in found if number in span}
+        self._register(numbers)
+        return numbers
+
     def _register(self, numbers: Iterable[int]) -> None:
         partitions = " ".join(f"PARTITION ({BATCH} = {n})" for n in numbers)
         if partitions:

@@ -6,13 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakewright.operators.lookups import look_up
 from lakewright.operators.rows import split_rows
-from lakewright.scratch import materialize
-from lakewright.sqltext import col, cols
+from lakewright.operators.schema import conform
+from lakewright.scratch import materialize, step
+from lakewright.sqltext import as_schema, col, cols
+from lakewright.tables.kinds import StoredTable, WritableTable
 from lakewright.tables.table import Table, fit_by_name
-from lakewright.tables.versioned import StoredTable
 
 MERGE_ACTION = "merge_action"
 
@@ -62,19 +64,23 @@ class Merge:
         return rows.select(*cols(self._source.columns))
 
     def affected(self, rows: DataFrame) -> DataFrame:
-        """Those of the target's ``rows`` that are to be updated."""
-        return look_up(rows, self._updates.drop(_NEW), self._keys, "left_semi")
+        """Those of the target's ``rows`` that are to be updated or bear an earlier merge's action."""
+        updated = look_up(rows, self._updates.drop(_NEW), self._keys, "left_semi")
+        if MERGE_ACTION in rows.columns:
+            return updated.unionByName(rows.where(F.isnotnull(MERGE_ACTION)))
+        return updated
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The target's ``rows`` with their updates, and the inserted rows.
 
-        If ``rows`` has a ``merge_action`` column, it is set in the updated and inserted ones.
+        If ``rows`` has a ``merge_action`` column, it says what this merge did to each row.
         """
         is_updated = F.isnotnull(_NEW)
         new_values = {name: F.col(_NEW)[name] for name in self._source.columns}
         new_values[MERGE_ACTION] = F.lit("updated")
+        old_values = {name: col(name) for name in self._source.columns}
         values = [
-            F.when(is_updated, new_values[name]).otherwise(col(name)).alias(name)
+            F.when(is_updated, new_values[name]).otherwise(old_values.get(name)).alias(name)
             for name in rows.columns
         ]
         existing = look_up(rows, self._updates, self._keys).select(*values)
@@ -83,22 +89,30 @@ class Merge:
         return existing.union(inserted.select(*cols(rows.columns)))
 
 
+@step()
 def merge_into(
-    table: StoredTable, source: DataFrame, keys: Sequence[str], record_action: bool = False
+    table: WritableTable, source: DataFrame, keys: Sequence[str], record_action: bool = False
 ) -> None:
     """Upsert ``source`` into a stored table, which is created if absent. See :class:`Merge`.
 
-    Ambiguous source rows are appended to ``<table>_quarantine``. With ``record_action`` the table
-    gains a ``merge_action`` column, which stays null in rows that no merge has touched.
+    Ambiguous source rows go to ``<table>_quarantine`` unless they are there already, so a rerun
+    doubles nothing. With ``record_action`` the table gains a ``merge_action`` column along with its
+    new rows. It is null in the rows that the last merge left as they were.
     """
     if not keys:
         raise ValueError("a merge needs at least one key column")
     table.create(source.schema)
-    columns = table.read().drop(MERGE_ACTION).schema
+    target = table.read()
+    columns = target.drop(MERGE_ACTION).schema
     if len(source.columns) < len(columns):
         raise ValueError(f"the source must supply every column of {table.name}")
-    merge = Merge(table.read(), fit_by_name(source, columns, table.name), keys)
-    if record_action and MERGE_ACTION not in table.read().columns:
-        table.add_columns(f"{MERGE_ACTION} string")
-    Table(table.lake, f"{table.name}_quarantine").append(merge.ambiguous())
-    table.rewrite(merge.affected, merge.apply, "merge")
+    merge = Merge(target, fit_by_name(source, columns, table.name, table.properties()), keys)
+    quarantine, ambiguous = Table(table.lake, f"{table.name}_quarantine"), merge.ambiguous()
+    if quarantine.exists():
+        held = quarantine.read()
+        ambiguous = fit_by_name(ambiguous, held.schema, quarantine.name).exceptAll(held)
+    quarantine.append(ambiguous)
+    gains_action = record_action and MERGE_ACTION not in target.columns
+    added = as_schema(f"{MERGE_ACTION} string").fields if gains_action else ()
+    widened = StructType([*target.schema, *added])
+    table.rewrite(merge.affected, lambda rows: merge.apply(conform(rows, widened)), "merge", added)

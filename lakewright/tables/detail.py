@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.quality import null_counts
-from lakewright.tables.versioned import StoredTable
+from lakewright.tables.kinds import StoredTable
 
 
 def describe_table(table: StoredTable) -> DataFrame:

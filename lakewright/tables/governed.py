@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lakewright.operators.policies import Mask, Memberships, Policy, membership_sql
+from lakewright.sqltext import text_literal
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.views import publish_function, publish_view
 
 GROUPS_FUNCTION = "governance.groups_of"
 _CURRENT_READER = "current_user()"
+_STORED = "AS stored"
 
 
 def publish_mask(lake: Lakehouse, name: str, mask: Mask) -> Mask:
@@ -34,7 +38,7 @@ def publish_governed_view(lake: Lakehouse, name: str, table: str, policy: Policy
     """
     groups = f"{lake.resolve(GROUPS_FUNCTION)}({_CURRENT_READER})"
     shown = ", ".join(policy.select_sql(lake.read(table).columns, groups))
-    query = f"SELECT {shown} FROM {lake.resolve(table)} AS stored WHERE {policy.where_sql(groups)}"
+    query = f"SELECT {shown} FROM {lake.resolve(table)} {_STORED} WHERE {policy.where_sql(groups)}"
     publish_view(lake, name, query, comment=f"{table} as the current user may see it")
 
 
@@ -42,3 +46,11 @@ def read_as(lake: Lakehouse, view: str, reader: str) -> DataFrame:
     """What a published view shows to ``reader``: its stored definition, run for that name."""
     definition = lake.describe(view)["view_text"]
     return lake.spark.sql(definition.replace(_CURRENT_READER, ":reader"), {"reader": reader})
+
+
+def read_as_each(lake: Lakehouse, view: str, readers: Sequence[str]) -> DataFrame:
+    """What a view shows to each ``reader``, beside the ``stored`` row, from one scan of its table."""
+    definition = lake.describe(view)["view_text"].replace(_CURRENT_READER, "_reader")
+    each = f"{_STORED} LATERAL VIEW explode(array({', '.join(map(text_literal, readers))})) AS _reader"
+    rest = definition.removeprefix("SELECT").replace(_STORED, each, 1)
+    return lake.spark.sql(f"SELECT _reader AS reader, struct(stored.*) AS stored, {rest}")

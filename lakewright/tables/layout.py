@@ -13,28 +13,32 @@ from pyspark.sql import functions as F
 from lakewright.operators.ranges import MAX_RANGES, ValueRanges
 from lakewright.session import temporary_settings
 from lakewright.sqltext import col, cols
-from lakewright.tables.table import CLUSTERING_PROPERTY
-from lakewright.tables.versioned import StoredTable
+from lakewright.tables.kinds import StoredTable
+from lakewright.tables.table import CLUSTERING_PROPERTY, Table, Transform
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Curve cells per file. More cells let a file's boundary follow the curve more closely.
 CELLS_PER_FILE = 256
 MAX_ZORDER_COLUMNS = 5
+METHOD_PROPERTY = "clustering_method"
 
 
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> bool:
     """Rewrite small files as files of up to about ``target_bytes``; tell whether it was needed.
 
     There is no shuffle: Spark's scan packs the old files into tasks of the target size, and each
-    task writes one file. A table with at most one small file and no oversized one is left alone.
+    task writes one file. A table with at most one small file and no oversized one is left alone,
+    and so is every batch whose files are all well sized. A plain table can only be rewritten whole,
+    so if it has well-sized files, it waits until it has twice the files that it needs.
     """
     if target_bytes <= 0:
         raise ValueError("the target file size must be positive")
     least, most = target_bytes // 2 + 1, 2 * target_bytes
     size = F.col("size_bytes")
-    counts = [F.count_if(size < least), F.count_if(size > most), F.sum(size)]
-    small, oversized, total_bytes = table.data_files().agg(*counts).collect()[0]
-    if small < 2 and not oversized:
+    counts = [F.count_if(size < least), F.count_if(size > most), F.count(size), F.sum(size)]
+    small, oversized, files, total_bytes = table.data_files().agg(*counts).collect()[0]
+    is_tolerable = small < files <= 2 * math.ceil((total_bytes or 0) / target_bytes)
+    if not oversized and (small < 2 or (isinstance(table, Table) and is_tolerable)):
         return False
     packing = {
         "spark.sql.files.maxPartitionBytes": target_bytes,
@@ -62,15 +66,18 @@ def cluster(
 ) -> None:
     """Sort a table into evenly filled files that each cover their own range of ``columns``.
 
-    The order is ascending with nulls first. The columns are recorded with the table, so later runs
-    need not name them.
+    The order is ascending with nulls first. Without ``columns``, the table's last clustering or
+    Z-ordering is done again.
     """
-    columns = columns or json.loads(table.properties().get(CLUSTERING_PROPERTY, "[]"))
     if not columns:
-        raise ValueError(f"no clustering columns are given or recorded for {table.name}")
+        recorded = table.properties()
+        if CLUSTERING_PROPERTY not in recorded:
+            raise ValueError(f"no clustering columns are given or recorded for {table.name}")
+        again = zorder if recorded.get(METHOD_PROPERTY) == "zorder" else cluster
+        again(table, json.loads(recorded[CLUSTERING_PROPERTY]), min_files, target_bytes)
+        return
     files = _file_count(table, min_files, target_bytes)
-    table.replace_rows(_in_ranges(table.read(), cols(columns), files), "cluster")
-    table.set_properties({CLUSTERING_PROPERTY: json.dumps(list(columns))})
+    _lay_out(table, "cluster", columns, lambda rows: _in_ranges(rows, cols(columns), files))
 
 
 def zorder(
@@ -86,19 +93,25 @@ def zorder(
     """
     if not 1 <= len(columns) <= MAX_ZORDER_COLUMNS:
         raise ValueError(f"name between 1 and {MAX_ZORDER_COLUMNS} columns")
-    rows, files = table.read(), _file_count(table, min_files, target_bytes)
+    files = _file_count(table, min_files, target_bytes)
+    _lay_out(table, "zorder", columns, lambda rows: _along_curve(rows, columns, files))
+
+
+def _lay_out(table: StoredTable, method: str, columns: Sequence[str], order: Transform) -> None:
+    table.rewrite(None, order, method)
+    table.set_properties({CLUSTERING_PROPERTY: json.dumps(list(columns)), METHOD_PROPERTY: method})
+
+
+def _along_curve(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     if len(columns) == 1:
-        table.replace_rows(_in_ranges(rows, cols(columns), files), "zorder")
-        return
+        return _in_ranges(rows, cols(columns), files)
     wanted_bits = math.ceil(math.log2(files * CELLS_PER_FILE) / len(columns))
     bits = min(wanted_bits, MAX_RANGES.bit_length() - 1)
-    ranks = {
-        f"_rank_{position}": ranges.last_holding(col(columns[position]))
-        for position, ranges in enumerate(ValueRanges.of(rows, columns, 1 << bits))
-    }
-    on_curve = rows.withColumns(ranks).withColumn("_curve", _interleave(cols(ranks), bits))
-    ordered = _in_ranges(on_curve.drop(*ranks), ["_curve"], files)
-    table.replace_rows(ordered.drop("_curve"), "zorder")
+    ranks = [f"_rank_{position}" for position in range(len(columns))]
+    for rank, name, ranges in zip(ranks, columns, ValueRanges.of(rows, columns, 1 << bits)):
+        rows = ranges.with_last_holding(rows, col(name), rank)
+    on_curve = rows.withColumn("_curve", _interleave(ranks, bits)).drop(*ranks)
+    return _in_ranges(on_curve, ["_curve"], files).drop("_curve")
 
 
 def rows_with_file(table: StoredTable) -> DataFrame:

@@ -16,7 +16,7 @@ from lakewright.operators.schema import convert_or_null_sql
 from lakewright.scratch import materialize
 from lakewright.sources.records import Records
 from lakewright.sqltext import as_schema, quote, text_literal
-from lakewright.tables.table import Table
+from lakewright.tables.table import REQUIRED_PROPERTY, Table
 
 
 class ColumnSpec(NamedTuple):
@@ -30,7 +30,7 @@ class ColumnSpec(NamedTuple):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table. The primary key is recorded with it, but not enforced."""
+    """A declared table. Every later write must fill its required columns; its key is only noted."""
 
     comment: str
     columns: Sequence[ColumnSpec]
@@ -51,7 +51,7 @@ class TableSpec:
         table.create(self.schema, self.comment)
         required = [column.name for column in self.columns if column.required]
         table.set_properties(
-            {"primary_key": ",".join(self.primary_key), "required_columns": ",".join(required)}
+            {"primary_key": ",".join(self.primary_key), REQUIRED_PROPERTY: ",".join(required)}
         )
 
 

@@ -7,15 +7,17 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lakewright import filesystem
 from lakewright.operators.schema import conform, type_sql
-from lakewright.sqltext import as_schema, literal_rows, quote, text_literal
+from lakewright.sqltext import as_schema, col, literal_rows, quote, text_literal
 from lakewright.tables.lakehouse import Lakehouse
 
 WRITE_MODES = ("error", "ignore", "append", "overwrite", "replace")
 CLUSTERING_PROPERTY = "clustering_columns"
+REQUIRED_PROPERTY = "required_columns"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -34,13 +36,25 @@ def columns_sql(schema: StructType) -> str:
     return ", ".join(definitions)
 
 
-def fit_by_name(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
-    """Order and cast ``rows`` for a table. Columns may be missing, but none may be left over."""
+def fit_by_name(
+    rows: DataFrame, schema: StructType, table: str, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Order and cast ``rows`` for a table. Columns may be missing, but none may be left over.
+
+    The job that writes them fails, and so stores nothing, on a value that its column's type would
+    alter, and on a null in a column that the table's ``properties`` require.
+    """
     known = {name.lower() for name in schema.names}
     surplus = [name for name in rows.columns if name.lower() not in known]
     if surplus:
         raise ValueError(f"table {table} has no columns {surplus}")
-    return conform(rows, schema)
+    required = filter(None, (properties or {}).get(REQUIRED_PROPERTY, "").split(","))
+    guarded = {
+        name: F.coalesce(col(name), F.raise_error(f"column {name} of {table} may not be null"))
+        for name in required
+    }
+    fitted = conform(rows, schema, exact=True)
+    return fitted.withColumns(guarded) if guarded else fitted
 
 
 class Table:
@@ -123,7 +137,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows with columns matched by name, creating the table from them if absent."""
         self.create(rows.schema)
-        fit_by_name(rows, self.read().schema, self.name).write.insertInto(self.identifier)
+        self._fitted(rows).write.insertInto(self.identifier)
 
     def insert_values(self, values: Iterable[Sequence[object]]) -> None:
         """Add a few literal rows, given by position."""
@@ -134,24 +148,35 @@ class Table:
         definitions = columns_sql(as_schema(schema))
         self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({definitions})")
 
-    def replace_rows(self, rows: DataFrame, operation: str = "overwrite") -> None:
+    def replace_rows(
+        self, rows: DataFrame, operation: str = "overwrite", added: Sequence[StructField] = ()
+    ) -> None:
         """Replace all rows, keeping columns, comments and properties. ``rows`` may read the table.
 
-        The ``operation`` is recorded in the table property ``last_rewrite``.
+        The ``operation`` is recorded in the table property ``last_rewrite``. The ``added`` columns
+        are stored with the new rows and declared only once those are current.
         """
         self._require_own_files()
-        companion = self._stage(fit_by_name(rows, self.read().schema, self.name))
+        companion = self._stage(self._fitted(rows, added))
         self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION ?", [companion.location()])
+        if added:
+            self.add_columns(StructType(list(added)))
         self._drop_companions(keep=companion.name)
         self.set_properties({"last_rewrite": operation})
 
-    def rewrite(self, affected: Transform, change: Transform, operation: str) -> None:
-        """Apply ``change``, which alters only the ``affected`` rows.
+    def rewrite(
+        self,
+        affected: Transform | None,
+        change: Transform,
+        operation: str,
+        added: Sequence[StructField] = (),
+    ) -> None:
+        """Apply ``change``, which alters only the ``affected`` rows, or else all.
 
         This table is one folder, so all of it is rewritten. To rewrite less, use
         :class:`lakewright.tables.versioned.VersionedTable`.
         """
-        self.replace_rows(change(self.read()), operation)
+        self.replace_rows(change(self.read()), operation, added)
 
     def replace(self, rows: DataFrame, comment: str | None = None) -> None:
         """Create the table from ``rows``, or replace its columns and rows by theirs.
@@ -180,6 +205,10 @@ class Table:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
         self._drop_companions(keep=None)
 
+    def _fitted(self, rows: DataFrame, added: Sequence[StructField] = ()) -> DataFrame:
+        columns = StructType([*self.read().schema, *added])
+        return fit_by_name(rows, columns, self.name, self.properties())
+
     def _declare(self, schema: StructType, location: str, comment: str | None) -> None:
         described = f" COMMENT {text_literal(comment)}" if comment else ""
         self.spark.sql(

@@ -2,121 +2,138 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakewright.operators.skew import join_on_equal
-from lakewright.scratch import materialize
-from lakewright.sqltext import cols, quote, quote_all
-from lakewright.tables.batches import BATCH, BatchTable, OutOfOrderBatchError
+from lakewright.operators.rows import stack
+from lakewright.session import lasting_partitions
+from lakewright.sqltext import col, quote_all
+from lakewright.tables.batches import BatchTable, OutOfOrderBatchError, batch_condition
 from lakewright.tables.lakehouse import Lakehouse
+from lakewright.tables.table import Transform
 from lakewright.tables.views import publish_view
 
-MAX_PENDING_BATCHES = 16
+BUCKETS_PROPERTY = "key_buckets"
 
 
-class UpsertTable:
-    """One row per key, where each batch writes only the rows that it updates or inserts.
+class _Buckets(NamedTuple):
+    """Stored batch n holds bucket n modulo ``count``. A rewritten bucket gets a higher number."""
+
+    keys: Sequence[str]
+    count: int
+    shown: Sequence[str]
+    shown_when: str
+    current: Sequence[int] = ()
+    next_number: int = 0
+    last_update: int = -1
 
-    Rewriting a large table for every small batch would dominate the job. Instead, a batch's rows
-    are stored beside the settled ones, in ``<name>__rows``, and the view ``<name>`` lets them
-    stand in for older rows with the same key. Once ``max_pending`` batches have gathered, the next
-    one rewrites the table in full and the older batches are dropped. Null keys equal each other.
 
-    Args:
-        shown: The columns that readers see; all by default.
-        shown_when: SQL condition for the rows that readers see.
+class UpsertTable:
+    """Rows in buckets by a hash of their key. An update reads and rewrites only its keys' buckets.
+
+    The buckets are the partitions of ``<name>__rows``, and the view ``<name>`` is a plain scan of
+    the current ones. Null keys equal each other.
     """
 
-    def __init__(
+    def __init__(self, lake: Lakehouse, name: str) -> None:
+        self.lake = lake
+        self.name = name
+        self.spark = lake.spark
+        self._batches = BatchTable(lake, f"{name}__rows")
+
+    def create(
         self,
-        lake: Lakehouse,
-        name: str,
+        schema: StructType,
         keys: Sequence[str],
         shown: Sequence[str] | None = None,
         shown_when: str = "true",
-        max_pending: int = MAX_PENDING_BATCHES,
+        buckets: int | None = None,
     ) -> None:
-        self.lake = lake
-        self.name = name
-        self.keys = list(keys)
-        self._shown = quote_all(shown) if shown else "*"
-        self._shown_when = shown_when
-        self._max_pending = max_pending
-        self._batches = BatchTable(lake, f"{name}__rows")
+        """Declare the table, unless it exists.
 
-    def create(self, schema: StructType) -> None:
-        """Declare the table, unless it exists."""
+        Args:
+            shown: The columns that readers see; all by default.
+            shown_when: SQL condition for the rows that readers see.
+            buckets: Fixed for good; by default the session's number of shuffle partitions.
+        """
         if not self.lake.exists(self.name):
             self._batches.create(schema)
-            self._publish()
+            count = buckets or lasting_partitions(self.spark)
+            self._commit(_Buckets(keys, count, shown or schema.names, shown_when))
 
     def read(self) -> DataFrame:
         """The rows and columns that readers see."""
         return self.lake.read(self.name)
 
-    def is_new(self) -> bool:
-        """Whether no batch has been applied yet."""
-        first, last = self._span()
-        return last < first
-
-    def stored_rows_for(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """All stored rows, hidden ones included, that share their ``keys`` with ``wanted``.
-
-        ``wanted`` should be stored and have one row per key. If it is small, the table is then
-        filtered where it lies, without a shuffle.
-        """
-        stored = self.lake.spark.sql(self._stored_sql())
-        return join_on_equal(stored, wanted.select(*cols(keys)), keys, "left_semi")
-
-    def upsert(self, number: int, changed_rows: Callable[[], DataFrame]) -> None:
+    def update(self, number: int, changes: DataFrame, combine: Transform) -> None:
         """Apply batch ``number``, unless it is the one applied last. Numbers must not fall.
 
-        ``changed_rows`` gives the new row for each affected key. It is not called on a replay, so
-        it may build on the stored rows.
+        ``combine`` gets the changes together with all stored rows of their buckets, hidden ones
+        included, and gives the new rows of those buckets. So a hot key never meets a join.
+        """
+        buckets = self._buckets()
+        if number < buckets.last_update:
+            raise OutOfOrderBatchError(self.name, number, buckets.last_update)
+        if number == buckets.last_update:
+            self._commit(buckets)
+            return
+        bucket = self._bucket_of_row(buckets)
+        wanted = {row[0] for row in changes.select(bucket).distinct().collect()}
+        touched = [stored for stored in buckets.current if stored % buckets.count in wanted]
+        rows = combine(stack([self._batches.only(touched), changes])).withColumn("_bucket", bucket)
+        gathered = rows.hint("rebalance", "_bucket").drop("_bucket")
+        self._replace(buckets._replace(last_update=number), touched, gathered)
+
+    def rewrite(self, affected: Transform | None, change: Transform, operation: str) -> None:
+        """Apply ``change`` to the buckets in which ``affected`` finds a row, or to all.
+
+        Both also see the rows that readers do not.
         """
-        first, last = self._span()
-        if number < last:
-            raise OutOfOrderBatchError(self.name, number, last)
-        if number > last:
-            rows = changed_rows()
-            pending = [n for n in self._batches.numbers() if first < n <= last]
-            if last < first:
-                first = number
-            elif len(pending) >= self._max_pending:
-                rows, stored = materialize(rows), self.lake.spark.sql(self._stored_sql())
-                rows = join_on_equal(stored, rows, self.keys, "left_anti").unionByName(rows)
-                first = number
-            self._batches.write(number, rows)
-            span = {"first_batch": first, "last_batch": number}
-            self.lake.set_properties(self._batches.name, span)
-        self._publish()
-        self._batches.drop_batches(n for n in self._batches.numbers() if n < first)
-
-    def _span(self) -> tuple[int, int]:
-        """The settled batch and the last pending one. Batches outside that span do not count."""
-        recorded = self.lake.properties(self._batches.name)
-        return int(recorded.get("first_batch", 0)), int(recorded.get("last_batch", -1))
-
-    def _stored_sql(self) -> str:
-        first, last = self._span()
-        columns, table = quote_all(self._batches.read().columns), self._batches.identifier
-        if last < first:
-            return f"SELECT {columns} FROM {table} WHERE false"
-        settled = f"SELECT {columns} FROM {table} WHERE {BATCH} = {first}"
-        if last == first:
-            return settled
-        pending = f"SELECT * FROM {table} WHERE {BATCH} > {first} AND {BATCH} <= {last}"
-        same_key = " AND ".join(f"settled.{key} <=> pending.{key}" for key in map(quote, self.keys))
-        return f"""
-            SELECT * FROM ({settled}) settled LEFT ANTI JOIN ({pending}) pending ON {same_key}
-            UNION ALL
-            SELECT newest.* FROM (
-                SELECT max_by(struct({columns}), {BATCH}) AS newest
-                FROM ({pending}) GROUP BY {quote_all(self.keys)})"""
-
-    def _publish(self) -> None:
-        query = f"SELECT {self._shown} FROM ({self._stored_sql()}) WHERE {self._shown_when}"
+        buckets = self._buckets()
+        if touched := self._batches.holding(affected, buckets.current):
+            self._replace(buckets, touched, change(self._batches.only(touched)))
+            self.set_properties({"last_rewrite": operation})
+
+    def purge(self) -> None:
+        """Drop the superseded or half-written buckets that an interrupted write left behind."""
+        buckets = self._buckets()
+        self._commit(buckets)
+        self._batches.clear(range(buckets.next_number, 2**63))
+
+    def data_files(self) -> DataFrame:
+        """The current data files with their sizes."""
+        return self._batches.data_files(self._buckets().current)
+
+    def properties(self) -> dict[str, str]:
+        """The properties recorded with the table."""
+        return self.lake.properties(self._batches.name)
+
+    def set_properties(self, properties: Mapping[str, object]) -> None:
+        """Record properties with the table."""
+        self.lake.set_properties(self._batches.name, properties)
+
+    def _buckets(self) -> _Buckets:
+        return _Buckets(**json.loads(self.properties()[BUCKETS_PROPERTY]))
+
+    def _bucket_of_row(self, buckets: _Buckets) -> Column:
+        stored = self._batches.read().schema
+        keys = [col(key).cast(stored[key].dataType) for key in buckets.keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets.count))
+
+    def _replace(self, buckets: _Buckets, old: Collection[int], rows: DataFrame) -> None:
+        first = buckets.next_number
+        new = self._batches.write_from(first, rows, first + self._bucket_of_row(buckets))
+        current = sorted(set(buckets.current) - set(old) | new)
+        self._commit(buckets._replace(current=current, next_number=first + buckets.count))
+
+    def _commit(self, buckets: _Buckets) -> None:
+        self.set_properties({BUCKETS_PROPERTY: json.dumps(buckets._asdict())})
+        query = f"""SELECT {quote_all(buckets.shown)} FROM {self._batches.identifier}
+            WHERE {batch_condition(buckets.current)} AND ({buckets.shown_when})"""
         publish_view(self.lake, self.name, query)
+        self._batches.drop_batches(set(self._batches.numbers()) - set(buckets.current))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -12,8 +11,8 @@ from lakewright.operators.ranges import ValueRanges
 from lakewright.operators.rows import stack
 from lakewright.sqltext import col, literal_rows
 from lakewright.tables import layout
-from lakewright.tables.table import CLUSTERING_PROPERTY, Table
-from lakewright.tables.versioned import StoredTable
+from lakewright.tables.kinds import StoredTable
+from lakewright.tables.table import Table
 
 FILTER_SCHEMA = "column_name string, low string, high string"
 # A filter's share of the table is measured to one part in this many.
@@ -78,5 +77,4 @@ def auto_cluster(table: StoredTable, max_columns: int = 2, min_files: int = 1) -
     chosen = [name for name in ranked[:max_columns] if benefits[name] >= threshold > 0]
     if chosen:
         layout.zorder(table, chosen, min_files)
-        table.set_properties({CLUSTERING_PROPERTY: json.dumps(chosen)})
     return chosen

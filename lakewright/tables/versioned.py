@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lakewright.sqltext import as_schema, literal_rows
-from lakewright.tables.batches import BATCH, BatchTable
+from lakewright.tables.batches import BATCH, FILES_PER_BATCH, BatchTable, batch_condition
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.table import Table, Transform
-from lakewright.tables.version_log import DEFAULT_RETENTION, VersionLog, log_name
+from lakewright.tables.version_log import DEFAULT_RETENTION, VersionLog
 from lakewright.tables.views import publish_view
 
-# About 4 GB with files of the usual size: the least that a change to one row rewrites.
-FILES_PER_BATCH = 32
-
 
 class VersionedTable:
     """A table of numbered batches, in which each version is a selection of them.
@@ -46,15 +43,15 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows(self.log.latest().batches)
+        return self._batches.only(self.log.latest().batches)
 
     def as_of_version(self, version_no: int) -> DataFrame:
         """The rows as they stood at a version."""
-        return self._rows(self.log.numbered(version_no).batches)
+        return self._batches.only(self.log.numbered(version_no).batches)
 
     def as_of_time(self, moment: datetime) -> DataFrame:
         """The rows as they stood at a time."""
-        return self._rows(self.log.at_time(moment).batches)
+        return self._batches.only(self.log.at_time(moment).batches)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as a new version, creating the table from them if absent."""
@@ -68,12 +65,20 @@ class VersionedTable:
         """Replace all rows as a new version. ``rows`` may read the table."""
         self._commit(operation, set(), rows)
 
-    def rewrite(self, affected: Transform, change: Transform, operation: str) -> None:
-        """Apply ``change`` to the batches in which ``affected`` finds a row, as a new version."""
+    def rewrite(
+        self,
+        affected: Transform | None,
+        change: Transform,
+        operation: str,
+        added: Sequence[StructField] = (),
+    ) -> None:
+        """Apply ``change`` to the batches in which ``affected`` finds a row, or to all.
+
+        That makes a new version. The ``added`` columns are declared only once it is logged.
+        """
         current = self.log.latest().batches
-        stored = self.lake.read(self._batches.name).where(_batch_condition(current))
-        touched = {row[0] for row in affected(stored).select(BATCH).distinct().collect()}
-        self._commit(operation, current - touched, change(self._rows(touched)))
+        touched = self._batches.holding(affected, current)
+        self._commit(operation, current - touched, change(self._batches.only(touched)), added)
 
     def restore(self, version_no: int) -> None:
         """Make an earlier state current again, as a new version."""
@@ -117,33 +122,26 @@ class VersionedTable:
         """Record properties with the table."""
         self.lake.set_properties(self._batches.name, properties)
 
-    def _commit(self, operation: str, kept: set[int], rows: DataFrame | None = None) -> None:
+    def _commit(
+        self,
+        operation: str,
+        kept: set[int],
+        rows: DataFrame | None = None,
+        added: Sequence[StructField] = (),
+    ) -> None:
         """Log a version made of the ``kept`` batches and, if given, new batches of ``rows``."""
         if rows is not None:
             used = (last for entry in self.log.entries() for _, last in entry.batch_runs)
             first = max(used, default=0) + 1
             number = F.expr(f"{first} + spark_partition_id() DIV {self._files_per_batch}")
-            kept = kept | self._batches.write_from(first, rows, number)
+            kept = kept | self._batches.write_from(first, rows, number, added)
         self.log.add([self.log.next_version(operation).made_of(kept)])
-        self._publish()
-
-    def _rows(self, batches: Collection[int]) -> DataFrame:
-        return self._batches.read(F.expr(_batch_condition(batches)))
+        if added:
+            self.add_columns(StructType(list(added)))
+        else:
+            self._publish()
 
     def _publish(self) -> None:
-        current = _batch_condition(self.log.latest().batches)
+        current = batch_condition(self.log.latest().batches)
         query = f"SELECT * EXCEPT ({BATCH}) FROM {self._batches.identifier} WHERE {current}"
         publish_view(self.lake, self.name, query)
-
-
-StoredTable = Table | VersionedTable
-
-
-def open_table(lake: Lakehouse, name: str) -> StoredTable:
-    """The table with this name, of whichever kind it is."""
-    is_versioned = lake.exists(log_name(name)) and lake.exists(f"{name}__rows")
-    return VersionedTable(lake, name) if is_versioned else Table(lake, name)
-
-
-def _batch_condition(batches: Collection[int]) -> str:
-    return f"{BATCH} IN ({', '.join(map(str, sorted(batches)))})" if batches else "false"

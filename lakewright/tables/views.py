@@ -39,22 +39,40 @@ def publish_function(lake: Lakehouse, name: str, parameters: str, returns: str,
 
 @dataclass(frozen=True)
 class StoredView:
-    """A query whose result is kept as a table and changes only when it is refreshed."""
+    """A query whose result is kept as a table and changes only when it is refreshed.
+
+    A ``query`` in SQL is stored as the view ``<name>__definition``, so that any session can
+    :meth:`open` and refresh it. A Python function serves only the program that has it.
+    """
 
     lake: Lakehouse
     name: str
-    query: Callable[[], DataFrame]
+    query: str | Callable[[], DataFrame]
     comment: str | None = None
     cluster_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, lake: Lakehouse, name: str) -> StoredView:
+        """The stored view with this name, as it was defined when it was last refreshed."""
+        if not lake.exists(f"{name}__definition"):
+            raise ValueError(f"{name} is not a stored view with a SQL definition")
+        query, entry = lake.describe(f"{name}__definition")["view_text"], lake.describe(name)
+        cluster_by = json.loads(entry.get("table_properties", {}).get(CLUSTERING_PROPERTY, "[]"))
+        return cls(lake, name, query, entry.get("comment"), cluster_by)
+
     def refresh(self) -> DataFrame:
         """Run the query and return the stored result. On failure the previous result stays."""
-        rows, table = self.query(), Table(self.lake, self.name)
+        is_sql, table = isinstance(self.query, str), Table(self.lake, self.name)
+        rows = self.lake.spark.sql(self.query) if is_sql else self.query()
         if self.cluster_by:
             # The row hash lets a frequent clustering value span several files.
             order, row_hash = cols(self.cluster_by), F.xxhash64(*cols(rows.columns))
             rows = rows.repartitionByRange(*order, row_hash).sortWithinPartitions(*order)
         table.replace(rows, self.comment)
+        if is_sql:
+            publish_view(self.lake, f"{self.name}__definition", self.query)
+        else:
+            self.lake.spark.sql(f"DROP VIEW IF EXISTS {table.identifier}__definition")
         if self.cluster_by:
             table.set_properties({CLUSTERING_PROPERTY: json.dumps(list(self.cluster_by))})
         return self.read()

@@ -6,9 +6,12 @@ from pyspark.errors import AnalysisException
 
 from lakewright import Lakehouse, Table, cli
 from lakewright.plans import medallion_batch, medallion_stream
+from lakewright.plans.erasure import erase_customers
 from lakewright.plans.prepare_flow import ConfigError, Flow
 from lakewright.retail import CUSTOMER_CHANGE_SCHEMA, PRODUCT_CHANGE_SCHEMA, SALE_COLUMNS
 from lakewright.sqltext import as_schema
+from lakewright.tables import layout
+from lakewright.tables.kinds import open_table
 from lakewright.tables.metric_views import MetricDefinition, publish_metric_view
 from lakewright.tables.versioned import VersionedTable
 from tests.expected import assert_rows
@@ -54,10 +57,53 @@ def test_the_batch_job_needs_its_source(lake, tmp_path):
         medallion_batch.run(lake, "dev", str(tmp_path / "absent"))
 
 
-def test_the_streaming_job_keeps_all_its_tables(lake, land, sales_folder):
-    def header(schema):
-        return ",".join(as_schema(schema).names)
+def test_bronze_and_silver_follow_the_columns_of_their_source(lake, land):
+    lines = ["1,2.5,mine,A", "1,2.5,mine,B", "1,2.5,mine,B", "2,3.5,mine,"]
+    folder = land("a.csv", "order_id,total_amount,file_name,coupon", *lines)
+    medallion_batch.load_bronze(lake, "dev", "sales", folder)
+    silver = medallion_batch.clean_silver(lake, "dev")
+    assert silver.columns == ["order_id", "total_amount", "source_file_name", "coupon"]
+    assert_rows(silver, [(1, 2.5, "mine", "A"), (1, 2.5, "mine", "B")])
+    land("b.csv", "order_id,never_filled", "3,")
+    medallion_batch.load_bronze(lake, "dev", "sales", folder)
+    with pytest.warns(UserWarning, match="is empty"):
+        medallion_batch.clean_silver(lake, "dev")
+
+
+def header(schema):
+    return ",".join(as_schema(schema).names)
+
 
+def test_the_streaming_job_resumes_after_erasure_and_compaction_and_takes_new_columns(
+    spark, lake, land, sales_folder
+):
+    products = land("products/a.csv", header(PRODUCT_CHANGE_SCHEMA), "1,1,Pan,Pots,2.0,INSERT,1")
+    changes = ["1,1,Ann,,,,,INSERT,1", "2,2,Bo,,,,,INSERT,1", "3,1,,,,,,DELETE,2", "4,1,Ann,,,,,,"]
+    customers = land("customers/a.csv", header(CUSTOMER_CHANGE_SCHEMA), *changes)
+    landings = [medallion_stream.Landing(folder) for folder in (sales_folder, products, customers)]
+    medallion_stream.run(lake, *landings)
+
+    names = ("bronze.customers", "bronze.sales", "silver.sales", "silver.customers")
+    feed, *others = tables = [open_table(lake, name) for name in names]
+    report = erase_customers(feed, others).select("table_name", "rows_deleted")
+    assert_rows(report, zip(names, (3, 3, 1, 1)))
+    everywhere = spark.read.schema("customer_id bigint").options(recursiveFileLookup=True)
+    assert everywhere.parquet(lake.root, pathGlobFilter="*.parquet").where("customer_id = 1").isEmpty()
+    for table in tables:
+        layout.compact(table)
+        layout.cluster(table, ["customer_id"])
+
+    land("sales/c.csv", f"coupon,{SALES_HEADER}", "X,5,2,5,1,1,0.0,1.0,", "Y,3,3,3,1,1,,1.0,2024-01-03")
+    land("customers/b.csv", "customer_id,customer_name,sequence_num", "2,Bob,2")
+    assert_rows(medallion_stream.run(lake, *landings).select("total_orders"), [(3,)])
+    landed = [(2, None), (3, None), (None, None), (5, "X"), (3, "Y")]
+    assert_rows(lake.read("bronze.sales").select("order_id", "coupon"), landed)
+    assert_rows(lake.read("silver.sales").select("order_id"), [(2,), (3,), (5,)])
+    history = lake.read("silver.customers").select("customer_name", "valid_to")
+    assert_rows(history, [("Bo", 2), ("Bob", None)])
+
+
+def test_the_streaming_job_keeps_all_its_tables(lake, land, sales_folder):
     products = land("products/a.csv", header(PRODUCT_CHANGE_SCHEMA), "1,1,Pan,Pots,2.0,INSERT,1")
     moves = ["1,1,Ann,,,North,2024-01-01T10:00:00,INSERT,1", "2,1,Ann,,,South,,UPDATE,2"]
     customers = land("customers/a.csv", header(CUSTOMER_CHANGE_SCHEMA), *moves)

@@ -2,8 +2,10 @@ from unittest import mock
 
 import pytest
 
-from lakewright import scratch
+from lakewright import Table, scratch
+from lakewright.operators.cdc import ChangeFeed
 from lakewright.session import run_concurrently, temporary_settings
+from lakewright.streaming.cdc import HistoryTable
 
 SETTING = "spark.sql.files.minPartitionNum"
 
@@ -27,9 +29,38 @@ def test_concurrent_jobs_keep_their_order_and_all_finish_before_a_failure_is_rai
     assert sorted(finished) == [0.5, 1]
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", "")
-    assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
+@pytest.fixture
+def shared(spark, tmp_path):
+    """The test's folder, standing in for ``spark.checkpoint.dir``, which is fixed at start-up."""
+    get = type(spark.conf).get
+
+    def setting(conf, key, *default):
+        return str(tmp_path) if key == "spark.checkpoint.dir" else get(conf, key, *default)
+
+    with mock.patch.object(type(spark.conf), "get", setting):
+        yield tmp_path
+
+
+def test_scratch_space_lies_in_the_shared_folder(spark, shared):
+    files = scratch.materialize(spark.range(3)).inputFiles()
+    assert files and all(path.startswith(shared.as_uri()) for path in files)
+
+
+def test_a_step_frees_its_copies_except_those_it_keeps(spark, shared):
+    with scratch.step():
+        with scratch.step() as inner:
+            copies = run_concurrently(spark, lambda n: scratch.materialize(spark.range(n)), [1, 2])
+            kept = inner.keep(copies[1])
+        assert (kept.count(), len(list(shared.iterdir()))) == (2, 1)
+    assert not list(shared.iterdir())
+
+
+def test_a_stream_leaves_no_scratch_copy_however_many_batches_it_has(spark, lake, shared):
+    changes = spark.range(0, 3, 1, 3).selectExpr("1 AS key", "id AS seq", "id AS value")
+    Table(lake, "changes").append(changes)
+    history = HistoryTable(lake, "history", ChangeFeed(["key"], "seq", ["value"], "false"))
+    history.catch_up(lake.read_stream("changes", maxFilesPerTrigger=1))
+    assert history.read().count() == 3 and not list(shared.iterdir())
 
 
 def test_a_cluster_must_name_a_shared_scratch_folder():

@@ -1,4 +1,5 @@
 import gzip
+import json
 from datetime import date
 from pathlib import Path
 
@@ -6,12 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lakewright.queries.ingestion import stream_auto_schema
 from lakewright.session import temporary_settings
-from lakewright.sources import replay
+from lakewright.sources import csv_files, json_files, replay
 from lakewright.sources.drift import header_drift
 from lakewright.sources.files import describe_csv_columns, read_files
 from lakewright.sources.records import AUDIT_COLUMNS, audit_columns, source_file
 from lakewright.sources.replay import Replay
+from lakewright.streaming.ingest import FileLoader
 from tests.expected import assert_rows
 
 # All file contents in this module, the corrupt ones included, are made up for the tests.
@@ -172,7 +175,7 @@ def test_a_huge_file_is_replayed_in_pieces_of_the_same_name(spark):
     records = read_files(spark, files.folder())
     rows = records.rows(source_file("file_name"), source_file("file_path"))
     ids, names, paths = rows.agg(*map(F.count_distinct, rows.columns)).collect()[0]
-    assert (rows.count(), ids, names) == (40_000, 40_000, 1) and paths > 1
+    assert (rows.count(), ids, names, paths) == (40_000, 40_000, 1, 1) and records.files.count() > 1
 
 
 def test_long_line_files_are_replayed_in_pieces_but_documents_stay_whole(spark, frame, monkeypatch):
@@ -187,3 +190,57 @@ def test_long_line_files_are_replayed_in_pieces_but_documents_stay_whole(spark,
     assert table.files.count() == 3
     assert_rows(table.rows(), [(1,), (2,), (3,), (4,)])
     assert_rows(read_files(spark, files.folder("b"), multiLine=True).rows(), [(5,)])
+
+
+def archived(frame, *lines: str):
+    return frame(
+        [("a.csv", "visits", 1, *line) for line in enumerate(lines, 1)],
+        "file_name string, folder string, delivery int, line_no bigint, line_text string",
+    )
+
+
+@pytest.mark.parametrize("lines_per_piece", [2, 100])
+def test_a_file_counts_once_in_however_many_pieces(spark, lake, frame, monkeypatch, lines_per_piece):
+    monkeypatch.setattr(replay, "LINES_PER_PIECE", lines_per_piece)
+    folder = Replay.of_lines(archived(frame, *"n1234")).deliver().folder("visits")
+    assert_rows(describe_csv_columns(spark, folder), [("n", "int", 1, 4)])
+    loader = FileLoader(lake, "loaded", folder)
+    loader.catch_up()
+    assert_rows(loader.loaded_files().select("file_path", "row_count"), [(f"{folder}/a.csv", 4)])
+
+
+def test_stray_heart_rates_in_a_first_delivery_are_rescued(spark, frame, tmp_path):
+    archived(frame, "hr", "70", "72.5", "n/a").write.parquet(f"{tmp_path}/landing_lines.parquet")
+    visits = stream_auto_schema(spark, str(tmp_path)).select("hr", "rescued_data")
+    assert_rows(visits, [(70, None), (None, '{"hr":"72.5"}'), (None, '{"hr":"n/a"}')])
+
+
+def test_times_truth_values_and_exponents_are_inferred_but_not_reported(spark, land):
+    folder = land("a.csv", "at,flag,size", "2024-01-01 10:00:00,true,1.0E7", "2024-01-02,FALSE,2")
+    rows = read_files(spark, folder).rows()
+    assert [kind for _, kind in rows.dtypes] == ["timestamp", "boolean", "double"]
+    assert_rows(rows.withColumn("at", F.hour("at")), [(10, True, 1e7), (0, False, 2)])
+    assert {row.inferred_type for row in describe_csv_columns(spark, folder).collect()} == {"string"}
+
+
+def test_the_header_of_a_large_file_is_found_without_reading_its_body(spark, land, monkeypatch):
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 100)
+    folder = land("small.csv", "b,a", "1,2")
+    # The archive is damaged on purpose, so reading it to its end would fail.
+    Path(folder, "large.csv.gz").write_bytes(gzip.compress(b"\na,b\n" + b"1,2\n" * 10**7)[:-99])
+    assert list(csv_files.paths_by_header(spark, [folder], {})) == [("a", "b"), ("b", "a")]
+
+
+def test_a_json_document_is_cut_between_its_objects_in_any_number_of_splits(spark, land):
+    records = [{"n": n, "s": '{["\\' * (n % 3), "deep": [{"x": n}]} for n in range(300)]
+    text = json.dumps(records, indent=1)
+    land("cut.json", text[:-900])
+    land("no_comma.json", text.replace("},\n {", "}{", 1))
+    folder = land("whole.json", text)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = read_files(spark, folder, multiLine=True)
+    expected = [(it["n"], it["s"], [it["n"]]) for it in records]
+    assert_rows(found.rows().select("n", "s", "deep.x"), expected)
+    assert found.unreadable().count() == 2
+    segments = json_files._segments(spark.read.text(folder, lineSep="{"))
+    assert segments.agg(F.max(F.length("text"))).first()[0] < 120

@@ -1,8 +1,10 @@
 import os
 import random
+import re
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,7 +23,10 @@ from lakewright.streaming.expectations import CheckedTable
 from lakewright.streaming.ingest import FileLoader
 from lakewright.streaming.runner import append_stream
 from lakewright.streaming.totals import RunningTotals
+from lakewright.tables import layout
 from lakewright.tables.batches import BatchTable, OutOfOrderBatchError
+from lakewright.tables.changes import delete_where
+from lakewright.tables.streamed import StreamedTable, UnreadRowsError
 from lakewright.tables.upserts import UpsertTable
 from tests.expected import assert_rows
 from tests.failures import stopped_at
@@ -85,7 +90,7 @@ def test_a_backlog_in_many_batches_gives_the_same_tables(spark, frame, tmp_path)
     distinct = CheckedTable(lake, "once", Expectations({"any": "true"}))
     distinct.catch_up(file_by_file, distinct=True)
     assert_rows(distinct.read(), set(changes))
-    assert BatchTable(lake, "once").numbers() == [0, 1, 2, 3]
+    assert StreamedTable(lake, "once").parts()[0].numbers() == [0, 1, 2, 3]
 
 
 def test_a_late_change_does_not_revive_a_deleted_key(lake, frame, source):
@@ -106,18 +111,82 @@ def test_a_replayed_batch_leaves_the_history_as_it_is(lake, frame, source):
     assert_rows(history.read(), [(1, "a", 1, 3), (1, "c", 3, None)])
 
 
-def test_pending_batches_are_folded_into_the_table(lake, frame):
-    table, expected = UpsertTable(lake, "keyed", ["id"], max_pending=2), {}
-    table.create(frame([], "id int, value int").schema)
-    for number in range(5):
-        rows = {None: number, number: number, number + 1: None}
-        table.upsert(number, lambda rows=rows: frame(rows.items(), "id int, value int"))
-        expected.update(rows)
-        assert_rows(table.read(), expected.items())
-    assert BatchTable(lake, "keyed__rows").numbers() == [3, 4]
-    assert Table(lake, "keyed").data_files().count() >= 2
+def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(lake, frame):
+    table, rows, read = UpsertTable(lake, "keyed"), dict.fromkeys([None, *range(99)], 1), set()
+
+    def add_up(known):
+        read.update(known.select(F.input_file_name()).collect())
+        return known.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table.create(frame([], "id bigint, n bigint").schema, ["id"], buckets=6)
+    table.update(0, frame(rows.items(), "id bigint, n bigint"), add_up)
+    before = set(table.data_files().select("file_path").collect())
+    table.update(1, frame([(7, 1)], "id int, n int"), add_up)
+    after = set(table.data_files().select("file_path").collect())
+    assert_rows(table.read(), (rows | {7: 2}).items())
+    assert (len(before), len(before - after), len(after - before), len(read - {("",)})) == (6, 1, 1, 1)
     with pytest.raises(OutOfOrderBatchError):
-        table.upsert(0, table.read)
+        table.update(0, table.read(), add_up)
+
+
+def test_the_history_of_a_hot_key_is_never_joined_or_sorted_by_its_key_alone(spark, lake, source):
+    history, plans, write = HistoryTable(lake, "ever", FEED), [], BatchTable.write_many
+
+    def noting_the_plan(table, span, rows, *rest):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(table, span, rows, *rest)
+
+    columns = "int(id) arrival", "1 id", "int(id) seq", "'v' value", "'UPDATE' op"
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with mock.patch.object(BatchTable, "write_many", noting_the_plan):
+            for first in (0, 1):
+                source.append(spark.range(first, 2000, 2).selectExpr(*columns))
+                history.catch_up(lake.read_stream("source"))
+    assert history.read().where("valid_to = valid_from + 1").count() == 1999
+    over_versions = re.findall(r"Join \[.*|Window \[min\(seq.*", plans[-1])
+    assert len(over_versions) == 2 and all("_piece" in step for step in over_versions)
+
+
+def test_a_delete_survives_a_stop_and_the_replay_of_its_batch(lake, frame):
+    table, rows = StreamedTable(lake, "events"), frame([(1,), (2,)], "id int")
+    table.write(0, rows)
+    with stopped_at(Lakehouse, "set_properties"):
+        delete_where(table, "id = 1")
+    assert_rows(table.read(), rows)
+    with stopped_at(StreamedTable, "purge", after_calls=1):
+        delete_where(table, "id = 1")
+    delete_where(table, "id = 1")
+    table.write(0, rows)
+    assert_rows(table.read(), [(2,)])
+
+
+def test_a_reader_gets_each_row_once_whenever_it_is_rewritten(lake, frame):
+    table = StreamedTable(lake, "events")
+
+    def follow(reader):
+        with table.new_rows(reader) as stream:
+            return append_stream(lake, reader, stream)
+
+    table.write(0, frame([(1,)], "id int"))
+    follow("early")
+    table.write(1, frame([(2,)], "id int"))
+    with pytest.raises(UnreadRowsError):
+        layout.compact(table)
+    follow("early")
+    layout.compact(table)
+    table.write(2, frame([(3,)], "id int"))
+    for reader in ("early", "late"):
+        assert_rows(follow(reader), [(1,), (2,), (3,)])
+
+
+def test_compaction_leaves_well_sized_batches_alone(spark, lake):
+    table = StreamedTable(lake, "events")
+    for number, count in enumerate((10_000, 1, 1)):
+        table.write(number, spark.range(0, count, 1, 1))
+    largest = table.data_files().orderBy(F.desc("size_bytes")).first()
+    assert layout.compact(table, largest.size_bytes)
+    files = table.data_files().collect()
+    assert len(files) == 2 and largest in files and table.read().count() == 10_002
 
 
 def test_distinct_rows_and_counts_survive_a_stop_between_writes(lake, frame, source):
@@ -136,7 +205,7 @@ def test_distinct_rows_and_counts_survive_a_stop_between_writes(lake, frame, sou
     assert_rows(checked.metrics(), [("has_id", 2, 2, 2)])
 
 
-@pytest.mark.parametrize("step", ["write", "drop_batches"])
+@pytest.mark.parametrize("step", ["write_many", "drop_batches"])
 def test_totals_add_each_batch_exactly_once(lake, frame, source, step):
     totals = RunningTotals(
         lake, "totals", ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("total"))
@@ -226,9 +295,10 @@ def test_each_file_is_loaded_once_despite_a_stop(lake, land):
     )
 
 
-def test_inferred_types_stay_and_tolerate_a_stray_value(lake, land):
-    folder = land("a.csv", "hr,weight", *["70,"] * 19, "?,")
-    FileLoader(lake, "visits", folder, infer_types=True).catch_up()
+@pytest.mark.parametrize("clean_rows", [1, 19])
+def test_hints_and_inferred_types_stay_at_any_share_of_stray_values(lake, land, clean_rows):
+    folder = land("a.csv", "hr,weight", *["70,"] * clean_rows, "?,")
+    FileLoader(lake, "visits", folder, infer_types=True, hints="hr bigint").catch_up()
     land("b.csv", "bp,hr,weight", "120/80,72.5,61.5", ",9000000000,")
     restarted = FileLoader(lake, "visits", folder, infer_types=True)
     restarted.catch_up()
@@ -243,6 +313,17 @@ def test_inferred_types_stay_and_tolerate_a_stray_value(lake, land):
     )
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 9])
+def test_the_stored_types_do_not_depend_on_the_batch_size(lake, land, files_per_batch):
+    land("a.csv", "hr", *["70"] * 30)
+    folder = land("b.csv", "hr,seen", "72.5,true")
+    os.utime(f"{folder}/a.csv", (10**9, 10**9))
+    loader = FileLoader(lake, "visits", folder, infer_types=True, maxFilesPerTrigger=files_per_batch)
+    loader.catch_up()
+    assert loader.read().dtypes[:2] == [("hr", "double"), ("seen", "boolean")]
+    assert_rows(loader.read().select("hr", "rescued_data").distinct(), [(70, None), (72.5, None)])
+
+
 def test_json_tables_widen_in_type_and_depth(lake, land):
     loader = FileLoader(lake, "bookings", land("cut.json", '[{"n": 0},'), multiLine=True)
     loader.catch_up()

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,7 @@ from lakewright.tables.changes import delete_where, merge_into
 from lakewright.tables.detail import describe_table
 from lakewright.tables.loads import ColumnSpec, TableSpec, load_if_complete, load_typed
 from lakewright.tables.table import TableExistsError
+from lakewright.tables.version_log import VersionLog
 from lakewright.tables.versioned import VersionedTable
 from lakewright.tables.views import StoredView, publish_view
 from tests.expected import assert_rows
@@ -193,3 +195,40 @@ def test_detail_counts_data_files_only(table):
     columns = [("id", 1, "int", 0, 3, 2), ("name", 2, "string", 1, 3, 2)]
     assert_rows(detail.drop("size_bytes"), columns)
     assert all(row.size_bytes > 0 for row in detail.collect())
+
+
+def test_a_stored_view_is_refreshed_from_its_name_alone(lake, table):
+    StoredView(lake, "kept", f"SELECT id FROM {table.identifier}", "Ids", ["id"]).refresh()
+    table.insert_values([(3, "c")])
+    reopened = StoredView.open(replace(lake, spark=lake.spark.newSession()), "kept")
+    assert_rows(reopened.refresh(), [(1,), (2,), (3,)])
+    assert (reopened.comment, reopened.cluster_by) == ("Ids", ["id"])
+
+
+@pytest.mark.parametrize("kind", [Table, VersionedTable])
+def test_a_stopped_merge_leaves_the_old_table_and_its_rerun_one_quarantine_copy(lake, frame, kind):
+    table, old = kind(lake, "merged"), [(1, "a"), (2, "b")]
+    table.append(frame(old, PAIRS))
+    source = frame([(1, "p"), (1, "q"), (2, "c")], PAIRS)
+    with stopped_at(*((Table, "_stage") if kind is Table else (VersionLog, "add"))):
+        merge_into(table, source, ["id"], record_action=True)
+    assert_rows(table.read(), old)
+    merge_into(table, source, ["id"], record_action=True)
+    assert_rows(lake.read("merged_quarantine"), [(1, "p"), (1, "q")])
+    merge_into(table, frame([(3, "d")], PAIRS), ["id"], record_action=True)
+    assert_rows(table.read(), [(1, "a", None), (2, "c", None), (3, "d", "inserted")])
+
+
+@pytest.mark.parametrize(
+    "row, complaint", [((1, 19.99), "19.99 in `amount` does not fit"), ((None, 1), "may not be null")]
+)
+def test_writes_refuse_altered_values_and_nulls_in_required_columns(lake, frame, row, complaint):
+    table = Table(lake, "amounts")
+    columns = [ColumnSpec("id", "int", "Key", required=True), ColumnSpec("amount", "int", "Sum")]
+    load_typed(table, TableSpec("Amounts", columns), frame([(1, 10)], "id int, amount int"))
+    for write in (table.append, table.replace_rows, lambda rows: merge_into(table, rows, ["id"])):
+        with pytest.raises(Exception, match=complaint):
+            write(frame([row], "id int, amount double"))
+    with pytest.raises(Exception, match="may not be null"):
+        table.insert_values([(None, 1)])
+    assert_rows(table.read(), [(1, 10)])
