@@ -62,19 +62,34 @@ class Export:
         self._options = FILE_TYPES[file_type]
 
     def write(self, rows: DataFrame, max_rows: int | None = None) -> None:
-        """Export ``rows`` in place of an earlier export. Any other folder is left untouched."""
+        """Export ``rows`` in place of an earlier export. Any other folder is left untouched.
+
+        The new files are written beside the folder first, so if that fails, the earlier export
+        stays as it was.
+        """
         if self._earlier_export() and set(rows.inputFiles()) & set(self._stored_files()):
             raise ExportError(f"{self.path} cannot be replaced by rows that are read from it")
         self._check_room(rows, 0, max_rows)
         cells = self._as_cells(rows)
         manifest = {"file_type": self.file_type, "schema": cells.schema.jsonValue()}
-        filesystem.write_text(self.spark, self._manifest_path, json.dumps(manifest))
-        cells.write.save(self.path, self.file_type, "overwrite", **self._options)
+        staging = filesystem.TemporaryFolder(self.spark, self.path.rpartition("/")[0])
+        try:
+            cells.write.save(staging.path, self.file_type, "append", **self._options)
+            staged = filesystem.glob(self.spark, f"{filesystem.escape_glob(staging.path)}/part-*")
+            filesystem.write_text(self.spark, self._manifest_path, json.dumps(manifest))
+            # Overwriting with no partitions leaves the folder without any data file.
+            nothing = self.spark.range(0).withColumn("partition", F.lit(0))
+            nothing.write.partitionBy("partition").save(self.path, self.file_type, "overwrite")
+            moves = [(file, file.rpartition("/")[2]) for file in staged]
+            filesystem.move_files(self.spark, self.path, moves)
+        finally:
+            staging.remove()
 
     def append(self, rows: DataFrame, max_rows: int | None = None) -> None:
         """Add rows that have the export's columns, in any order. The export's order is kept.
 
-        With ``max_rows``, an append that would take the export past that size is refused.
+        With ``max_rows``, an append that would take the export past that size is refused. One with
+        a value that the type of its column would alter fails and adds nothing.
         """
         if not self._earlier_export():
             self.write(rows, max_rows)
@@ -84,7 +99,7 @@ class Export:
             raise ExportError(f"{self.path} has the columns {exported.columns}, not {rows.columns}")
         if max_rows is not None:
             self._check_room(rows, exported.count(), max_rows)
-        cells = conform(self._as_cells(rows), exported.schema)
+        cells = conform(self._as_cells(rows), exported.schema, exact=True)
         cells.write.save(self.path, self.file_type, "append", **self._options)
 
     def read(self) -> DataFrame:

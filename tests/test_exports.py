@@ -8,6 +8,7 @@ import pytest
 
 from lakewright.sinks.exports import Export, ExportError
 from tests.expected import assert_rows
+from tests.failures import STOP, failing
 
 
 @pytest.fixture
@@ -90,3 +91,20 @@ def test_other_folders_are_never_overwritten(spark, export, tmp_path):
 def test_bad_names_and_types_are_refused(spark, tmp_path, name, file_type):
     with pytest.raises(ExportError):
         Export(spark, str(tmp_path), name, file_type)
+
+
+def test_an_append_that_would_alter_a_value_adds_nothing(export, frame):
+    export.write(frame([(1,)], "n int"))
+    with pytest.raises(Exception, match="2.75 in `n` does not fit"):
+        export.append(frame([(3.0,), (2.75,)], "n double"))
+    export.append(frame([(2.0,)], "n double"))
+    assert_rows(export.read(), [(1,), (2,)])
+
+
+def test_a_failed_export_leaves_the_earlier_one(export, frame, tmp_path):
+    export.write(frame([(1,)], "n int"))
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(Exception, match=STOP):
+        export.write(failing(frame([("x",)], "other string")))
+    assert_rows(export.read(), [(1,)])
+    assert sorted(tmp_path.rglob("*")) == before
