@@ -36,11 +36,11 @@ def forecast_units(
     history = materialize(
         daily_units(sales.where(F.col("order_date").between(first, last)))
         .join(stores, "store_key", "left_semi")
-        .where(F.col("units") > 0)
     )
     recency = F.pow(0.5, F.datediff(F.lit(last), "sales_day") / SHARE_HALF_LIFE_DAYS)
-    weight = F.sum(F.col("units") * recency)
-    total_weight = history.agg(weight).collect()[0][0]
+    weight = F.greatest(F.sum(F.col("units") * recency), F.lit(0.0)).alias("weight")
+    weights = history.groupBy("store_key").agg(weight)
+    total_weight = weights.agg(F.sum("weight")).collect()[0][0]
     ahead = _days(last + timedelta(days=1), last + timedelta(days=days_ahead))
     if not total_weight:
         return stores.select("store_key", ahead, F.lit(0.0).alias("forecast_units"))
@@ -50,14 +50,14 @@ def forecast_units(
         spark.range(0, 1, 1, 1)
         .select(_days(first, last))
         .join(chain_totals, "sales_day", "left")
-        .select("sales_day", F.sqrt(F.zeroifnull("units")).alias("label"))
+        .select("sales_day", F.sqrt(F.greatest("units", F.lit(0))).alias("label"))
     )
     regression = LinearRegression(solver="normal", regParam=REGULARIZATION)
     model = regression.fit(materialize(chain).withColumn("features", _features(last)))
     # The mean of a square is the square of the mean plus the variance.
     chain_units = F.greatest("prediction", F.lit(0.0)) ** 2 + model.summary.meanSquaredError
 
-    shares = history.groupBy("store_key").agg((weight / total_weight).alias("share"))
+    shares = weights.withColumn("share", F.col("weight") / total_weight)
     future = stores.join(shares, "store_key", "left").select("store_key", "share", ahead)
     return model.transform(future.withColumn("features", _features(last))).select(
         "store_key", "sales_day", (F.zeroifnull("share") * chain_units).alias("forecast_units")

@@ -12,7 +12,7 @@ from lakewright.plans import star_schema
 from lakewright.queries import star as queries
 from lakewright.queries.datasets import TRADING_PERIOD, dataset, staged_extracts
 from lakewright.reports.inventory import roll_forward
-from lakewright.star import dimensions, facts, seeded
+from lakewright.star import dimensions, facts
 from lakewright.star.model import TABLES
 from tests.expected import assert_rows
 
@@ -107,11 +107,13 @@ def test_book_stock_carries_on_from_zero(frame):
 def test_seeded_customers_follow_their_chances(spark, small_data):
     rows = queries.seeded_customer_attributes(spark, small_data).collect()
     assert len(rows) == dataset(spark, small_data, "stage_customers").count()
-    assert_likely([row.segment for row in rows], seeded.SEGMENTS)
+    segments = {"Consumer": 0.6, "Small Business": 0.3, "Enterprise": 0.1}
+    regions = ("North America", "Europe", "APAC", "LATAM")
+    assert_likely([row.segment for row in rows], segments)
     assert_likely([row.signup_date.year for row in rows], {2024: 366 / 731, 2025: 365 / 731})
     assert_likely(
         [(row.segment, row.region) for row in rows],
-        {(s, r): chance / 4 for s, chance in seeded.SEGMENTS.items() for r in seeded.REGIONS},
+        {(s, r): chance / 4 for s, chance in segments.items() for r in regions},
     )
 
 
@@ -144,7 +146,8 @@ def test_sampled_returns_come_from_distinct_complete_lines(request, spark, data)
         for units in {min(line.quantity, draw) for draw in (1, 2, 3)}
     )
     assert Counter(row[1:7] for row in returns) <= possible
-    assert_likely([row.return_reason for row in returns], dict.fromkeys(seeded.RETURN_REASONS, 0.2))
+    reasons = "Defective", "Wrong Item", "No Longer Needed", "Better Price Found", "Damaged in Transit"
+    assert_likely([row.return_reason for row in returns], dict.fromkeys(reasons, 0.2))
 
 
 def test_the_seeded_schema_has_the_size_of_the_real_one(spark, tiny_data):
