@@ -25,8 +25,8 @@ from lakewright.operators.lookups import look_up
 from lakewright.scratch import materialize
 from lakewright.sqltext import col
 
-PIECES = """doc_id long, start long, length long, token_ids array<int>, doc_tokens long,
-    sequence_id long, offset long"""
+PIECES = """doc_id long, start long, length long, token_ids {}, doc_tokens long, sequence_id long,
+    offset long"""
 MAX_BLOCKS = 1 << 16
 SAMPLES_PER_BLOCK = 16
 # A task packs at most this much text in one go, however large its block is.
@@ -94,7 +94,10 @@ def cut_places(
 
 
 def _pack_block(
-    tokenizer: Broadcast[WordTokenizer], rules: PackingRules, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast[WordTokenizer],
+    rules: PackingRules,
+    as_bytes: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     sequences = 0
     for docs in rebatched(batches, "text", RUN_BYTES):
@@ -113,7 +116,7 @@ def _pack_block(
                 "doc_id": docs["doc_id"].combine_chunks().take(doc),
                 "start": starts - offsets[doc],
                 "length": np.diff(bounds),
-                "token_ids": arrays.list_array(ids, bounds),
+                "token_ids": (arrays.binary_array if as_bytes else arrays.list_array)(ids, bounds),
                 "doc_tokens": np.diff(offsets)[doc],
                 "sequence_id": (docs["block"][0].as_py() << _BLOCK_SHIFT) + sequences + sequence,
                 "offset": starts - cuts[sequence],
@@ -151,6 +154,7 @@ def pack_documents(
     doc_id: str = "doc_id",
     text: str = "text",
     block_bytes: int = 3 << 20,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """Tokenize the documents and pack them in the order of their ids, with one shuffle.
 
@@ -158,6 +162,7 @@ def pack_documents(
     ``start`` (the document's ids before the piece), ``length``, ``token_ids``, ``doc_tokens``,
     ``sequence_id`` and ``offset`` in that sequence. Sequence ids ascend with the documents but leap
     between blocks; ``number_sequences`` closes the gaps. The input's partitioning changes nothing.
+    With ``as_bytes``, the ids are little-endian 32-bit integers, as a training job maps them.
 
     A null or empty text is a document of just the end id, and a long one spans many sequences.
     Every row is packed, also a repeated one. Rows with equal ids follow each other in the order of
@@ -170,11 +175,12 @@ def pack_documents(
         {"place": F.coalesce("doc_id", F.lit(2**63 - 1)), "draw": F.xxhash64("doc_id", "text")}
     )
     bounds, share = _block_bounds(rows, block_bytes), spark.sparkContext.broadcast
+    pack = partial(_pack_block, share(tokenizer), rules, as_bytes)
     return (
         rows.withColumn("block", _block_of(share(bounds)) if len(bounds) else F.lit(0))
         .repartitionById(len(bounds) + 1, F.col("block"))
         .sortWithinPartitions("place", "draw")
-        .mapInArrow(partial(_pack_block, share(tokenizer), rules), PIECES)
+        .mapInArrow(pack, PIECES.format("binary" if as_bytes else "array<int>"))
     )
 
 

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
-from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,15 +54,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def _digest_of_ids(spark: SparkSession, digest: Callable[[bytes], object], result: str) -> Column:
-    """A digest of ``token_ids`` as little-endian 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, offsets = arrays.flat_list(lists)
-        ids = ids.astype("<u4")
-        return pa.array([digest(ids[start:end]) for start, end in zip(offsets, offsets[1:])])
-
-    return vectorised(spark, digests, result)("token_ids")
+def _sha256_of_ids(lists: pa.Array) -> pa.Array:
+    """The digest of each list as little-endian 32-bit integers."""
+    ids, offsets = arrays.flat_list(lists)
+    parts = np.split(ids.astype("<u4"), offsets[1:])[:-1]
+    return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +103,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_tokens(encode_texts(docs, codec), codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(spark, lambda it: hashlib.sha256(it).hexdigest(), "string").alias("ids_sha256"),
+        vectorised(spark, _sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -122,8 +117,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
     tokenizer = WordTokenizer.from_file(tokenizer_file(WORD_VOCABULARY))
-    pieces = pack_documents(dataset(spark, data_dir, "documents"), tokenizer)
-    checksum = _digest_of_ids(spark, zlib.crc32, "long").alias("ids_crc32")
+    pieces = pack_documents(dataset(spark, data_dir, "documents"), tokenizer, as_bytes=True)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
     return number_sequences(
         pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
     )

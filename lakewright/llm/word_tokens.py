@@ -15,7 +15,7 @@ from lakewright.llm import arrays
 
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 48
-WORDS_PER_CALL = 500
+WORDS_PER_CALL = 200
 # A word, with the white space after it, that ends a sentence or a line.
 SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*\s*$|\n"""
 
@@ -29,7 +29,10 @@ class Tokenized(NamedTuple):
 
 
 class WordTokenizer:
-    """A ``tokenizers`` definition that drops white space, applied once to each distinct word."""
+    """A ``tokenizers`` definition, applied once to each distinct word.
+
+    It must drop white space, and keep a full stop or comma apart from the letters before it.
+    """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
@@ -37,8 +40,13 @@ class WordTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._known: dict[bytes, bytes] = {}
-        whole = self._tokenizer.encode(" One\ttwo,  three.\n", add_special_tokens=False).ids
-        if np.array(whole, np.int32).tobytes() != b"".join(self._encode([b"One", b"two,", b"three."])):
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[it for token, it in vocabulary.items() if token.endswith(suffix)]] = True
+        probe = " One\ttwo,  three.\n"
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        if self.tokenize(pa.array([probe])).ids.tolist() != whole:
             raise ValueError("the tokenizer must drop white space and encode words by themselves")
 
     @classmethod
@@ -52,7 +60,10 @@ class WordTokenizer:
     def tokenize(self, texts: pa.Array | pa.ChunkedArray) -> Tokenized:
         """The ids that the tokenizer gives each whole text, with no special tokens added."""
         content, offsets = arrays.flat_bytes(texts)
-        starts, _, text_offsets = arrays.word_spans(~arrays.is_white_space(content), offsets)
+        marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+        after_letter = marks[(content[marks - 1] | 32) - np.uint8(ord("a")) < 26]
+        starts = arrays.word_spans(~arrays.is_white_space(content), np.append(offsets, after_letter))[0]
+        text_offsets = np.searchsorted(starts, offsets)
         words = arrays.binary_array(content, np.append(starts, len(content))).dictionary_encode()
         packed, word_offsets = arrays.flat_bytes(self._look_up(words.dictionary).take(words.indices))
         word_offsets //= 4
@@ -64,18 +75,28 @@ class WordTokenizer:
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False)
+        trimmed = pc.ascii_rtrim_whitespace(distinct.view(pa.string())).view(pa.binary())
+        trimmed = trimmed.dictionary_encode()
+        words = trimmed.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, words))
-        for new in batched((at for at, ids in enumerate(packed) if ids is None), WORDS_PER_CALL):
-            for at, ids in zip(new, self._encode([words[at] for at in new])):
-                packed[at] = ids
+        new = {at: words[at].decode(errors="replace") for at, ids in enumerate(packed) if ids is None}
+        for places in batched(sorted(new, key=lambda at: new[at].isalpha()), WORDS_PER_CALL):
+            ids, ends = self._encode([new[at] for at in places])
+            content, ends = ids.tobytes(), (4 * ends).tolist()
+            for at, start, end in zip(places, [0, *ends], ends):
+                packed[at] = content[start:end]
                 if len(words[at]) <= LONGEST_REMEMBERED:
-                    self._known[words[at]] = ids
-        return pa.array(packed, pa.large_binary())
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.int32).tobytes()
-        cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        return [packed[start:end] for start, end in zip(cuts, cuts[1:])]
+                    self._known[words[at]] = packed[at]
+        return pa.array(packed, pa.large_binary()).take(trimmed.indices)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, end to end, and where each word's ids end."""
+        if all(map(str.isalpha, words)):
+            # One text is twice as fast as a list, and serves if each word has just one last token.
+            (joined,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(joined.ids, np.int32)
+            if len(ends := np.flatnonzero(self._ends_word[ids]) + 1) == len(words):
+                return ids, ends
+        listed = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(listed.word_ids, np.arange(len(words)), "right")
+        return np.array(listed.ids, np.int32), ends
