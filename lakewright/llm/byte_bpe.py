@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from lakewright.llm import arrays
+from lakewright.llm.frames import with_fields
 from lakewright.llm.workers import vectorised
 from lakewright.sqltext import col
 
@@ -188,3 +189,20 @@ def decode_tokens(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids")
     shared = spark.sparkContext.broadcast(codec)
     decode = vectorised(spark, lambda lists: shared.value.decode_all(lists), "binary")
     return rows.withColumn("decoded", decode(col(ids)))
+
+
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """``encode_texts`` and ``decode_tokens`` in one pass, for a corpus that is checked as it is made.
+
+    Adds ``token_bytes``, the ids as little-endian 32-bit integers, and what they give when
+    ``decoded``. Both are empty for a null or empty text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode_all(texts)
+        packed = arrays.binary_array(*arrays.flat_list(ids))
+        return arrays.struct_array(token_bytes=packed, decoded=shared.value.decode_all(ids))
+
+    result = vectorised(docs.sparkSession, both_ways, "token_bytes binary, decoded binary")
+    return with_fields(docs, result(col(text)))

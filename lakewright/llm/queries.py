@@ -6,16 +6,12 @@ compared row by row.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.llm import arrays
-from lakewright.llm.byte_bpe import BytePairCodec, decode_tokens, encode_texts
+from lakewright.llm.byte_bpe import BytePairCodec, encode_and_decode
 from lakewright.llm.frames import heavy_step
 from lakewright.llm.language import identify_language, train_language_model
 from lakewright.llm.main_text import extract_main_text
@@ -33,7 +29,6 @@ from lakewright.llm.toxicity import (
     train_toxicity_model,
 )
 from lakewright.llm.word_tokens import WordTokenizer
-from lakewright.llm.workers import vectorised
 from lakewright.queries.datasets import dataset
 from lakewright.scratch import materialize
 
@@ -54,13 +49,6 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    """The digest of each list as little-endian 32-bit integers."""
-    ids, offsets = arrays.flat_list(lists)
-    parts = np.split(ids.astype("<u4"), offsets[1:])[:-1]
-    return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by a model that never saw the ``held_out`` fifth of them."""
     docs = dataset(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, 5))
@@ -100,10 +88,10 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_VOCABULARY))
     docs = dataset(spark, data_dir, "documents")
-    return decode_tokens(encode_texts(docs, codec), codec).select(
+    return encode_and_decode(docs, codec).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        vectorised(spark, _sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
+        F.expr("length(token_bytes) DIV 4").alias("n_tokens"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

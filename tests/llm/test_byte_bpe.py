@@ -11,7 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakewright.llm import queries
-from lakewright.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode_tokens, encode_texts
+from lakewright.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    BytePairCodec,
+    decode_tokens,
+    encode_and_decode,
+    encode_texts,
+)
 from tests.expected import assert_rows
 from tests.llm.prose import words
 
@@ -56,6 +62,9 @@ def test_odd_rows_have_defined_results(table, codecs):
     docs = table([(None, text, "x") for text in texts], "doc_id long, text string, token_ids string")
     rows = decode_tokens(encode_texts(docs, codec), codec).select("token_ids", "decoded")
     assert_rows(rows, [(other.encode_ordinary(it or ""), (it or "").encode()) for it in texts])
+    at_once = encode_and_decode(docs, codec).select("token_bytes", "decoded").collect()
+    assert_rows(rows, [(np.frombuffer(ids, "<u4").tolist(), decoded) for ids, decoded in at_once])
+    assert encode_and_decode(table([]), codec).collect() == []
     assert decode_tokens(encode_texts(table([]), codec), codec).collect() == []
     assert decode_tokens(table([(None,)], "token_ids array<int>"), codec).first().decoded == b""
 
