@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lakewright.llm import arrays
 from lakewright.llm.frames import heavy_step, let, training_sample, with_fields
-from lakewright.llm.workers import ship_package, vectorised
+from lakewright.llm.workers import prepare_workers, vectorised
 from lakewright.scratch import materialize
 from lakewright.sqltext import col
 
@@ -173,7 +173,7 @@ def train_language_model(
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = docs.select(col(language).cast("string").alias("language"), col(text).alias("text"))
     with heavy_step(spark):
         sample = training_sample(rows, ["language"], bytes_per_language)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakewright.llm import arrays
 from lakewright.llm.word_tokens import WordTokenizer
-from lakewright.llm.workers import rebatched, ship_package
+from lakewright.llm.workers import prepare_workers, rebatched
 from lakewright.operators.lookups import look_up
 from lakewright.scratch import materialize
 from lakewright.sqltext import col
@@ -169,7 +169,7 @@ def pack_documents(
     a hash of their texts, and rows without an id come last. No rows give no pieces.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = docs.select(col(doc_id).cast("long").alias("doc_id"), col(text).alias("text"))
     rows = rows.withColumns(
         {"place": F.coalesce("doc_id", F.lit(2**63 - 1)), "draw": F.xxhash64("doc_id", "text")}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakewright.llm import anchors, arrays, bwt
 from lakewright.llm.anchors import Routing
 from lakewright.llm.frames import heavy_step, let, with_findings
-from lakewright.llm.workers import rebatched, ship_package
+from lakewright.llm.workers import prepare_workers, rebatched
 from lakewright.scratch import materialize
 from lakewright.session import parallelism
 from lakewright.sqltext import col
@@ -62,7 +62,7 @@ def remove_repeated_passages(
     so repeated rows get equal results. A row without an id neither loses bytes nor causes a loss.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     keys = {"doc_id": col(doc_id).cast("long"), "version": F.xxhash64(col(text))}
     rows = docs.select(*(key.alias(name) for name, key in keys.items()), col(text).alias("text"))
     rows = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= routing.window))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakewright.llm import arrays, hnsw
 from lakewright.llm.frames import heavy_step, with_findings
-from lakewright.llm.workers import ship_package
+from lakewright.llm.workers import prepare_workers
 from lakewright.operators.components import connected_components
 from lakewright.operators.lookups import look_up
 from lakewright.scratch import materialize
@@ -174,7 +174,7 @@ def find_similar_vectors(
     are linked with each other. Rows with the same id share their component.
     """
     spark = rows.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     ids, vector = col(vec_id).cast("long"), col(embedding).cast("array<double>")
     group = col(label).cast("string") if label else F.lit("")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)

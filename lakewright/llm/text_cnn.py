@@ -9,6 +9,7 @@ those.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,11 +48,14 @@ class Words(NamedTuple):
     rows: np.ndarray
     offsets: np.ndarray
 
-    def select(self, texts: np.ndarray) -> Words:
-        """The words of some of the texts."""
-        lengths = np.diff(self.offsets)[texts]
-        places = arrays.ranges(self.offsets[texts], lengths)
-        return Words(self.rows[:, places], arrays.offsets_of(lengths))
+    @classmethod
+    def joined(cls, texts: Sequence[np.ndarray]) -> Words:
+        """The rows of several texts, end to end."""
+        return cls(np.hstack(texts), arrays.offsets_of([rows.shape[1] for rows in texts]))
+
+    def split(self) -> list[np.ndarray]:
+        """The rows of each text."""
+        return np.hsplit(self.rows, self.offsets[1:-1])
 
 
 def hash_words(texts: pa.Array | pa.ChunkedArray, shape: Architecture) -> Words:
@@ -162,15 +166,15 @@ class TextCnn:
         return dense, touched[:, is_word], to_vectors[is_word]
 
 
-def _first_of_each_family(words: Words, labels: np.ndarray) -> np.ndarray:
+def _first_of_each_family(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """The texts that share no least hash of a word triple with an earlier one of their class.
 
     Near copies would otherwise make every rare word of their text look like a mark of its class.
     """
     marks = np.zeros((4, len(labels)), np.uint64)
     salts = np.arange(len(marks), dtype=np.uint64)[:, None] * arrays.GOLDEN
-    for text, (start, end) in enumerate(zip(words.offsets, words.offsets[1:])):
-        row = np.append(words.rows[0, start:end], [0, 0]).astype(np.uint64)
+    for text, rows in enumerate(texts):
+        row = np.append(rows[0], [0, 0]).astype(np.uint64)
         triples = (row[:-2] * arrays.GOLDEN + row[1:-1]) * arrays.GOLDEN + row[2:]
         marks[:, text] = arrays.mix(triples[triples > 0] + salts).min(axis=1, initial=2**63)
     is_first = np.zeros(marks.shape, bool)
@@ -179,16 +183,16 @@ def _first_of_each_family(words: Words, labels: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first.all(axis=0))
 
 
-def _marker_evidence(words: Words, labels: np.ndarray, table_rows: int) -> np.ndarray:
+def _marker_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
     """For each table row, the probability that it marks the positive class.
 
     Each distinct word of a text counts once. A marker is taken to be fifty times as frequent in positive
     texts as in others, and one row in ten thousand to be one.
     """
-    counts = np.zeros((2, table_rows), np.float32)
-    for label, start, end in zip(labels, words.offsets, words.offsets[1:]):
-        distinct = start + np.unique(words.rows[0, start:end], return_index=True)[1]
-        np.add.at(counts[label], words.rows[:, distinct].ravel(), np.float32(1))
+    counts = np.zeros((2, size), np.float32)
+    for label, rows in zip(labels, texts):
+        distinct = np.unique(rows[0], return_index=True)[1]
+        np.add.at(counts[label], rows[:, distinct].ravel(), np.float32(1))
     by_chance = counts.sum(axis=1) + 1
     as_marker = by_chance * (1, 50)
     log_ratio = np.log(as_marker / as_marker.sum() * by_chance.sum() / by_chance)
@@ -206,10 +210,9 @@ def train_cnn(texts: pa.ChunkedArray, labels: np.ndarray, shape: Architecture) -
     """
     sizes = np.asarray(pc.binary_length(texts).fill_null(0))
     parts = [hash_words(texts[rows], shape) for rows in arrays.bounded_slices(sizes, 1 << 20)]
-    lengths = np.concatenate([np.diff(part.offsets) for part in parts])
-    words = Words(np.hstack([part.rows for part in parts]), arrays.offsets_of(lengths))
+    words = [rows for part in parts for rows in part.split()]
     distinct = _first_of_each_family(words, labels)
-    words, labels = words.select(distinct), labels[distinct]
+    words, labels = [words[text] for text in distinct], labels[distinct]
 
     network = TextCnn(shape)
     network.table[:, 0] = _marker_evidence(words, labels, len(network.table))
@@ -220,7 +223,8 @@ def train_cnn(texts: pa.ChunkedArray, labels: np.ndarray, shape: Architecture) -
     steps = max(shape.min_steps, shape.epochs * len(labels) // shape.batch_texts)
     for step in range(1, steps + 1):
         batch = np.concatenate([random.choice(each, shape.batch_texts // 2) for each in classes])
-        dense, touched, changes = network.gradients(words.select(batch), labels[batch])
+        drawn = Words.joined([words[text] for text in batch])
+        dense, touched, changes = network.gradients(drawn, labels[batch])
         remaining = 1 - (step - 1) / steps
         for weights, gradient, (mean, square) in zip(network.dense, dense, moments):
             mean += 0.1 * (gradient - mean)

@@ -22,13 +22,21 @@ from lakewright.scratch import new_folder
 
 # Vectorised code works on this many bytes or list items at a time, which bounds its memory.
 SLICE_SIZE = 1 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supply_lock = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package's source to the executors, once, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package's source to the executors, once, so that they need not have it installed.
+
+    Unless the session has chosen a size for Arrow batches, it also gets a smaller one than Spark's
+    own. Several copies of a batch are alive at a time, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
     with _supply_lock:
         if spark.sparkContext in _supplied:
             return
@@ -50,7 +58,7 @@ def vectorised(
 
     Slices are sized by the first argument, a text, binary or list column.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         measure = pc.list_value_length if pa.types.is_nested(columns[0].type) else pc.binary_length
