@@ -1,8 +1,10 @@
 """The physical plans have the shapes that matter on a large cluster."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakewright.operators.lookups import look_up
@@ -56,13 +58,28 @@ def plan_of(capsys):
         "product_insights",
         "sales_at_customer_version",
         "stock_roll_forward",
+        "customer_scd2_stream",
+        "governed_customer_views",
+        "stream_customer_totals",
         "top_products_per_category",
     ],
 )
 def test_no_python_cross_join_single_task_or_forced_broadcast(spark, tiny_data, plan_of, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
     with temporary_settings(spark, LARGE_JOINS):
-        plan = plan_of(all_queries()[name](spark, tiny_data))
-    assert not re.search("EvalPython|InPandas|Cartesian|SinglePartition|Broadcast", plan)
+        with mock.patch.object(DataFrameWriter, "parquet", noting_the_plan):
+            plans.append(plan_of(all_queries()[name](spark, tiny_data)))
+    assert not re.findall("EvalPython|InPandas|Cartesian|SinglePartition|Broadcast", "".join(plans))
+
+
+def test_the_exposure_report_scans_the_customers_once_per_view(spark, tiny_data, plan_of):
+    plan = plan_of(all_queries()["governed_customer_views"](spark, tiny_data))
+    assert len(re.findall(r"\) Scan parquet", plan)) == 3 and "Join" not in plan
 
 
 def test_rankings_are_trimmed_before_the_shuffle(spark, tiny_data, plan_of):
