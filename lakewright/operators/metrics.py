@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.lookups import look_up
-from lakewright.sqltext import quote
+from lakewright.operators.rows import stack
+from lakewright.scratch import materialize
+from lakewright.sqltext import cols, quote
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,32 @@ class MetricView:
             return rows.select(*_named(grain)).distinct()
         return rows.groupBy(*_named(grain)).agg(*_named(figures))
 
+    def select_grains(self, grains: Mapping[str, Sequence[str]], measures: Sequence[str]) -> DataFrame:
+        """The measures at several named grains, from one pass over the facts.
+
+        Each row names its ``grain`` and has nulls in the dimensions of the others.
+        """
+        names = list(dict.fromkeys(name for grain in grains.values() for name in grain))
+        keys = {f"_by_{name}": sql for name, sql in _pick(self.dimensions, names, "dimension").items()}
+        figures = _pick(self.measures, measures, "measure")
+        rows = self._joined([*keys.values(), *figures.values()]).select("*", *_named(keys))
+        sets = dict.fromkeys(tuple(cols(f"_by_{it}" for it in sorted(by))) for by in grains.values())
+        grouped = materialize(
+            rows.groupingSets(list(sets), *cols(keys))
+            .agg(F.grouping_id().alias("_left_out"), *_named(figures))
+            .toDF(*names, "_left_out", *figures)
+        )
+        has_facts = not grouped.isEmpty()
+
+        def at(grain: Sequence[str]) -> DataFrame:
+            if not has_facts:
+                # Grouping sets give no row then, where a grand total still has one.
+                return self.select(grain, measures)
+            left_out = sum(1 << bit for bit, name in enumerate(names[::-1]) if name not in grain)
+            return grouped.where(F.col("_left_out") == left_out).drop("_left_out")
+
+        return stack(at(by).select(F.lit(name).alias("grain"), "*") for name, by in grains.items())
+
     def _joined(self, expressions: Iterable[str]) -> DataFrame:
         """The facts with only those lookups that the expressions mention."""
         text = " ".join(expressions)

@@ -203,16 +203,12 @@ METRIC_VIEW_SALES_SQL = f"""
 def metric_view_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query one metric view at four grains; distinct customers are counted afresh at each."""
     view = SALES_METRICS.over(partial(dataset, spark, data_dir))
-    measures = ["revenue", "customer_count"]
-    selections = {
-        "by_region_channel": view.select(["region", "channel"], measures),
-        "by_channel": view.select(["channel"], measures),
-        "totals": view.select([], measures),
-        "dimension_values": view.select(["region", "channel"], []),
-    }
-    return stack(
-        rows.select(F.lit(name).alias("selection"), "*") for name, rows in selections.items()
+    grains = {"by_region_channel": ["region", "channel"], "by_channel": ["channel"], "totals": []}
+    measured = view.select_grains(grains, ["revenue", "customer_count"])
+    values = measured.where("grain = 'by_region_channel'").select(
+        F.lit("dimension_values").alias("grain"), "region", "channel"
     )
+    return stack([measured, values]).withColumnRenamed("grain", "selection")
 
 
 METRIC_VIEW_SELECTIONS_SQL = f"""
