@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from lakewright.session import parallelism, temporary_settings
 
+# On an object store a rename is a copy, so several are kept under way.
+CONCURRENT_MOVES = 16
+
 
 @cache
 def _hadoop_class(jvm: JVMView, name: str) -> JavaClass:
@@ -82,14 +86,16 @@ class TemporaryFolder:
 def move_files(spark: SparkSession, root: str, moves: Iterable[tuple[str, str]]) -> None:
     """Rename files to paths under ``root``, on the same file system. Folders are made as needed."""
     filesystem, _ = _locate(spark, root)
-    made = set()
-    for source, destination in moves:
-        folder = f"{root}/{destination}".rpartition("/")[0]
-        if folder not in made:
-            filesystem.mkdirs(_path(spark, folder))
-            made.add(folder)
-        if not filesystem.rename(_path(spark, source), _path(spark, f"{root}/{destination}")):
-            raise OSError(f"could not move {source} to {root}/{destination}")
+    moves = {source: f"{root}/{destination}" for source, destination in moves}
+
+    def move(source: str) -> None:
+        if not filesystem.rename(_path(spark, source), _path(spark, moves[source])):
+            raise OSError(f"could not move {source} to {moves[source]}")
+
+    for folder in {destination.rpartition("/")[0] for destination in moves.values()}:
+        filesystem.mkdirs(_path(spark, folder))
+    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+        list(pool.map(move, moves))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

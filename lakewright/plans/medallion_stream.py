@@ -22,6 +22,7 @@ from lakewright.sqltext import as_schema
 from lakewright.streaming.cdc import CurrentStateTable, HistoryTable
 from lakewright.streaming.expectations import CheckedTable
 from lakewright.streaming.ingest import FileLoader
+from lakewright.tables.kinds import open_table
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.streamed import StreamedTable
 from lakewright.tables.views import StoredView
@@ -61,7 +62,7 @@ def land_bronze(lake: Lakehouse, feed: str, landing: Landing) -> DataFrame:
 def refine_sales(lake: Lakehouse) -> DataFrame:
     """Append unseen bronze sales to ``silver.sales``, dropping and counting those without an id."""
     silver = CheckedTable(lake, "silver.sales", retail.SALE_EXPECTATIONS)
-    with StreamedTable(lake, "bronze.sales").new_rows(silver.name) as sales:
+    with open_table(lake, "bronze.sales").new_rows(silver.name) as sales:
         silver.catch_up(sales.select(*retail.SALE_COLUMNS), distinct=True)
     return silver.read()
 
@@ -69,7 +70,7 @@ def refine_sales(lake: Lakehouse) -> DataFrame:
 def refine_products(lake: Lakehouse) -> DataFrame:
     """Apply new bronze product changes to the current-state table ``silver.products``."""
     silver = CurrentStateTable(lake, "silver.products", retail.PRODUCT_CHANGES)
-    with StreamedTable(lake, "bronze.products").new_rows(silver.name) as changes:
+    with open_table(lake, "bronze.products").new_rows(silver.name) as changes:
         silver.catch_up(changes)
     return silver.read()
 
@@ -77,7 +78,7 @@ def refine_products(lake: Lakehouse) -> DataFrame:
 def refine_customers(lake: Lakehouse) -> DataFrame:
     """Apply new bronze customer changes to the history table ``silver.customers``."""
     silver = HistoryTable(lake, "silver.customers", retail.CUSTOMER_CHANGES)
-    with StreamedTable(lake, "bronze.customers").new_rows(silver.name) as changes:
+    with open_table(lake, "bronze.customers").new_rows(silver.name) as changes:
         silver.catch_up(changes)
     return silver.read()
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright import filesystem, scratch
@@ -62,16 +62,17 @@ class Replay:
         spark, staging = feed.sparkSession, f"{scratch.new_folder(feed.sparkSession)}/staged"
         types = {name: kind for name, kind in feed.dtypes if name not in FILE_COLUMNS}
         fields = [_plain_number(name) if types[name] == "double" else col(name) for name in types]
+        texts = F.concat_ws("", *[col(name) for name in types if types[name] == "string"])
+        written = Observation()
         (
             feed.hint("rebalance", "file_name")
+            .observe(written, F.some(texts.contains("\n") | texts.contains("\r")).alias("breaks"))
             .select(*fields, "delivery", F.lit(FEED_FOLDER).alias("folder"), "file_name")
             .write.partitionBy("delivery", "folder", "file_name")
             .options(**EXACT_CSV)
             .csv(staging)
         )
-        texts = F.concat_ws("", *[col(name) for name in types if types[name] == "string"])
-        multiline_rows = feed.where(texts.contains("\n") | texts.contains("\r")).count()
-        return cls(spark, f"{staging}/*/*/*/part-*", MULTILINE_CSV if multiline_rows else {})
+        return cls(spark, f"{staging}/*/*/*/part-*", MULTILINE_CSV if written.get["breaks"] else {})
 
     @classmethod
     def of_lines(cls, lines: DataFrame, document_folders: Sequence[str] = ()) -> Replay:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -84,6 +85,11 @@ class Table:
         """The current rows."""
         return self.lake.read(self.name)
 
+    @contextmanager
+    def new_rows(self, reader: str) -> Iterator[DataFrame]:
+        """The table as a stream for the named ``reader``. It may only be appended to from then on."""
+        yield self.lake.read_stream(self.name)
+
     def data_files(self) -> DataFrame:
         """The current data files with their sizes. For a view, the files that it reads."""
         location = self.lake.describe(self.name).get("location")

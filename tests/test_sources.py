@@ -244,3 +244,8 @@ def test_a_json_document_is_cut_between_its_objects_in_any_number_of_splits(spar
     assert found.unreadable().count() == 2
     segments = json_files._segments(spark.read.text(folder, lineSep="{"))
     assert segments.agg(F.max(F.length("text"))).first()[0] < 120
+
+
+def test_an_empty_feed_replays_as_no_files(frame):
+    files = Replay.of_feed(frame([], "name string, delivery int, file_name string").limit(0))
+    assert (files.deliveries, files.options) == ([], {})
