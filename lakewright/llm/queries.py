@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.llm.byte_bpe import BytePairCodec, encode_and_decode
-from lakewright.llm.frames import heavy_step
 from lakewright.llm.language import identify_language, train_language_model
 from lakewright.llm.main_text import extract_main_text
 from lakewright.llm.minhash import Resemblance
@@ -119,9 +118,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = dataset(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = dataset(spark, data_dir, "labels").where(~_in_fold(2, 4))
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).hint("shuffle_hash")
-    with heavy_step(spark):
-        model = train_toxicity_model(materialize(docs.drop("lang").join(labels, "doc_id")))
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = train_toxicity_model(docs, labels)
     scored = materialize(score_toxicity(docs, model).drop("text"))
     thresholds = calibrate_thresholds(scored.join(labels, "doc_id"))
     return flag_toxic(scored, thresholds, default=TOXIC_FROM).select(

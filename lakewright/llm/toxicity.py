@@ -20,26 +20,36 @@ THRESHOLD_STEPS = 100
 
 
 def train_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
     shape: Architecture = Architecture(),
+    rows_per_class: int = 10_000,
     bytes_per_class: int = 12 << 20,
 ) -> TextCnn:
-    """Fit the classifier to a random sample of at most ``bytes_per_class`` of each class.
+    """Fit the classifier to a random sample of each class, bounded in both rows and bytes.
 
-    The scores are then shifted to the share of toxic texts among all labelled rows. Rows without a
-    text or a label of 0 or 1 teach nothing, and copies count once. If a class is missing, or both,
-    the model gives every text that share, smoothed by one row of each class.
+    The ids are drawn first, so the texts are never shuffled. The scores are then shifted to the
+    share of toxic rows among all labels. Rows without an id, a text or a label of 0 or 1 teach
+    nothing, and copies count once. If a class is missing, or both, the model gives every text that
+    share, smoothed by one row of each class.
     """
-    rows = labelled.select(col(label).cast("int").alias("label"), col(text).alias("text"))
-    rows = rows.where("label IN (0, 1)")
-    with heavy_step(rows.sparkSession):
-        counts = dict(rows.groupBy("label").count().collect())
-        sample = training_sample(rows, ["label"], bytes_per_class).toArrow()
+    known = labels.select(col(doc_id).alias("doc_id"), col(label).cast("int").alias("label"))
+    with heavy_step(docs.sparkSession):
+        known = materialize(known.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct())
+        counts = dict(known.groupBy("label").count().collect())
+        clean, toxic = (
+            known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
+            for value in (0, 1)
+        )
+        texts = docs.select(col(doc_id).alias("doc_id"), col(text).alias("text"))
+        drawn = materialize(texts.join(F.broadcast(clean.union(toxic)), "doc_id").drop("doc_id"))
+        sample = training_sample(drawn, ["label"], bytes_per_class).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
-    labels = np.asarray(sample["label"])
-    model = train_cnn(sample["text"], labels, shape) if len(set(labels)) == 2 else TextCnn(shape)
+    classes = np.asarray(sample["label"])
+    model = train_cnn(sample["text"], classes, shape) if len(set(classes)) == 2 else TextCnn(shape)
     model.bias += math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))
     return model
 

@@ -15,8 +15,11 @@ from lakewright.llm.toxicity import (
 from tests.expected import assert_rows
 from tests.llm.prose import prose
 
-SCHEMA = "text string, toxic int"
-SMALL = Architecture(table_bits=16)
+
+def trained_on(table, rows: list) -> TextCnn:
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    labelled = table(numbered + numbered[:1], "doc_id long, text string, toxic int")
+    return train_toxicity_model(labelled, labelled, shape=Architecture(table_bits=16))
 
 
 def around(seed: int, phrase: str) -> str:
@@ -48,7 +51,7 @@ def test_one_word_anywhere_in_a_long_text_is_found_and_odd_rows_are_scored(table
     # "grub" and its forms are made-up insults.
     rows = [(around(n, ("grubber", "Grubbish!", "«grubs»")[n % 3]), 1) for n in range(60)]
     rows += [(around(n, ""), 0) for n in range(60, 400)] + [(None, 1), ("", 0), ("x", None), ("y", 7)]
-    model = train_toxicity_model(table(rows, SCHEMA), shape=SMALL)
+    model = trained_on(table, rows)
     long = prose(Random(1), 200_000)
     texts = [None, "", "?!", long, *[around(999, "")] * 2, f"{long} GRUBBER", around(998, "grubs")]
     docs = table([(text, "old") for text in texts], "text string, score string")
@@ -60,7 +63,7 @@ def test_one_word_anywhere_in_a_long_text_is_found_and_odd_rows_are_scored(table
 
 @pytest.mark.parametrize("rows, share", [([], 0.5), ([("a", 0), ("b", 0)], 0.25)])
 def test_without_both_classes_every_text_gets_the_base_rate(table, rows, share):
-    model = train_toxicity_model(table(rows, SCHEMA), shape=SMALL)
+    model = trained_on(table, rows)
     assert model.scores(pa.array(["a", "c d", None])) == pytest.approx([share] * 3)
 
 
