@@ -38,7 +38,7 @@ FURNITURE_WORDS = frozenset(
 # Words in class names or ids that mark the article itself.
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # A class name with one of these tells the state of the page, as in "has-sidebar".
-STATE_WORDS = frozenset("category has layout no tag with without".split())
+STATE_WORDS = frozenset("category closed has layout no tag with without".split())
 # Elements that format a part of a text and so are never the whole article.
 TEXT_TAGS = HEADINGS | frozenset(
     """address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary
@@ -47,10 +47,14 @@ TEXT_TAGS = HEADINGS | frozenset(
 
 MIN_PARAGRAPH_CHARS = 25
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-ARTICLE_TAG_POINTS, ARTICLE_NAME_POINTS = 25, 10
+ARTICLE_TAG_POINTS, ARTICLE_NAME_POINTS, FULL_BONUS_POINTS = 25, 10, 12
 SIBLING_SHARE = 0.2
 MAX_PROSE_LINK_DENSITY, MAX_LIST_LINK_DENSITY = 0.25, 0.8
 
+# The heading of a section of readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*(readers?'? )?(comments?|replies|kommentare?|commentaires?|comentarios?)[\d\W]*", re.I
+)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -116,7 +120,25 @@ def _paragraphs(page: Page) -> list[_Paragraph]:
         if text := " ".join("".join([text for _, text in runs]).split()):
             link_chars = sum([len(text.strip()) for element, text in runs if element.in_link])
             paragraphs.append(_Paragraph(runs[0][0].block, text, min(link_chars, len(text))))
-    return paragraphs
+    return _without_comments(elements, paragraphs)
+
+
+def _without_comments(elements: list[Element], paragraphs: list[_Paragraph]) -> list[_Paragraph]:
+    """Leave out a heading that announces comments, and the rest of the element that it is in."""
+    headings = {
+        paragraph.element
+        for paragraph in paragraphs[1:]
+        if elements[paragraph.element].tag in HEADINGS and _COMMENTS_HEADING.fullmatch(paragraph.text)
+    }
+    if not headings:
+        return paragraphs
+    # For each element, the first of its descendants that belongs to the comments.
+    comments_from = [len(elements)] * len(elements)
+    for index, element in enumerate(elements):
+        if index in headings or (index and comments_from[element.parent] < index):
+            comments_from[index] = index
+            comments_from[element.parent] = min(comments_from[element.parent], index)
+    return [it for it in paragraphs if comments_from[it.element] > it.element]
 
 
 class _ScoredTree:
@@ -149,7 +171,9 @@ class _ScoredTree:
         element = self.elements[index]
         bonus = ARTICLE_TAG_POINTS * _is_article(element)
         bonus += ARTICLE_NAME_POINTS * (not ARTICLE_WORDS.isdisjoint(_name_words(element)))
-        return self.prose[index] + bonus * (1 - self.link_density[index])
+        # Teasers are marked up as articles too, so the whole bonus takes some prose to earn.
+        earned = min((self.prose[index] + 2) / FULL_BONUS_POINTS, 1)
+        return self.prose[index] + earned * bonus * (1 - self.link_density[index])
 
     def best_container(self) -> int:
         """The top scorer, or the ``<article>`` or plain wrappers around it. The first wins a tie."""

@@ -19,6 +19,8 @@ LAYOUTS = {
     "nameless": f"<div>{MENU}</div><div><div>{BODY}</div></div><div>All rights kept.</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Small print</table>",
     "comments": f"<div class=post>{BODY}</div><div id=userComments>{f'<p>{CHATTER}' * 9}</div>",
+    "unnamed comments": f"<div>{BODY}</div><div><h3>9 Comments</h3>{f'<div>{CHATTER}</div>' * 9}",
+    "teaser": f"<div class=story>{BODY}</div><div><article>Also new</article></div>",
     "inserts": f"<article><p>{ONE}<div class='ad-slot'>Buy</div><form>Name<input></form>{MENU}"
     f"<p hidden>No<p style='display: none'>No<p>{TWO}<button>Like</button></article>",
     "siblings": f"<div class=part><p>{ONE}</div><div>{MENU}</div><div class=part><p>{TWO}</div>",
