@@ -2,9 +2,9 @@
 
 A window's anchor is the least hash of its substrings of a shorter, fixed length (a minimizer;
 Roberts et al. 2004). Equal windows have equal anchors, and neighbouring windows mostly share one. A
-stretch whose anchor no other document has cannot hold a repeat. Every other stretch is routed by the
-place where its anchor first occurs, so a long shared passage travels in one piece. Hash collisions
-only send more text along.
+stretch whose anchor no other document has cannot hold a repeat. Every other stretch is routed by
+the place where its anchor first occurs, so a long shared passage travels in one piece. Hash
+collisions only send more text along.
 
 A stretch is given by its first window's ``start`` and its ``count`` of windows. Tasks exchange
 stretches as one row of lists per bucket.
@@ -105,7 +105,9 @@ def bounded(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return origin, start[origin] + skipped, np.minimum(count[origin] - skipped, MAX_WINDOWS)
 
 
-def _joined(start: np.ndarray, count: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _joined(
+    start: np.ndarray, count: np.ndarray, *keys: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Join stretches that have equal keys and touch: the first of each run, and the run's count."""
     opens = arrays.changes(*keys)
     opens[1:] |= start[1:] != start[:-1] + count[:-1]
@@ -144,7 +146,9 @@ def deal_anchors(
     """
     for docs in rebatched(batches, "text", BATCH_BYTES):
         content, offsets = arrays.flat_bytes(docs["text"])
-        text, start, count, anchor = stretches(content, offsets, routing.window, routing.coarse_anchor)
+        text, start, count, anchor = stretches(
+            content, offsets, routing.window, routing.coarse_anchor
+        )
         if not len(text):
             continue
         ids, ordered, crowd = np.asarray(docs["doc_id"]), np.sort(anchor), routing.batch_crowd
@@ -162,7 +166,7 @@ def deal_anchors(
 
 
 def route_shared(routing: Routing, buckets: int, rows: pa.Table) -> pa.Table:
-    """Give the stretches of one bucket's shared anchors a route, and send them to their document."""
+    """Route the stretches of one bucket's shared anchors, and send them to their documents."""
     doc_id, start, count, tag = _columns(rows)
     order = arrays.stable_order(tag.view(np.uint32))
     opens = arrays.changes(tag[order])
@@ -177,7 +181,9 @@ def route_shared(routing: Routing, buckets: int, rows: pa.Table) -> pa.Table:
     first_start = per_anchor(np.minimum, np.where(doc_id == first_doc, start, 2**31 - 1))
     volume = per_anchor(np.add, count.astype(np.int64) + routing.window)
     # Powers of two make neighbouring anchors split alike, which keeps passages in one piece.
-    parts = np.exp2(np.ceil(np.log2(np.maximum(volume / routing.anchor_bytes, 1)))).astype(np.uint64)
+    parts = np.exp2(
+        np.ceil(np.log2(np.maximum(volume / routing.anchor_bytes, 1)))
+    ).astype(np.uint64)
     crowded = per_anchor(np.minimum, count) == 0
     route = arrays.mix(_place_hash(first_doc, first_start) + _place_hash(doc_id, start) % parts)
     route = route << np.uint64(1) | (crowded | (parts > 1))
@@ -198,4 +204,6 @@ def join_into_passages(routing: Routing, rows: pa.Table) -> pa.Table:
     firsts = np.flatnonzero(arrays.changes(doc_id))
     lists = (arrays.list_array(it, np.append(firsts, len(it))) for it in (start, count, route))
     symbols = np.add.reduceat(count.astype(np.int64) + routing.window, firsts)
-    return pa.table([doc_id[firsts], *lists, symbols], ["doc_id", "start", "count", "route", "symbols"])
+    return pa.table(
+        [doc_id[firsts], *lists, symbols], ["doc_id", "start", "count", "route", "symbols"]
+    )

@@ -34,8 +34,8 @@ def lay_out(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 def transform(symbols: np.ndarray, lengths: np.ndarray, shard_of_string: np.ndarray) -> np.ndarray:
     """The transforms of consecutive shards of laid-out strings, end to end.
 
-    Suffixes are sorted by prefix doubling, in which only groups that are still tied take part. Equal
-    suffixes keep the order of their strings.
+    Suffixes are sorted by prefix doubling, in which only groups that are still tied take part.
+    Equal suffixes keep the order of their strings.
     """
     size = len(symbols)
     left = np.repeat(np.cumsum(lengths + 1) - 1, lengths + 1) - np.arange(size)

@@ -118,7 +118,7 @@ class BytePairCodec:
         return self._windows[self._spelling[first] + self._spelling[second]] == (first, second)
 
     def _merge_by_rank(self, content: bytes) -> Tokens:
-        """Encode a window from single bytes, always merging the leftmost pair of the lowest rank."""
+        """Encode a window from its bytes, always merging the leftmost pair of the lowest rank."""
         rank_of, size = self._ranks.get, len(content)
         # For a part that starts at a position: where it ends (0 once absorbed) and the part before.
         ends, previous = list(range(1, size + 1)), list(range(-1, size))
@@ -192,7 +192,7 @@ def decode_tokens(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids")
 
 
 def encode_and_decode(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
-    """``encode_texts`` and ``decode_tokens`` in one pass, for a corpus that is checked as it is made.
+    """``encode_texts`` and ``decode_tokens`` in one pass, to check a corpus as it is made.
 
     Adds ``token_bytes``, the ids as little-endian 32-bit integers, and what they give when
     ``decoded``. Both are empty for a null or empty text.

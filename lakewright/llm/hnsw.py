@@ -19,7 +19,8 @@ NO_NODE = -1
 class Graph:
     """Vectors in random order with their neighbours in each layer, from the top layer down.
 
-    A layer holds the first so many vectors, which is the same as drawing each one's level at random.
+    A layer holds the first so many vectors, which is the same as drawing each one's level at
+    random.
     """
 
     vectors: np.ndarray
@@ -69,7 +70,9 @@ class Graph:
             seen[active[:, None], found] = True
             found_cosines = self.cosines(queries[active], found)
             keep = np.argpartition(-np.hstack([cosines[active], found_cosines]), beam)[:, :beam]
-            for state, new in ((nodes, found), (cosines, found_cosines), (waiting, found != NO_NODE)):
+            for state, new in (
+                (nodes, found), (cosines, found_cosines), (waiting, found != NO_NODE)
+            ):
                 state[active] = np.take_along_axis(np.hstack([state[active], new]), keep, axis=1)
             active = active[waiting[active].any(axis=1)]
         return nodes, cosines
@@ -104,7 +107,9 @@ class Graph:
         """
         cosines = self.cosines(self.vectors[nodes], candidates)
         order = np.argsort(-cosines, kind="stable")
-        candidates, cosines = (np.take_along_axis(it, order, axis=1) for it in (candidates, cosines))
+        candidates, cosines = (
+            np.take_along_axis(it, order, axis=1) for it in (candidates, cosines)
+        )
         vectors = self.vectors.take(candidates, axis=0)
         unshadowed = vectors @ vectors.transpose(0, 2, 1) < cosines[:, None, :]
         preferred = candidates != NO_NODE

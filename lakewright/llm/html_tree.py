@@ -82,7 +82,9 @@ class _Builder:
         if tag in BLOCK_TAGS:
             self.end("p")
         if tag in IMPLIED_ENDS:
-            ended, scope = (max(map(self._innermost, tags), default=0) for tags in IMPLIED_ENDS[tag])
+            ended, scope = (
+                max(map(self._innermost, tags), default=0) for tags in IMPLIED_ENDS[tag]
+            )
             if ended > scope:
                 self._close(ended)
         if tag in VOID_TAGS or (attribute_text.endswith("/") and tag != "a"):

@@ -85,7 +85,9 @@ class LanguageModel:
     ) -> LanguageModel:
         """Freeze each language's grams, of all lengths, and their counts."""
         languages = tuple(sorted(counts))
-        grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *(g for g, _ in counts.values())]))
+        grams = np.unique(
+            np.concatenate([np.zeros(0, np.uint64), *(g for g, _ in counts.values())])
+        )
         contexts, context_of = np.unique(grams >> _BYTE, return_inverse=True)
         lengths = _lengths(grams)
         shorter_gram = np.searchsorted(grams, _last_bytes(grams, lengths - 1))

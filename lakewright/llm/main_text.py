@@ -103,12 +103,15 @@ def _furniture(elements: list[Element]) -> list[bool]:
 
     dropped = [False] * len(elements)
     for index, element in enumerate(elements[1:], 1):
-        marked = element.tag in FURNITURE_TAGS or (element.tag == "header" and not in_article[index])
+        marked = element.tag in FURNITURE_TAGS or (
+            element.tag == "header" and not in_article[index]
+        )
         hidden = False
         if element.attributes and not dropped[element.parent]:
             hidden = _is_hidden(element)
             marked |= element.attributes.get("role") in FURNITURE_ROLES
-            marked |= element.block == index and not FURNITURE_WORDS.isdisjoint(_name_words(element))
+            if element.block == index:
+                marked |= not FURNITURE_WORDS.isdisjoint(_name_words(element))
         dropped[index] = dropped[element.parent] or hidden or (marked and not wraps_main[index])
     return dropped
 
@@ -128,7 +131,8 @@ def _without_comments(elements: list[Element], paragraphs: list[_Paragraph]) ->
     headings = {
         paragraph.element
         for paragraph in paragraphs[1:]
-        if elements[paragraph.element].tag in HEADINGS and _COMMENTS_HEADING.fullmatch(paragraph.text)
+        if elements[paragraph.element].tag in HEADINGS
+        and _COMMENTS_HEADING.fullmatch(paragraph.text)
     }
     if not headings:
         return paragraphs
@@ -176,7 +180,7 @@ class _ScoredTree:
         return self.prose[index] + earned * bonus * (1 - self.link_density[index])
 
     def best_container(self) -> int:
-        """The top scorer, or the ``<article>`` or plain wrappers around it. The first wins a tie."""
+        """The top scorer, or the ``<article>`` or wrappers around it. The first wins a tie."""
         best = max(self.prose, key=lambda index: (self.score(index), -index))
         outer = best
         while outer and self.elements[outer].tag != "article":

@@ -80,7 +80,8 @@ class Resemblance:
         least = []
         for trials in range(HASHES_PER_BATCH + 1, self.hashes + 2, HASHES_PER_BATCH):
             masses = (
-                math.comb(trials, m) * rate**m * (1 - rate) ** (trials - m) for m in range(trials - 1)
+                math.comb(trials, m) * rate**m * (1 - rate) ** (trials - m)
+                for m in range(trials - 1)
             )
             least.append(sum(above < self.miss_probability for above in accumulate(masses)))
         return least
@@ -130,7 +131,9 @@ def sketch(resemblance: Resemblance, texts: pa.Array) -> pa.Array:
         buckets = arrays.mix(buckets + least[:, row * bands : (row + 1) * bands])
     return arrays.struct_array(
         n_shingles=np.fromiter(map(len, sets), np.int64),
-        fingerprint=pa.array([hashlib.blake2b(it, digest_size=16).digest() for it in sets], "binary"),
+        fingerprint=pa.array(
+            [hashlib.blake2b(it, digest_size=16).digest() for it in sets], "binary"
+        ),
         buckets=arrays.list_array(buckets.view(np.int64).ravel(), each * bands),
         signature=arrays.binary_array((least >> 4).astype(np.uint8), each * resemblance.hashes),
     )
@@ -165,5 +168,7 @@ def confirmed_pairs(
     for one in np.flatnonzero(wanted.any(axis=1)):
         others = np.flatnonzero(wanted[one])
         both = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
-        linked[one, others] = 100 * both >= resemblance.percent * (sizes[one] + sizes[others] - both)
+        linked[one, others] = 100 * both >= resemblance.percent * (
+            sizes[one] + sizes[others] - both
+        )
     return linked

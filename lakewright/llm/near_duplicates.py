@@ -8,9 +8,9 @@
    batch and unlikely pairs are pruned. Only the survivors' full sets are fetched and compared, and
    only a spanning forest of their links leaves the task.
 4. Small neighbourhoods fit in one tile. A large one is first checked in small tiles that each hold
-   the pivot, which joins a tight group in linear time. The remaining tiles then cover every pair that
-   has a member outside the neighbourhood's largest component, so no candidate is skipped unless it
-   is connected already.
+   the pivot, which joins a tight group in linear time. The remaining tiles then cover every pair
+   that has a member outside the neighbourhood's largest component, so no candidate is skipped
+   unless it is connected already.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ SHINGLES_PER_PLACE = 2048
 FIRST_TILES_PER_BLOCK = 8
 
 _TILE = ("pivot", "low_block", "high_block")
-_SURVIVORS = "pivot long, low_block long, high_block long, doc_id long, group long, rivals array<long>"
+_SURVIVORS = """pivot long, low_block long, high_block long, doc_id long, group long,
+    rivals array<long>"""
 
 
 def find_near_duplicates(
@@ -107,7 +108,7 @@ def _keys(doc_id: str, text: str) -> dict[str, Column]:
 def _findings(
     docs: DataFrame, resemblance: Resemblance, doc_id: str, text: str, block_documents: int
 ) -> DataFrame:
-    """Each distinct id and text with its ``n_shingles``, its number of ``copies`` and its ``group``."""
+    """Each distinct id and text with its ``n_shingles``, number of ``copies`` and ``group``."""
     spark = docs.sparkSession
     keys = _keys(doc_id, text)
     rows = docs.select(*(key.alias(name) for name, key in keys.items()), col(text).alias("text"))
@@ -119,7 +120,9 @@ def _findings(
         members = materialize(_neighbourhoods(linkable.where("doc_id = original")))
         compare = partial(_compare_tiles, resemblance, _full_sets(rows, members, resemblance))
 
-        copies = linkable.where("doc_id != original").selectExpr("doc_id node", "original component")
+        copies = linkable.where("doc_id != original").selectExpr(
+            "doc_id node", "original component"
+        )
         first_size = max(block_documents // FIRST_TILES_PER_BLOCK, 1)
         blocks = F.ceil(F.sum("places") / first_size).alias("blocks")
         sizes = materialize(members.groupBy("pivot").agg(blocks))
@@ -219,7 +222,9 @@ def _compare_tiles(resemblance: Resemblance, sets: DataFrame, tiles: DataFrame)
 
 def _prune(resemblance: Resemblance, tile: pa.Table) -> pa.Table:
     """The documents of a tile that are in a plausible pair. One of the two lists the other."""
-    block, ids, group, bands = (np.asarray(tile[it]) for it in ("block", "doc_id", "group", "bands"))
+    block, ids, group, bands = (
+        np.asarray(tile[it]) for it in ("block", "doc_id", "group", "bands")
+    )
     side = ids if tile["low_block"][0] == tile["high_block"][0] else block
     candidates = (side[:, None] < side) & (group[:, None] != group) & (bands[:, None] & bands != 0)
     signatures = arrays.flat_bytes(tile["signature"])[0].reshape(len(tile), -1)

@@ -100,8 +100,8 @@ class Recogniser:
     context: tuple[str, ...]
 
 
-# Possessive repeats and look-behinds change no match. They keep the search linear and the stack flat
-# on very long runs of letters or digits.
+# Possessive repeats and look-behinds change no match. They keep the search linear and the stack
+# flat on very long runs of letters or digits.
 RECOGNISERS = (
     Recogniser(
         "email",

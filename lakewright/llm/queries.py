@@ -58,14 +58,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, at a Jaccard similarity of 0.85 on five-word shingles."""
+    """Each document's group of near copies, at a similarity of 0.85 on five-word shingles."""
     docs = dataset(spark, data_dir, "documents")
     groups = find_near_duplicates(docs, Resemblance(percent=85))
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 50-byte strings of earlier documents, and a digest of the rest."""
+    """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     removed = F.aggregate("removed_spans", F.lit(0), lambda n, it: n + (it["end"] - it["start"]))
     return remove_repeated_passages(dataset(spark, data_dir, "documents")).select(
@@ -139,7 +139,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        spelled = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        spelled = F.transform(
+            spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])
+        )
         return F.array_join(spelled, ",")
 
     return find_personal_data(dataset(spark, data_dir, "documents")).select(

@@ -1,9 +1,11 @@
 """Removing passages that an earlier document already has, by merging Burrows-Wheeler transforms.
 
-1. ``anchors`` routes every passage that could hold a repeat, so that equal windows meet in a bucket.
-2. Each task sorts the suffixes of its own passages and sends one transform, a shard, to each bucket.
-3. A bucket merges its shards. An interval of rows whose common prefixes span a window is one repeated
-   string, and all its rows outside the lowest document are removed.
+1. ``anchors`` routes every passage that could hold a repeat, so that equal windows meet in a
+   bucket.
+2. Each task sorts the suffixes of its own passages and sends one transform, a shard, to each
+   bucket.
+3. A bucket merges its shards. An interval of rows whose common prefixes span a window is one
+   repeated string, and all its rows outside the lowest document are removed.
 4. Text that is too frequent for one bucket is spread over several. The first occurrences of each of
    those are routed again, by nearly their whole window, and merged once more.
 """
@@ -103,10 +105,14 @@ def _wanted_passages(rows: DataFrame, routing: Routing) -> DataFrame:
         math.ceil(_total(rows, "octet_length(text)") / TEXT_PER_ANCHOR_BUCKET),
         rows.sparkSession.sparkContext.defaultParallelism,
     )
-    deal, route = (partial(it, routing, buckets) for it in (anchors.deal_anchors, anchors.route_shared))
+    deal, route = (
+        partial(it, routing, buckets) for it in (anchors.deal_anchors, anchors.route_shared)
+    )
     anchored = rows.select("doc_id", "text").mapInArrow(deal, anchors.ANCHORED)
     routed = _per_bucket(anchored, buckets, route, anchors.ROUTED)
-    return _per_bucket(routed, buckets, partial(anchors.join_into_passages, routing), anchors.WANTED)
+    return _per_bucket(
+        routed, buckets, partial(anchors.join_into_passages, routing), anchors.WANTED
+    )
 
 
 def _merged(rows: DataFrame, cut: Callable, symbols: int, routing: Routing) -> DataFrame:
@@ -171,7 +177,9 @@ def _shards(content: np.ndarray, passages: _Passages, buckets: int) -> Iterator[
         yield pa.record_batch(
             {
                 "bucket": bucket[order[rows]][opens].astype(np.int32),
-                "transform": arrays.binary_array(transforms, arrays.offsets_of(some.length + 1)[strings]),
+                "transform": arrays.binary_array(
+                    transforms, arrays.offsets_of(some.length + 1)[strings]
+                ),
                 **{name: arrays.list_array(values, strings) for name, values in per_string.items()},
             }
         )
@@ -213,7 +221,7 @@ def _span(start: Column, end: Column) -> Column:
 
 
 def _maximal_runs(spans: Column) -> Column:
-    """Join spans that overlap or touch. Sorted apart, a start after the end before it opens a run."""
+    """Join spans that overlap or touch. Sorted apart, a start past the last end opens a run."""
 
     def runs(starts: Column, ends: Column) -> Column:
         def gap_before(at: Column) -> Column:

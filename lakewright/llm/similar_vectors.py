@@ -1,9 +1,9 @@
 """Grouping embeddings that point in nearly the same direction.
 
 Equal vectors are counted and go on as one. The others are dealt into shards of bounded size, and
-each shard gets a small-world graph. Every vector queries every shard of its label. The beam of those
-queries is doubled until an audit against brute force passes, and each hit is verified in double
-precision. A task reports only link counts and a spanning forest, never the pairs themselves.
+each shard gets a small-world graph. Every vector queries every shard of its label. The beam of
+those queries is doubled until an audit against brute force passes, and each hit is verified in
+double precision. A task reports only link counts and a spanning forest, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 def index_shard(search: VectorSearch, rows: pa.Table) -> pa.Table:
-    """Order a shard by ``fingerprint`` and add each row's ``neighbours``, from the lowest layer up."""
+    """Order a shard by ``fingerprint`` and add each row's ``neighbours``, lowest layer first."""
     rows = rows.sort_by("fingerprint")
     units = _unit_vectors(rows).astype(np.float32)
     layers = hnsw.Graph.build(units, search.degree, search.build_beam).layers[::-1]
@@ -196,7 +196,9 @@ def find_similar_vectors(
         links = materialize(_query_every_shard(materialize(_indexed(distinct, search)), search))
         members = materialize(_members(vectors, distinct, links))
         edges = links.select("first", "lowest").union(members.select("vec_id", "first"))
-        components = connected_components(edges, "first", "lowest").withColumnRenamed("node", "vec_id")
+        components = connected_components(
+            edges, "first", "lowest"
+        ).withColumnRenamed("node", "vec_id")
         findings = linking.keep(materialize(members.join(components, "vec_id", "left")))
 
     def verdict(found: Column) -> Column:
@@ -237,7 +239,7 @@ def _query_every_shard(nodes: DataFrame, search: VectorSearch) -> DataFrame:
 
 
 def _members(vectors: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
-    """Each id and vector with the ``first`` id that has this vector, and its number of ``links``."""
+    """Each id and vector with the ``first`` id of that vector and its number of ``links``."""
     totals = links.groupBy("fingerprint").agg(F.sum("links").alias("links"))
     per_vector = distinct.join(totals, "fingerprint", "left").selectExpr(
         "fingerprint", "first", "copies - 1 + coalesce(links, 0) AS links"

@@ -2,9 +2,9 @@
 
 A word's vector is the sum of four rows of one hashed table: two for the whole word, so that a
 single collision changes little, and two for its first bytes, which carry over to inflected forms.
-Filters of several widths slide over a text's vectors, and max pooling keeps the few largest responses
-of each (Kalchbrenner et al. 2014), which tells one stray word from several. A logistic layer weighs
-those.
+Filters of several widths slide over a text's vectors, and max pooling keeps the few largest
+responses of each (Kalchbrenner et al. 2014), which tells one stray word from several. A logistic
+layer weighs those.
 """
 
 from __future__ import annotations
@@ -102,7 +102,9 @@ class TextCnn:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class for each whole text. Null is empty."""
         rows, offsets = hash_words(texts, self.shape)
-        pooled, count = np.full((len(texts), *self.weights.shape), -np.inf), self.shape.pooled_maxima
+        pooled, count = np.full(
+            (len(texts), *self.weights.shape), -np.inf
+        ), self.shape.pooled_maxima
         for start in range(0, offsets[-1], WORDS_AT_ONCE):
             end = min(start + WORDS_AT_ONCE, offsets[-1])
             responses = self._convolve(self._embed(rows[:, start : end + self.span]), end - start)
@@ -186,8 +188,8 @@ def _first_of_each_family(texts: Sequence[np.ndarray], labels: np.ndarray) -> np
 def _marker_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
     """For each table row, the probability that it marks the positive class.
 
-    Each distinct word of a text counts once. A marker is taken to be fifty times as frequent in positive
-    texts as in others, and one row in ten thousand to be one.
+    Each distinct word of a text counts once. A marker is taken to be fifty times as frequent in
+    positive texts as in others, and one row in ten thousand to be one.
     """
     counts = np.zeros((2, size), np.float32)
     for label, rows in zip(labels, texts):

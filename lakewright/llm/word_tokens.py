@@ -62,10 +62,14 @@ class WordTokenizer:
         content, offsets = arrays.flat_bytes(texts)
         marks = np.flatnonzero((content == ord(".")) | (content == ord(",")))
         after_letter = marks[(content[marks - 1] | 32) - np.uint8(ord("a")) < 26]
-        starts = arrays.word_spans(~arrays.is_white_space(content), np.append(offsets, after_letter))[0]
+        starts = arrays.word_spans(
+            ~arrays.is_white_space(content), np.append(offsets, after_letter)
+        )[0]
         text_offsets = np.searchsorted(starts, offsets)
         words = arrays.binary_array(content, np.append(starts, len(content))).dictionary_encode()
-        packed, word_offsets = arrays.flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        packed, word_offsets = arrays.flat_bytes(
+            self._look_up(words.dictionary).take(words.indices)
+        )
         word_offsets //= 4
         ends = pc.match_substring_regex(words.dictionary.view(pa.string()), SENTENCE_END)
         ends_sentence = np.asarray(ends.take(words.indices))
@@ -79,7 +83,9 @@ class WordTokenizer:
         trimmed = trimmed.dictionary_encode()
         words = trimmed.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, words))
-        new = {at: words[at].decode(errors="replace") for at, ids in enumerate(packed) if ids is None}
+        new = {
+            at: words[at].decode(errors="replace") for at, ids in enumerate(packed) if ids is None
+        }
         for places in batched(sorted(new, key=lambda at: new[at].isalpha()), WORDS_PER_CALL):
             ids, ends = self._encode([new[at] for at in places])
             content, ends = ids.tobytes(), (4 * ends).tolist()
@@ -93,7 +99,9 @@ class WordTokenizer:
         """The ids of some words, end to end, and where each word's ids end."""
         if all(map(str.isalpha, words)):
             # One text is twice as fast as a list, and serves if each word has just one last token.
-            (joined,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            (joined,) = self._tokenizer.encode_batch_fast(
+                [" ".join(words)], add_special_tokens=False
+            )
             ids = np.array(joined.ids, np.int32)
             if len(ends := np.flatnonzero(self._ends_word[ids]) + 1) == len(words):
                 return ids, ends

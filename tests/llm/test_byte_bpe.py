@@ -23,14 +23,18 @@ from tests.llm.prose import words
 
 
 def established(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
 def codecs() -> tuple[BytePairCodec, tiktoken.Encoding]:
     path = queries.tokenizer_file(queries.BYTE_VOCABULARY)
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
-    return BytePairCodec.from_file(path), established({base64.b64decode(a): int(b) for a, b in lines})
+    return BytePairCodec.from_file(path), established(
+        {base64.b64decode(a): int(b) for a, b in lines}
+    )
 
 
 @settings(deadline=None, max_examples=300, derandomize=True)
@@ -58,8 +62,12 @@ def test_joining_is_right_and_associative_for_any_ranks(merges, parts):
 
 def test_odd_rows_have_defined_results(table, codecs):
     codec, other = codecs
-    texts = [None, "", "<|endoftext|>", "same", "same", "a" * 30_001, "".join(words(Random(1), 20_000))]
-    docs = table([(None, text, "x") for text in texts], "doc_id long, text string, token_ids string")
+    texts = [
+        None, "", "<|endoftext|>", "same", "same", "a" * 30_001, "".join(words(Random(1), 20_000))
+    ]
+    docs = table(
+        [(None, text, "x") for text in texts], "doc_id long, text string, token_ids string"
+    )
     rows = decode_tokens(encode_texts(docs, codec), codec).select("token_ids", "decoded")
     assert_rows(rows, [(other.encode_ordinary(it or ""), (it or "").encode()) for it in texts])
     at_once = encode_and_decode(docs, codec).select("token_bytes", "decoded").collect()
@@ -80,5 +88,7 @@ def test_the_report_matches_tiktoken(spark, small_data, codecs):
     for row in spark.read.parquet(f"{small_data}/documents.parquet").collect():
         ids = codecs[1].encode_ordinary(row.text)
         contents = struct.pack(f"<{len(ids)}I", *ids), row.text.encode()
-        expected.append((row.doc_id, len(ids), *(hashlib.sha256(it).hexdigest() for it in contents)))
+        expected.append(
+            (row.doc_id, len(ids), *(hashlib.sha256(it).hexdigest() for it in contents))
+        )
     assert_rows(queries.byte_pair_round_trip(spark, small_data), expected)

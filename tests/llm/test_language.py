@@ -63,7 +63,9 @@ def test_a_tie_goes_to_the_first_language_and_no_training_to_none(table):
     docs = table([("same text", "b"), ("same text", "a")], SCHEMA)
     tied = identify_language(docs, train_language_model(docs)).first()
     assert (tied.lang_pred, tied.score) == ("a", 0.5)
-    assert identify_language(docs, train_language_model(table([], SCHEMA))).first().lang_pred == "und"
+    assert identify_language(
+        docs, train_language_model(table([], SCHEMA))
+    ).first().lang_pred == "und"
 
 
 def test_an_oversized_model_is_refused(table):

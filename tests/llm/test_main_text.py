@@ -27,7 +27,8 @@ LAYOUTS = {
     "sections": f"<article><section><p>{ONE}</section><section><p>{TWO}</section></article>",
     "line breaks": f"<div>{MENU}</div><div>{ONE.replace(' ', '<br>', 1)}<br> <br/>{TWO}</div>",
     "wrapped": f"<form><div class='has-sidebar'><main>{BODY}</main></div></form>",
-    "scripts": f"<title>T</title><script>a='<p>'</SCRIPT><!-- <p>x --><p title='a>b'>{ONE}<P>{TWO}<",
+    "scripts": f"<title>T</title><script>a='<p>'</SCRIPT><!-- <p>x -->"
+    f"<p title='a>b'>{ONE}<P>{TWO}<",
 }
 
 

@@ -28,7 +28,9 @@ def by_brute_force(rows: list, percent: int) -> list[tuple]:
             if 100 * both >= percent * (len(first) + len(second) - both):
                 low, high = sorted((component[a], component[b]))
                 component = {node: low if it == high else it for node, it in component.items()}
-    return [(doc_id, len(it), component[doc_id], component[doc_id] == doc_id) for doc_id, it in sets]
+    return [
+        (doc_id, len(it), component[doc_id], component[doc_id] == doc_id) for doc_id, it in sets
+    ]
 
 
 def report(groups):
@@ -53,7 +55,9 @@ def test_odd_rows_have_defined_results(table):
     numbers = [str(n) for n in range(24)]
     long, other = prose(Random(2), 200_000), prose(Random(3), 50)
     rows = [
-        *enumerate([None, "", " \t\n", "", "Two WORDS", "two\x0bwords ", "É", "é", "a\xa0b", "a b"]),
+        *enumerate(
+            [None, "", " \t\n", "", "Two WORDS", "two\x0bwords ", "É", "é", "a\xa0b", "a b"]
+        ),
         (20, " ".join(numbers)),
         (21, " ".join(numbers[:21])),  # 17 of 20 shingles, exactly the threshold
         (22, " ".join(numbers[4:])),
@@ -62,7 +66,9 @@ def test_odd_rows_have_defined_results(table):
         (32, long[: len(long) // 2]),
         *[(None, other), (41, other), (41, other), (41, "two words"), (42, other + " more")],
     ]
-    docs = table([(*row, "x", 1) for row in rows], "doc_id long, text string, kept string, group int")
+    docs = table(
+        [(*row, "x", 1) for row in rows], "doc_id long, text string, kept string, group int"
+    )
     found = find_near_duplicates(docs, Resemblance(85))
     assert_rows(report(found), by_brute_force(rows, 85))
     assert found.columns == ["doc_id", "text", "kept", "group", "n_shingles", "component_id"]
@@ -77,7 +83,9 @@ def test_pruning_spares_pairs_at_the_threshold_and_drops_distant_ones():
     resemblance, survivors = Resemblance(85), Counter()
     for shared in (370, 200):
         texts = [
-            " ".join(f"{pair}-{n if n < shared + 4 else (n, side)}".replace(" ", "") for n in range(402))
+            " ".join(
+                f"{pair}-{n if n < shared + 4 else (n, side)}".replace(" ", "") for n in range(402)
+            )
             for pair in range(200)
             for side in range(2)
         ]

@@ -36,7 +36,8 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 def test_the_basic_kinds_match_plain_patterns_on_jumbled_text(table):
-    parts = [*"a@._+- (😀\n", "b.c", "a@b.c", "1.2", "255.", "256", "007.", "4111111111111111", "+49 30 1234"]
+    parts = [*"a@._+- (😀\n", "b.c", "a@b.c", "1.2", "255.", "256", "007."]
+    parts += ["4111111111111111", "+49 30 1234"]
     random = Random(1)
     texts = ["".join(random.choices(parts, k=40)) for _ in range(1500)]
     for row in find_personal_data(table(enumerate(texts))).collect():
@@ -85,4 +86,6 @@ def test_the_report_matches_plain_patterns_without_python_or_a_shuffle(spark, sm
         expected.append((doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     report = queries.personal_data_spans(spark, small_data)
     assert_rows(report, expected)
-    assert not re.search("Python|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString()
+    )

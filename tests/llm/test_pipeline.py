@@ -5,7 +5,8 @@ from lakewright.scratch import materialize
 from tests.expected import assert_rows
 from tests.llm.prose import edited, prose
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, kept int"
+SCHEMA = """doc_id long, text string, lang string, source string, n_chars long, score string,
+    kept int"""
 
 
 def through_all_stages(spark, docs) -> list:
@@ -31,8 +32,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table):
         9: long,
         None: "no id",
     }
-    rows = [(doc_id, text, "south" if doc_id else None, None, 0, "x", 5) for doc_id, text in texts.items()]
-    known, distinct, cut, redacted, packed = through_all_stages(spark, table(rows + rows[:1], SCHEMA))
+    rows = [
+        (doc_id, text, "south" if doc_id else None, None, 0, "x", 5)
+        for doc_id, text in texts.items()
+    ]
+    known, distinct, cut, redacted, packed = through_all_stages(
+        spark, table(rows + rows[:1], SCHEMA)
+    )
     assert_rows(known.select("doc_id"), [(it,) for it in (1, 1, 5, 6, 7, 8, 9, None)])
     assert_rows(distinct.select("doc_id"), [(it,) for it in (1, 6, 7, 8, 9, None)])
     final = {it: texts[it] for it in (1, 8, 9, None)} | {6: "before||after"}

@@ -28,7 +28,9 @@ def test_measures_match_plain_counting(table):
     parts = [*"ab😀#|\n\n\r\t\x0b\x0c\xa0\x85", " a", " b", " a b", "  "]
     texts = ["".join(random.choices(parts, k=random.randrange(60))) for _ in range(800)]
     texts += [None, "a a a", "a a a a", prose(random, 200_000), "a " * 100_000]
-    measured = table(enumerate(texts)).select(text_measures(F.col("text")).alias("it")).select("it.*")
+    measured = table(enumerate(texts)).select(
+        text_measures(F.col("text")).alias("it")
+    ).select("it.*")
     assert_rows(measured, map(plain_measures, texts))
 
 
@@ -49,7 +51,9 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_are_rejected(table)
     ]
     docs = table([(*case[:3], 0, 1) for case in cases], f"{SCHEMA}, kept int, _measured int")
     result = apply_quality_rules(docs, QualityRules(min_words=5, max_line_documents=2))
-    expected = [(it, text if clean is ... else clean, kept, 1) for it, text, _, clean, kept in cases]
+    expected = [
+        (it, text if clean is ... else clean, kept, 1) for it, text, _, clean, kept in cases
+    ]
     assert_rows(result.select("doc_id", "clean_text", "kept", "_measured"), expected)
 
 
@@ -62,7 +66,9 @@ def test_the_report_matches_plain_counting_without_python(spark, small_data):
         lines = (words_of(re.sub("[0-9]+", "0", line.lower())) for line in doc.text.split("\n"))
         return [(doc.source, *words) for words in lines]
 
-    docs, holders = spark.read.parquet(f"{small_data}/documents.parquet").collect(), defaultdict(set)
+    docs, holders = spark.read.parquet(
+        f"{small_data}/documents.parquet"
+    ).collect(), defaultdict(set)
     for doc in docs:
         for line in keyed_lines(doc):
             holders[line].add(doc.doc_id)
@@ -70,7 +76,9 @@ def test_the_report_matches_plain_counting_without_python(spark, small_data):
     for doc in docs:
         words, *_, repeated = measures = plain_measures(doc.text)
         failed = words < 50 or 2 * repeated > words
-        lost = [len(line) - 1 for line in keyed_lines(doc) if len(line) > 1 and len(holders[line]) > 10]
+        lost = [
+            len(line) - 1 for line in keyed_lines(doc) if len(line) > 1 and len(holders[line]) > 10
+        ]
         kept = not failed and 10 * (words - sum(lost)) >= 3 * words
         expected.append((doc.doc_id, *measures, failed, kept, len(lost), sum(lost)))
     report = queries.document_quality(spark, small_data)

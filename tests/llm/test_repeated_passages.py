@@ -40,7 +40,9 @@ def outcome(cut):
 
 @settings(deadline=None, max_examples=150)
 @given(
-    st.lists(st.lists(st.text("ab\0", max_size=40), min_size=1, max_size=4), min_size=1, max_size=4),
+    st.lists(
+        st.lists(st.text("ab\0", max_size=40), min_size=1, max_size=4), min_size=1, max_size=4
+    ),
     st.integers(1, 20),
 )
 def test_merging_transforms_equals_sorting_all_suffixes(shards, depth):
@@ -50,7 +52,9 @@ def test_merging_transforms_equals_sorting_all_suffixes(shards, depth):
     symbols = bwt.lay_out(content, arrays.offsets_of(lengths)[:-1], lengths)
     transforms = bwt.transform(symbols, lengths, np.repeat(np.arange(len(shards)), counts))
     firsts = arrays.offsets_of(counts)
-    restored, starts = bwt.invert(transforms, arrays.offsets_of(lengths + 1)[firsts], lengths, firsts)
+    restored, starts = bwt.invert(
+        transforms, arrays.offsets_of(lengths + 1)[firsts], lengths, firsts
+    )
     assert restored.tolist() == symbols.tolist()
 
     prefix = [symbols[at : at + depth].tobytes() for at in range(len(symbols))]
@@ -80,11 +84,14 @@ def test_odd_rows_have_defined_results(table):
     own = prose(Random(3), 20, "north")
     rows = [
         *enumerate([None, "", digits, digits[:49], digits, f"<{digits}{digits}>", own + own]),
-        *[(10, digits[:25]), (11, digits[25:]), (None, digits), (20, long), (21, f"new {long} end")],
+        *[(10, digits[:25]), (11, digits[25:]), (None, digits)],
+        *[(20, long), (21, f"new {long} end")],
         *[(30, "a" * 70_000), (31, "b" + "a" * 3000), (40, "\0" * 60), (40, "\0" * 60), (40, own)],
         *[(50, "é" + digits[::-1] + "é"), (51, "ũ" + digits[::-1] + "è!")],
     ]
-    docs = table([(*row, 1, 2) for row in rows], "doc_id long, text string, start int, kept_text int")
+    docs = table(
+        [(*row, 1, 2) for row in rows], "doc_id long, text string, start int, kept_text int"
+    )
     cut = remove_repeated_passages(docs)
     assert_rows(outcome(cut), by_brute_force(rows))
     some = cut.where("doc_id IN (0, 1, 4, 5, 21, 51)").select("kept_text", "start")
@@ -96,5 +103,7 @@ def test_the_report_matches_brute_force(spark, small_data):
     expected = []
     for doc_id, spans, kept in by_brute_force(rows):
         lost = sum(end - start for start, end in spans)
-        expected.append((doc_id, lost + len(kept), lost, len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, lost + len(kept), lost, len(spans), hashlib.sha256(kept).hexdigest())
+        )
     assert_rows(queries.repeated_passage_removal(spark, small_data), expected)

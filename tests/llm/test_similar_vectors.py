@@ -45,11 +45,14 @@ def test_the_audit_widens_a_beam_that_misses_links():
     vectors = random.normal(size=(3000, 64))
     lists = arrays.list_array(vectors.ravel(), 64 * np.arange(3001))
     search = VectorSearch(first_beam=1)
-    shard = Shard(index_shard(search, pa.table({"fingerprint": range(3000), "vector": lists})), search)
+    shard = Shard(
+        index_shard(search, pa.table({"fingerprint": range(3000), "vector": lists})), search
+    )
     near = units(vectors[-hnsw.BATCH :] + random.normal(scale=0.2, size=(hnsw.BATCH, 64)))
     beam = shard.audited_beam(near)
     assert 1 < beam < 500
-    assert shard.links(near, 1).any(axis=1).mean() < 0.9 < 0.97 < shard.links(near, beam).any(axis=1).mean()
+    assert shard.links(near, 1).any(axis=1).mean() < 0.9
+    assert shard.links(near, beam).any(axis=1).mean() > 0.97
 
 
 def test_odd_rows_have_defined_results(table):
@@ -68,5 +71,7 @@ def test_odd_rows_have_defined_results(table):
 
 def test_the_report_matches_brute_force(spark, tiny_data):
     rows = spark.read.parquet(f"{tiny_data}/embeddings.parquet").orderBy("vec_id").collect()
-    expected = by_brute_force(*(np.array([row[it] for row in rows]) for it in ("embedding", "label")))
+    expected = by_brute_force(
+        *(np.array([row[it] for row in rows]) for it in ("embedding", "label"))
+    )
     assert_rows(queries.similar_embedding_groups(spark, tiny_data), expected)

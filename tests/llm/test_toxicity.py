@@ -50,7 +50,9 @@ def test_gradients_match_finite_differences():
 def test_one_word_anywhere_in_a_long_text_is_found_and_odd_rows_are_scored(table):
     # "grub" and its forms are made-up insults.
     rows = [(around(n, ("grubber", "Grubbish!", "«grubs»")[n % 3]), 1) for n in range(60)]
-    rows += [(around(n, ""), 0) for n in range(60, 400)] + [(None, 1), ("", 0), ("x", None), ("y", 7)]
+    rows += [
+        (around(n, ""), 0) for n in range(60, 400)
+    ] + [(None, 1), ("", 0), ("x", None), ("y", 7)]
     model = trained_on(table, rows)
     long = prose(Random(1), 200_000)
     texts = [None, "", "?!", long, *[around(999, "")] * 2, f"{long} GRUBBER", around(998, "grubs")]
