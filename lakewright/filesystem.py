@@ -68,7 +68,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder in ``parent``. It goes when the application ends, at the latest."""
+    """A new, uniquely named folder in ``parent``. It goes with the application at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         path = f"{parent.rstrip('/')}/lakewright-{uuid.uuid4().hex}"

@@ -57,16 +57,22 @@ class MetricView:
             return rows.select(*_named(grain)).distinct()
         return rows.groupBy(*_named(grain)).agg(*_named(figures))
 
-    def select_grains(self, grains: Mapping[str, Sequence[str]], measures: Sequence[str]) -> DataFrame:
+    def select_grains(
+        self, grains: Mapping[str, Sequence[str]], measures: Sequence[str]
+    ) -> DataFrame:
         """The measures at several named grains, from one pass over the facts.
 
         Each row names its ``grain`` and has nulls in the dimensions of the others.
         """
         names = list(dict.fromkeys(name for grain in grains.values() for name in grain))
-        keys = {f"_by_{name}": sql for name, sql in _pick(self.dimensions, names, "dimension").items()}
+        keys = {
+            f"_by_{name}": sql for name, sql in _pick(self.dimensions, names, "dimension").items()
+        }
         figures = _pick(self.measures, measures, "measure")
         rows = self._joined([*keys.values(), *figures.values()]).select("*", *_named(keys))
-        sets = dict.fromkeys(tuple(cols(f"_by_{it}" for it in sorted(by))) for by in grains.values())
+        sets = dict.fromkeys(
+            tuple(cols(f"_by_{it}" for it in sorted(by))) for by in grains.values()
+        )
         grouped = materialize(
             rows.groupingSets(list(sets), *cols(keys))
             .agg(F.grouping_id().alias("_left_out"), *_named(figures))

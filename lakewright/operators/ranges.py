@@ -54,7 +54,7 @@ class ValueRanges:
         return self._cuts_that_are(operator.le, value)
 
     def with_last_holding(self, rows: DataFrame, value: Column, output: str) -> DataFrame:
-        """Add :meth:`last_holding` as a column, in steps that Spark compiles and does not interpret."""
+        """Add :meth:`last_holding` as a column, in steps that Spark can compile."""
         found, rows = col(output), rows.withColumn(output, F.lit(0))
         for stride in self._strides():
             rows = rows.withColumn(output, self._advance(operator.le, value, found, F.lit(stride)))

@@ -110,7 +110,8 @@ def _exact_cast(value: str, have: T.DataType, want: T.DataType) -> str:
     else:
         unchanged = f"{cast} IS NOT NULL"
     complaint = text_literal(f" in {value} does not fit the stored type {type_sql(want)}")
-    return f"if({value} IS NULL OR {unchanged}, {cast}, raise_error(string({value}) || {complaint}))"
+    refusal = f"raise_error(string({value}) || {complaint})"
+    return f"if({value} IS NULL OR {unchanged}, {cast}, {refusal})"
 
 
 def convert_or_null_sql(have: T.StructType, field: T.StructField, exponents: bool = False) -> str:

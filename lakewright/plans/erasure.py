@@ -23,9 +23,9 @@ KEY = "customer_id"
 def erase_customers(change_feed: StoredTable, other_tables: Sequence[StoredTable]) -> DataFrame:
     """Delete the customers whose last change is a delete, and report the counts per table.
 
-    Each table's quarantine is cleaned with it. Earlier versions, and the files that held their rows,
-    are dropped at once. The change feed is what says who is to be erased, so it is cleaned last, and
-    a rerun after a stop completes.
+    Each table's quarantine is cleaned with it. Earlier versions, and the files that held their
+    rows, are dropped at once. The change feed is what says who is to be erased, so it is cleaned
+    last, and a rerun after a stop completes.
     """
     last = last_changes(change_feed.read(), CUSTOMER_CHANGES)
     erased = materialize(last.where(IS_DELETE).select(KEY))

@@ -73,7 +73,7 @@ def files_by_header(
 def _content_lines(
     spark: SparkSession, paths: Sequence[str], options: Mapping[str, str], of_files: str
 ) -> DataFrame:
-    """``file_path`` and ``line`` for the lines in some files' first splits that could be a header."""
+    """``file_path`` and ``line`` for the possible headers in some files' first splits."""
     line = F.col("value")
     if "encoding" in options:
         line = F.decode(line.cast("binary"), options["encoding"])
@@ -101,7 +101,7 @@ def _first_lines_of_small_files(
 def _first_lines_of_large_files(
     spark: SparkSession, paths: Sequence[str], options: Mapping[str, str], *columns: str
 ) -> list[Row]:
-    """The distinct ``columns`` of the first lines. A limit stops each file's task after that row."""
+    """The distinct ``columns`` of the first lines. A limit stops each task after its first."""
     large = _content_lines(spark, paths, options, f"_metadata.file_size > {SMALL_FILE_BYTES}")
     passed = Observation()
     watched = large.observe(passed, F.collect_set(F.struct(*columns)).alias("rows"))

@@ -101,12 +101,14 @@ def _is_one_value(text: Column) -> Column:
 
 
 def _items_of_lines(lines: DataFrame) -> DataFrame:
-    """Each line that is one JSON value as ``item``, and each other but blank ones as ``invalid``."""
+    """Each line that is one JSON value as ``item``, and each other with text as ``invalid``."""
     text, is_valid = F.col("value"), F.col("is_valid")
     return (
         lines.where(text.rlike(r"\S"))
         .select(text, _is_one_value(text).alias("is_valid"), source_of_scan())
-        .select(F.when(is_valid, text).alias("item"), F.when(~is_valid, text).alias("invalid"), SOURCE)
+        .select(
+            F.when(is_valid, text).alias("item"), F.when(~is_valid, text).alias("invalid"), SOURCE
+        )
     )
 
 

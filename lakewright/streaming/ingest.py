@@ -38,9 +38,10 @@ class FileLoader:
 
     Args:
         file_format: By default the files' extension decides.
-        infer_types: For CSV. If false, a new column is text. If true, it gets the narrowest type that
-            fits its values in all waiting files, however many batches they make. Either way the type
-            is stored with the table and stays. Later values that do not fit go to ``rescued_data``.
+        infer_types: For CSV. If false, a new column is text. If true, it gets the narrowest type
+            that fits its values in all waiting files, however many batches they make. Either way
+            the type is stored with the table and stays. Later values that do not fit go to
+            ``rescued_data``.
         hints: For CSV, as DDL: the types that columns get when they appear, in place of the above.
             They are stored with the table and hold for later runs too.
         extra: Further columns for every row, such as the load date.
@@ -123,7 +124,9 @@ class FileLoader:
         records = self._as_found(paths)
         if records.file_format != "csv":
             return records
-        hints = as_schema(self.lake.properties(self._ledger.name).get(_HINTS_PROPERTY, StructType()))
+        hints = as_schema(
+            self.lake.properties(self._ledger.name).get(_HINTS_PROPERTY, StructType())
+        )
         if not self.infer_types and not hints:
             return records
         types = {field.name.lower(): field for field in [*hints, *self._table.schema()]}
@@ -144,6 +147,8 @@ class FileLoader:
     def _waiting_files(self) -> set[str]:
         """The files that are not loaded yet. They are needed only when a new column appears."""
         landed = list_files(self.lake.spark, [self.folder], **reader_options(self.options))
-        landed = landed.select(F.col("file_path").alias("path"), whole_file_path(F.col("file_path")))
+        landed = landed.select(
+            F.col("file_path").alias("path"), whole_file_path(F.col("file_path"))
+        )
         waiting = landed.join(self._ledger.read(), "file_path", "left_anti").select("path")
         return {escape_glob(unquote(file.path)) for file in waiting.collect()}

@@ -70,7 +70,9 @@ class StreamJoin:
         arrivals = stack(sides).where(col(self.key).isNotNull())
         self._seen.create(arrivals.schema)
         if _BUCKETS not in self.lake.properties(self._seen.name):
-            self.lake.set_properties(self._seen.name, {_BUCKETS: lasting_partitions(self.lake.spark)})
+            self.lake.set_properties(
+                self._seen.name, {_BUCKETS: lasting_partitions(self.lake.spark)}
+            )
         self._matches.create(matches(F.lit(False), F.lit(False)).schema)
         process_stream(self.lake, self.name, first_seen(arrivals), apply_batch)
 
@@ -79,7 +81,7 @@ class StreamJoin:
         return self._matches.read()
 
     def _remember(self, number: int, rows: DataFrame) -> tuple[Column, Column]:
-        """Store a batch. Returns conditions for its rows and for the earlier ones of its buckets."""
+        """Store a batch. Returns conditions for its rows and the earlier ones of its buckets."""
         count = int(self.lake.properties(self._seen.name)[_BUCKETS])
         if number < (last := max(self._seen.numbers(), default=0) // count):
             raise OutOfOrderBatchError(self.name, number, last)

@@ -64,7 +64,7 @@ class Merge:
         return rows.select(*cols(self._source.columns))
 
     def affected(self, rows: DataFrame) -> DataFrame:
-        """Those of the target's ``rows`` that are to be updated or bear an earlier merge's action."""
+        """The target's ``rows`` that are to be updated or bear an earlier merge's action."""
         updated = look_up(rows, self._updates.drop(_NEW), self._keys, "left_semi")
         if MERGE_ACTION in rows.columns:
             return updated.unionByName(rows.where(F.isnotnull(MERGE_ACTION)))

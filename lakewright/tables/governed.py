@@ -49,8 +49,9 @@ def read_as(lake: Lakehouse, view: str, reader: str) -> DataFrame:
 
 
 def read_as_each(lake: Lakehouse, view: str, readers: Sequence[str]) -> DataFrame:
-    """What a view shows to each ``reader``, beside the ``stored`` row, from one scan of its table."""
+    """What a view shows to each ``reader``, beside the ``stored`` row, from a single scan."""
     definition = lake.describe(view)["view_text"].replace(_CURRENT_READER, "_reader")
-    each = f"{_STORED} LATERAL VIEW explode(array({', '.join(map(text_literal, readers))})) AS _reader"
+    names = ", ".join(map(text_literal, readers))
+    each = f"{_STORED} LATERAL VIEW explode(array({names})) AS _reader"
     rest = definition.removeprefix("SELECT").replace(_STORED, each, 1)
     return lake.spark.sql(f"SELECT _reader AS reader, struct(stored.*) AS stored, {rest}")

@@ -129,7 +129,9 @@ class StreamedTable:
             number = F.expr(f"{lowest - 1} - spark_partition_id() DIV {FILES_PER_BATCH}")
             written = part.write_many(range(-(2**63), lowest), change(part.only(touched)), number)
             done = _Rewrites(min(written, default=lowest), sorted(touched), max(sealed, *touched))
-            self.lake.set_properties(part.name, {_REWRITES: json.dumps(done), "last_rewrite": operation})
+            self.lake.set_properties(
+                part.name, {_REWRITES: json.dumps(done), "last_rewrite": operation}
+            )
         self.purge()
 
     def purge(self) -> None:

@@ -87,7 +87,7 @@ class Table:
 
     @contextmanager
     def new_rows(self, reader: str) -> Iterator[DataFrame]:
-        """The table as a stream for the named ``reader``. It may only be appended to from then on."""
+        """The table as a stream for the named ``reader``. Only appends may follow."""
         yield self.lake.read_stream(self.name)
 
     def data_files(self) -> DataFrame:

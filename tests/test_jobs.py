@@ -88,12 +88,15 @@ def test_the_streaming_job_resumes_after_erasure_and_compaction_and_takes_new_co
     report = erase_customers(feed, others).select("table_name", "rows_deleted")
     assert_rows(report, zip(names, (3, 3, 1, 1)))
     everywhere = spark.read.schema("customer_id bigint").options(recursiveFileLookup=True)
-    assert everywhere.parquet(lake.root, pathGlobFilter="*.parquet").where("customer_id = 1").isEmpty()
+    assert everywhere.parquet(
+        lake.root, pathGlobFilter="*.parquet"
+    ).where("customer_id = 1").isEmpty()
     for table in tables:
         layout.compact(table)
         layout.cluster(table, ["customer_id"])
 
-    land("sales/c.csv", f"coupon,{SALES_HEADER}", "X,5,2,5,1,1,0.0,1.0,", "Y,3,3,3,1,1,,1.0,2024-01-03")
+    new, resent = "X,5,2,5,1,1,0.0,1.0,", "Y,3,3,3,1,1,,1.0,2024-01-03"
+    land("sales/c.csv", f"coupon,{SALES_HEADER}", new, resent)
     land("customers/b.csv", "customer_id,customer_name,sequence_num", "2,Bob,2")
     assert_rows(medallion_stream.run(lake, *landings).select("total_orders"), [(3,)])
     landed = [(2, None), (3, None), (None, None), (5, "X"), (3, "Y")]

@@ -150,7 +150,9 @@ def test_returns_count_in_their_own_month(report):
     rates = report(
         "return_rate_metrics",
         stage_sales=["order_date product_key quantity unit_price", *[(JAN, 1, 2, 5)] * 2],
-        stage_returns=["return_date product_key quantity return_amount", (JAN, 1, 1, 4), (FEB, 9, 3, 6)],
+        stage_returns=[
+            "return_date product_key quantity return_amount", (JAN, 1, 1, 4), (FEB, 9, 3, 6)
+        ],
         stage_products=["product_key category", (1, "Pots")],
     )
     assert_rows(rates, [(JAN, "Pots", 4, 20, 1, 4, 16, 0.25), (FEB, None, 0, 0, 3, 6, -6, None)])
@@ -196,7 +198,9 @@ def test_products_are_ranked_by_their_rounded_totals(report):
 def test_facts_keep_unknown_keys_and_round_the_price_band_to_even(report):
     # 1.3 times the cost of 0.05 is 0.065, which rounds to 0.06.
     cost, low, high = map(Decimal, ("0.05", "0.06", "0.11"))
-    lines = [(1, JAN, 1, 1, 1, 2, low), (2, FEB, 1, 9, None, 1, high), (3, None, 9, 1, 1, None, low)]
+    lines = [
+        (1, JAN, 1, 1, 1, 2, low), (2, FEB, 1, 9, None, 1, high), (3, None, 9, 1, 1, None, low)
+    ]
     columns = "order_id order_date product_key customer_key store_key quantity unit_price"
     assert_rows(
         report(

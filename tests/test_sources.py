@@ -200,7 +200,9 @@ def archived(frame, *lines: str):
 
 
 @pytest.mark.parametrize("lines_per_piece", [2, 100])
-def test_a_file_counts_once_in_however_many_pieces(spark, lake, frame, monkeypatch, lines_per_piece):
+def test_a_file_counts_once_in_however_many_pieces(
+    spark, lake, frame, monkeypatch, lines_per_piece
+):
     monkeypatch.setattr(replay, "LINES_PER_PIECE", lines_per_piece)
     folder = Replay.of_lines(archived(frame, *"n1234")).deliver().folder("visits")
     assert_rows(describe_csv_columns(spark, folder), [("n", "int", 1, 4)])
@@ -220,7 +222,9 @@ def test_times_truth_values_and_exponents_are_inferred_but_not_reported(spark, l
     rows = read_files(spark, folder).rows()
     assert [kind for _, kind in rows.dtypes] == ["timestamp", "boolean", "double"]
     assert_rows(rows.withColumn("at", F.hour("at")), [(10, True, 1e7), (0, False, 2)])
-    assert {row.inferred_type for row in describe_csv_columns(spark, folder).collect()} == {"string"}
+    assert {
+        row.inferred_type for row in describe_csv_columns(spark, folder).collect()
+    } == {"string"}
 
 
 def test_the_header_of_a_large_file_is_found_without_reading_its_body(spark, land, monkeypatch):

@@ -146,7 +146,8 @@ def test_sampled_returns_come_from_distinct_complete_lines(request, spark, data)
         for units in {min(line.quantity, draw) for draw in (1, 2, 3)}
     )
     assert Counter(row[1:7] for row in returns) <= possible
-    reasons = "Defective", "Wrong Item", "No Longer Needed", "Better Price Found", "Damaged in Transit"
+    reasons = ["Defective", "Wrong Item", "No Longer Needed"]
+    reasons += ["Better Price Found", "Damaged in Transit"]
     assert_likely([row.return_reason for row in returns], dict.fromkeys(reasons, 0.2))
 
 

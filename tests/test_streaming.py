@@ -124,7 +124,9 @@ def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(lake, frame):
     table.update(1, frame([(7, 1)], "id int, n int"), add_up)
     after = set(table.data_files().select("file_path").collect())
     assert_rows(table.read(), (rows | {7: 2}).items())
-    assert (len(before), len(before - after), len(after - before), len(read - {("",)})) == (6, 1, 1, 1)
+    assert (
+        len(before), len(before - after), len(after - before), len(read - {("",)})
+    ) == (6, 1, 1, 1)
     with pytest.raises(OutOfOrderBatchError):
         table.update(0, table.read(), add_up)
 
@@ -318,7 +320,9 @@ def test_the_stored_types_do_not_depend_on_the_batch_size(lake, land, files_per_
     land("a.csv", "hr", *["70"] * 30)
     folder = land("b.csv", "hr,seen", "72.5,true")
     os.utime(f"{folder}/a.csv", (10**9, 10**9))
-    loader = FileLoader(lake, "visits", folder, infer_types=True, maxFilesPerTrigger=files_per_batch)
+    loader = FileLoader(
+        lake, "visits", folder, infer_types=True, maxFilesPerTrigger=files_per_batch
+    )
     loader.catch_up()
     assert loader.read().dtypes[:2] == [("hr", "double"), ("seen", "boolean")]
     assert_rows(loader.read().select("hr", "rescued_data").distinct(), [(70, None), (72.5, None)])

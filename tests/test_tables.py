@@ -220,7 +220,9 @@ def test_a_stopped_merge_leaves_the_old_table_and_its_rerun_one_quarantine_copy(
 
 
 @pytest.mark.parametrize(
-    "row, complaint", [((1, 19.99), "19.99 in `amount` does not fit"), ((None, 1), "may not be null")]
+    "row, complaint", [
+        ((1, 19.99), "19.99 in `amount` does not fit"), ((None, 1), "may not be null")
+    ]
 )
 def test_writes_refuse_altered_values_and_nulls_in_required_columns(lake, frame, row, complaint):
     table = Table(lake, "amounts")
