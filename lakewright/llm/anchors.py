@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lakewright.llm import arrays
-from lakewright.llm.workers import rebatched
+from lakewright.llm.workers import dealt, rebatched
 
 ANCHORED = "bucket int, doc_id array<long>, start array<int>, count array<short>, tag array<int>"
 ROUTED = "bucket int, doc_id array<long>, start array<int>, count array<short>, route array<int>"
@@ -115,16 +115,12 @@ def _joined(
     return first, np.add.reduceat(count, first, dtype=np.int32)
 
 
-def _dealt(
+def _dealt_stretches(
     bucket: np.ndarray, doc_id: np.ndarray, start: np.ndarray, count: np.ndarray, **last: np.ndarray
 ) -> pa.RecordBatch:
-    order = arrays.stable_order(bucket)
-    firsts = np.flatnonzero(arrays.changes(bucket[order]))
-    offsets = np.append(firsts, len(order))
-    columns = {"doc_id": doc_id, "start": start.astype(np.int32), "count": count.astype(np.int16)}
-    columns |= {name: values.astype(np.int32) for name, values in last.items()}
-    lists = {name: arrays.list_array(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int32), **lists})
+    labels = {name: values.astype(np.int32) for name, values in last.items()}
+    start, count = start.astype(np.int32), count.astype(np.int16)
+    return dealt(bucket, doc_id=doc_id, start=start, count=count, **labels)
 
 
 def _columns(rows: pa.Table) -> list[np.ndarray]:
@@ -162,7 +158,7 @@ def deal_anchors(
         kept, nothing = first[origin], np.zeros(len(crowded), np.int64)
         anchor = np.append(anchor[kept], crowded)
         columns = (np.append(values, nothing) for values in (ids[text[kept]], start, count))
-        yield _dealt((anchor >> np.uint64(32)) % np.uint64(buckets), *columns, tag=anchor)
+        yield _dealt_stretches((anchor >> np.uint64(32)) % np.uint64(buckets), *columns, tag=anchor)
 
 
 def route_shared(routing: Routing, buckets: int, rows: pa.Table) -> pa.Table:
@@ -191,7 +187,7 @@ def route_shared(routing: Routing, buckets: int, rows: pa.Table) -> pa.Table:
 
     doc_id, start, count, route = (values[shared] for values in (doc_id, start, count, route))
     bucket = arrays.mix(doc_id.astype(np.uint64)) % np.uint64(buckets)
-    return pa.table(_dealt(bucket, doc_id, start, count, route=route))
+    return pa.table(_dealt_stretches(bucket, doc_id, start, count, route=route))
 
 
 def join_into_passages(routing: Routing, rows: pa.Table) -> pa.Table:

@@ -8,13 +8,14 @@
    batch and unlikely pairs are pruned. Only the survivors' full sets are fetched and compared, and
    only a spanning forest of their links leaves the task.
 4. Small neighbourhoods fit in one tile. A large one is first checked in small tiles that each hold
-   the pivot, which joins a tight group in linear time. The remaining tiles then cover every pair
-   that has a member outside the neighbourhood's largest component, so no candidate is skipped
-   unless it is connected already.
+   the pivot, which joins a tight group in linear time. Documents with too many shingles that nobody
+   else has can have no link and leave it, which clears a crowd around a common passage in linear
+   time too. The remaining tiles cover every pair with a member outside the largest component.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from lakewright.llm import arrays, minhash
 from lakewright.llm.frames import heavy_step, unused_name, with_fields, with_findings
 from lakewright.llm.minhash import Resemblance
-from lakewright.llm.workers import vectorised
+from lakewright.llm.workers import dealt, per_bucket, rebatched, vectorised
 from lakewright.operators.components import connected_components
 from lakewright.operators.lookups import look_up
 from lakewright.operators.skew import with_group_min
@@ -35,7 +36,9 @@ from lakewright.sqltext import col
 # A document takes one place in a tile for every so many shingles, which bounds a tile's memory.
 SHINGLES_PER_PLACE = 2048
 FIRST_TILES_PER_BLOCK = 8
+SET_BYTES_PER_BUCKET = 8 << 20
 
+_SEVERAL_OWNERS = 0
 _TILE = ("pivot", "low_block", "high_block")
 _SURVIVORS = """pivot long, low_block long, high_block long, doc_id long, group long,
     rivals array<long>"""
@@ -118,7 +121,8 @@ def _findings(
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         linkable = materialize(with_group_min(linkable, "fingerprint", "doc_id", "original"))
         members = materialize(_neighbourhoods(linkable.where("doc_id = original")))
-        compare = partial(_compare_tiles, resemblance, _full_sets(rows, members, resemblance))
+        sets = _full_sets(rows, members, resemblance)
+        compare = partial(_compare_tiles, resemblance, sets)
 
         copies = linkable.where("doc_id != original").selectExpr(
             "doc_id node", "original component"
@@ -130,7 +134,8 @@ def _findings(
 
         if not sizes.where("blocks > 1").isEmpty():
             large = look_up(members, sizes.where("blocks > 1"), ["pivot"], "left_semi")
-            large = materialize(_with_group(large, components))
+            loners = _loners(sets.join(large, "doc_id", "left_semi"), resemblance)
+            large = materialize(_with_group(large.join(loners, "doc_id", "left_anti"), components))
             links = materialize(compare(_tiles_across_groups(large, block_documents)))
             if not links.isEmpty():
                 components = _components(components.union(links))
@@ -176,6 +181,40 @@ def _full_sets(rows: DataFrame, members: DataFrame, resemblance: Resemblance) ->
     return materialize(texts.select("doc_id", shingles.alias("shingles")))
 
 
+def _loners(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The ids that could not reach the threshold even with all the other sets taken together."""
+    sets = materialize(sets.withColumn("owner", F.xxhash64("shingles")))
+    buckets = sets.agg(F.sum(F.length("shingles"))).first()[0] // SET_BYTES_PER_BUCKET + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in rebatched(batches, "shingles", SET_BYTES_PER_BUCKET):
+            content, offsets = arrays.flat_bytes(rows["shingles"])
+            owner = np.repeat(rows["owner"], np.diff(offsets) // 8)
+            shingle, owner = _sole_owners(content.view(np.int64), owner)
+            yield dealt(shingle % buckets, shingle=shingle, owner=owner)
+
+    def count_own(rows: pa.Table) -> pa.Table:
+        _, owner = _sole_owners(*(arrays.flat_list(rows[it])[0] for it in ("shingle", "owner")))
+        return pa.table(list(np.unique(owner, return_counts=True)), ["owner", "own"])
+
+    shingles = sets.mapInArrow(deal, "bucket int, shingle array<long>, owner array<long>")
+    counts = per_bucket(shingles, buckets, count_own, "owner long, own long")
+    is_alone = 100 * F.zeroifnull("own") > (100 - resemblance.percent) * F.col("size")
+    return materialize(
+        sets.selectExpr("doc_id", "owner", "length(shingles) DIV 8 AS size")
+        .join(counts.groupBy("owner").agg(F.sum("own").alias("own")), "owner", "left")
+        .groupBy("doc_id")
+        .agg(F.every(is_alone).alias("is_alone"))
+        .where("is_alone")
+    )
+
+
+def _sole_owners(shingle: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(shingle)
+    firsts, counts = arrays.runs(arrays.changes(shingle[order]))
+    return shingle[order[firsts]], np.where(counts == 1, owner[order[firsts]], _SEVERAL_OWNERS)
+
+
 def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id"), F.col(blocks))
 

@@ -25,13 +25,11 @@ from pyspark.sql import functions as F
 from lakewright.llm import anchors, arrays, bwt
 from lakewright.llm.anchors import Routing
 from lakewright.llm.frames import heavy_step, let, with_findings
-from lakewright.llm.workers import prepare_workers, rebatched
+from lakewright.llm.workers import per_bucket, prepare_workers, rebatched
 from lakewright.scratch import materialize
-from lakewright.session import parallelism
 from lakewright.sqltext import col
 
 TEXT_PER_ANCHOR_BUCKET = 12 << 20
-BUCKETS_PER_TASK = 8
 
 _SHARD = """bucket int, transform binary, doc_id array<long>, version array<long>, start array<int>,
     length array<int>, split array<boolean>"""
@@ -92,14 +90,6 @@ def _total(rows: DataFrame, value: str) -> int:
     return rows.agg(F.sum(F.expr(value))).first()[0] or 0
 
 
-def _per_bucket(
-    rows: DataFrame, buckets: int, function: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    tasks = max(min(buckets, parallelism(rows.sparkSession)), buckets // BUCKETS_PER_TASK)
-    dealt = rows.repartitionById(tasks, F.col("bucket"))
-    return dealt.groupBy("bucket").applyInArrow(lambda bucket: function(bucket), schema)
-
-
 def _wanted_passages(rows: DataFrame, routing: Routing) -> DataFrame:
     buckets = max(
         math.ceil(_total(rows, "octet_length(text)") / TEXT_PER_ANCHOR_BUCKET),
@@ -109,8 +99,8 @@ def _wanted_passages(rows: DataFrame, routing: Routing) -> DataFrame:
         partial(it, routing, buckets) for it in (anchors.deal_anchors, anchors.route_shared)
     )
     anchored = rows.select("doc_id", "text").mapInArrow(deal, anchors.ANCHORED)
-    routed = _per_bucket(anchored, buckets, route, anchors.ROUTED)
-    return _per_bucket(
+    routed = per_bucket(anchored, buckets, route, anchors.ROUTED)
+    return per_bucket(
         routed, buckets, partial(anchors.join_into_passages, routing), anchors.WANTED
     )
 
@@ -123,7 +113,7 @@ def _merged(rows: DataFrame, cut: Callable, symbols: int, routing: Routing) -> D
             yield from _shards(content, passages, buckets)
 
     merge = partial(_merge_bucket, routing.window)
-    return _per_bucket(rows.mapInArrow(shards, _SHARD), buckets, merge, _OUTCOME)
+    return per_bucket(rows.mapInArrow(shards, _SHARD), buckets, merge, _OUTCOME)
 
 
 def _cut_wanted(

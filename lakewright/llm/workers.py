@@ -13,16 +13,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright import filesystem
-from lakewright.llm.arrays import bounded_slices
+from lakewright.llm.arrays import bounded_slices, changes, list_array, stable_order
 from lakewright.scratch import new_folder
+from lakewright.session import parallelism
 
 # Vectorised code works on this many bytes or list items at a time, which bounds its memory.
 SLICE_SIZE = 1 << 20
 ARROW_BATCH_BYTES = 4 << 20
+BUCKETS_PER_TASK = 8
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -81,3 +83,21 @@ def rebatched(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Ite
         waiting = waiting[slices[-1]] if slices else None
     if waiting is not None:
         yield waiting
+
+
+def dealt(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Many small items as one row of lists per ``bucket``, which is far cheaper to shuffle."""
+    order = stable_order(bucket)
+    firsts = np.flatnonzero(changes(bucket[order]))
+    offsets = np.append(firsts, len(order))
+    lists = {name: list_array(values[order], offsets) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int32), **lists})
+
+
+def per_bucket(
+    rows: DataFrame, buckets: int, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``function`` to the rows of each ``bucket``. All tasks get equally many buckets."""
+    tasks = max(min(buckets, parallelism(rows.sparkSession)), buckets // BUCKETS_PER_TASK)
+    spread = rows.repartitionById(tasks, F.col("bucket"))
+    return spread.groupBy("bucket").applyInArrow(lambda bucket: function(bucket), schema)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lakewright.llm import arrays, minhash, queries
+from lakewright.llm import arrays, minhash, near_duplicates, queries
 from lakewright.llm.minhash import Resemblance
 from lakewright.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.expected import assert_rows
@@ -51,6 +51,21 @@ def test_groups_chains_and_outsiders_match_brute_force_at_any_tile_size(table, b
     assert_rows(report(found), by_brute_force(rows, 85))
 
 
+def test_a_crowd_around_a_common_passage_is_not_tiled(table, monkeypatch):
+    random, tiled, tile = Random(5), [], near_duplicates._tiles_across_groups
+    passage = prose(random, 150)
+    rows = [(n, f"{passage} {prose(random, 50)}") for n in range(300)]
+    rows += [(300, rows[-1][1] + " more")]
+
+    def noting_the_members(members, size):
+        tiled.extend(row.doc_id for row in members.collect())
+        return tile(members, size)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_across_groups", noting_the_members)
+    assert_rows(report(find_near_duplicates(table(rows))), by_brute_force(rows, 80))
+    assert set(tiled) == {299, 300}
+
+
 def test_odd_rows_have_defined_results(table):
     numbers = [str(n) for n in range(24)]
     long, other = prose(Random(2), 200_000), prose(Random(3), 50)
