@@ -35,22 +35,22 @@ def with_findings(
     rows: DataFrame,
     findings: DataFrame,
     keys: Mapping[str, Column],
-    outputs: Callable[[Column], Column],
+    outputs: Callable[[Column], dict[str, Column]],
 ) -> DataFrame:
     """Hand each row what was found out about it, and add the columns that follow from that.
 
     Args:
         findings: At most one row per key.
         keys: For each key column of ``findings``, its value for a row. Null equals null.
-        outputs: Builds the struct of new columns from the struct of a row's findings, which is
-            null if there are none.
+        outputs: Builds the new columns from the struct of a row's findings, which is null if there
+            are none.
     """
     own, found = unused_name(rows, "_key"), unused_name(rows, "_found")
     keyed = rows.withColumn(own, F.struct(*(value.alias(key) for key, value in keys.items())))
     same = reduce(and_, (F.col(own)[key].eqNullSafe(F.col(found)[key]) for key in keys))
     # A hash join streams the long rows past the short ones, where a merge join would sort them.
     packed = findings.select(F.struct("*").alias(found)).hint("shuffle_hash")
-    return with_fields(keyed.join(packed, same, "left"), outputs(F.col(found))).drop(own, found)
+    return keyed.join(packed, same, "left").withColumns(outputs(F.col(found))).drop(own, found)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -66,12 +66,12 @@ def find_near_duplicates(
     """
     findings = _findings(docs, resemblance, doc_id, text, block_documents)
 
-    def verdict(found: Column) -> Column:
-        return F.struct(
-            found["n_shingles"].alias("n_shingles"),
-            found["group"].alias("component_id"),
-            found["group"].eqNullSafe(found["doc_id"]).alias("kept"),
-        )
+    def verdict(found: Column) -> dict[str, Column]:
+        return {
+            "n_shingles": found["n_shingles"],
+            "component_id": found["group"],
+            "kept": found["group"].eqNullSafe(found["doc_id"]),
+        }
 
     return with_findings(docs, findings, _keys(doc_id, text), verdict)
 
@@ -93,9 +93,7 @@ def drop_near_duplicates(
     name = unused_name(docs, "_stays")
 
     def rows_among(some: DataFrame) -> DataFrame:
-        marked = with_findings(
-            docs, some, _keys(doc_id, text), lambda found: F.struct(found.isNotNull().alias(name))
-        )
+        marked = with_findings(docs, some, _keys(doc_id, text), lambda it: {name: it.isNotNull()})
         return marked.where(name).drop(name)
 
     single = rows_among(kept.where(~is_repeated))

@@ -21,6 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -198,7 +199,7 @@ def apply_quality_rules(
         ),
     )
 
-    def verdict(found: Column) -> Column:
+    def verdict(found: Column) -> dict[str, Column]:
         words, repeated = own["counts"]["n_words"], own["counts"]["n_repeat_words"]
         removed = F.coalesce(found["lines"], F.array())
         lost = F.aggregate(removed, F.lit(0), lambda total, at: total + own["line_words"][at])
@@ -207,15 +208,15 @@ def apply_quality_rules(
         )
         failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
         depleted = 100 * (words - lost) < rules.min_kept_percent * words
-        return (
-            own["counts"]
-            .withField("base_failed", failed)
-            .withField("n_removed_lines", F.size(removed).cast("long"))
-            .withField("n_removed_words", lost.cast("long"))
-            .withField("clean_text", F.when(col(text).isNotNull(), F.array_join(remaining, "\n")))
-            .withField("depleted", depleted)
-            .withField("kept", ~failed & ~depleted)
-        )
+        return {
+            **{measure: own["counts"][measure] for measure in MEASURES},
+            "base_failed": failed,
+            "n_removed_lines": F.size(removed).cast("long"),
+            "n_removed_words": lost.cast("long"),
+            "clean_text": F.when(col(text).isNotNull(), F.array_join(remaining, "\n")),
+            "depleted": depleted,
+            "kept": ~failed & ~depleted,
+        }
 
     keys = {"doc_id": col(doc_id), "version": own["version"]}
     return with_findings(measured, frequent, keys, verdict).drop(name)

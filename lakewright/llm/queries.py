@@ -18,7 +18,7 @@ from lakewright.llm.minhash import Resemblance
 from lakewright.llm.near_duplicates import find_near_duplicates
 from lakewright.llm.packing import number_sequences, pack_documents
 from lakewright.llm.pii import find_personal_data
-from lakewright.llm.quality import apply_quality_rules
+from lakewright.llm.quality import MEASURES, apply_quality_rules
 from lakewright.llm.repeated_passages import remove_repeated_passages
 from lakewright.llm.similar_vectors import find_similar_vectors
 from lakewright.llm.toxicity import (
@@ -154,7 +154,6 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the boilerplate that it shares with its source, and the verdict."""
-    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return apply_quality_rules(dataset(spark, data_dir, "documents")).select(
-        "doc_id", *measures, "base_failed", "kept", "n_removed_lines", "n_removed_words"
+        "doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_words"
     )

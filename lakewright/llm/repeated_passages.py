@@ -224,7 +224,7 @@ def _maximal_runs(spans: Column) -> Column:
     return let(ordered, lambda it: runs(it["start"], it["end"]))
 
 
-def _without(text: Column, spans: Column) -> Column:
+def _without(text: Column, spans: Column) -> dict[str, Column]:
     def gaps(content: Column) -> Column:
         return F.zip_with(
             F.array_prepend(spans["end"], 0),
@@ -239,8 +239,8 @@ def _without(text: Column, spans: Column) -> Column:
     parts, untouched = let(text.cast("binary"), gaps), spans.isNull()
     kept = F.when(untouched, F.coalesce(text, F.lit(""))).otherwise(F.array_join(parts, ""))
     readable = F.array_join(F.transform(parts, whole_characters), "")
-    return F.struct(
-        F.coalesce(spans, F.array()).alias("removed_spans"),
-        kept.cast("binary").alias("kept_bytes"),
-        F.when(untouched, text).otherwise(readable).alias("kept_text"),
-    )
+    return {
+        "removed_spans": F.coalesce(spans, F.array()),
+        "kept_bytes": kept.cast("binary"),
+        "kept_text": F.when(untouched, text).otherwise(readable),
+    }

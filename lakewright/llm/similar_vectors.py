@@ -201,13 +201,13 @@ def find_similar_vectors(
         ).withColumnRenamed("node", "vec_id")
         findings = linking.keep(materialize(members.join(components, "vec_id", "left")))
 
-    def verdict(found: Column) -> Column:
+    def verdict(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["component"], ids)
-        return F.struct(
-            F.coalesce(found["links"], F.lit(0)).alias("n_links"),
-            component.alias("component_id"),
-            component.eqNullSafe(ids).alias("kept"),
-        )
+        return {
+            "n_links": F.coalesce(found["links"], F.lit(0)),
+            "component_id": component,
+            "kept": component.eqNullSafe(ids),
+        }
 
     return with_findings(rows, findings, keys, verdict)
 

@@ -84,3 +84,9 @@ def test_the_report_matches_plain_counting_without_python(spark, small_data):
     report = queries.document_quality(spark, small_data)
     assert_rows(report, expected)
     assert not re.search("Python|Arrow", report._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_report_shuffles_no_text(spark, tiny_data, capsys):
+    queries.document_quality(spark, tiny_data).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\btext#", columns) for columns in shuffled)
