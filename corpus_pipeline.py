@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, data_dir)`` and works on everything that the stage before it kept.
 All but the last return the columns of their input, with ``n_chars`` following any change of the
 text. A table without rows passes through every stage as a table without rows.
+
+    spark-submit corpus_pipeline.py DATASETS_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,7 @@ from lakewright.llm.repeated_passages import remove_repeated_passages
 from lakewright.llm.word_tokens import WordTokenizer
 from lakewright.queries.datasets import dataset
 from lakewright.scratch import materialize
+from lakewright.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -97,3 +102,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
                 pipeline.free(stored)
             stored = docs
         return pipeline.keep(docs)
+
+
+def main() -> None:
+    """Run the pipeline and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where to write the pieces, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
