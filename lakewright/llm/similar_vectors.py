@@ -26,6 +26,8 @@ from lakewright.scratch import materialize
 from lakewright.session import parallelism
 from lakewright.sqltext import col
 
+MAX_BEAM = 512
+
 _SPACE = ("label", "dimensions")
 _NODES = """label string, dimensions int, shards long, shard long, fingerprint string, first long,
     copies long, vector array<double>, neighbours binary"""
@@ -66,16 +68,17 @@ class Shard:
         # Two vectors that are both linked to a query lie within twice the threshold's angle.
         self._reach = math.cos(min(2 * math.acos(search.min_cosine), math.pi)) - 1e-5
         self._islands = self.graph.islands(self._reach)
+        self._widest_beam = min(len(rows), MAX_BEAM)
 
     def links(self, queries: np.ndarray, beam: int, own: np.ndarray | None = None) -> np.ndarray:
         """Which nodes each query is linked with, as a boolean matrix.
 
         A beam holds few nodes and a cluster may have thousands. So every close hit, and the query's
-        ``own`` node if it has one, is followed along the graph's short links. A beam as wide as
-        the shard is a full scan.
+        ``own`` node if it has one, is followed along the graph's short links. A beam too wide to
+        save any work is a full scan.
         """
-        candidates = np.full((len(queries), len(self.units)), beam >= len(self.units))
-        if beam < len(self.units):
+        candidates = np.full((len(queries), len(self.units)), beam > self._widest_beam)
+        if beam <= self._widest_beam:
             nodes, cosines = self.graph.search(queries.astype(np.float32), beam)
             query, place = np.nonzero(cosines >= self._reach)
             candidates[query, self._islands[nodes[query, place]]] = True
@@ -92,7 +95,7 @@ class Shard:
         for probes in self._probes(queries):
             truth = np.count_nonzero(probes @ self.units.T >= self.search.min_cosine, axis=1)
             probes, truth = probes[truth > 0], truth[truth > 0]
-            while len(probes) and beam < len(self.units):
+            while len(probes) and beam <= self._widest_beam:
                 if np.mean(self.links(probes, beam).sum(axis=1) / truth) >= self.search.min_recall:
                     break
                 beam *= 2
