@@ -2,5 +2,5 @@
 
 Every operator takes a DataFrame and, unless it says otherwise, returns the same rows with further
 columns. An input column that has the name of an output column is replaced. All other columns pass
-through untouched, whatever they are called.
+through untouched, whatever they are called. A table without rows gives a result without rows.
 """

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakewright.llm import arrays
 from lakewright.llm.frames import with_fields
@@ -170,13 +171,14 @@ class BytePairCodec:
 def encode_texts(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text. Nothing is shuffled.
 
-    A null or empty text has no ids. Text that spells a special token is ordinary text. Where two
-    merges have the same rank, the left one comes first. Repeated rows get equal results.
+    A null or empty text has no ids. Text that spells a special token is ordinary text, and bytes
+    that are not UTF-8 count as U+FFFD. Where two merges have the same rank, the left one comes
+    first. Repeated rows get equal results.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(codec)
     encode = vectorised(spark, lambda texts: shared.value.encode_all(texts), "array<int>")
-    return docs.withColumn("token_ids", encode(col(text)))
+    return docs.withColumn("token_ids", encode(F.make_valid_utf8(col(text))))
 
 
 def decode_tokens(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids") -> DataFrame:
@@ -205,4 +207,4 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec, text: str = "text")
         return arrays.struct_array(token_bytes=packed, decoded=shared.value.decode_all(ids))
 
     result = vectorised(docs.sparkSession, both_ways, "token_bytes binary, decoded binary")
-    return with_fields(docs, result(col(text)))
+    return with_fields(docs, result(F.make_valid_utf8(col(text))))

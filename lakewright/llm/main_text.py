@@ -14,6 +14,7 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakewright.llm.html_tree import HEADINGS, Element, Page, read_page
 from lakewright.llm.workers import vectorised
@@ -255,7 +256,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     first wins, so repeated rows get equal results. Nothing is shuffled.
     """
     extract = vectorised(pages.sparkSession, _article_texts, "string")
-    return pages.withColumn("text", extract(col(html)))
+    return pages.withColumn("text", extract(F.make_valid_utf8(col(html))))
 
 
 def _article_texts(pages: pa.Array) -> pa.Array:

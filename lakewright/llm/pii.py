@@ -246,19 +246,21 @@ def _no_spans() -> Column:
 
 
 def personal_spans(
-    text: Column, min_score: float = 0.5, recognisers: Sequence[Recogniser] = RECOGNISERS
+    text: Column,
+    min_score: float = 0.5,
+    recognisers: Sequence[Recogniser] = RECOGNISERS,
+    hint: str = "[0-9@]",
 ) -> Column:
     """The valid spans that score at least ``min_score``, ordered by recogniser and then by start.
 
     Positions count code points from 0 and the end is exclusive. Spans of different kinds may
     overlap. With the defaults, every valid e-mail address, IP address, card number, international
     phone number and IBAN is reported, and the other kinds only next to one of their context words.
+    Texts without the ``hint`` are not searched; pass ``""`` for recognisers that need no digit or
+    @.
     """
     spans = F.concat(*(_spans_of(text, recogniser, min_score) for recogniser in recognisers))
-    if recognisers is RECOGNISERS:
-        # Most texts have none of the characters that all the built-in hints need.
-        return F.when(text.rlike("[0-9@]"), spans).otherwise(_no_spans())
-    return spans
+    return F.when(text.rlike(hint), spans).otherwise(_no_spans())
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -98,7 +98,9 @@ def _wanted_passages(rows: DataFrame, routing: Routing) -> DataFrame:
     deal, route = (
         partial(it, routing, buckets) for it in (anchors.deal_anchors, anchors.route_shared)
     )
-    anchored = rows.select("doc_id", "text").mapInArrow(deal, anchors.ANCHORED)
+    # Crowds are judged per batch, so a task that is run again must see its rows in the same order.
+    ordered = rows.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    anchored = ordered.mapInArrow(deal, anchors.ANCHORED)
     routed = per_bucket(anchored, buckets, route, anchors.ROUTED)
     return per_bucket(
         routed, buckets, partial(anchors.join_into_passages, routing), anchors.WANTED

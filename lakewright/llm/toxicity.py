@@ -45,7 +45,8 @@ def train_toxicity_model(
             for value in (0, 1)
         )
         texts = docs.select(col(doc_id).alias("doc_id"), col(text).alias("text"))
-        drawn = materialize(texts.join(F.broadcast(clean.union(toxic)), "doc_id").drop("doc_id"))
+        drawn = materialize(texts.join(F.broadcast(clean.union(toxic)), "doc_id"))
+        drawn = drawn.select("label", F.make_valid_utf8("text").alias("text"))
         sample = training_sample(drawn, ["label"], bytes_per_class).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
     classes = np.asarray(sample["label"])
@@ -64,7 +65,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn, text: str = "text") -> DataF
     shared = spark.sparkContext.broadcast(model)
     # Rounding hides the last bits, which depend on where in a batch a text lies.
     score = vectorised(spark, lambda texts: pa.array(shared.value.scores(texts).round(6)), "double")
-    return docs.withColumn("score", score(col(text)))
+    return docs.withColumn("score", score(F.make_valid_utf8(col(text))))
 
 
 def calibrate_thresholds(

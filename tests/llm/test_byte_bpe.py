@@ -92,3 +92,9 @@ def test_the_report_matches_tiktoken(spark, small_data, codecs):
             (row.doc_id, len(ids), *(hashlib.sha256(it).hexdigest() for it in contents))
         )
     assert_rows(queries.byte_pair_round_trip(spark, small_data), expected)
+
+
+def test_broken_utf8_is_encoded_as_the_replacement_character(table, codecs):
+    # The middle byte is corrupted on purpose.
+    docs = table([(b"a\xffb",)], "content binary").selectExpr("string(content) AS text")
+    assert encode_and_decode(docs, codecs[0]).select("decoded").first()[0].decode() == "a\ufffdb"

@@ -120,3 +120,7 @@ def test_the_bands_keep_the_miss_probability(percent):
 def test_the_report_matches_brute_force(spark, tiny_data):
     rows = spark.read.parquet(f"{tiny_data}/documents.parquet").select("doc_id", "text").collect()
     assert_rows(queries.near_duplicate_groups(spark, tiny_data), by_brute_force(rows, 85))
+
+
+def test_no_documents_give_no_rows(table):
+    assert find_near_duplicates(table([])).collect() == []

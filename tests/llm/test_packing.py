@@ -62,7 +62,7 @@ def test_cuts_fall_after_sentences(table, tokenizer, ids_of):
 
 @pytest.mark.parametrize("block_bytes", [40_000, 1 << 30])
 def test_odd_rows_are_packed_whole_and_in_order(table, tokenizer, ids_of, block_bytes):
-    odd = [None, "", " \n", "e ́ ΟΔΟΣ İ\xa0it's\x1c<|endoftext|>42.", "x" * 5000, "漢字。" * 300]
+    odd = [None, "", " \n", "e \u0301 ΟΔΟΣ İ\xa0it's\x1c<|endoftext|>42.", "x" * 5000, "漢字。" * 300]
     rows = [*enumerate(odd), (9, prose(Random(1), 30_000)), (None, "no id"), (None, None)]
     rows += [(7, "the same row.")] * 3 + [(8, prose(Random(n), 99)) for n in range(200)]
     docs = table([(*row, "x") for row in rows], "doc_id long, text string, block string")

@@ -66,7 +66,7 @@ def test_odd_rows_have_defined_results(table):
     cases = [
         (None, None),
         ("", ""),
-        *[("😀a@b.io﻿é 10.0.0.1", "😀[EMAIL]﻿é [IP]")] * 2,
+        *[("😀a@b.io\ufeffé 10.0.0.1", "😀[EMAIL]\ufeffé [IP]")] * 2,
         ("<4111111111111111@10.0.0.1>", "<[EMAIL]>"),
         (runs, runs),
         ("é a@b.io" * 20_000, "é [EMAIL]" * 20_000),

@@ -107,3 +107,8 @@ def test_the_report_matches_brute_force(spark, small_data):
             (doc_id, lost + len(kept), lost, len(spans), hashlib.sha256(kept).hexdigest())
         )
     assert_rows(queries.repeated_passage_removal(spark, small_data), expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, prose(Random(1), 99)), (2, prose(Random(2), 99))]])
+def test_a_table_without_rows_or_repeats_stays_as_it_is(table, rows):
+    assert_rows(remove_repeated_passages(table(rows)).select("doc_id", "kept_text"), rows)
