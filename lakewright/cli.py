@@ -13,7 +13,7 @@ from lakewright import filesystem
 from lakewright.plans import medallion_batch, medallion_stream, star_schema
 from lakewright.plans.erasure import erase_customers
 from lakewright.plans.maintenance import maintain
-from lakewright.plans.prepare_flow import Flow
+from lakewright.plans.prepare_flow import Flow, refresh_view
 from lakewright.queries.datasets import staged_extracts
 from lakewright.queries.index import all_queries
 from lakewright.session import build_session
@@ -25,7 +25,6 @@ from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.usage import auto_cluster
 from lakewright.tables.version_log import DEFAULT_RETENTION
 from lakewright.tables.versioned import VersionedTable
-from lakewright.tables.views import StoredView
 
 Arguments = argparse.Namespace
 Job = Callable[[Lakehouse, Arguments], DataFrame]
@@ -98,7 +97,7 @@ def _erase(lake: Lakehouse, args: Arguments) -> DataFrame:
 
 def _refresh(lake: Lakehouse, args: Arguments) -> DataFrame:
     """Recompute a stored view from the definition that is kept with it."""
-    return StoredView.open(lake, args.view).refresh()
+    return refresh_view(lake, args.view)
 
 
 def _describe(lake: Lakehouse, args: Arguments) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ SAMPLED_ROWS = 100_000
 # No key below this share of the rows is worth salting, so at most 1,000 keys ever are.
 MIN_HOT_SHARE = 0.001
 
-_SALT = "_salt"
+# Hot keys only steer how work is spread, so one sample serves all joins of a DataFrame.
+_sampled: WeakKeyDictionary[DataFrame, dict[str, dict[int, float]]] = WeakKeyDictionary()
 
 
 def look_up(
@@ -35,7 +37,8 @@ def look_up(
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        keyed_like: Rows with the facts' key distribution that are cheaper to sample.
+        keyed_like: Rows with the facts' key distribution that are cheaper to sample, or were
+            sampled for an earlier join.
     """
     keys = list(keys)
     if _fits_in_a_broadcast(dimension):
@@ -44,15 +47,21 @@ def look_up(
     compared = facts.select(*cols(keys)).union(dimension.select(*cols(keys))).schema
     typed = ", ".join(f"CAST({quote(key.name)} AS {type_sql(key.dataType)})" for key in compared)
     key_hash = f"xxhash64({typed})"
-    shares = _hot_shares((facts if keyed_like is None else keyed_like).selectExpr(key_hash))
-    if not shares:
+    source = facts if keyed_like is None else keyed_like
+    known = _sampled.setdefault(source, {})
+    if key_hash not in known:
+        known[key_hash] = _hot_shares(source.selectExpr(key_hash))
+    if not (shares := known[key_hash]):
         return facts.join(dimension, keys, how)
 
     is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, shares))})")
     pieces = F.when(is_hot, math.ceil(max(shares.values()) * piece_count(facts))).otherwise(1)
-    spread = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), pieces))
-    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    salt = "_salt"
+    while salt in map(str.lower, facts.columns + dimension.columns):
+        salt += "_"
+    spread = facts.withColumn(salt, F.pmod(F.spark_partition_id(), pieces))
+    copied = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _fits_in_a_broadcast(rows: DataFrame) -> bool:

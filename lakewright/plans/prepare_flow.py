@@ -15,8 +15,9 @@ All of it is checked before anything is read or written.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
@@ -199,16 +200,19 @@ class FileOutput:
 SOURCES = {"files": FileSource, "table": TableSource, "sql": SqlSource, "metrics": MetricSource}
 OUTPUTS = {"table": TableOutput, "stored_view": StoredViewOutput, "file": FileOutput}
 
+_FLOW_PROPERTY = "flow"
+
 
 @dataclass(frozen=True)
 class Flow:
-    """A checked flow, ready to run."""
+    """A checked flow, ready to run. A stored view keeps the configuration that made it."""
 
     source: Source
     output: Output
     filter: str = ""
     reshape: Reshape = field(default_factory=Reshape)
     excluded_output: Output | None = None
+    config: Mapping[str, Any] | None = field(default=None, repr=False)
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> Flow:
@@ -220,7 +224,7 @@ class Flow:
         }
         if config.get("excluded_output"):
             steps["excluded_output"] = _step(config["excluded_output"], OUTPUTS, "excluded_output")
-        return _build(cls, {**config, **steps})
+        return replace(_build(cls, {**config, **steps}), config=config)
 
     def preview(self, lake: Lakehouse, rows: int) -> Split:
         """At most ``rows`` kept and excluded rows, with nothing written. 0 gives the columns."""
@@ -232,12 +236,26 @@ class Flow:
         # Excluded rows go first, since the main output may replace the table that is the source.
         if self.excluded_output:
             excluded = self.excluded_output.write(lake, excluded)
-        return Split(self.output.write(lake, kept), excluded)
+        kept = self.output.write(lake, kept)
+        if isinstance(self.output, StoredViewOutput):
+            config = self.config and {**self.config, "excluded_output": None}
+            recipe = json.dumps([lake.catalog, lake.schema, config])
+            lake.set_properties(self.output.full_name, {_FLOW_PROPERTY: recipe})
+        return Split(kept, excluded)
 
     def _split(self, lake: Lakehouse) -> Split:
         return split_rows(self.reshape.apply(self.source.read(lake)), self.filter)
 
 
+def refresh_view(lake: Lakehouse, name: str) -> DataFrame:
+    """Recompute a stored view from its name alone, whether SQL or a configured flow defined it."""
+    recipe = lake.properties(name).get(_FLOW_PROPERTY)
+    catalog, schema, config = json.loads(recipe) if recipe else (None, None, None)
+    if not config or StoredView.has_sql(lake, name):
+        return StoredView.open(lake, name).refresh()
+    return Flow.from_config(config).run(lake.use(catalog, schema)).kept
+
+
 def _step(config: Mapping[str, Any] | None, kinds: Mapping[str, type], role: str) -> Any:
     _require(config, f"the flow needs a {role}")
     settings = dict(config)

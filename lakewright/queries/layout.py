@@ -22,9 +22,10 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a sales table that has one small file for every landed one."""
     feed = dataset(spark, data_dir, "order_feed")
     landed_files = feed.select("file_name").distinct().count()
-    table = Table(Lakehouse.sandbox(spark), "silver.sales")
+    table = VersionedTable(Lakehouse.sandbox(spark), "silver.sales")
     table.append(feed.select(*SALE_COLUMNS).repartition(max(landed_files, 1)))
     layout.compact(table)
+    table.purge()
     return layout.rows_with_file(table)
 
 

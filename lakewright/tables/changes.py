@@ -49,6 +49,7 @@ class Merge:
 
     def __init__(self, target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
+        self._target = target
         self._source = materialize(source)
         offered = self._source.groupBy(*cols(keys)).agg(
             F.when(F.count("*") == 1, F.any_value(F.struct(*cols(source.columns)))).alias(_NEW)
@@ -65,7 +66,7 @@ class Merge:
 
     def affected(self, rows: DataFrame) -> DataFrame:
         """The target's ``rows`` that are to be updated or bear an earlier merge's action."""
-        updated = look_up(rows, self._updates.drop(_NEW), self._keys, "left_semi")
+        updated = look_up(rows, self._updates.drop(_NEW), self._keys, "left_semi", self._target)
         if MERGE_ACTION in rows.columns:
             return updated.unionByName(rows.where(F.isnotnull(MERGE_ACTION)))
         return updated
@@ -83,7 +84,7 @@ class Merge:
             F.when(is_updated, new_values[name]).otherwise(old_values.get(name)).alias(name)
             for name in rows.columns
         ]
-        existing = look_up(rows, self._updates, self._keys).select(*values)
+        existing = look_up(rows, self._updates, self._keys, "left", self._target).select(*values)
         unmatched = look_up(self._source, self._matched.drop(_NEW), self._keys, "left_anti")
         inserted = unmatched.withColumn(MERGE_ACTION, F.lit("inserted"))
         return existing.union(inserted.select(*cols(rows.columns)))

@@ -51,10 +51,15 @@ class StoredView:
     comment: str | None = None
     cluster_by: Sequence[str] = ()
 
+    @staticmethod
+    def has_sql(lake: Lakehouse, name: str) -> bool:
+        """Whether a stored view of this name is defined in SQL."""
+        return lake.exists(f"{name}__definition")
+
     @classmethod
     def open(cls, lake: Lakehouse, name: str) -> StoredView:
         """The stored view with this name, as it was defined when it was last refreshed."""
-        if not lake.exists(f"{name}__definition"):
+        if not cls.has_sql(lake, name):
             raise ValueError(f"{name} is not a stored view with a SQL definition")
         query, entry = lake.describe(f"{name}__definition")["view_text"], lake.describe(name)
         cluster_by = json.loads(entry.get("table_properties", {}).get(CLUSTERING_PROPERTY, "[]"))

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from lakewright import Lakehouse, Table, cli
 from lakewright.plans import medallion_batch, medallion_stream
 from lakewright.plans.erasure import erase_customers
-from lakewright.plans.prepare_flow import ConfigError, Flow
+from lakewright.plans.prepare_flow import ConfigError, Flow, refresh_view
 from lakewright.retail import CUSTOMER_CHANGE_SCHEMA, PRODUCT_CHANGE_SCHEMA, SALE_COLUMNS
 from lakewright.sqltext import as_schema
 from lakewright.tables import layout
@@ -184,6 +184,8 @@ def test_a_flow_from_a_metric_view_to_a_stored_view_and_a_file(lake, tmp_path):
     assert_rows(excluded, [(False, 10), (None, 10)])
     assert lake.describe("v")["comment"] == "Adults"
     assert lake.properties("v")["clustering_columns"] == '["heads"]'
+    Table(lake, "people").insert_values([(4, 50)])
+    assert_rows(refresh_view(lake.use("elsewhere"), "dev.retail.v"), [(True, 20)])
 
 
 def test_command_line(spark, sales_folder, tiny_data, tmp_path, capsys):

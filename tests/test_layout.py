@@ -122,3 +122,10 @@ def test_maintenance_shrinks_the_file_count_and_then_the_storage(spark, tiny_dat
     assert stages["compacted"].data_files < landed.count() <= stages["loaded"].data_files
     assert 0 < stages["expired"].stored_bytes < stages["loaded"].stored_bytes
     assert stages["loaded"].stored_bytes < stages["ordered"].stored_bytes
+
+
+def test_clustering_again_keeps_a_zorder(spark, table):
+    table.append(spark.range(4096).selectExpr("id % 64 AS x", "id DIV 64 AS y"))
+    layout.zorder(table, ["x", "y"], min_files=16)
+    layout.cluster(table, min_files=16)
+    assert mean_reach(by_file(layout.rows_with_file(table)), "y") < 0.6
