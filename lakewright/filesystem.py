@@ -11,10 +11,11 @@ from functools import cache
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from lakewright.session import parallelism, temporary_settings
+from lakewright.session import is_single_machine, parallelism, temporary_settings
 
 # On an object store a rename is a copy, so several are kept under way.
 CONCURRENT_MOVES = 16
+PATHS_LISTED_IN_PLACE = 1024
 
 
 @cache
@@ -128,10 +129,18 @@ def load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) ->
     if len(paths) == 1:
         return reader.load(paths[0])
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark)}
+    if is_single_machine(spark):
+        listing["spark.sql.sources.parallelPartitionDiscovery.threshold"] = PATHS_LISTED_IN_PLACE
     with temporary_settings(spark, listing, override=False):
         return reader.load(list(paths))
 
 
+def extent(scan: DataFrame) -> tuple[int, int]:
+    """The number of files that a scan reads and their bytes, from the listing that it holds."""
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return len(scan._jdf.inputFiles()), int(size)
+
+
 def list_files(spark: SparkSession, paths: Sequence[str], **options: object) -> DataFrame:
     """One row per data file: ``file_path``, ``file_name`` and ``size_bytes``.
 

@@ -69,6 +69,14 @@ def lasting_partitions(spark: SparkSession) -> int:
     return configured
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can be changed without other threads noticing."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 @contextmanager
 def temporary_settings(
     spark: SparkSession, settings: Mapping[str, object], override: bool = True

@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakewright import filesystem
-from lakewright.session import temporary_settings
+from lakewright.session import parallelism, sibling_session, temporary_settings
 from lakewright.sources.records import MALFORMED, source_of_scan
 
 Header = tuple[str, ...]
 
 # Standard CSV doubles a quote inside a quoted field, where Spark expects a backslash by default.
 CSV_DIALECT = {"header": "true", "escape": '"'}
-# Reading a file up to this size to its end costs less than a task that stops after the header.
-SMALL_FILE_BYTES = 4 << 20
+# A task that stops after the header costs more than reading a small file to its end, which starts
+# to matter when there are many such files for every core.
+SMALL_FILE_BYTES = 1 << 20
+FEW_FILES_PER_TASK = 16
 
 _ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": 1 << 40,
@@ -41,15 +43,12 @@ def text_schema(names: Sequence[str]) -> StructType:
 def paths_by_header(
     spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
 ) -> dict[Header, Sequence[str]]:
-    """What to read for each header. If all files have the same, they are not listed one by one."""
-    small = _first_lines_of_small_files(spark, paths, options)
-    distinct = {row.line for row in small.select("line").distinct().take(3)}
-    if None in distinct:
-        large = _first_lines_of_large_files(spark, paths, options, "line")
-        distinct = distinct - {None} | {row.line for row in large}
-    if len(distinct) == 1:
-        return {_column_names(distinct.pop(), options): paths}
-    return files_by_header(spark, paths, options)
+    """What to read for each header. Many files with the same one are not listed one by one."""
+    first_lines = _FirstLines(spark, paths, options)
+    if first_lines.are_many and len(distinct := first_lines.distinct("line")) == 1:
+        return {_column_names(distinct[0].line, options): paths}
+    groups = first_lines.files_by_header()
+    return dict.fromkeys(groups, paths) if len(groups) == 1 else groups
 
 
 def files_by_header(
@@ -60,54 +59,45 @@ def files_by_header(
     The executors find the first lines. One row per file comes back, which is no more than Spark
     itself keeps to plan a scan of those files. Option names are in lower case.
     """
-    found = _first_lines_of_small_files(spark, paths, options).collect()
-    first_lines = [row for row in found if row.line is not None]
-    if len(first_lines) < len(found):
-        first_lines += _first_lines_of_large_files(spark, paths, options, "file_path", "line")
-    groups = defaultdict(list)
-    for path, first_line in sorted(first_lines):
-        groups[_column_names(first_line, options)].append(filesystem.escape_glob(unquote(path)))
-    return dict(groups)
-
-
-def _content_lines(
-    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str], of_files: str
-) -> DataFrame:
-    """``file_path`` and ``line`` for the possible headers in some files' first splits."""
-    line = F.col("value")
-    if "encoding" in options:
-        line = F.decode(line.cast("binary"), options["encoding"])
-    lines = filesystem.load(spark, spark.read.format("text").options(**options), paths)
-    lines = lines.where(of_files).where("_metadata.file_block_start = 0").where(F.trim(line) != "")
-    if "comment" in options:
-        lines = lines.where(~line.startswith(options["comment"]))
-    return lines.select("_metadata.file_path", line.alias("line"))
-
-
-def _first_lines_of_small_files(
-    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
-) -> DataFrame:
-    """``file_path`` and ``line``. A large file is not opened, and has a null line."""
-    small = _content_lines(spark, paths, options, f"_metadata.file_size <= {SMALL_FILE_BYTES}")
-    large = filesystem.list_files(spark, paths, **options).where(f"size_bytes > {SMALL_FILE_BYTES}")
-    return (
-        small.withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("line", "read_order").alias("line"))
-        .union(large.selectExpr("file_path", "NULL"))
-    )
-
-
-def _first_lines_of_large_files(
-    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str], *columns: str
-) -> list[Row]:
-    """The distinct ``columns`` of the first lines. A limit stops each task after its first."""
-    large = _content_lines(spark, paths, options, f"_metadata.file_size > {SMALL_FILE_BYTES}")
-    passed = Observation()
-    watched = large.observe(passed, F.collect_set(F.struct(*columns)).alias("rows"))
-    with temporary_settings(spark, _ONE_TASK_PER_FILE):
-        watched.limit(1).write.format("noop").mode("overwrite").save()
-    return passed.get["rows"]
+    return _FirstLines(spark, paths, options).files_by_header()
+
+
+class _FirstLines:
+    """The first ``line`` of each ``file_path`` that is neither blank nor a comment."""
+
+    def __init__(
+        self, spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
+    ) -> None:
+        # Another thread's file settings must not pack two files into one task.
+        spark, line = sibling_session(spark), F.col("value")
+        if "encoding" in options:
+            line = F.decode(line.cast("binary"), options["encoding"])
+        scan = filesystem.load(spark, spark.read.format("text").options(**options), paths)
+        lines = scan.where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
+        if "comment" in options:
+            lines = lines.where(~line.startswith(options["comment"]))
+        files, size = filesystem.extent(scan)
+        self.are_many = files > FEW_FILES_PER_TASK * parallelism(spark)
+        self._stops_early = not self.are_many or size > SMALL_FILE_BYTES * files
+        self._lines = lines.select("_metadata.file_path", line.alias("line"))
+        self._options = options
+
+    def distinct(self, *columns: str) -> list[Row]:
+        if not self._stops_early:
+            numbered = self._lines.withColumn("read_order", F.monotonically_increasing_id())
+            first = numbered.groupBy("file_path").agg(F.min_by("line", "read_order").alias("line"))
+            return first.select(*columns).distinct().collect()
+        # The limit stops each file's task after one row, and the observation gathers those rows.
+        passed = Observation()
+        watched = self._lines.observe(passed, F.collect_set(F.struct(*columns)).alias("rows"))
+        with temporary_settings(watched.sparkSession, _ONE_TASK_PER_FILE):
+            return passed.get["rows"] if watched.limit(1).count() else []
+
+    def files_by_header(self) -> dict[Header, Sequence[str]]:
+        groups = defaultdict(list)
+        for path, line in sorted(self.distinct("file_path", "line")):
+            groups[_column_names(line, self._options)].append(filesystem.escape_glob(unquote(path)))
+        return dict(groups)
 
 
 def _column_names(line: str, options: Mapping[str, str]) -> Header:

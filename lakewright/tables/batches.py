@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ class BatchTable:
 
     def data_files(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The data files, with their sizes, of some batches or of all."""
-        location = filesystem.escape_glob(self._location())
+        location = filesystem.escape_glob(self._location)
         if numbers is None:
             return filesystem.list_files(self.spark, [location], recursiveFileLookup=True)
         return filesystem.list_files(self.spark, [f"{location}/{BATCH}={n}" for n in numbers])
@@ -97,7 +98,7 @@ class BatchTable:
         """Store ``rows`` as batch ``number``. It shows only once all its files are in place."""
         self.create(rows.schema)
         fitted = fit_by_name(rows, self.read().schema, self.name)
-        fitted.write.mode("overwrite").parquet(f"{self._location()}/{BATCH}={number}")
+        fitted.write.mode("overwrite").parquet(f"{self._location}/{BATCH}={number}")
         self._register([number])
 
     def write_next(self, number: int, rows: DataFrame) -> None:
@@ -142,7 +143,7 @@ class BatchTable:
             self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partitions} PURGE")
 
     def _register_folders(self, span: range) -> set[int]:
-        pattern = f"{filesystem.escape_glob(self._location())}/{BATCH}=*"
+        pattern = f"{filesystem.escape_glob(self._location)}/{BATCH}=*"
         found = (int(folder.rpartition("=")[2]) for folder in filesystem.glob(self.spark, pattern))
         numbers = {number for number in found if number in span}
         self._register(numbers)
@@ -153,5 +154,6 @@ class BatchTable:
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {partitions}")
 
+    @cached_property
     def _location(self) -> str:
         return self.lake.describe(self.name)["location"]

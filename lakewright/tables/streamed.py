@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -159,8 +160,7 @@ class StreamedTable:
 
     def parts(self) -> list[BatchTable]:
         """The tables that hold the rows, oldest first."""
-        names = self.lake.names_starting_with(f"{self.name}__part_")
-        return [BatchTable(self.lake, name) for name in names]
+        return list(takewhile(BatchTable.exists, map(self._part, count(1))))
 
     def _part(self, number: int) -> BatchTable:
         return BatchTable(self.lake, f"{self.name}__part_{number:04d}")

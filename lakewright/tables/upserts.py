@@ -82,9 +82,10 @@ class UpsertTable:
         if number == buckets.last_update:
             self._commit(buckets)
             return
-        bucket = self._bucket_of_row(buckets)
-        wanted = {row[0] for row in changes.select(bucket).distinct().collect()}
-        touched = [stored for stored in buckets.current if stored % buckets.count in wanted]
+        bucket, touched = self._bucket_of_row(buckets), buckets.current
+        if touched:
+            wanted = {row[0] for row in changes.select(bucket).distinct().collect()}
+            touched = [stored for stored in touched if stored % buckets.count in wanted]
         rows = combine(stack([self._batches.only(touched), changes])).withColumn("_bucket", bucket)
         gathered = rows.hint("rebalance", "_bucket").drop("_bucket")
         self._replace(buckets._replace(last_update=number), touched, gathered)

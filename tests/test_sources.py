@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakewright.queries.ingestion import stream_auto_schema
+from lakewright.scratch import materialize
 from lakewright.session import temporary_settings
 from lakewright.sources import csv_files, json_files, replay
 from lakewright.sources.drift import header_drift
@@ -227,7 +228,20 @@ def test_times_truth_values_and_exponents_are_inferred_but_not_reported(spark, l
     } == {"string"}
 
 
-def test_the_header_of_a_large_file_is_found_without_reading_its_body(spark, land, monkeypatch):
+def test_the_headers_of_many_small_files_are_found(spark, land, monkeypatch):
+    monkeypatch.setattr(csv_files, "FEW_FILES_PER_TASK", 0)
+    land("a.csv", "a,b", "1,2")
+    folder = land("b.csv", "", "a,b", "3,4")
+    assert csv_files.paths_by_header(spark, [folder], {}) == {("a", "b"): [folder]}
+    land("c.csv", "b,a", "6,5")
+    assert_rows(read_files(spark, folder).rows(), [(1, 2), (3, 4), (5, 6)])
+
+
+@pytest.mark.parametrize("few", [0, 16])
+def test_the_header_of_a_large_file_is_found_without_reading_its_body(
+    spark, land, monkeypatch, few
+):
+    monkeypatch.setattr(csv_files, "FEW_FILES_PER_TASK", few)
     monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 100)
     folder = land("small.csv", "b,a", "1,2")
     # The archive is damaged on purpose, so reading it to its end would fail.
@@ -251,5 +265,5 @@ def test_a_json_document_is_cut_between_its_objects_in_any_number_of_splits(spar
 
 
 def test_an_empty_feed_replays_as_no_files(frame):
-    files = Replay.of_feed(frame([], "name string, delivery int, file_name string").limit(0))
+    files = Replay.of_feed(materialize(frame([], "name string, delivery int, file_name string")))
     assert (files.deliveries, files.options) == ([], {})
