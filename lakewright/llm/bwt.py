@@ -2,7 +2,7 @@
 
 Each shard sorts its own suffixes once. A merge never sorts them again. It refines an interleave,
 the order in which the rows of the shards alternate, in which every shard keeps its own order (Holt
-and McMillan 2014). The round in which two neighbours part gives their common prefix (Egidi and
+and McMillan 2014). The pass in which two neighbours part gives their common prefix (Egidi and
 Manzini 2017).
 
 A byte b is held as the symbol b + 1, and 0 ends a string. 254 and 255, which UTF-8 does not use,
@@ -101,8 +101,8 @@ def merge(symbols: np.ndarray, starts: np.ndarray, depth: int) -> Merged:
     """Interleave the rows of several shards by the first ``depth`` symbols of their suffixes.
 
     ``starts`` lists the rows shard after shard, which is the first interleave and one single block.
-    Each round looks a few symbols deeper, as many as fit in a machine word beside the block number.
-    Within a block every shard's rows are in order already, so the round only merges those runs and
+    Each pass looks a few symbols deeper, as many as fit in a machine word beside the block number.
+    Within a block every shard's rows are in order already, so the pass only merges those runs and
     splits the block where the new symbols differ. Rows that stand alone are final and drop out.
 
     Every suffix must have at least ``depth`` symbols. Common prefixes are counted up to there.

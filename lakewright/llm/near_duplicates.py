@@ -118,29 +118,32 @@ def _findings(
         sketches = materialize(with_fields(rows, sketch("text")).drop("text"))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         linkable = materialize(with_group_min(linkable, "fingerprint", "doc_id", "original"))
-        members = materialize(_neighbourhoods(linkable.where("doc_id = original")))
-        sets = _full_sets(rows, members, resemblance)
-        compare = partial(_compare_tiles, resemblance, sets)
-
-        copies = linkable.where("doc_id != original").selectExpr(
-            "doc_id node", "original component"
-        )
-        first_size = max(block_documents // FIRST_TILES_PER_BLOCK, 1)
-        blocks = F.ceil(F.sum("places") / first_size).alias("blocks")
-        sizes = materialize(members.groupBy("pivot").agg(blocks))
-        components = _components(copies.union(compare(_tiles_around_pivots(members, sizes))))
-
-        if not sizes.where("blocks > 1").isEmpty():
-            large = look_up(members, sizes.where("blocks > 1"), ["pivot"], "left_semi")
-            loners = _loners(sets.join(large, "doc_id", "left_semi"), resemblance)
-            large = materialize(_with_group(large.join(loners, "doc_id", "left_anti"), components))
-            links = materialize(compare(_tiles_across_groups(large, block_documents)))
-            if not links.isEmpty():
-                components = _components(components.union(links))
+        components = _link_all(rows, linkable, resemblance, block_documents)
         counts = sketches.groupBy(*keys, "n_shingles").agg(F.count("*").alias("copies"))
         return search.keep(materialize(_with_group(counts, components)))
 
 
+def _link_all(
+    rows: DataFrame, sketches: DataFrame, resemblance: Resemblance, block_documents: int
+) -> DataFrame:
+    """The ``component`` of every linked ``node`` but the lowest of each."""
+    members = materialize(_neighbourhoods(sketches.where("doc_id = original")))
+    sets = _full_sets(rows, members, resemblance)
+    blocks = F.ceil(F.sum("places") / max(block_documents // FIRST_TILES_PER_BLOCK, 1))
+    sizes = materialize(members.groupBy("pivot").agg(blocks.alias("blocks")))
+    links = _compare_tiles(resemblance, sets, _tiles_around_pivots(members, sizes))
+    components = _components(links.union(sketches.select("doc_id", "original")))
+    if sizes.where("blocks > 1").isEmpty():
+        return components
+
+    large = look_up(members, sizes.where("blocks > 1"), ["pivot"], "left_semi")
+    loners = _loners(sets.join(large, "doc_id", "left_semi"), resemblance)
+    large = materialize(_with_group(large.join(loners, "doc_id", "left_anti"), components))
+    tiles = _tiles_across_groups(large, block_documents)
+    links = materialize(_compare_tiles(resemblance, sets, tiles))
+    return components if links.isEmpty() else _components(components.union(links))
+
+
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links, "node", "component")
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -30,6 +31,8 @@ from lakewright.scratch import materialize
 from lakewright.sqltext import col
 
 TEXT_PER_ANCHOR_BUCKET = 12 << 20
+# The more batches there are, the fewer occurrences of one anchor each may send to its bucket.
+OCCURRENCES_PER_ANCHOR = 1 << 21
 
 _SHARD = """bucket int, transform binary, doc_id array<long>, version array<long>, start array<int>,
     length array<int>, split array<boolean>"""
@@ -95,9 +98,9 @@ def _wanted_passages(rows: DataFrame, routing: Routing) -> DataFrame:
         math.ceil(_total(rows, "octet_length(text)") / TEXT_PER_ANCHOR_BUCKET),
         rows.sparkSession.sparkContext.defaultParallelism,
     )
-    deal, route = (
-        partial(it, routing, buckets) for it in (anchors.deal_anchors, anchors.route_shared)
-    )
+    crowd = min(routing.batch_crowd, max(OCCURRENCES_PER_ANCHOR // buckets, 1))
+    deal = partial(anchors.deal_anchors, replace(routing, batch_crowd=crowd), buckets)
+    route = partial(anchors.route_shared, routing, buckets)
     # Crowds are judged per batch, so a task that is run again must see its rows in the same order.
     ordered = rows.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     anchored = ordered.mapInArrow(deal, anchors.ANCHORED)
