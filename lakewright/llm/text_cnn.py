@@ -23,6 +23,8 @@ STEM_BYTES = (4, 6)
 WORDS_AT_ONCE = 1 << 12
 # Row 0 of the table stays zero and stands for the padding between texts.
 PADDING = 0
+# The leading bits of a code choose its row. The others tell apart the codes of one row.
+CODE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -43,23 +45,23 @@ class Architecture:
 
 
 class Words(NamedTuple):
-    """The table rows (4 × positions) of texts that each begin with padding, and their offsets."""
+    """The hash codes (4 × positions) of texts that each begin with padding, and their offsets."""
 
-    rows: np.ndarray
+    codes: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def joined(cls, texts: Sequence[np.ndarray]) -> Words:
-        """The rows of several texts, end to end."""
-        return cls(np.hstack(texts), arrays.offsets_of([rows.shape[1] for rows in texts]))
+        """The codes of several texts, end to end."""
+        return cls(np.hstack(texts), arrays.offsets_of([codes.shape[1] for codes in texts]))
 
     def split(self) -> list[np.ndarray]:
-        """The rows of each text."""
-        return np.hsplit(self.rows, self.offsets[1:-1])
+        """The codes of each text."""
+        return np.hsplit(self.codes, self.offsets[1:-1])
 
 
 def hash_words(texts: pa.Array | pa.ChunkedArray, shape: Architecture) -> Words:
-    """Cut texts into lower-case runs of letters and digits and find their table rows."""
+    """Cut texts into lower-case runs of letters and digits and hash those."""
     content, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
     in_word = (content >= 128) | (content - np.uint8(97) < 26) | (content - np.uint8(48) < 10)
     # In UTF-8 these bytes open the Latin-1 signs and the blocks of punctuation and symbols.
@@ -73,10 +75,10 @@ def hash_words(texts: pa.Array | pa.ChunkedArray, shape: Architecture) -> Words:
     counts, padding = np.diff(text_offsets), max(shape.filter_widths) + shape.pooled_maxima
     padded = arrays.offsets_of(counts + padding)
     places = arrays.ranges(padded[:-1] + padding, counts)
-    rows = np.full((len(features), padded[-1]), PADDING, np.int32)
-    for row, hashes in zip(rows, features):
-        row[places] = np.maximum(hashes >> np.uint64(64 - shape.table_bits), 1)
-    return Words(rows, padded)
+    codes = np.full((len(features), padded[-1]), PADDING, np.int32)
+    for own, hashes in zip(codes, features):
+        own[places] = hashes >> np.uint64(64 - CODE_BITS)
+    return Words(codes, padded)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -93,6 +95,8 @@ class TextCnn:
         # All filters are stored as wide as the widest; this mask keeps their surplus taps at zero.
         self.taps = (np.arange(self.span)[:, None, None] < widths[:, None]).astype(np.float32)
         self.table = np.zeros((1 << shape.table_bits, shape.dimensions), np.float32)
+        # A row with an owner serves only that code, or a long text would hit some marker by chance.
+        self.owners = np.zeros(len(self.table), np.int32)
         self.filters = self.taps * random.normal(0, 0.2, (self.span, len(widths), shape.dimensions))
         self.filters = self.filters.astype(np.float32)
         self.filter_bias = np.zeros((len(widths), 1))
@@ -101,7 +105,8 @@ class TextCnn:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class for each whole text. Null is empty."""
-        rows, offsets = hash_words(texts, self.shape)
+        codes, offsets = hash_words(texts, self.shape)
+        rows = self.rows_of(codes)
         pooled, count = np.full(
             (len(texts), *self.weights.shape), -np.inf
         ), self.shape.pooled_maxima
@@ -116,6 +121,12 @@ class TextCnn:
                 pooled[text] = candidates[:, -count:]
         return self._output(np.sort(pooled))[1]
 
+    def rows_of(self, codes: np.ndarray) -> np.ndarray:
+        """The table row of each code."""
+        rows = codes >> (CODE_BITS - self.shape.table_bits)
+        owner = self.owners.take(rows)
+        return np.where((owner == 0) | (owner == codes), rows, PADDING)
+
     def _embed(self, rows: np.ndarray) -> np.ndarray:
         vectors = np.zeros((rows.shape[1] + self.span, self.shape.dimensions), self.table.dtype)
         for row in rows:
@@ -144,7 +155,7 @@ class TextCnn:
 
         Only the windows in which a filter responded most have any part in it.
         """
-        rows, offsets = words
+        rows, offsets = self.rows_of(words.codes), words.offsets
         vectors = self._embed(rows)
         responses = self._convolve(vectors, rows.shape[1])
         count, filters = self.shape.pooled_maxima, np.arange(len(responses))[:, None]
@@ -158,7 +169,7 @@ class TextCnn:
         windows = np.add.outer(np.arange(self.span), peaks)
         to_vectors = np.einsum("bfk,tfd->tbfkd", to_pooled, self.filters)
         touched = np.pad(rows, ((0, 0), (0, self.span)))[:, windows]
-        is_word = touched[0] != PADDING
+        is_word = np.any(touched != PADDING, axis=0)
         dense = (
             np.einsum("bfk,tbfkd->tfd", to_pooled, vectors[windows]) * self.taps,
             to_pooled.sum(axis=(0, 2))[:, None],
@@ -175,8 +186,8 @@ def _first_of_each_family(texts: Sequence[np.ndarray], labels: np.ndarray) -> np
     """
     marks = np.zeros((4, len(labels)), np.uint64)
     salts = np.arange(len(marks), dtype=np.uint64)[:, None] * arrays.GOLDEN
-    for text, rows in enumerate(texts):
-        row = np.append(rows[0], [0, 0]).astype(np.uint64)
+    for text, codes in enumerate(texts):
+        row = np.append(codes[0], [0, 0]).astype(np.uint64)
         triples = (row[:-2] * arrays.GOLDEN + row[1:-1]) * arrays.GOLDEN + row[2:]
         marks[:, text] = arrays.mix(triples[triples > 0] + salts).min(axis=1, initial=2**63)
     is_first = np.zeros(marks.shape, bool)
@@ -185,22 +196,27 @@ def _first_of_each_family(texts: Sequence[np.ndarray], labels: np.ndarray) -> np
     return np.flatnonzero(is_first.all(axis=0))
 
 
-def _marker_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """For each table row, the probability that it marks the positive class.
+def _markers(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that may mark the positive class and the probability that they do, ascending.
 
     Each distinct word of a text counts once. A marker is taken to be fifty times as frequent in
-    positive texts as in others, and one row in ten thousand to be one.
+    positive texts as in others, and one code in ten thousand to be one.
     """
-    counts = np.zeros((2, size), np.float32)
-    for label, rows in zip(labels, texts):
-        distinct = np.unique(rows[0], return_index=True)[1]
-        np.add.at(counts[label], rows[:, distinct].ravel(), np.float32(1))
-    by_chance = counts.sum(axis=1) + 1
+    distinct: tuple[list, list] = [], []
+    for label, codes in zip(labels, texts):
+        distinct[label].append(codes[:, np.unique(codes[0], return_index=True)[1]].ravel())
+    negative, positive = (np.sort(np.concatenate(parts)) for parts in distinct)
+    codes = positive[arrays.changes(positive) & (positive != PADDING)]
+    counts = [
+        it.searchsorted(codes, "right") - it.searchsorted(codes) for it in (negative, positive)
+    ]
+    by_chance = np.array([len(negative), len(positive)])
     as_marker = by_chance * (1, 50)
     log_ratio = np.log(as_marker / as_marker.sum() * by_chance.sum() / by_chance)
     evidence = _sigmoid(log_ratio @ counts - np.log(10_000))
-    evidence[PADDING] = 0
-    return np.where(evidence > 0.01, evidence, 0)
+    likely = np.flatnonzero(evidence > 0.01)
+    likely = likely[np.argsort(evidence[likely], kind="stable")]
+    return codes[likely], evidence[likely]
 
 
 def train_cnn(texts: pa.ChunkedArray, labels: np.ndarray, shape: Architecture) -> TextCnn:
@@ -212,12 +228,14 @@ def train_cnn(texts: pa.ChunkedArray, labels: np.ndarray, shape: Architecture) -
     """
     sizes = np.asarray(pc.binary_length(texts).fill_null(0))
     parts = [hash_words(texts[rows], shape) for rows in arrays.bounded_slices(sizes, 1 << 20)]
-    words = [rows for part in parts for rows in part.split()]
+    words = [codes for part in parts for codes in part.split()]
     distinct = _first_of_each_family(words, labels)
     words, labels = [words[text] for text in distinct], labels[distinct]
 
     network = TextCnn(shape)
-    network.table[:, 0] = _marker_evidence(words, labels, len(network.table))
+    markers, evidence = _markers(words, labels)
+    marked = network.rows_of(markers)
+    network.table[marked, 0], network.owners[marked] = evidence, markers
     network.filters[0, :, 0] += 1
     random = np.random.default_rng(shape.seed)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -237,4 +255,5 @@ def train_cnn(texts: pa.ChunkedArray, labels: np.ndarray, shape: Architecture) -
         for rows in touched:
             cells = np.add.outer(rows * shape.dimensions, np.arange(shape.dimensions)).ravel()
             np.subtract.at(network.table.reshape(-1), cells, changes)
+        network.table[PADDING] = 0
     return network
