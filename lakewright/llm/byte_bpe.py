@@ -32,7 +32,7 @@ from lakewright.sqltext import col
 
 # Cuts text into contractions, words, numbers, punctuation and white space. Tokens never span cuts.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_RESULTS = 300_000
+REMEMBERED_RESULTS = 250_000
 LONGEST_REMEMBERED = 48
 DECODED_AT_ONCE = 1 << 14
 
@@ -40,7 +40,7 @@ Tokens = tuple[int, ...]
 
 
 class _Memory(dict):
-    """The results of a function for short arguments. It starts afresh when it is full."""
+    """The results of a function for short arguments. When full, it forgets the newer half."""
 
     def __init__(self, function: Callable) -> None:
         super().__init__()
@@ -50,7 +50,8 @@ class _Memory(dict):
         result = self._function(argument)
         if len(argument) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_RESULTS:
-                self.clear()
+                for _ in range(len(self) // 2):
+                    self.popitem()
             self[argument] = result
         return result
 

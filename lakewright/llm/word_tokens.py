@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import batched
+from itertools import batched, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from lakewright.llm import arrays
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 350_000
 LONGEST_REMEMBERED = 48
 WORDS_PER_CALL = 200
 # A word, with the white space after it, that ends a sentence or a line.
@@ -78,7 +78,8 @@ class WordTokenizer:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+            # The words that came first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
         trimmed = pc.ascii_rtrim_whitespace(distinct.view(pa.string())).view(pa.binary())
         trimmed = trimmed.dictionary_encode()
         words = trimmed.dictionary.to_numpy(zero_copy_only=False).tolist()

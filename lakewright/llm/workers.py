@@ -53,6 +53,12 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def _release_free_memory() -> None:
+    """Workers are reused, and would otherwise keep the peak of every operator they ever ran."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def vectorised(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
@@ -63,6 +69,7 @@ def vectorised(
     prepare_workers(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
+        _release_free_memory()
         measure = pc.list_value_length if pa.types.is_nested(columns[0].type) else pc.binary_length
         sizes = np.asarray(measure(columns[0]).fill_null(0))
         slices = bounded_slices(sizes, SLICE_SIZE) or [slice(0, 0)]
@@ -74,6 +81,7 @@ def vectorised(
 
 def rebatched(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.Table]:
     """A task's rows in tables of at most ``limit`` bytes of one column, or of one longer row."""
+    _release_free_memory()
     waiting = None
     for batch in batches:
         arrived = pa.Table.from_batches([batch])
