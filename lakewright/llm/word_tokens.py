@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from lakewright.llm import arrays
 
-REMEMBERED_WORDS = 350_000
+REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED = 48
 WORDS_PER_CALL = 200
 # A word, with the white space after it, that ends a sentence or a line.
@@ -28,6 +29,10 @@ class Tokenized(NamedTuple):
     sentence_ends: np.ndarray
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 class WordTokenizer:
     """A ``tokenizers`` definition, applied once to each distinct word.
 
@@ -39,14 +44,19 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.table({"word": pa.array([], "string"), "ids": pa.array([], "binary")})
+        # Words of a to z need no normalising, which is most of the tokenizer's work.
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        letters = "the quick brown fox jumps over a lazy dog"
+        if _ids(self._bare, letters) != _ids(self._tokenizer, letters):
+            self._bare = self._tokenizer
         vocabulary = self._tokenizer.get_vocab()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[it for token, it in vocabulary.items() if token.endswith(suffix)]] = True
         probe = " One\ttwo,  three.\n"
-        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        if self.tokenize(pa.array([probe])).ids.tolist() != whole:
+        if self.tokenize(pa.array([probe])).ids.tolist() != _ids(self._tokenizer, probe):
             raise ValueError("the tokenizer must drop white space and encode words by themselves")
 
     @classmethod
@@ -77,35 +87,46 @@ class WordTokenizer:
         return Tokenized(ids, word_offsets[text_offsets], word_offsets[1:][ends_sentence])
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each word. Those that are not remembered yet are encoded."""
+        trimmed = pc.ascii_rtrim_whitespace(distinct.view(pa.string())).dictionary_encode()
+        words = trimmed.dictionary
+        place = pc.index_in(self._known["word"], words)
+        found = np.asarray(place.drop_null())
+        new = np.delete(np.arange(len(words)), found)
+        is_plain, is_letters = (
+            np.asarray(pc.match_substring_regex(words.take(new), pattern))
+            for pattern in ("^[a-z]+$", r"^\pL+$")
+        )
+        kinds = new[is_plain], new[is_letters & ~is_plain], new[~is_letters]
+        encoded = [
+            self._encode(some, joining)
+            for kind, joining in zip(kinds, (self._bare, self._tokenizer, None))
+            for some in batched(words.take(kind).view(pa.binary()).to_numpy(False), WORDS_PER_CALL)
+        ]
+        new = np.concatenate(kinds)
+        learned = pa.table({"word": words.take(new), "ids": pa.chunked_array(encoded, "binary")})
+        ids = pa.concat_tables([self._known.filter(place.is_valid()), learned])["ids"]
+        self._remember(learned)
+        return ids.combine_chunks().take(np.argsort(np.append(found, new))[trimmed.indices])
+
+    def _remember(self, learned: pa.Table) -> None:
         if len(self._known) > REMEMBERED_WORDS:
             # The words that came first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
-        trimmed = pc.ascii_rtrim_whitespace(distinct.view(pa.string())).view(pa.binary())
-        trimmed = trimmed.dictionary_encode()
-        words = trimmed.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        new = {
-            at: words[at].decode(errors="replace") for at, ids in enumerate(packed) if ids is None
-        }
-        for places in batched(sorted(new, key=lambda at: new[at].isalpha()), WORDS_PER_CALL):
-            ids, ends = self._encode([new[at] for at in places])
-            content, ends = ids.tobytes(), (4 * ends).tolist()
-            for at, start, end in zip(places, [0, *ends], ends):
-                packed[at] = content[start:end]
-                if len(words[at]) <= LONGEST_REMEMBERED:
-                    self._known[words[at]] = packed[at]
-        return pa.array(packed, pa.large_binary()).take(trimmed.indices)
-
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some words, end to end, and where each word's ids end."""
-        if all(map(str.isalpha, words)):
-            # One text is twice as fast as a list, and serves if each word has just one last token.
-            (joined,) = self._tokenizer.encode_batch_fast(
-                [" ".join(words)], add_special_tokens=False
-            )
-            ids = np.array(joined.ids, np.int32)
+            self._known = self._known[: REMEMBERED_WORDS * 3 // 4]
+        is_short = pc.less_equal(pc.binary_length(learned["word"]), LONGEST_REMEMBERED)
+        self._known = pa.concat_tables([self._known, learned.filter(is_short).combine_chunks()])
+
+    def _encode(self, words: tuple[bytes, ...], joining: Tokenizer | None) -> pa.Array:
+        """The packed ids of each word.
+
+        One text is twice as fast as a list. So words of letters only are first tried as one, with
+        the ``joining`` tokenizer, which serves if each of them gets just one last token.
+        """
+        if joining:
+            ids = np.array(_ids(joining, b" ".join(words).decode()), np.int32)
             if len(ends := np.flatnonzero(self._ends_word[ids]) + 1) == len(words):
-                return ids, ends
-        listed = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ends = np.searchsorted(listed.word_ids, np.arange(len(words)), "right")
-        return np.array(listed.ids, np.int32), ends
+                return arrays.binary_array(ids, np.append(0, ends))
+        spelled = [word.decode(errors="replace") for word in words]
+        listed = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(listed.word_ids, np.arange(len(words) + 1))
+        return arrays.binary_array(np.array(listed.ids, np.int32), offsets)
