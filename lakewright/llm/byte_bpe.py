@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import struct
+import unicodedata
 from collections.abc import Callable, Mapping
 from functools import cached_property
 from pathlib import Path
@@ -24,6 +25,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from lakewright.llm import arrays
 from lakewright.llm.frames import with_fields
@@ -56,6 +59,13 @@ class _Memory(dict):
         return result
 
 
+def _has_recent_characters(text: str) -> bool:
+    """Whether a text has a code point that this Python's Unicode tables leave unassigned."""
+    if text.isascii() or text.replace("\n", "").isprintable():
+        return False
+    return any(unicodedata.category(character) == "Cn" for character in set(text))
+
+
 class BytePairCodec:
     """Encodes and decodes with a vocabulary in which a token's id is also its merge rank."""
 
@@ -84,9 +94,23 @@ class BytePairCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. Each match of the split pattern is encoded by itself."""
-        packed = b"".join(map(self._pieces.__getitem__, self._split.findall(text)))
+        packed = b"".join(map(self._pieces.__getitem__, self._matches(text)))
         return np.frombuffer(packed, "<i4")
 
+    def _matches(self, text: str) -> list[str]:
+        """The matches of the split pattern, with the letters and digits that tiktoken knows.
+
+        The ``regex`` package knows newer ones too. The slower engine of ``tokenizers`` does not,
+        so it takes the few texts on which the two could differ.
+        """
+        if _has_recent_characters(text):
+            return [match for match, _ in self._conservative_split.pre_tokenize_str(text)]
+        return self._split.findall(text)
+
+    @cached_property
+    def _conservative_split(self) -> Split:
+        return Split(Regex(self._pattern), "removed", invert=True)
+
     def _encode_piece(self, piece: str) -> bytes:
         content = piece.encode()
         whole = self._ranks.get(content)

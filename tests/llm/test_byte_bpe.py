@@ -1,11 +1,14 @@
 import base64
 import hashlib
 import struct
+import sys
+import unicodedata
 from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,6 +48,15 @@ def test_any_text_is_encoded_like_tiktoken_and_comes_back(codecs, text):
     assert codec.decode(codec.encode(text)) == text.encode()
 
 
+def test_recently_assigned_letters_and_digits_are_split_like_tiktoken(codecs):
+    codec, other = codecs
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [it for it in known if unicodedata.category(it) == "Cn"]
+    for character in [*recent, chr(sys.maxunicode)]:
+        text = f"it{character}'s  {character}the 1{character}2.\n\n{character}'ll"
+        assert codec.encode(text).tolist() == other.encode_ordinary(text)
+
+
 @settings(deadline=None, max_examples=200)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True),
