@@ -19,7 +19,7 @@ from lakewright.sqltext import col
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+NOT_SYMBOLS = "[^#*$%&|<>]+"
 WINDOW_WORDS = 3
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -43,12 +43,8 @@ class QualityRules:
     min_kept_percent: int = 30
 
 
-def _occurrences(text: Column, characters: str) -> Column:
-    """How many of the text's characters are among these ASCII ones."""
-    rest = text
-    for character in characters:
-        rest = F.replace(rest, F.lit(character))
-    return F.octet_length(text) - F.octet_length(rest)
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
 
 
 def _words(text: Column) -> Column:
@@ -95,7 +91,7 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(
             starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS))
         )
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+        return _total(added)
 
     enough = F.size(words) > WINDOW_WORDS
     return F.when(enough, let(_repeated_window_starts(words), covered)).otherwise(0)
@@ -115,7 +111,7 @@ def text_measures(text: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": _occurrences(text, SYMBOLS),
+            "n_symbols": F.octet_length(F.regexp_replace(text, NOT_SYMBOLS, "")),
             "n_dup_lines": let(lines, lambda it: F.size(it) - F.size(F.array_distinct(it))),
             "n_repeat_words": _repeated_words(words),
         }
@@ -126,21 +122,27 @@ def text_measures(text: Column) -> Column:
 
 def normalised_line(line: Column) -> Column:
     """A line without regard to case, spacing and the values of its numbers."""
-    return F.regexp_replace(F.concat_ws(" ", _words(F.lower(line))), "[0-9]+", "0")
+    spaced = F.regexp_replace(F.lower(line), r"[\x09-\x0D]", " ")
+    return F.regexp_replace(F.trim(F.regexp_replace(spaced, "  +", " ")), "[0-9]+", "0")
 
 
-def _frequent_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """For ``doc_id``, ``version``, ``host`` and ``text``: the ``lines`` to remove, if any."""
-    keys = F.transform(
-        F.split("text", "\n"),
-        lambda line: F.when(line.rlike(WORD), F.xxhash64("host", normalised_line(line))),
-    )
-    lines = materialize(
-        docs.select("doc_id", "version", "host", F.posexplode(keys).alias("at", "line")).where(
-            "line IS NOT NULL"
-        )
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line that has a word: where it is ``at``, its hash within the host and its ``words``."""
+    line = F.col("line")
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    return (
+        docs.select("*", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        .drop("text")
+        .where(line.rlike(WORD))
+        .withColumn("line", normalised_line(line))
+        .withColumns({"line": F.xxhash64("host", line), "words": spaces + 1})
     )
 
+
+def _frequent_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """For ``doc_id``, ``version``, ``host`` and ``text``: the ``lines`` and ``words`` to remove."""
+    lines = materialize(_hashed_lines(docs))
+
     def documents_per(*group: str) -> DataFrame:
         return lines.select(*group, "doc_id", "version").distinct().groupBy(*group).count()
 
@@ -154,7 +156,8 @@ def _frequent_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
     return (
         look_up(lines, materialize(frequent.select("line").distinct()), ["line"], "left_semi")
         .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_set("at")).alias("lines"))
+        .agg(F.collect_set(F.struct("at", "words")).alias("lines"))
+        .withColumns({"lines": F.sort_array("lines.at"), "words": _total(F.col("lines.words"))})
     )
 
 
@@ -189,20 +192,14 @@ def apply_quality_rules(
     lines = F.split(col(text), "\n")
     name = unused_name(docs, "_measured")
     own = F.col(name)
-    line_words = F.transform(lines, lambda line: F.size(_words(line)))
     measured = docs.withColumn(
-        name,
-        F.struct(
-            text_measures(col(text)).alias("counts"),
-            version.alias("version"),
-            line_words.alias("line_words"),
-        ),
+        name, F.struct(text_measures(col(text)).alias("counts"), version.alias("version"))
     )
 
     def verdict(found: Column) -> dict[str, Column]:
         words, repeated = own["counts"]["n_words"], own["counts"]["n_repeat_words"]
         removed = F.coalesce(found["lines"], F.array())
-        lost = F.aggregate(removed, F.lit(0), lambda total, at: total + own["line_words"][at])
+        lost = F.zeroifnull(found["words"])
         remaining = let(
             lines, lambda it: F.transform(F.array_except(positions(it), removed), lambda at: it[at])
         )

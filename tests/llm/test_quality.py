@@ -28,10 +28,8 @@ def test_measures_match_plain_counting(table):
     parts = [*"ab😀#|\n\n\r\t\x0b\x0c\xa0\x85", " a", " b", " a b", "  "]
     texts = ["".join(random.choices(parts, k=random.randrange(60))) for _ in range(800)]
     texts += [None, "a a a", "a a a a", prose(random, 200_000), "a " * 100_000]
-    measured = table(enumerate(texts)).select(
-        text_measures(F.col("text")).alias("it")
-    ).select("it.*")
-    assert_rows(measured, map(plain_measures, texts))
+    measured = table(enumerate(texts)).select(text_measures(F.col("text")).alias("it"))
+    assert_rows(measured.select("it.*"), map(plain_measures, texts))
 
 
 def test_lines_that_a_host_repeats_go_and_depleted_documents_are_rejected(table):
@@ -57,6 +55,14 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_are_rejected(table)
     assert_rows(result.select("doc_id", "clean_text", "kept", "_measured"), expected)
 
 
+def test_removed_words_count_once_per_line_whatever_their_spacing(table):
+    notices = ["all rights kept", " All\trights \x0b kept\r", "all  rights\x0ckept\nall rights kept"]
+    rows = [(n, f"own{'s' * n} words\n \t\n{notice}", "a") for n, notice in enumerate(notices)]
+    result = apply_quality_rules(table(rows * 2, SCHEMA), QualityRules(max_line_documents=2))
+    removed = result.select("doc_id", "n_removed_lines", "n_removed_words")
+    assert_rows(removed, [(0, 1, 3), (1, 1, 3), (2, 2, 6)] * 2)
+
+
 def test_no_documents_give_no_rows(table):
     assert apply_quality_rules(table([], SCHEMA)).collect() == []
 
@@ -66,9 +72,8 @@ def test_the_report_matches_plain_counting_without_python(spark, small_data):
         lines = (words_of(re.sub("[0-9]+", "0", line.lower())) for line in doc.text.split("\n"))
         return [(doc.source, *words) for words in lines]
 
-    docs, holders = spark.read.parquet(
-        f"{small_data}/documents.parquet"
-    ).collect(), defaultdict(set)
+    docs = spark.read.parquet(f"{small_data}/documents.parquet").collect()
+    holders = defaultdict(set)
     for doc in docs:
         for line in keyed_lines(doc):
             holders[line].add(doc.doc_id)
