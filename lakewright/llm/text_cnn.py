@@ -107,9 +107,8 @@ class TextCnn:
         """The probability of the positive class for each whole text. Null is empty."""
         codes, offsets = hash_words(texts, self.shape)
         rows = self.rows_of(codes)
-        pooled, count = np.full(
-            (len(texts), *self.weights.shape), -np.inf
-        ), self.shape.pooled_maxima
+        pooled = np.full((len(texts), *self.weights.shape), -np.inf)
+        count = self.shape.pooled_maxima
         for start in range(0, offsets[-1], WORDS_AT_ONCE):
             end = min(start + WORDS_AT_ONCE, offsets[-1])
             responses = self._convolve(self._embed(rows[:, start : end + self.span]), end - start)
