@@ -14,7 +14,9 @@ from lakewright.operators.schema import conform
 from lakewright.scratch import materialize, step
 from lakewright.sqltext import as_schema, col, cols
 from lakewright.tables.kinds import StoredTable, WritableTable
+from lakewright.tables.layout import in_layout_of
 from lakewright.tables.table import Table, fit_by_name
+from lakewright.tables.versioned import VersionedTable
 
 MERGE_ACTION = "merge_action"
 
@@ -99,6 +101,9 @@ def merge_into(
     Ambiguous source rows go to ``<table>_quarantine`` unless they are there already, so a rerun
     doubles nothing. With ``record_action`` the table gains a ``merge_action`` column along with its
     new rows. It is null in the rows that the last merge left as they were.
+
+    The rewritten rows keep the table's clustering or Z-order. A versioned table of several batches
+    that has neither gets them in key order, so that later merges touch fewer batches.
     """
     if not keys:
         raise ValueError("a merge needs at least one key column")
@@ -116,4 +121,9 @@ def merge_into(
     gains_action = record_action and MERGE_ACTION not in target.columns
     added = as_schema(f"{MERGE_ACTION} string").fields if gains_action else ()
     widened = StructType([*target.schema, *added])
-    table.rewrite(merge.affected, lambda rows: merge.apply(conform(rows, widened)), "merge", added)
+    has_batches = isinstance(table, VersionedTable) and len(table.log.latest().batches) > 1
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return in_layout_of(table, merge.apply(conform(rows, widened)), keys if has_batches else ())
+
+    table.rewrite(merge.affected, merged, "merge", added)

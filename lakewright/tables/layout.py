@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.operators.ranges import MAX_RANGES, ValueRanges
+from lakewright.scratch import materialize
 from lakewright.session import temporary_settings
 from lakewright.sqltext import col, cols
 from lakewright.tables.kinds import StoredTable
@@ -76,7 +77,7 @@ def cluster(
         again = zorder if recorded.get(METHOD_PROPERTY) == "zorder" else cluster
         again(table, json.loads(recorded[CLUSTERING_PROPERTY]), min_files, target_bytes)
         return
-    files = _file_count(table, min_files, target_bytes)
+    files = _file_count(table.data_files(), min_files, target_bytes)
     _lay_out(table, "cluster", columns, lambda rows: _in_ranges(rows, cols(columns), files))
 
 
@@ -93,10 +94,28 @@ def zorder(
     """
     if not 1 <= len(columns) <= MAX_ZORDER_COLUMNS:
         raise ValueError(f"name between 1 and {MAX_ZORDER_COLUMNS} columns")
-    files = _file_count(table, min_files, target_bytes)
+    files = _file_count(table.data_files(), min_files, target_bytes)
     _lay_out(table, "zorder", columns, lambda rows: _along_curve(rows, columns, files))
 
 
+def in_layout_of(table: StoredTable, rows: DataFrame, otherwise: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows for writing to a table, the way it was last clustered or Z-ordered.
+
+    If it never was, they are clustered by the columns ``otherwise``, or without any left as they
+    are. They are stored first, so that sampling their ranges does not compute them again.
+    """
+    recorded = table.properties()
+    columns = json.loads(recorded.get(CLUSTERING_PROPERTY, "[]")) or otherwise
+    if not columns:
+        return rows
+    rows = materialize(rows)
+    sizes = rows.selectExpr("_metadata.file_name", "_metadata.file_size AS size_bytes").distinct()
+    files = _file_count(sizes, 1, TARGET_FILE_BYTES)
+    if recorded.get(METHOD_PROPERTY) == "zorder":
+        return _along_curve(rows, columns, files)
+    return _in_ranges(rows, cols(columns), files)
+
+
 def _lay_out(table: StoredTable, method: str, columns: Sequence[str], order: Transform) -> None:
     table.rewrite(None, order, method)
     table.set_properties({CLUSTERING_PROPERTY: json.dumps(list(columns)), METHOD_PROPERTY: method})
@@ -119,8 +138,8 @@ def rows_with_file(table: StoredTable) -> DataFrame:
     return table.read().withColumn("data_file", F.col("_metadata.file_name"))
 
 
-def _file_count(table: StoredTable, min_files: int, target_bytes: int) -> int:
-    total_bytes = table.data_files().agg(F.sum("size_bytes")).collect()[0][0] or 0
+def _file_count(old_files: DataFrame, min_files: int, target_bytes: int) -> int:
+    total_bytes = old_files.agg(F.sum("size_bytes")).collect()[0][0] or 0
     return max(min_files, math.ceil(total_bytes / target_bytes), 1)
 
 

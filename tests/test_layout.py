@@ -9,7 +9,9 @@ import pytest
 from lakewright import Table
 from lakewright.queries import layout as queries
 from lakewright.tables import layout
+from lakewright.tables.changes import merge_into
 from lakewright.tables.usage import UsageLog, auto_cluster
+from lakewright.tables.versioned import VersionedTable
 from tests.expected import assert_rows
 
 
@@ -129,3 +131,38 @@ def test_clustering_again_keeps_a_zorder(spark, table):
     layout.zorder(table, ["x", "y"], min_files=16)
     layout.cluster(table, min_files=16)
     assert mean_reach(by_file(layout.rows_with_file(table)), "y") < 0.6
+
+
+def test_a_scattered_merge_leaves_batches_by_key_for_the_next(spark, lake, monkeypatch):
+    def rows(ids, seed):
+        return ids.selectExpr("id", f"xxhash64(id, {seed}) AS noise")
+
+    monkeypatch.setattr(layout, "TARGET_FILE_BYTES", 16_000)
+    facts = VersionedTable(lake, "facts", files_per_batch=1)
+    facts.append(rows(spark.range(4000), 0).repartition(4))
+    merge_into(facts, rows(spark.range(4000), 1), ["id"])
+    assert_separate_ranges(by_file(layout.rows_with_file(facts)), "id")
+
+    before = set(facts.data_files().collect())
+    merge_into(facts, rows(spark.range(50), 2), ["id"])
+    assert len(before) > 2 and len(before - set(facts.data_files().collect())) == 1
+    assert_rows(facts.read(), rows(spark.range(4000), "if(id < 50, 2, 1)"))
+
+
+def test_a_merge_keeps_a_zorder(spark, table, monkeypatch):
+    monkeypatch.setattr(layout, "TARGET_FILE_BYTES", 2_000)
+    grid = spark.range(4096).selectExpr("id", "id % 64 AS x", "id DIV 64 AS y")
+    table.append(grid.where("id % 3 = 0"))
+    layout.zorder(table, ["x", "y"])
+    merge_into(table, grid, ["id"])
+    files = by_file(layout.rows_with_file(table))
+    assert max(mean_reach(files, "x"), mean_reach(files, "y")) < 0.6
+    assert_rows(table.read(), grid)
+
+
+def test_merging_nothing_into_a_zordered_table_changes_nothing(spark, lake):
+    facts, grid = VersionedTable(lake, "facts"), spark.range(9).selectExpr("id", "id % 3 AS x")
+    facts.append(grid)
+    layout.zorder(facts, ["id", "x"])
+    merge_into(facts, grid.where("false"), ["id"])
+    assert_rows(facts.read(), grid)
