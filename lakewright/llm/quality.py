@@ -31,15 +31,14 @@ class QualityRules:
     Attributes:
         min_words: Shorter texts fail.
         max_repeat_percent: Texts with more of their words in repeated three-word windows fail.
-        max_line_documents: A line in more documents of a host than this is removed, provided that
-            those are also more than ``max_line_share`` of the host's documents.
+        max_line_documents: A line in more documents of a host than this is removed, however many
+            documents the host has.
         min_kept_percent: A document that keeps less of its words than this is depleted.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 10
-    max_line_share: float = 0.001
     min_kept_percent: int = 30
 
 
@@ -142,19 +141,15 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 def _frequent_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """For ``doc_id``, ``version``, ``host`` and ``text``: the ``lines`` and ``words`` to remove."""
     lines = materialize(_hashed_lines(docs))
-
-    def documents_per(*group: str) -> DataFrame:
-        return lines.select(*group, "doc_id", "version").distinct().groupBy(*group).count()
-
-    common = materialize(
-        documents_per("host", "line").where(F.col("count") > rules.max_line_documents)
-    )
-    hosts = materialize(documents_per("host").withColumnRenamed("count", "host_documents"))
-    frequent = look_up(common, hosts, ["host"]).where(
-        F.col("count") > rules.max_line_share * F.col("host_documents")
+    frequent = (
+        lines.select("line", "doc_id", "version")
+        .distinct()
+        .groupBy("line")
+        .count()
+        .where(F.col("count") > rules.max_line_documents)
     )
     return (
-        look_up(lines, materialize(frequent.select("line").distinct()), ["line"], "left_semi")
+        look_up(lines, materialize(frequent.select("line")), ["line"], "left_semi")
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.struct("at", "words")).alias("lines"))
         .withColumns({"lines": F.sort_array("lines.at"), "words": _total(F.col("lines.words"))})

@@ -63,6 +63,22 @@ def test_removed_words_count_once_per_line_whatever_their_spacing(table):
     assert_rows(removed, [(0, 1, 3), (1, 1, 3), (2, 2, 6)] * 2)
 
 
+def test_the_line_limit_does_not_grow_with_the_host(spark):
+    doc_id = F.col("id")
+    own = F.translate(doc_id.cast("string"), "0123456789", "abcdefghij")
+    text = (
+        F.when(doc_id < 36, "shared by three dozen")
+        .when(doc_id < 47, "shared by eleven")
+        .when(doc_id < 57, "shared by ten")
+        .otherwise(own)
+    )
+    docs = spark.range(100_000).withColumns({"doc_id": doc_id, "text": text, "source": F.lit("a")})
+    result = apply_quality_rules(docs, QualityRules(min_words=1))
+    affected = result.where("n_removed_lines > 0 OR NOT kept")
+    expected = [(n, 1, False) for n in range(47)]
+    assert_rows(affected.select("doc_id", "n_removed_lines", "kept"), expected)
+
+
 def test_no_documents_give_no_rows(table):
     assert apply_quality_rules(table([], SCHEMA)).collect() == []
 
