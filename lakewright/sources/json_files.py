@@ -19,8 +19,6 @@ from lakewright.sources.records import MALFORMED, SOURCE, source_of_scan
 
 # Spark accepts single quotes and NaN by default, which JSON does not.
 _STRICT = {"allowsinglequotes": "false", "allownonnumericnumbers": "false"}
-# A faulty document is reported with its text up to about this many objects.
-QUOTED_OBJECTS = 1000
 
 
 class JsonFiles:
@@ -54,18 +52,18 @@ class JsonFiles:
         self.untyped = [field.name for field in found if field.dataType == T.NullType()]
 
     def scan(self) -> DataFrame:
-        """One row per object. Anything else gives a row that holds only its text."""
+        """One row per object. Anything else gives rows that hold only its text."""
         with_failures = T.StructType([*self.schema, T.StructField(MALFORMED, T.StringType())])
         record = F.from_json("item", with_failures, self._parsing)
         # A generator keeps filters from being pushed below the parse, where each would repeat it.
         return self._items.withColumn("record", F.explode(F.array(record))).select(
             *[F.col("record")[name].alias(name) for name in self.schema.names],
             F.coalesce("invalid", F.col("record")[MALFORMED]).alias(MALFORMED),
-            SOURCE,
+            F.col(SOURCE).withField("segment", F.col("segment")).alias(SOURCE),
         )
 
     def _items_of_documents(self, chunks: DataFrame) -> DataFrame:
-        """The text of each value of a sound file as ``item``, and one ``invalid`` row per other.
+        """Each value of a sound file as ``item``, and each ``segment`` of another as ``invalid``.
 
         Each segment is closed into an array of its own. The file is sound if all of those are.
         """
@@ -75,17 +73,15 @@ class JsonFiles:
         closed = F.col("closed")
         as_array = F.when(closed.rlike(r"\A\s*\["), closed).otherwise(_in_brackets(closed))
         items = F.when(_is_one_value(closed), F.from_json(as_array, "array<string>", self._parsing))
-        start = F.when(F.col("segment") < QUOTED_OBJECTS, F.struct("segment", text))
-        quoted = F.collect_list(F.when(~F.col("is_sound"), start)).over(file)
         return (
             _segments(chunks)
             .withColumn("closed", F.concat_ws("", opening, text, closing))
             .withColumn("items", items)
             .withColumn("is_sound", F.every(F.isnotnull("items")).over(file))
-            .withColumn("invalid", F.when(is_first, F.concat_ws("", F.sort_array(quoted)["text"])))
             .select(
                 F.explode_outer(F.when(F.col("is_sound"), F.col("items"))).alias("item"),
-                F.when(~F.col("is_sound"), F.col("invalid")).alias("invalid"),
+                F.when(~F.col("is_sound"), text).alias("invalid"),
+                F.when(F.col("is_sound"), 0).otherwise(F.col("segment")).alias("segment"),
                 SOURCE,
             )
             .where(F.isnotnull("item") | F.isnotnull("invalid"))
@@ -109,6 +105,7 @@ def _items_of_lines(lines: DataFrame) -> DataFrame:
         .select(
             F.when(is_valid, text).alias("item"), F.when(~is_valid, text).alias("invalid"), SOURCE
         )
+        .withColumn("segment", F.lit(0).cast("long"))
     )
 
 

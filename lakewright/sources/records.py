@@ -90,9 +90,13 @@ class Records:
         return readable.select(*data, *extra)
 
     def unreadable(self) -> DataFrame:
-        """``file_path`` and ``content`` of each line or document that gave no record."""
+        """``file_path``, ``segment`` and ``content`` of each line or document that gave no record.
+
+        A line is one row, with segment 0. A document is cut before each of its objects, and its
+        contents in the order of their segments, from 0, spell it out.
+        """
         return self.scanned.where(self._is_unreadable()).select(
-            source_file("file_path"), F.col(MALFORMED).alias("content")
+            source_file("file_path"), self._segment(), F.col(MALFORMED).alias("content")
         )
 
     def typed(
@@ -109,7 +113,8 @@ class Records:
         so the counts must not depend on which columns the caller goes on to select.
         """
         filled = sum((col(name).isNotNull().cast("int") for name in self.columns), F.lit(0))
-        records = self.scanned.select(
+        # A faulty document is one bad record, however many segments it has.
+        records = self.scanned.where(self._segment() == 0).select(
             source_file("file_path"),
             source_file("file_name"),
             F.col(MALFORMED).isNull().alias("is_good"),
@@ -125,5 +130,9 @@ class Records:
             )
         )
 
+    def _segment(self) -> Column:
+        segment = F.col(SOURCE)["segment"] if self.file_format == "json" else F.lit(0)
+        return segment.cast("long").alias("segment")
+
     def _is_unreadable(self) -> Column:
         return F.lit(False) if self.file_format == "csv" else F.col(MALFORMED).isNotNull()

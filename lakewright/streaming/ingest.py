@@ -20,11 +20,12 @@ from lakewright.streaming.runner import process_stream
 from lakewright.tables.batches import BATCH, BatchTable, batch_number
 from lakewright.tables.lakehouse import Lakehouse
 from lakewright.tables.streamed import StreamedTable
+from lakewright.tables.table import Table
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LEDGER_SCHEMA = "file_path string, size_bytes bigint, row_count bigint, loaded_at timestamp"
 _HINTS_PROPERTY = "type_hints"
-_QUARANTINE_SCHEMA = "file_path string, content string"
+_QUARANTINE_SCHEMA = "file_path string, segment bigint, content string"
 
 
 class FileLoader:
@@ -75,6 +76,8 @@ class FileLoader:
         """Load all new files. With none, nothing changes."""
         self._ledger.create(as_schema(_LEDGER_SCHEMA))
         self._quarantine.create(as_schema(_QUARANTINE_SCHEMA))
+        if "segment" not in self._quarantine.read().columns:
+            Table(self.lake, self._quarantine.name).add_columns("segment bigint")
         if self.hints:
             self.lake.set_properties(self._ledger.name, {_HINTS_PROPERTY: self.hints})
         listing = (
@@ -95,7 +98,7 @@ class FileLoader:
         return self.lake.read(self._ledger.name).withColumnRenamed(BATCH, "load_no")
 
     def quarantined(self) -> DataFrame:
-        """The lines and documents that could not be parsed."""
+        """The lines and documents that could not be parsed, a document as one row per segment."""
         return self._quarantine.read()
 
     def _load(self, files: DataFrame, number: int) -> None:

@@ -259,7 +259,10 @@ def test_a_json_document_is_cut_between_its_objects_in_any_number_of_splits(spar
         found = read_files(spark, folder, multiLine=True)
     expected = [(it["n"], it["s"], [it["n"]]) for it in records]
     assert_rows(found.rows().select("n", "s", "deep.x"), expected)
-    assert found.unreadable().count() == 2
+    set_aside = {}
+    for path, _, content in sorted(found.unreadable().collect()):
+        set_aside[Path(path).name] = set_aside.get(Path(path).name, "") + content
+    assert set_aside == {it: Path(folder, it).read_text() for it in ("cut.json", "no_comma.json")}
     segments = json_files._segments(spark.read.text(folder, lineSep="{"))
     assert segments.agg(F.max(F.length("text"))).first()[0] < 120
 

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import re
@@ -16,7 +17,7 @@ from lakewright.operators.quality import Expectations
 from lakewright.plans import live_sales
 from lakewright.retail import SALE_SCHEMA
 from lakewright.session import temporary_settings
-from lakewright.sources.files import stream_csv
+from lakewright.sources.files import read_files, stream_csv
 from lakewright.streaming.cdc import CurrentStateTable, HistoryTable
 from lakewright.streaming.distinct import first_seen
 from lakewright.streaming.expectations import CheckedTable
@@ -343,4 +344,28 @@ def test_json_tables_widen_in_type_and_depth(lake, land):
         lake.read("bookings").select("n", "stay"),
         [(1.0, None), (2.0, (3, None)), (2.5, (4, "May"))],
     )
-    assert_rows(loader.quarantined().select("content"), [('[{"n": 0},\n',)])
+    assert_rows(loader.quarantined().select("segment", "content"), [(0, "["), (1, '{"n": 0},\n')])
+
+
+def test_a_long_faulty_document_is_quarantined_whole_and_counts_once(spark, lake, land):
+    text = json.dumps([{"n": n} for n in range(1500)])[:-4]
+    land("sound.json", '[{"n": -1}]')
+    folder = land("cut.json", text)
+    loader = FileLoader(lake, "bookings", folder, multiLine=True)
+    loader.catch_up()
+    assert loader.quarantined().agg(F.sum(F.length("content"))).first()[0] == len(text) + 1
+    stored = loader.quarantined().orderBy("segment").collect()
+    assert "".join(row.content for row in stored) == f"{text}\n"
+    assert [row.segment for row in stored] == list(range(1501))
+    assert_rows(loader.read().select("n"), [(-1,)])
+    counts = read_files(spark, folder, hints="n int", multiLine=True).per_file()
+    assert_rows(counts.select("good_records", "bad_records"), [(1, 0), (0, 1)])
+
+
+def test_a_quarantine_without_segments_gains_the_column(lake, land, frame):
+    earlier = frame([("old.json", "[")], "file_path string, content string")
+    BatchTable(lake, "bookings_quarantine").write(-1, earlier)
+    loader = FileLoader(lake, "bookings", land("cut.json", '[{"n":'), multiLine=True)
+    loader.catch_up()
+    expected = [(None, "["), (0, "["), (1, '{"n":\n')]
+    assert_rows(loader.quarantined().select("segment", "content"), expected)
