@@ -27,6 +27,10 @@ from lakewright.scratch import materialize
 from lakewright.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
+# A language that codes a text in more bits than its plain bytes take does not describe it.
+MAX_BITS_PER_BYTE = 8
+# One rare character can cost this much, which must not decide about a text of a word or two.
+SPARE_BITS = 64
 
 
 def _working_copy(docs: DataFrame) -> DataFrame:
@@ -42,7 +46,10 @@ def _documents(rows: DataFrame, like: DataFrame, text: str = "text") -> DataFram
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or fit no language better than all others together.
+    """Drop texts that are null, have no letter or are of no known language.
+
+    The best language must be likelier than all others together, and must code the text in no more
+    bits than its plain bytes take, with a few to spare.
 
     The languages are learned from the documents' own ``lang``. If none has one, there is nothing to
     tell apart and every text with a letter stays.
@@ -51,7 +58,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_language(_working_copy(docs), model)
-    return _documents(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
+    excess_bits = (F.col("bits_per_byte") - MAX_BITS_PER_BYTE) * F.octet_length("text")
+    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (excess_bits <= SPARE_BITS)
+    return _documents(identified.where(is_known), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

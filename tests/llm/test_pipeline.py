@@ -1,4 +1,5 @@
 from random import Random
+from string import ascii_lowercase
 
 import corpus_pipeline
 from lakewright.scratch import materialize
@@ -49,6 +50,19 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table):
     assert_rows(packed.where("start = 0").select("doc_id"), [(it,) for it in final])
 
 
+def test_texts_that_fit_no_learned_language_are_dropped(spark, table):
+    random = Random(1)
+    taught = [(prose(random, 2000, language), language) for language in ("north", "south")]
+    clean = [prose(random, size, it) for it in ("north", "south") for size in (1, 5, 50, 5000)]
+    # The foreign text and the random letters are made up for the test.
+    foreign = [prose(random, 200, "east"), "".join(random.choices(f"{ascii_lowercase} ", k=1000))]
+    texts = taught + [(text, None) for text in [*clean, "A.", *foreign]]
+    rows = [(doc_id, *it) for doc_id, it in enumerate(texts)]
+    docs = table(rows, "doc_id long, text string, lang string")
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert_rows(known.select("doc_id"), zip(range(len(texts) - len(foreign))))
+
+
 def test_an_empty_table_passes_through(spark, table):
     assert all(result.isEmpty() for result in through_all_stages(spark, table([], SCHEMA)))
 
