@@ -9,12 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewright import filesystem
-from lakewright.scratch import materialize
+from lakewright.operators.lookups import look_up
+from lakewright.scratch import materialize, step
 from lakewright.sources.records import MALFORMED, SOURCE, source_of_scan
 
 # Spark accepts single quotes and NaN by default, which JSON does not.
@@ -40,8 +41,8 @@ class JsonFiles:
         reading = {**options, "linesep": "{"} if whole_files else options
         texts = filesystem.load(spark, spark.read.format("text").options(**reading), paths)
         if whole_files:
-            # Only ordering a document's chunks is left to one task, and it is done only once.
-            self._items = materialize(self._items_of_documents(texts).hint("rebalance"))
+            with step() as cutting:
+                self._items = cutting.keep(materialize(self._items_of_documents(texts)))
         else:
             self._items = _items_of_lines(texts)
 
@@ -67,21 +68,26 @@ class JsonFiles:
 
         Each segment is closed into an array of its own. The file is sound if all of those are.
         """
-        file, text = Window.partitionBy(SOURCE), F.col("text")
-        is_first, is_last = F.col("segment") == 0, F.col("segment") == F.max("segment").over(file)
+        text, is_sound = F.col("text"), F.isnull("is_faulty")
+        is_first, is_last = F.col("segment") == 0, F.col("is_last")
         opening, closing = F.when(~is_first, "["), F.when(~is_last, "null]")
         closed = F.col("closed")
         as_array = F.when(closed.rlike(r"\A\s*\["), closed).otherwise(_in_brackets(closed))
         items = F.when(_is_one_value(closed), F.from_json(as_array, "array<string>", self._parsing))
-        return (
+        parsed = materialize(
             _segments(chunks)
             .withColumn("closed", F.concat_ws("", opening, text, closing))
-            .withColumn("items", items)
-            .withColumn("is_sound", F.every(F.isnotnull("items")).over(file))
+            .select(SOURCE, "segment", text, items.alias("items"))
+        )
+        faulty = materialize(
+            parsed.where("items IS NULL").select(SOURCE, F.lit(True).alias("is_faulty")).distinct()
+        )
+        return (
+            look_up(parsed, faulty, [SOURCE])
             .select(
-                F.explode_outer(F.when(F.col("is_sound"), F.col("items"))).alias("item"),
-                F.when(~F.col("is_sound"), text).alias("invalid"),
-                F.when(F.col("is_sound"), 0).otherwise(F.col("segment")).alias("segment"),
+                F.explode_outer(F.when(is_sound, F.col("items"))).alias("item"),
+                F.when(~is_sound, text).alias("invalid"),
+                F.when(is_sound, 0).otherwise(F.col("segment")).alias("segment"),
                 SOURCE,
             )
             .where(F.isnotnull("item") | F.isnotnull("invalid"))
@@ -109,36 +115,90 @@ def _items_of_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _segments(chunks: DataFrame) -> DataFrame:
-    """Cut documents before each object of their top-level array, so that no row holds them whole.
+def _sum_before(value: Column | str, in_order: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
-    ``chunks`` are the texts between opening braces. Running counts of quotes and brackets tell
-    which braces lie outside all strings and directly in the array.
+
+def _counted_within_splits(chunks: DataFrame) -> DataFrame:
+    """Each chunk with its brace, and its own and its split's earlier counts of quotes and brackets.
+
+    A split cannot know whether it begins inside a string. So the brackets that open, less those
+    that close, are counted both ways: as ``depth_0`` if it does not and as ``depth_1`` if it does.
     """
 
     def count(text: Column, characters: str) -> Column:
         return F.regexp_count(text, F.lit(characters))
 
-    in_order = Window.partitionBy(SOURCE).orderBy("split", "line")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    def depth(quotes_at_start: int) -> Column:
+        quoted = (F.col("quotes_before") + quotes_at_start) % 2 == 1
+        outside = F.regexp_replace(F.concat_ws("", F.when(quoted, '"'), plain), '"[^"]*"?', "")
+        return count(outside, r"[\[{]") - count(outside, r"[\]}]")
+
+    in_order = Window.partitionBy(SOURCE, "split").orderBy("line")
     plain = F.regexp_replace("value", r"(?s)\\.", "")
-    outside = F.regexp_replace(F.concat_ws("", F.when(F.col("quoted"), '"'), plain), '"[^"]*"?', "")
-    is_array = F.first("value").over(so_far).rlike(r"\A\s*\[")
-    at_top = F.sum(count(outside, r"[\[{]") - count(outside, r"[\]}]")).over(before) == 1
+    follows_brace = (F.col("split") > 0) | (F.row_number().over(in_order) > 1)
     place = "_metadata.file_block_start AS split", "monotonically_increasing_id() AS line"
-    chunks_in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
     return (
         chunks.select("value", source_of_scan(), *map(F.expr, place))
+        .withColumn("quotes", count(plain, '"'))
         .withColumns(
             {
-                "quoted": F.zeroifnull(F.sum(count(plain, '"')).over(before)) % 2 == 1,
-                "value": F.concat_ws("", F.when(F.row_number().over(in_order) > 1, "{"), "value"),
+                "quotes_before": _sum_before("quotes", in_order),
+                "value": F.concat_ws("", F.when(follows_brace, "{"), "value"),
             }
         )
-        .withColumn("opens", is_array & at_top & ~F.col("quoted"))
-        .withColumn("segment", F.count_if("opens").over(so_far))
-        .groupBy(SOURCE, "segment")
+        .withColumns({f"depth_{n}": depth(n) for n in (0, 1)})
+        .withColumns({f"depth_{n}_before": _sum_before(f"depth_{n}", in_order) for n in (0, 1)})
+    )
+
+
+def _segments(chunks: DataFrame) -> DataFrame:
+    """Cut documents before each object of their top-level array, so that no row holds them whole.
+
+    ``chunks`` are the texts between opening braces. Running counts of quotes and brackets tell
+    which braces lie outside all strings and directly in the array. They run within each split of a
+    file, and only one row of totals per split meets the file's others.
+    """
+    split = [SOURCE, "split"]
+    file = Window.partitionBy(SOURCE)
+    in_file, in_split = file.orderBy("split"), Window.partitionBy(*split).orderBy("line")
+
+    def depth(suffix: str = "") -> Column:
+        outside, inside = (F.col(f"depth_{n}{suffix}") for n in (0, 1))
+        return F.when(F.col("quotes_at_start") % 2 == 0, outside).otherwise(inside)
+
+    counted = materialize(_counted_within_splits(chunks))
+    totals = [F.sum(name).alias(name) for name in ("quotes", "depth_0", "depth_1")]
+    # Every chunk but a file's first begins with its brace.
+    begins_array = F.some(F.col("value").rlike(r"\A\s*\[")).alias("is_array")
+    starts = (
+        counted.groupBy(*split)
+        .agg(*totals, begins_array)
+        .withColumn("quotes_at_start", _sum_before("quotes", in_file))
+        .select(
+            *split,
+            "quotes_at_start",
+            _sum_before(depth(), in_file).alias("depth_at_start"),
+            F.some("is_array").over(file).alias("is_array"),
+        )
+    )
+    unquoted = (F.col("quotes_at_start") + F.col("quotes_before")) % 2 == 0
+    at_top = F.col("depth_at_start") + depth("_before") == 1
+    marked = counted.join(starts, split).withColumn("opens", F.col("is_array") & at_top & unquoted)
+    numbers = (
+        marked.groupBy(*split)
+        .agg(F.count_if("opens").alias("opened"))
+        .select(
+            *split,
+            _sum_before("opened", in_file).alias("segment_at_start"),
+            F.sum("opened").over(file).alias("last_segment"),
+        )
+    )
+    chunks_in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+    return (
+        marked.join(numbers, split)
+        .withColumn("segment", F.col("segment_at_start") + F.count_if("opens").over(in_split))
+        .groupBy(SOURCE, "segment", (F.col("segment") == F.col("last_segment")).alias("is_last"))
         .agg(F.concat_ws("", chunks_in_order["value"]).alias("text"))
     )
 
